@@ -2,6 +2,9 @@
 
 from collections.abc import Iterable, Sequence
 
+# Spark would take "${name}" for a variable even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier."""
@@ -23,7 +26,7 @@ def literal(value: str | float | Sequence | None) -> str:
         case float():
             return f"{float(value)!r}D"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            return f"'{value.translate(_ESCAPES)}'"
         case _:
             return f"array({', '.join(map(literal, value))})"
 

@@ -7,7 +7,7 @@ must become nulls and not measurements.
 NUMBER_PATTERN = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 NUMBER_LIMIT = "1e15D"
 
-# Too few digits to reach the limit, so the usual field is converted once and not twice.
+# The usual field. It has too few digits to reach the limit, so it needs no further check.
 _SHORT_DECIMAL_PATTERN = r"-?[0-9]{1,14}+(?:\.[0-9]++)?+"
 
 
@@ -16,16 +16,21 @@ def matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
+def is_number(text: str) -> str:
+    """True for an optional sign, ASCII digits, an optional fraction and exponent, if below 1e15 in size."""
+    in_range = f"abs(try_cast({text} AS DOUBLE)) < {NUMBER_LIMIT}"
+    return f"({matches(text, _SHORT_DECIMAL_PATTERN)} OR ({matches(text, NUMBER_PATTERN)} AND {in_range}))"
+
+
 def number(text: str) -> str:
-    """The double spelled by a sign, ASCII digits, a fraction and an exponent, if below 1e15 in size; else null."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"""CASE WHEN {matches(text, _SHORT_DECIMAL_PATTERN)}
-                      OR ({matches(text, NUMBER_PATTERN)} AND abs({value}) < {NUMBER_LIMIT}) THEN {value} END"""
+    """The value of a text that ``is_number``; else null."""
+    return f"CASE WHEN {is_number(text)} THEN try_cast({text} AS DOUBLE) END"
 
 
 def numbers(fields: str) -> str:
-    """``number`` applied to every element of an array."""
-    return f"transform({fields}, field -> {number('field')})"
+    """``number`` for each field of a line. One match clears a usual line; only others are checked field by field."""
+    all_short = matches(rf"array_join({fields}, '\n')", rf"{_SHORT_DECIMAL_PATTERN}(?:\n{_SHORT_DECIMAL_PATTERN})*+")
+    return f"IF({all_short}, try_cast({fields} AS ARRAY<DOUBLE>), transform({fields}, field -> {number('field')}))"
 
 
 def whole(value: str) -> str:

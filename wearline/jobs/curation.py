@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from wearline.functions.sql import present
 from wearline.operators.deliveries import distinct_records
-from wearline.operators.labeling import label_remaining_life, last_cycles
+from wearline.operators.joins import join_lookup
+from wearline.operators.labeling import label_remaining_life, labelled_schema, last_cycles
 from wearline.operators.parsing import parse_raw_keys, parse_raw_readings, validate_records
-from wearline.operators.relational import aggregate, join_lookup
+from wearline.operators.relational import aggregate, union_tagged
 from wearline.schema import BIGINT, HOUR, HOUR_FIELDS, LABEL, READING, UNIT, UNIT_FIELDS, struct
 from wearline.session import checkpoint
 from wearline.sources.partitioned import partitions_of, read_or_empty, rewrite_partitions
@@ -40,18 +41,17 @@ def relabelled_hours(stored: DataFrame, stored_unit_hours: DataFrame, new: DataF
 
     These are the hours of the new rows, and those in which a unit that has grown has a label.
     """
-    spans = stored_unit_hours.selectExpr("*", "false AS is_new").unionByName(
-        unit_hours(new).selectExpr("*", "true AS is_new")
-    )
+    stored_spans = join_lookup(stored_unit_hours, new.select(*UNIT).distinct(), UNIT, "left_semi")
+    spans = union_tagged({"stored": stored_spans, "new": unit_hours(new)}, "origin")
     in_unit = "PARTITION BY filename, unit_number"
     touched = checkpoint(
-        spans.join(spans.where("is_new").select(*UNIT), list(UNIT), "left_semi").selectExpr(
+        spans.selectExpr(
             "*",
             f"max(cycle) OVER ({in_unit}) AS life",
-            f"max(IF(is_new, NULL, cycle)) OVER ({in_unit}) AS stored_life",
+            f"max(IF(origin = 'new', NULL, cycle)) OVER ({in_unit}) AS stored_life",
         )
     )
-    changed = partitions_of(touched.where("is_new OR (cycle IS NOT NULL AND life > stored_life)"), HOUR)
+    changed = partitions_of(touched.where("origin = 'new' OR (cycle IS NOT NULL AND life > stored_life)"), HOUR)
     rows = stored.where(changed).unionByName(new, allowMissingColumns=True)
     columns = [f"coalesce(life - cycle, {LABEL}) AS {LABEL}" if name == LABEL else name for name in stored.columns]
     return join_lookup(rows, last_cycles(touched), UNIT, "left").selectExpr(*columns)
@@ -67,7 +67,7 @@ def merge_arrivals(arrivals: DataFrame, path: str, change_id: str) -> None:
 
     def changed_hours() -> DataFrame:
         keyed = arrivals.where(present(*READING))
-        stored = read_or_empty(spark, path, label_remaining_life(keyed).schema)
+        stored = read_or_empty(spark, path, labelled_schema(keyed))
         # Copies of a record share its hour, so only the hours of the arrivals can hold any.
         known = stored.where(partitions_of(keyed, HOUR)).select("record_id")
         new = checkpoint(distinct_records(keyed).join(known, "record_id", "left_anti"))

@@ -10,7 +10,7 @@ from wearline.models.boosting import DEFAULT_BOOSTING, BoostingParams
 from wearline.models.scoring import score
 from wearline.models.store import ModelStore
 from wearline.operators.features import complete_records
-from wearline.operators.labeling import label_remaining_life
+from wearline.operators.labeling import label_remaining_life, labelled_schema
 from wearline.operators.maintenance import THRESHOLD_CYCLES, is_due, latest_readings
 from wearline.operators.selection import filter_partition
 from wearline.schema import BIGINT, BOOLEAN, DOUBLE, FEATURES, MEASURES, STRING, UNIT, UNIT_FIELDS, struct
@@ -47,15 +47,17 @@ def run_fleet_workflow(
     spark = readings.sparkSession
     curated, published, lists = (f"{folder}/{part}" for part in ("curated", "published", "maintenance"))
     store = ModelStore(spark, f"{folder}/models")
-    labelled = label_remaining_life(readings)
+
+    def publish() -> None:
+        publish_splits(complete_records(read_or_empty(spark, curated, labelled_schema(readings))), published)
 
     def flag() -> None:
         flagged = maintenance_list(store.load(MODEL_NAME), running, threshold)
         replacing(flagged.selectExpr("*", f"{literal(run_id)} AS run").write.partitionBy("run")).parquet(lists)
 
     stages = {
-        "curate": lambda: write_curated(labelled, curated),
-        "publish": lambda: publish_splits(complete_records(read_or_empty(spark, curated, labelled.schema)), published),
+        "curate": lambda: write_curated(label_remaining_life(readings), curated),
+        "publish": publish,
         "train": lambda: train_from_published(published, store, MODEL_NAME, params),
         "flag": flag,
     }

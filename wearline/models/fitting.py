@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.operators.splits import split_by_unit
 from wearline.session import checkpoint
 
 SEED = 42
@@ -35,6 +36,12 @@ def arrange(examples: DataFrame) -> DataFrame:
     return checkpoint(examples.repartition(n_tasks).sortWithinPartitions(*examples.columns))
 
 
+def fitting_sides(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training rows, arranged, and the validation rows, from one computation of the examples."""
+    train, validation = split_by_unit(checkpoint(examples))
+    return arrange(train), validation
+
+
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], parallelism: int) -> list[R]:
     """``work`` for each item, with up to ``parallelism`` of them submitting Spark jobs at the same time."""
     with ThreadPoolExecutor(parallelism) as pool:

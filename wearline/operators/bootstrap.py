@@ -7,8 +7,9 @@ they stand.
 from pyspark.sql import DataFrame
 
 from wearline.functions.sql import names, present
+from wearline.operators.joins import join_lookup, join_skewed
 from wearline.operators.ordering import number_rows, running_totals
-from wearline.operators.relational import aggregate, join_lookup
+from wearline.operators.relational import aggregate
 from wearline.schema import UNIT
 from wearline.session import checkpoint
 
@@ -36,7 +37,9 @@ def _draw_lengths(units: DataFrame, lengths: DataFrame, replicates: int, seed: i
         .selectExpr("*", f"pmod(xxhash64({seed}L, {names(UNIT)}, replicate), n_tickets) + 1 AS ticket")
     )
     return aggregate(
-        draws.join(urn, "ticket"), UNIT, "sort_array(collect_list(struct(replicate, length))).length AS cuts"
+        join_lookup(draws, urn, ["ticket"]),
+        UNIT,
+        "sort_array(collect_list(struct(replicate, length))).length AS cuts",
     )
 
 
@@ -51,10 +54,12 @@ def bootstrap_truncated_rmse(
     errors = checkpoint(
         aggregate(residual_rows, ["model_name", *UNIT, "cycle"], "count(*) AS n", "sum(pow(residual, 2)) AS squares")
     )
-    cuts = _draw_lengths(errors.select(*UNIT).distinct(), lengths, replicates, seed)
+    # Units take few bytes but much work each, so they are spread by count; Spark would pack them by size.
+    units = errors.select(*UNIT).distinct().repartition(errors.sparkSession.sparkContext.defaultParallelism)
+    cuts = _draw_lengths(units, lengths, replicates, seed)
     # Replicates are summed in the task that expands them, so they add nothing to the shuffle.
     kept = (
-        join_lookup(errors, cuts, UNIT)
+        join_skewed(errors, cuts.hint("shuffle_hash"), UNIT)
         .selectExpr("model_name", "cycle", "n", "squares", "posexplode(cuts) AS (replicate, cut)")
         .where("cycle <= cut")
     )

@@ -15,8 +15,6 @@ from wearline.operators.payloads import explode_requests
 from wearline.operators.relational import aggregate
 from wearline.schema import FEATURES
 
-DEFECT_COUNTS = ("n", "n_short", "n_long", "n_empty", "n_not_number", "n_fractional", "n_negative")
-
 # Stands for the lines that have the wrong width, whose fields cannot be assigned to features.
 _WHOLE_LINE = -1
 
@@ -24,15 +22,16 @@ _WHOLE_LINE = -1
 def count_defects(calls: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and feature ``slot``, how many request lines show each kind of defect."""
     width = len(FEATURES)
+    values = f"IF(size(fields) = {width}, {text.numbers('fields')}, NULL)"
     fields = (
         explode_requests(calls, by)
+        .selectExpr("*", f"posexplode_outer({values}) AS (slot, value)")
         .selectExpr(
             *by,
             "size(fields) AS n_fields",
-            f"posexplode_outer(IF(size(fields) = {width}, fields, NULL)) AS (slot, field)",
-        )
-        .selectExpr(
-            *by, "n_fields", f"coalesce(slot, {_WHOLE_LINE}) AS slot", "field", f"{text.number('field')} AS value"
+            "get(fields, slot) AS field",
+            f"coalesce(slot, {_WHOLE_LINE}) AS slot",
+            "value",
         )
     )
     return aggregate(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.functions.sql import present, quoted
+from wearline.functions.sql import names, present
 from wearline.operators.relational import aggregate
 from wearline.schema import MEASURES, READING, UNIT
 
@@ -21,16 +21,15 @@ def distinct_records(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["record_id", *text_columns])
 
 
-def from_first_record(columns: Sequence[str]) -> list[str]:
-    """Aggregates that take ``record_id`` and all ``columns``, nulls too, from a group's lowest record."""
-    picked = [f"min_by({quoted(column)}, record_id) AS {quoted(column)}" for column in columns]
-    return ["min(record_id) AS record_id", *picked]
-
-
 def first_deliveries(readings: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per unit and cycle: ``columns`` of its lowest ``record_id``, and ``n_deliveries``."""
-    keyed = readings.where(present(*READING))
-    return aggregate(keyed, READING, *from_first_record(columns), "count(*) AS n_deliveries")
+    """One row per unit and cycle: ``columns`` of its lowest ``record_id``, nulls too, and ``n_deliveries``."""
+    firsts = aggregate(
+        readings.where(present(*READING)),
+        READING[::-1],  # This aggregation sorts, and cycles tell rows apart sooner than file names.
+        f"min_by(struct(record_id, {names(columns)}), record_id) AS kept",
+        "count(*) AS n_deliveries",
+    )
+    return firsts.select(*READING, "kept.*", "n_deliveries")
 
 
 def count_by_file(readings: DataFrame) -> DataFrame:

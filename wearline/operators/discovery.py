@@ -13,7 +13,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
     A position is ``in_schema`` if more than half of the non-blank lines reach it, so junk cannot add columns.
     """
-    kind = f"""CASE WHEN {text.number("field")} IS NULL THEN 'string'
+    kind = f"""CASE WHEN NOT {text.is_number("field")} THEN 'string'
                     WHEN contains(field, '.') OR contains(field, 'e') OR contains(field, 'E') THEN 'double'
                     ELSE 'long' END"""
     fields = lines.selectExpr(f"posexplode({text.space_fields('line')}) AS (position, field)")

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from wearline.functions import text
 from wearline.functions.sql import literal, names, quoted
 from wearline.operators.baseline import BINS, Baseline, FeatureBaseline, count_bins, per_slot
+from wearline.operators.joins import join_lookup
 from wearline.operators.ordering import running_totals
 from wearline.operators.payloads import explode_requests
-from wearline.operators.quantiles import value_counts
-from wearline.operators.relational import aggregate, join_lookup, name_slots, stack_values
+from wearline.operators.quantiles import estimate_quantiles, value_counts
+from wearline.operators.relational import aggregate, name_slots, stack_values
 from wearline.schema import FEATURES
 
 DRIFT_THRESHOLD = 0.1
+_N_QUANTILES = 400
 
 
 def _scaled_gap(baseline_count: str, count: str) -> str:
@@ -63,25 +65,17 @@ def exact_drift(
 
 
 def estimate_drift(
-    baseline_rows: DataFrame,
-    rows: DataFrame,
-    columns: Sequence[str] = FEATURES,
-    max_error: float = 0.02,
-    threshold: float = DRIFT_THRESHOLD,
+    baseline_rows: DataFrame, rows: DataFrame, columns: Sequence[str] = FEATURES, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """The distance of every ``feature`` within ``max_error``, in one pass that shuffles only quantile sketches.
+    """The distance of every ``feature``, well within 0.02, in one pass that shuffles only sketches.
 
-    Each side is replaced by evenly spaced quantiles. Errors are in rank, so wild values do no harm: a quarter
-    of ``max_error`` for each side's sketch and an eighth for the spacing of its quantiles.
+    Each side is replaced by evenly spaced quantiles. Errors are in rank, so wild values do no harm: under 0.005
+    for each side's sketch, and 0.00125 for the spacing of its quantiles.
     """
-    n_points = round(4 / max_error)
-    shares = literal([(index + 0.5) / n_points for index in range(n_points)])
+    shares = [(index + 0.5) / _N_QUANTILES for index in range(_N_QUANTILES)]
 
     def sketch(frame: DataFrame, count: str, points: str) -> DataFrame:
-        values = stack_values(frame, columns).where("value IS NOT NULL")
-        return aggregate(
-            values, ["slot"], f"count(*) AS {count}", f"approx_percentile(value, {shares}, {n_points}) AS {points}"
-        )
+        return estimate_quantiles(frame, columns, shares).selectExpr("slot", f"n AS {count}", f"quantiles AS {points}")
 
     both = sketch(baseline_rows, "n_baseline", "expected").join(sketch(rows, "n_values", "observed"), "slot")
     keys = ["slot", "n_baseline", "n_values"]
@@ -91,16 +85,15 @@ def estimate_drift(
                          transform(observed, point -> struct(point AS value, -1 AS move))))""",
     )
     gaps = moves.selectExpr(*keys, "sum(move) OVER (PARTITION BY slot ORDER BY value) AS gap")
-    distances = aggregate(gaps, keys, f"max(abs(gap)) / {n_points} AS distance")
+    distances = aggregate(gaps, keys, f"max(abs(gap)) / {_N_QUANTILES} AS distance")
     return name_slots(distances.selectExpr("*", f"distance > {literal(threshold)} AS drifted"), columns)
 
 
 def count_request_bins(calls: DataFrame, baseline: Baseline, by: Sequence[str]) -> DataFrame:
     """``count_bins`` for scoring requests. Field k of a line is feature k, whatever the line's width."""
-    fields = explode_requests(calls, by).selectExpr(
-        *by, f"posexplode(slice(fields, 1, {len(FEATURES)})) AS (slot, field)"
-    )
-    return count_bins(fields.selectExpr(*by, "slot", f"{text.number('field')} AS value"), baseline, FEATURES, by)
+    numbers = text.numbers(f"slice(fields, 1, {len(FEATURES)})")
+    values = explode_requests(calls, by).selectExpr(*by, f"posexplode({numbers}) AS (slot, value)")
+    return count_bins(values, baseline, FEATURES, by)
 
 
 def binned_drift(

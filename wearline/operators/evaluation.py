@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from wearline.functions.sql import literal, present
 from wearline.functions.stats import r_squared, rmse, sample_std
 from wearline.functions.targets import served_cycles
+from wearline.operators.joins import join_lookup, join_skewed
 from wearline.operators.labeling import last_cycles, true_lifetimes
 from wearline.operators.quantiles import describe
-from wearline.operators.relational import aggregate, join_lookup, union_tagged
+from wearline.operators.relational import aggregate, union_tagged
 from wearline.operators.selection import truncate_cycles
 from wearline.operators.splits import TRAIN, VALIDATION, label_totals_by_unit, training_units, validation_units
 from wearline.schema import READING, UNIT
@@ -64,7 +65,7 @@ def residual_moments(residual_rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def median_percent_error(residual_rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """``mdape``, the exact median absolute percent error. Rows at failure have none and are skipped."""
     errors = residual_rows.where("truth != 0").selectExpr("*", "100 * abs(residual) / abs(truth) AS percent_error")
-    return describe(errors, "percent_error", by).selectExpr(*by, "n", "q50 AS mdape")
+    return describe(errors, "percent_error", by, continuous=True).selectExpr(*by, "n", "q50 AS mdape")
 
 
 def mean_training_label(readings: DataFrame) -> Column:
@@ -111,7 +112,7 @@ def attach_predictions(labelled: DataFrame, predictions: DataFrame) -> DataFrame
         "max_by(prediction, prediction_id) AS prediction",
     )
     served = served_cycles("prediction")
-    return join_lookup(labelled, latest, READING).selectExpr(
+    return join_skewed(labelled, latest, READING).selectExpr(
         "*", f"{served} AS served_cycles", f"rul - {served} AS residual"
     )
 

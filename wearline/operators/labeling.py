@@ -5,10 +5,12 @@ needs a whole trajectory in one task.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from wearline.functions.sql import present, quoted
-from wearline.operators.relational import aggregate, join_lookup
-from wearline.schema import HOUR, LABEL, READING, UNIT
+from wearline.operators.joins import join_lookup
+from wearline.operators.relational import aggregate
+from wearline.schema import BIGINT, HOUR, LABEL, READING, UNIT, struct
 
 
 def last_cycles(readings: DataFrame, name: str = "life") -> DataFrame:
@@ -16,13 +18,20 @@ def last_cycles(readings: DataFrame, name: str = "life") -> DataFrame:
     return aggregate(readings.where(present(*UNIT)), UNIT, f"max(cycle) AS {quoted(name)}")
 
 
+def labelled_schema(readings: DataFrame) -> StructType:
+    """The columns of ``readings`` with ``failure_cycle`` before ``cycle``."""
+    fields = [field for field in readings.schema if field.name != LABEL]
+    position = [field.name for field in fields].index("cycle")
+    return struct(fields[:position], struct(failure_cycle=BIGINT), fields[position:])
+
+
 def label_remaining_life(readings: DataFrame, lives: DataFrame | None = None) -> DataFrame:
-    """Put ``failure_cycle`` before ``cycle`` in run-to-failure readings; rows without a unit drop out.
+    """Add ``failure_cycle`` to run-to-failure readings; rows without a unit drop out.
 
     Pass ``lives``, the ``last_cycles`` of the whole trajectories, when ``readings`` is only a part of them.
     """
-    columns = [quoted(column) for column in readings.columns if column != LABEL]
-    columns.insert(columns.index(quoted("cycle")), f"life - cycle AS {LABEL}")
+    names = labelled_schema(readings).names
+    columns = [f"life - cycle AS {LABEL}" if name == LABEL else quoted(name) for name in names]
     return join_lookup(readings, last_cycles(readings) if lives is None else lives, UNIT).selectExpr(*columns)
 
 

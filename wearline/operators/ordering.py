@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import names, quoted
-from wearline.operators.relational import aggregate, join_lookup
+from wearline.operators.joins import join_lookup
+from wearline.operators.relational import aggregate
 from wearline.session import checkpoint
 
 
@@ -23,10 +24,17 @@ def _partition_clause(by: Sequence[str]) -> str:
     return f"PARTITION BY {names(by)}" if by else ""
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "position") -> DataFrame:
+def _with_part(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the join key ``_part``, a group's share of a slice. As a struct it also matches where ``by`` is null."""
+    return sliced.selectExpr("*", f"struct({names(['_slice', *by])}) AS _part")
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "position", total: str | None = None
+) -> DataFrame:
     """Number the rows of each ``by`` group from 1, ascending by ``order`` with nulls last.
 
-    The ``by`` columns must not be null. Rows that tie take neighbouring numbers.
+    Rows that tie take neighbouring numbers. If ``total`` is given, a column of that name holds the group's size.
     """
     sort_keys = _ascending([*by, *order])
     sliced = checkpoint(
@@ -37,34 +45,43 @@ def number_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), n
         .sortWithinPartitions(*sort_keys)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
     )
-    keys = ["_slice", *by]
-    shifts = aggregate(sliced, keys, "count(*) AS _n", "max(_row) AS _last").selectExpr(
-        *map(quoted, keys), f"sum(_n) OVER ({_partition_clause(by)} ORDER BY _slice) - _last AS _shift"
+    group = _partition_clause(by)
+    parts = _with_part(aggregate(sliced, ["_slice", *by], "count(*) AS _n", "max(_row) AS _last"), by).selectExpr(
+        "_part", f"sum(_n) OVER ({group} ORDER BY _slice) - _last AS _shift", f"sum(_n) OVER ({group}) AS _total"
     )
-    if not by:
-        shifts = F.broadcast(shifts)  # One row per slice.
-    return sliced.join(shifts, keys).selectExpr(f"_row + _shift AS {quoted(name)}", *map(quoted, rows.columns))
+    if by:
+        joined = join_lookup(_with_part(sliced, by), parts, ["_part"])
+    else:
+        joined = _with_part(sliced, by).join(F.broadcast(parts), "_part")  # One row per slice.
+    size = [f"_total AS {quoted(total)}"] if total else []
+    return joined.selectExpr(f"_row + _shift AS {quoted(name)}", *map(quoted, rows.columns), *size)
 
 
 def running_totals(rows: DataFrame, columns: Sequence[str], order: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``<column>_through``, the sum up to and including each row, and ``<column>_total`` for its group.
 
-    Expects pre-aggregated rows: one per group and value of ``order``, with neither being null.
+    Expects pre-aggregated rows: one per group and non-null value of ``order``.
     """
     sliced = checkpoint(rows.repartitionByRange(*by, order).selectExpr("*", "spark_partition_id() AS _slice"))
-    keys = ["_slice", *by]
     group = _partition_clause(by)
-    earlier_slices = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = aggregate(sliced, keys, *(f"sum({column}) AS {column}" for column in columns)).selectExpr(
-        *map(quoted, keys),
-        *(f"coalesce(sum({column}) OVER ({earlier_slices}), 0) AS {column}_before" for column in columns),
+    parts = aggregate(sliced, ["_slice", *by], *(f"sum({column}) AS {column}" for column in columns))
+    carried = _with_part(parts, by).selectExpr(
+        "_part",
+        f"count(*) OVER ({group}) > 1 AS _is_split",
+        *(f"sum({column}) OVER ({group} ORDER BY _slice) - {column} AS {column}_before" for column in columns),
         *(f"sum({column}) OVER ({group}) AS {column}_total" for column in columns),
     )
-    in_slice = f"PARTITION BY {names(keys)} ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"
-    return sliced.join(carried, keys).selectExpr(
+    # Only groups that cross a slice's bound need anything carried, which makes at most two rows per slice.
+    joined = _with_part(sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice"), by).join(
+        F.broadcast(carried.where("_is_split")), "_part", "left"
+    )
+    part = _partition_clause(["_slice", *by])
+    so_far = f"{part} ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"
+    whole = f"{part} ORDER BY {quoted(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return joined.selectExpr(
         *map(quoted, rows.columns),
-        *(f"{column}_before + sum({column}) OVER ({in_slice}) AS {column}_through" for column in columns),
-        *(f"{column}_total" for column in columns),
+        *(f"coalesce({column}_before, 0) + sum({column}) OVER ({so_far}) AS {column}_through" for column in columns),
+        *(f"coalesce({column}_total, sum({column}) OVER ({whole})) AS {column}_total" for column in columns),
     )
 
 

@@ -25,13 +25,23 @@ def apply_mapping(rows: DataFrame, mappings: Iterable[tuple[str, str, DataType]]
     return rows.selectExpr(*(f"{converted(source, kind)} AS {quoted(target)}" for source, target, kind in mappings))
 
 
+def _first_number(layout: StructType) -> int:
+    return next((position for position, field in enumerate(layout) if field.dataType != STRING), len(layout))
+
+
+def numeric_fields(layout: StructType, fields: str) -> str:
+    """SQL for the numbers in ``fields``, from the first numeric column of ``layout`` to its last column."""
+    first = _first_number(layout)
+    return text.numbers(f"slice({fields}, {first + 1}, {len(layout) - first})")
+
+
 def typed_fields(layout: StructType, fields: str, numbers: str) -> list[str]:
-    """Named expressions that take each column of ``layout`` from the array of fields or that of their numbers."""
+    """Named expressions that take each column of ``layout`` from the ``fields`` or their ``numeric_fields``."""
 
     def typed(position: int, kind: DataType) -> str:
         if kind == STRING:
             return f"get({fields}, {position})"
-        value = f"get({numbers}, {position})"
+        value = f"get({numbers}, {position - _first_number(layout)})"
         return text.whole(value) if kind == BIGINT else value
 
     return [f"{typed(position, field.dataType)} AS {quoted(field.name)}" for position, field in enumerate(layout)]
@@ -46,7 +56,7 @@ def parse_lines(lines: DataFrame, layout: StructType, keep: Sequence[str] = ())
     # Exploding a one-element array keeps later filters from being pushed below it, where each would parse again.
     return (
         lines.selectExpr(*kept, f"{text.space_fields('line')} AS _fields")
-        .selectExpr("*", f"explode_outer(array({text.numbers(f'slice(_fields, 1, {len(layout)})')})) AS _numbers")
+        .selectExpr("*", f"explode_outer(array({numeric_fields(layout, '_fields')})) AS _numbers")
         .selectExpr(*kept, "CAST(size(_fields) AS BIGINT) AS n_fields", *typed_fields(layout, "_fields", "_numbers"))
     )
 

@@ -1,13 +1,16 @@
 """Run a caller's own pandas function over each trajectory."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wearline.functions.sql import present
-from wearline.operators.relational import aggregate, measured_keys
+from wearline.operators.joins import join_skewed, measure
+from wearline.operators.relational import aggregate
 from wearline.schema import UNIT
 
 MAX_UNIT_ROWS = 250_000
@@ -27,21 +30,30 @@ def apply_per_unit(
     ``max_unit_rows`` go to ``oversized``, the same computation as a DataFrame transformation. Without one,
     such a unit is an error: no row is ever left out.
     """
-    sort_keys = list(order)
 
-    def in_order(trajectory: pd.DataFrame) -> pd.DataFrame:
-        return function(trajectory.sort_values(sort_keys, ignore_index=True))
+    # Trajectories are short, so many travel in one Arrow batch; applyInPandas would send each on its own.
+    def each_unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unfinished = None
+        for batch in batches:
+            rows = pd.concat([unfinished, batch], ignore_index=True)
+            starts = np.flatnonzero(~rows.duplicated(list(UNIT)))
+            if len(starts) > 1:
+                yield pd.concat(function(rows.iloc[a:b].reset_index(drop=True)) for a, b in pairwise(starts))
+            unfinished = rows.iloc[starts[-1] :]
+        if unfinished is not None:
+            yield function(unfinished.reset_index(drop=True))
 
     def in_pandas(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*UNIT).applyInPandas(in_order, schema)
+        return rows.repartition(*UNIT).sortWithinPartitions(*reversed(UNIT), *order).mapInPandas(each_unit, schema)
 
     readings = readings.where(present(*UNIT))
     sizes = aggregate(readings, UNIT, "count(*) AS n")
-    large_units, n_large_units = measured_keys(sizes.where(f"n > {max_unit_rows}").select(*UNIT))
+    large_units, n_large_units = measure(sizes.where(f"n > {max_unit_rows}").select(*UNIT))
     if not n_large_units:
         return in_pandas(readings)
     if oversized is None:
         raise ValueError(f"{n_large_units} units have over {max_unit_rows} rows; pass `oversized` to handle them")
-    return in_pandas(readings.join(large_units, list(UNIT), "left_anti").select(*readings.columns)).unionByName(
-        oversized(readings.join(large_units, list(UNIT), "left_semi").select(*readings.columns))
+    usual, large = (
+        join_skewed(readings, large_units, UNIT, how).select(*readings.columns) for how in ("left_anti", "left_semi")
     )
+    return in_pandas(usual).unionByName(oversized(large))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wearline.functions.bins import bin_counts, bucket_between, equal_width_bin
 from wearline.functions.sql import literal, present, quoted
 from wearline.functions.stats import sample_std, varies
+from wearline.operators.joins import join_lookup
 from wearline.operators.ordering import number_rows
-from wearline.operators.relational import aggregate, join_lookup, name_slots, stack_values
+from wearline.operators.relational import aggregate, aggregate_columns, name_slots, stack_values
 from wearline.schema import FEATURES, LABEL, SENSORS, SETTINGS, UNIT
 
 
@@ -99,13 +100,17 @@ def count_by_bucket(
 
 def wear_curves(trajectories: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Mean and envelope of each sensor across a file's units at every cycle. Takes one row per unit and cycle."""
-    curves = aggregate(
-        _values(trajectories, sensors, keep=["filename", "cycle"]),
-        ["filename", "slot", "cycle"],
-        "count(*) AS n_units",
-        "avg(value) AS mean",
-        "min(value) AS min_value",
-        "max(value) AS max_value",
+    curves = aggregate_columns(
+        trajectories,
+        ["filename", "cycle"],
+        sensors,
+        n_units="count({})",
+        total="sum({})",
+        min_value="min({})",
+        max_value="max({})",
+    )
+    curves = curves.where("n_units > 0").selectExpr(
+        "filename", "slot", "cycle", "n_units", "total / n_units AS mean", "min_value", "max_value"
     )
     return name_slots(curves, sensors, "sensor")
 
@@ -117,25 +122,23 @@ def pivot_trajectories(trajectories: DataFrame, sensor: str) -> DataFrame:
     file's fleet. Only readings that exist are shuffled; the nulls between them are filled in last.
     """
     units = trajectories.select(*UNIT).distinct()
-    places = number_rows(units, ["unit_number"], by=["filename"], name="place")
+    places = number_rows(units, ["unit_number"], by=["filename"], name="place", total="n_units")
     cells = join_lookup(trajectories, places, UNIT).selectExpr(
-        "filename", "cycle", "CAST(place AS INT) AS place", f"CAST({quoted(sensor)} AS DOUBLE) AS value"
+        "filename", "cycle", "n_units", "CAST(place AS INT) AS place", f"CAST({quoted(sensor)} AS DOUBLE) AS value"
     )
     sparse = aggregate(
         cells,
         ["filename", "cycle"],
         "sort_array(collect_list(struct(place, value))) AS cells",
         "count(value) AS n_present",
+        "CAST(max(n_units) AS INT) AS n_units",
     )
     null = "CAST(NULL AS DOUBLE)"
     dense = f"""concat(
         flatten(transform(cells, (cell, index) -> concat(
             array_repeat({null}, cell.place - coalesce(get(cells, index - 1).place, 0) - 1), array(cell.value)))),
         array_repeat({null}, n_units - element_at(cells, -1).place))"""
-    widths = aggregate(units, ["filename"], "CAST(count(*) AS INT) AS n_units")
-    return join_lookup(sparse, widths, ["filename"]).selectExpr(
-        "filename", "cycle", f"{dense} AS unit_values", "n_present"
-    )
+    return sparse.selectExpr("filename", "cycle", f"{dense} AS unit_values", "n_present")
 
 
 def operating_mode_profile(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:

@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wearline.functions.sql import literal, names, quoted
-from wearline.session import checkpoint
-
-MAX_BROADCAST_KEYS = 200_000
+from wearline.functions.sql import literal, quoted
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -26,24 +23,20 @@ def aggregate(rows: DataFrame, by: Sequence[str], *expressions: str) -> DataFram
     return rows.groupBy(*by).agg(*map(F.expr, expressions))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join per-key facts to rows, of which one key may hold any share.
+def aggregate_columns(rows: DataFrame, by: Sequence[str], columns: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per group and column ``slot``, with ``aggregates`` in which ``{}`` stands for the column as a double.
 
-    Spark broadcasts the lookup if it measures small, and otherwise shuffles both sides and splits hot
-    partitions. It will not split them when the lookup's aggregation or a later step shares the join's
-    partitioning, which is the rule when all group by unit. Joining on a hash as well gives the join a
-    partitioning of its own, and a sort key that is cheaper to compare than look-alike file names.
+    All columns of a group share one buffer, so this beats aggregating ``stack_values`` when groups are many or
+    buffers large.
     """
-    hashed = f"xxhash64({names(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", hashed).join(lookup.selectExpr("*", hashed), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
 
+    def of(column: str) -> str:
+        value = f"CAST({quoted(column)} AS DOUBLE)"
+        return "struct(" + ", ".join(f"{sql.format(value)} AS {name}" for name, sql in aggregates.items()) + ")"
 
-def measured_keys(keys: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a set of keys once and count it; it is marked for broadcast only if that count is small."""
-    keys = checkpoint(keys)
-    count = keys.count()
-    return (F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys), count
+    wide = aggregate(rows, by, f"array({', '.join(map(of, columns))}) AS results")
+    stacked = wide.selectExpr(*map(quoted, by), "posexplode(results) AS (slot, result)")
+    return stacked.select(*by, "slot", "result.*")
 
 
 def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Turn the monitor's JSON documents into tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from wearline.functions.sql import literal
@@ -72,11 +70,18 @@ def latest_violation_reports(documents: DataFrame) -> DataFrame:
     return aggregate(reports, ENDPOINT_HOUR, latest).select(*ENDPOINT_HOUR, "latest.*")
 
 
-def count_violations(reports: DataFrame, keep: Sequence[str] = (*ENDPOINT_HOUR, "report_id")) -> DataFrame:
+def flatten_violations(reports: DataFrame) -> DataFrame:
+    """One row per entry of each ``violations`` list, with its ``position`` from 1."""
+    entries = reports.selectExpr(*ENDPOINT_HOUR, "report_id", "posexplode(violations) AS (index, entry)")
+    return entries.selectExpr(*ENDPOINT_HOUR, "report_id", "index + 1L AS position", "entry.*")
+
+
+def count_violations(reports: DataFrame) -> DataFrame:
     """Alert counts for each ``violations`` list. A missing list gives nulls, so it never passes for a quiet hour."""
     drift = f"filter(violations, entry -> entry.constraint_check_type = '{DRIFT_CHECK}')"
     return reports.selectExpr(
-        *keep,
+        *ENDPOINT_HOUR,
+        "report_id",
         "CAST(array_size(violations) AS BIGINT) AS n_violations",
         "CAST(array_size(array_distinct(array_compact(violations.feature_name))) AS BIGINT) AS n_features",
         f"CAST(array_size({drift}) AS BIGINT) AS n_drift",

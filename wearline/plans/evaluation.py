@@ -69,7 +69,7 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_stats_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's residuals per file, to find fleets where it is biased or erratic."""
-    return describe(_all_residuals(spark, data_dir), "residual", [*MODEL_DATASET, "filename"])
+    return describe(_all_residuals(spark, data_dir), "residual", [*MODEL_DATASET, "filename"], continuous=True)
 
 
 def residuals_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def residuals_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = quantile_edges(validation_units(read_table(spark, data_dir, "readings")), "cycle")
     bucket = bucket_between("cycle", edges, include_lowest=f"dataset = '{VALIDATION}'")
     bucketed = _all_residuals(spark, data_dir).selectExpr("*", f"{bucket} AS bucket").where("bucket IS NOT NULL")
-    return describe(bucketed, "residual", [*MODEL_DATASET, "filename", "bucket"])
+    return describe(bucketed, "residual", [*MODEL_DATASET, "filename", "bucket"], continuous=True)
 
 
 def residual_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +121,11 @@ def best_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials.best_trials(read_table(spark, data_dir, "trials"))
 
 
+def trial_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From training logs, each trial's training and validation RMSE after every boosting round."""
+    return trials.logged_curves(read_table(spark, data_dir, "trial_logs"))
+
+
 def trial_best_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """From training logs, the boosting round at which each trial should have stopped."""
     return trials.best_rounds(trials.logged_curves(read_table(spark, data_dir, "trial_logs")))

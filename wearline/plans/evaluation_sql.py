@@ -104,16 +104,19 @@ SELECT tuning_job, trial_id, validation_rmse, params.*, count(*) OVER (PARTITION
 FROM trials WHERE status = 'Completed' AND validation_rmse IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY tuning_job ORDER BY validation_rmse, trial_id) = 1"""
 
-BEST_BOOSTING_ROUNDS = rf"""
+LOGGED_LEARNING_CURVES = rf"""
 WITH matched AS (
     SELECT trial_id, logged_at,
            regexp_extract(message, '^\[([0-9]{{1,9}})\]\ttrain-rmse:(.*)\tvalidation-rmse:(.*)$', ['r', 'a', 'b']) AS m
     FROM trial_logs),
 parsed AS (
-    SELECT trial_id, logged_at, try_cast(m.r AS BIGINT) AS r, {number("m.a")} AS a, {number("m.b")} AS b FROM matched),
-kept AS (
-    SELECT * FROM parsed WHERE a IS NOT NULL AND b IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY trial_id, r ORDER BY logged_at DESC, b, a) = 1)
-SELECT trial_id, count(*) OVER (PARTITION BY trial_id) AS n_rounds, r AS best_round, b AS best_validation_rmse,
-       a AS best_train_rmse, row_number() OVER (PARTITION BY trial_id ORDER BY r DESC) - 1 AS n_wasted
-FROM kept QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY b, r) = 1"""
+    SELECT trial_id, logged_at, try_cast(m.r AS BIGINT) AS r, {number("m.a")} AS a, {number("m.b")} AS b FROM matched)
+SELECT trial_id, r AS boosting_round, a AS train_rmse, b AS validation_rmse
+FROM parsed WHERE a IS NOT NULL AND b IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY trial_id, r ORDER BY logged_at DESC, b, a) = 1"""
+
+BEST_BOOSTING_ROUNDS = f"""
+SELECT trial_id, count(*) OVER trial AS n_rounds, boosting_round AS best_round, validation_rmse AS best_validation_rmse,
+       train_rmse AS best_train_rmse, row_number() OVER (trial ORDER BY boosting_round DESC) - 1 AS n_wasted
+FROM ({LOGGED_LEARNING_CURVES}) WINDOW trial AS (PARTITION BY trial_id)
+QUALIFY row_number() OVER (trial ORDER BY validation_rmse, boosting_round) = 1"""

@@ -7,9 +7,10 @@ from wearline.operators import profiles
 from wearline.operators.clustering import cluster_modes
 from wearline.operators.deliveries import first_deliveries
 from wearline.operators.evaluation import TEST, unseen_lives
+from wearline.operators.joins import join_lookup
 from wearline.operators.labeling import label_remaining_life, last_cycles
 from wearline.operators.quantiles import describe, describe_columns, describe_columns_approx, quantile_edges
-from wearline.operators.relational import join_lookup, union_tagged
+from wearline.operators.relational import union_tagged
 from wearline.operators.splits import VALIDATION, validation_units
 from wearline.schema import FEATURES, LABEL, READING, SENSORS, UNIT
 from wearline.sources.tables import read_table

@@ -26,9 +26,12 @@ _SETTING_POINTS = f"""(
     SELECT * FROM {long_form(LABELLED_READINGS, SETTINGS, "filename, failure_cycle::DOUBLE AS y", "setting")}
     WHERE x IS NOT NULL AND y IS NOT NULL)"""
 
+_NUMERIC_COLUMNS = ["unit_number", "failure_cycle", *FEATURES]
+
 COLUMN_SUMMARIES = f"""
 SELECT column_name, {summary("x")}
-FROM {long_form(LABELLED_READINGS, ["unit_number", "failure_cycle", *FEATURES], name="column_name")}
+FROM (SELECT unnest({_NUMERIC_COLUMNS}) AS column_name)
+LEFT JOIN {long_form(LABELLED_READINGS, _NUMERIC_COLUMNS, name="column_name")} USING (column_name)
 GROUP BY column_name"""
 
 FEATURE_DISTRIBUTIONS = f"""

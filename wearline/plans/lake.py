@@ -93,7 +93,7 @@ def crawl_curated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = _new_lake(spark)
     readings = read_table(spark, data_dir, "readings").where(present(*UNIT))
     first_day = literal(aggregate(readings, [], f"min({_ARRIVAL_DAY})").first()[0])
-    curated = label_remaining_life(readings, checkpoint(last_cycles(readings))).select(*CURATED.names)
+    curated = _curated_readings(spark, data_dir)
     for days in (f"{_ARRIVAL_DAY} = {first_day}", f"{_ARRIVAL_DAY} > {first_day}"):
         write_curated(curated.where(days), zones.curated_path)
         zones.crawl_curated(spark)
@@ -133,8 +133,7 @@ def create_training_table(spark: SparkSession, data_dir: str, hour: str = "08")
 
 def append_training_table(spark: SparkSession, data_dir: str, hour: str = "08", added_hour: str = "19") -> DataFrame:
     """Add a second hour to such a table, then add it again as a retry would, and read the table by name."""
-    readings = read_table(spark, data_dir, "readings")
-    labelled = label_remaining_life(readings, checkpoint(last_cycles(readings)))
+    labelled = _curated_readings(spark, data_dir)
     table = _new_training_table(filter_partition(labelled, hour=hour))
     for _attempt in range(2):
         published.append_training_table(filter_partition(labelled, hour=added_hour), table)

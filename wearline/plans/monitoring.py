@@ -19,13 +19,13 @@ from wearline.streaming.capture import capture_calls, read_capture_log
 from wearline.streaming.monitor import ConstraintMonitor, DriftMonitor, HourlyMonitor
 
 
-def _monitor(spark: SparkSession, data_dir: str, kind: type[HourlyMonitor]) -> DataFrame:
+def _caught_up_monitor(spark: SparkSession, data_dir: str, kind: type[HourlyMonitor]) -> HourlyMonitor:
     folder = work_folder(spark, "monitor")
     readings = read_table(spark, data_dir, "readings").where(present(*UNIT))
     save_baseline(spark, profile_baseline(readings, FEATURES), f"{folder}/baseline")
     monitor = kind(load_baseline(spark, f"{folder}/baseline"), folder)
     monitor.start(stream_table(spark, data_dir, "captures"))
-    return monitor.findings(spark)
+    return monitor
 
 
 def encode_inference_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,18 @@ def suggest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_hourly_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constraints of the baseline that each endpoint's requests broke in each hour."""
-    return _monitor(spark, data_dir, ConstraintMonitor)
+    return _caught_up_monitor(spark, data_dir, ConstraintMonitor).findings(spark)
 
 
 def monitor_hourly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of each endpoint's requests lay from the baseline in each hour."""
-    return _monitor(spark, data_dir, DriftMonitor)
+    return _caught_up_monitor(spark, data_dir, DriftMonitor).findings(spark)
+
+
+def monitor_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the drift monitor raises: the endpoints and hours that call for retraining."""
+    alerts = _caught_up_monitor(spark, data_dir, DriftMonitor).alerts(spark)
+    return alerts.select(*reports.ENDPOINT_HOUR, "n_drift")
 
 
 def detect_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +93,11 @@ def flatten_baseline_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flatten_baselines(read_table(spark, data_dir, "monitor_docs"))
 
 
+def list_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lies behind the alerts: every violation in each hour's latest readable report."""
+    return reports.flatten_violations(reports.latest_violation_reports(read_table(spark, data_dir, "monitor_docs")))
+
+
 def violation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of alert counts and retraining advice from stored violation reports, and read it back."""
     path = work_folder(spark, "alerts")

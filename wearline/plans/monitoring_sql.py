@@ -92,6 +92,8 @@ SELECT endpoint_name, hour_start, feature, n_values, max(abs(b / n_baseline - v
        bool_or(10 * abs(b * n_values - v * n_baseline) > n_values * n_baseline) AS drifted
 FROM observed JOIN expected USING (feature, up_to) GROUP BY ALL"""
 
+DRIFT_ALERTS = f"SELECT endpoint_name, hour_start, count(*) AS n_drift FROM ({HOURLY_DRIFT}) WHERE drifted GROUP BY ALL"
+
 _FIRST_FILE = "(SELECT * FROM readings WHERE filename = (SELECT min(filename) FROM readings))"
 
 FILE_DRIFT = f"""
@@ -125,13 +127,21 @@ SELECT report_id, position, endpoint_name, kind, e ->> 'name' AS feature, e ->>
        (e ->> '$.num_constraints.is_non_negative')::BOOLEAN AS is_non_negative
 FROM entries"""
 
-HOURLY_ALERTS = f"""
+_WITH_LATEST_REPORTS = f"""
 WITH reports AS (
     SELECT endpoint_name, make_timestamp(epoch_us(hour_start)) AS hour_start, report_id, {_JSON_BODY} AS document
     FROM monitor_docs WHERE kind = 'violations'),
 latest AS (
     SELECT * FROM reports WHERE json_type(document, '$.violations') = 'ARRAY'
-    QUALIFY row_number() OVER (PARTITION BY endpoint_name, hour_start ORDER BY report_id DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY endpoint_name, hour_start ORDER BY report_id DESC) = 1)"""
+
+REPORTED_VIOLATIONS = f"""{_WITH_LATEST_REPORTS}
+SELECT endpoint_name, hour_start, report_id, position, e ->> 'feature_name' AS feature_name,
+       e ->> 'constraint_check_type' AS constraint_check_type, e ->> 'description' AS description
+FROM (SELECT *, unnest(list) AS e, generate_subscripts(list, 1) AS position
+      FROM (SELECT *, json_extract(document, '$.violations[*]') AS list FROM latest))"""
+
+HOURLY_ALERTS = f"""{_WITH_LATEST_REPORTS}
 SELECT endpoint_name, hour_start, report_id, json_array_length(document, '$.violations')::BIGINT AS n_violations,
        len(list_distinct(document ->> '$.violations[*].feature_name')) AS n_features,
        len(list_filter(document ->> '$.violations[*].constraint_check_type',

@@ -18,14 +18,14 @@ from wearline.models.boosting import (
     fit_until_no_gain,
     learning_curve,
 )
-from wearline.models.fitting import arrange
+from wearline.models.fitting import arrange, fitting_sides
 from wearline.models.forest import DEFAULT_FOREST, ForestParams, fit_forest
 from wearline.models.scoring import assess, feature_importances, score
 from wearline.models.store import ModelStore
 from wearline.models.tuning import Search, tune
 from wearline.operators.features import SMOOTHED_SENSORS, extended_features, labelled_examples
 from wearline.operators.relational import small_frame
-from wearline.operators.splits import split_by_unit, training_units, validation_units
+from wearline.operators.splits import training_units, validation_units
 from wearline.schema import BIGINT, DOUBLE, FEATURES, HOUR, LABEL, READING, STRING, struct
 from wearline.session import checkpoint, work_folder
 from wearline.sources.published import publish_splits
@@ -51,12 +51,6 @@ def _extended_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return extended_features(read_table(spark, data_dir, "readings")).where(present(*FEATURES))
 
 
-def _sides(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The training rows, arranged for fitting, and the validation rows, from one computation of the examples."""
-    train, validation = split_by_unit(checkpoint(examples))
-    return arrange(train), validation
-
-
 def _held_out_predictions(model: PipelineModel, validation: DataFrame) -> DataFrame:
     return score(model, validation).select("record_id", *READING, LABEL, "prediction")
 
@@ -70,7 +64,7 @@ def _store_with_model(spark: SparkSession, data_dir: str, params: BoostingParams
 
 def train_forest(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
     """A random forest's predictions for the held-out engines. Its errors and the baseline's are logged."""
-    train, validation = _sides(_examples(spark, data_dir))
+    train, validation = fitting_sides(_examples(spark, data_dir))
     model = fit_forest(train, params=params)
     log.info("forest: %s", assess(model, train, validation))
     return _held_out_predictions(model, validation)
@@ -78,7 +72,7 @@ def train_forest(spark: SparkSession, data_dir: str, params: ForestParams = DEFA
 
 def train_log_forest(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
     """The same from raw and smoothed sensors and a logarithmic target. Errors and importances are logged."""
-    train, validation = _sides(_extended_examples(spark, data_dir))
+    train, validation = fitting_sides(_extended_examples(spark, data_dir))
     model = fit_forest(train, [*FEATURES, *SMOOTHED_SENSORS], params, on_log_scale=True)
     log.info("log forest: %s, importances %s", assess(model, train, validation), feature_importances(model))
     return score(model, validation).select(*READING, LABEL, "prediction")
@@ -94,7 +88,7 @@ def rank_feature_importances(spark: SparkSession, data_dir: str, params: ForestP
 
 def compare_feature_sets(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
     """Whether a feature cross, smoothed sensors or a log target improves the forest."""
-    return experiments.compare_feature_sets(*_sides(_extended_examples(spark, data_dir)), params)
+    return experiments.compare_feature_sets(*fitting_sides(_extended_examples(spark, data_dir)), params)
 
 
 def train_boosted(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
@@ -108,7 +102,7 @@ def train_boosted(spark: SparkSession, data_dir: str, params: BoostingParams = D
 
 def boosting_learning_curve(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
     """Training and validation RMSE after every added tree."""
-    train, validation = _sides(_examples(spark, data_dir))
+    train, validation = fitting_sides(_examples(spark, data_dir))
     return learning_curve(fit_boosted(train, params), train, validation)
 
 
@@ -116,7 +110,7 @@ def train_with_early_stopping(
     spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING
 ) -> DataFrame:
     """Boost until the held-out error stops falling, store that model, and predict for the held-out engines."""
-    train, validation = _sides(_examples(spark, data_dir))
+    train, validation = fitting_sides(_examples(spark, data_dir))
     model = fit_until_no_gain(train, validation, params)
     n_trees = count_trees(model)
     _new_store(spark).save(MODEL_NAME, model, asdict(params) | {"n_trees": n_trees})
@@ -125,18 +119,19 @@ def train_with_early_stopping(
 
 def tune_boosted(spark: SparkSession, data_dir: str, search: Search = RANDOM_SEARCH) -> DataFrame:
     """The trials of a random search for boosting parameters."""
-    return tune(*_sides(_examples(spark, data_dir)), work_folder(spark, "search"), search).drop("n_trees")
+    return tune(*fitting_sides(_examples(spark, data_dir)), work_folder(spark, "search"), search).drop("n_trees")
 
 
 def tune_boosted_adaptive(spark: SparkSession, data_dir: str, search: Search = ADAPTIVE_SEARCH) -> DataFrame:
     """The trials of a Bayesian search, in which each ``wave`` learns from the scores of the earlier ones."""
-    trials = tune(*_sides(_examples(spark, data_dir)), work_folder(spark, "search"), search)
+    trials = tune(*fitting_sides(_examples(spark, data_dir)), work_folder(spark, "search"), search)
     return trials.selectExpr("*", f"(trial - 1) DIV {search.parallelism} + 1 AS wave")
 
 
 def retrain_on_new_files(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
     """Per file, what retraining on all files gains over a model of the first file alone."""
-    return experiments.retrain_and_compare(*_sides(_examples(spark, data_dir)), _new_store(spark), MODEL_NAME, params)
+    train, validation = fitting_sides(_examples(spark, data_dir))
+    return experiments.retrain_and_compare(train, validation, _new_store(spark), MODEL_NAME, params)
 
 
 def serve_test_predictions(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:

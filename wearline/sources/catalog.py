@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from wearline.functions import text
 from wearline.functions.sql import literal, names, quoted
 from wearline.operators.discovery import infer_columns
-from wearline.operators.parsing import typed_fields
+from wearline.operators.parsing import numeric_fields, typed_fields
 from wearline.schema import BIGINT, CURATED, DOUBLE, HOUR, RAW_ZONE, STRING, all_of, struct
 from wearline.session import checkpoint
 from wearline.sources import filesystem
@@ -69,7 +69,8 @@ def register_table(spark: SparkSession, table: str, path: str, layout: Layout, f
             f"""CREATE TABLE {_identifier(table)} ({layout.schema.toDDL()}) USING {file_format}
                 {partitioning} LOCATION {literal(f"{location}/_empty")}"""
         )
-    spark.sql(f"ALTER TABLE {_identifier(table)} SET LOCATION {literal(location)}")
+    if filesystem.has_data(spark, path):
+        spark.sql(f"ALTER TABLE {_identifier(table)} SET LOCATION {literal(location)}")
     if layout.partition_by:
         spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
@@ -93,7 +94,7 @@ def crawl_raw(spark: SparkSession, lines_table: str, records_table: str, path: s
     spark.sql(
         f"""CREATE OR REPLACE VIEW {_identifier(records_table)} AS
             SELECT {", ".join([*typed_fields(layout, "fields", "numbers"), *HOUR])}
-            FROM (SELECT *, {text.numbers("fields")} AS numbers
+            FROM (SELECT *, {numeric_fields(layout, "fields")} AS numbers
                   FROM (SELECT *, {text.space_fields("line")} AS fields FROM {_identifier(lines_table)}))"""
     )
     return columns.drop("position")

@@ -1,6 +1,7 @@
 """Markers and small documents on whichever file system Spark is set up to reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,11 +23,22 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    system, location = _open(spark, folder)
+    for status in system.listStatus(location) if system.exists(location) else ():
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
-    system, location = _open(spark, folder)
-    found = [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
-    return sorted(name for name in found if not name.startswith(("_", ".")))
+    return sorted(_visible_names(spark, folder))
+
+
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything but hidden bookkeeping."""
+    return any(_visible_names(spark, folder))
 
 
 def write_text(spark: SparkSession, path: str, content: str = "") -> None:

@@ -13,7 +13,7 @@ from wearline.sources import filesystem
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """A stored table, or no rows if nothing was written yet. The schema keeps an hour like ``08`` a string."""
-    if filesystem.exists(spark, path):
+    if filesystem.has_data(spark, path):
         return spark.read.schema(schema).format(file_format).load(path)
     return small_frame(spark, [], schema)
 
@@ -45,7 +45,7 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by
     def append(missing: DataFrame) -> None:
         partition_writer(missing.select(*rows.columns), partition_by).mode("append").parquet(path)
 
-    if not filesystem.list_names(spark, path):
+    if not filesystem.has_data(spark, path):
         append(rows)
         return
     with cached(rows):

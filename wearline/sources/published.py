@@ -25,7 +25,7 @@ def publish_splits(labelled: DataFrame, path: str) -> None:
 def create_training_table(labelled: DataFrame, table: str, path: str) -> None:
     """Publish rows as a new table. Fails if the name is taken or the location already holds data."""
     spark = labelled.sparkSession
-    if filesystem.list_names(spark, path):
+    if filesystem.has_data(spark, path):
         raise FileExistsError(f"{path} already holds a table; use append_training_table to add to it")
     _training_writer(labelled).mode("errorifexists").saveAsTable(table, path=filesystem.absolute(spark, path))
 

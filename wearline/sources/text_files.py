@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions import text
+from wearline.operators.joins import join_lookup
 from wearline.operators.labeling import label_truncated, true_lifetimes
 from wearline.operators.parsing import parse_lines
 from wearline.operators.relational import aggregate
@@ -47,7 +48,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str) -> DataF
     )
     # A carriage return is part of the line's end only if a line feed follows it.
     ends_in_crlf = r"endswith(line, '\r') AND row_id != unended_row_id"
-    return lines.join(shifts, ["file", "block"]).selectExpr(
+    return join_lookup(lines, shifts, ["file", "block"]).selectExpr(
         "filename", "row_id + shift AS line_no", f"IF({ends_in_crlf}, left(line, length(line) - 1), line) AS line"
     )
 

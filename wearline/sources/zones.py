@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.functions.clock import hour_partitions
 from wearline.operators.selection import filter_partition
 from wearline.schema import CURATED, HOUR, RAW_ZONE
-from wearline.sources.partitioned import partition_writer, replacing
+from wearline.sources.partitioned import partition_writer, read_or_empty, replacing
 from wearline.sources.tables import batch_limit
 
 
@@ -22,7 +22,7 @@ def write_raw(records: DataFrame, path: str, lines_per_file: int = 0) -> None:
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The raw lines with their hours."""
-    return spark.read.schema(RAW_ZONE).text(path)
+    return read_or_empty(spark, path, RAW_ZONE, "text")
 
 
 def stream_raw(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

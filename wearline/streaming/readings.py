@@ -3,20 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wearline.operators.deliveries import first_deliveries, from_first_record
+from wearline.operators.deliveries import first_deliveries
 from wearline.schema import BIGINT, FEATURE_FIELDS, MEASURES, READING, UNIT_FIELDS, struct
 from wearline.streaming.running import for_each_batch
 from wearline.streaming.upsert import COHORT, read_upserted, upsert
 
 UNIQUE_READINGS = struct(UNIT_FIELDS, struct(cycle=BIGINT, record_id=BIGINT), FEATURE_FIELDS[1:], n_deliveries=BIGINT)
 
+_MERGE = (
+    *(f"min_by({column}, record_id) AS {column}" for column in ("record_id", *MEASURES)),
+    "sum(n_deliveries) AS n_deliveries",
+)
+
 
 def dedupe_readings(readings: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep the lowest ``record_id`` of every unit and cycle, whenever it comes, and count the deliveries."""
-    merge = [*from_first_record(MEASURES), "sum(n_deliveries) AS n_deliveries"]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        upsert(first_deliveries(batch), path, READING, batch_id, merge)
+        upsert(first_deliveries(batch), path, READING, batch_id, _MERGE)
 
     return for_each_batch(readings.select("record_id", *READING, *MEASURES), store, path, every)
 

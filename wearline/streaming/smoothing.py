@@ -6,7 +6,8 @@ from pyspark.sql.types import ArrayType
 
 from wearline.functions.sql import present
 from wearline.operators.deliveries import first_deliveries
-from wearline.operators.relational import aggregate, join_lookup
+from wearline.operators.joins import join_lookup
+from wearline.operators.relational import aggregate
 from wearline.operators.smoothing import ALPHA, ewma_summaries, smoothed_name
 from wearline.schema import BIGINT, DOUBLE, READING, SENSORS, UNIT, UNIT_FIELDS, struct
 from wearline.session import checkpoint
