@@ -1,7 +1,9 @@
-"""Compare results regardless of row order, with a tolerance for doubles."""
+"""Look at results, plans and stored files. Rows compare regardless of order, and doubles with a tolerance."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -30,6 +32,19 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; the final one if the frame has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The files of a stored table, without hidden bookkeeping. Every write gives its files new names."""
+    found = (path.relative_to(folder) for path in folder.rglob("part-*"))
+    return {path for path in found if not any(part.startswith(("_", ".")) for part in path.parts)}
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
