@@ -11,9 +11,16 @@ from tests.failures import Stopped, deliver_with_failures, stop
 from wearline.jobs import fleet
 from wearline.jobs.training import serve_truncated
 from wearline.models import tuning
-from wearline.models.boosting import BoostingParams, count_trees, fit_boosted, fit_until_no_gain, learning_curve
+from wearline.models.boosting import (
+    BoostingParams,
+    count_trees,
+    fit_boosted,
+    fit_until_no_gain,
+    learning_curve,
+    with_validation,
+)
 from wearline.models.fitting import arrange, fitting_sides
-from wearline.models.forest import ForestParams
+from wearline.models.forest import ForestParams, fit_forest
 from wearline.models.scoring import assess, score, serve
 from wearline.models.search_space import BOOSTING_SPACE, Range, propose_at_random, propose_from_results
 from wearline.models.store import ModelStore
@@ -24,6 +31,7 @@ from wearline.sources.tables import read_table, stream_table
 from wearline.streaming.scoring import read_score_log, score_readings
 
 FEW_TREES = BoostingParams(n_trees=3)
+STUMPS = BoostingParams(max_depth=1, eta=0.2, subsample=1.0)
 SMALL_FOREST = ForestParams(n_trees=4, max_depth=5)
 REQUIRED_SHARE_OF_BASELINE = 0.8
 
@@ -148,18 +156,33 @@ def test_the_fleet_workflow_resumes_without_training_again(
     assert ModelStore(spark, str(tmp_path / "models")).metrics(fleet.MODEL_NAME)["validation_rmse"] > 0
 
 
-def test_each_tree_removes_the_share_eta_of_the_residual(spark):
-    """Two independent effects: the first stump takes the larger in full, each later one a part of the other."""
+@pytest.fixture(scope="module")
+def two_effects(spark):
+    """40 rows with two independent effects. The first stump takes the larger, and leaves residuals of 5."""
     constants = [f"0D AS {name}" for name in MEASURES[1:]]
     rows = spark.range(40).selectExpr("id % 2 AS cycle", "id DIV 2 % 2 AS op_1", *constants)
-    rows = arrange(rows.selectExpr("*", "100 * cycle + 10 * op_1 AS failure_cycle"))
-    model = fit_boosted(rows, BoostingParams(n_trees=3, max_depth=1, eta=0.2, subsample=1.0))
-    assert [row.train_rmse for row in learning_curve(model, rows, rows).collect()] == pytest.approx([5, 4, 3.2])
+    return arrange(rows.selectExpr("*", "100 * cycle + 10 * op_1 AS failure_cycle"))
+
+
+def test_trees_remove_the_share_eta_of_the_residual_while_they_gain_gamma(two_effects):
+    # The second, third and fourth stump could gain 40 * 5**2 = 1000, then 640, then 409.6.
+    model = fit_boosted(two_effects, replace(STUMPS, n_trees=4, gamma=500))
+    curve = learning_curve(model, two_effects, two_effects)
+    assert [row.train_rmse for row in curve.collect()] == pytest.approx([5, 4, 3.2, 3.2])
+
+
+def test_early_stopping_keeps_the_best_round(two_effects):
+    # Rows with 40% of the smaller effect are served best after three stumps, which have learnt 36% of it.
+    validation = two_effects.selectExpr(*FEATURES, "100 * cycle + 4 * op_1 + 3 AS failure_cycle")
+    assert count_trees(fit_until_no_gain(with_validation(two_effects, validation), STUMPS)) == 3
 
-    # Held-out rows with 40% of the second effect are served best once about that much of it is learnt.
-    validation = rows.selectExpr(*FEATURES, "100 * cycle + 4 * op_1 + 3 AS failure_cycle")
-    params = BoostingParams(n_trees=10, max_depth=1, eta=0.2, subsample=1.0)
-    assert count_trees(fit_until_no_gain(rows, validation, params)) == 3
+
+def test_a_fit_depends_only_on_the_training_rows(spark, fleet_dir):
+    examples = labelled_examples(read_table(spark, fleet_dir, "readings"))
+    train, validation = fitting_sides(examples)
+    rearranged, _ = fitting_sides(examples.where("unit_number != 3").drop("record_id").repartition(5, "op_2"))
+    first, second = (score(fit_forest(rows, params=SMALL_FOREST), validation) for rows in (train, rearranged))
+    assert_same_rows(*(rows_of(scored.select("record_id", "prediction")) for scored in (first, second)))
 
 
 def test_fitting_needs_rows(spark):
@@ -221,9 +244,9 @@ def test_a_search_resumes_without_repeating_trials(spark, odd_sides, tmp_path, m
     first = tuning.tune(*odd_sides, str(tmp_path), replace(search, n_trials=2)).orderBy("trial").collect()
     fitted = []
 
-    def counting_fit(train, validation, params):
+    def counting_fit(both_sides, params):
         fitted.append(params)
-        return fit_until_no_gain(train, validation, params)
+        return fit_until_no_gain(both_sides, params)
 
     monkeypatch.setattr(tuning, "fit_until_no_gain", counting_fit)
     (best,) = tuning.tune(*odd_sides, str(tmp_path), search).where("is_best").collect()
@@ -234,6 +257,14 @@ def test_a_search_resumes_without_repeating_trials(spark, odd_sides, tmp_path, m
     assert assess(stored, *odd_sides).validation_rmse == pytest.approx(best.validation_rmse)
 
 
+@pytest.mark.parametrize(
+    ("depth", "n_rows", "expected"), [(8, 10**12, (120, 8)), (30, 8192, (8, 30)), (30, 10**12, (1, 15))]
+)
+def test_a_trial_cannot_outgrow_its_budget_of_leaves(depth, n_rows, expected):
+    params = tuning.Search().within_budget({"max_depth": depth, "min_child_weight": 2}, n_rows)
+    assert (params.n_trees, params.max_depth) == expected
+
+
 def test_proposals_stay_in_range_and_results_steer_them():
     def loss(params):
         return sum((values.share_of(params[name]) - 0.3) ** 2 for name, values in BOOSTING_SPACE.items())

@@ -58,6 +58,7 @@ STATED_IN_SQL = {
     exploration.setting_trends: exploration_sql.SETTING_TRENDS,
     exploration.setting_life_histogram: exploration_sql.SETTING_LIFE_COUNTS,
     exploration.pivot_sensor_trajectories: exploration_sql.SENSOR_MATRICES,
+    exploration.pivot_sensor_pages: exploration_sql.SENSOR_MATRIX_PAGES,
     exploration.sensor_wear_curves: exploration_sql.WEAR_CURVES,
     exploration.operating_mode_profile: exploration_sql.OPERATING_MODE_PROFILE,
     features.smooth_sensors: features_sql.SMOOTHED_SENSORS,

@@ -93,19 +93,20 @@ def test_readings_in_order_are_smoothed_without_their_history(spark, tmp_path):
     assert_matches_sql(read_smoothed(spark, str(output)), live_sql.CURRENT_SMOOTHED_SENSORS, tmp_path)
 
 
-def test_an_upsert_rewrites_only_the_cohorts_it_updates(spark, tmp_path):
-    def add(batch_id, *keys):
-        changes = spark.sql(f"SELECT explode(array{(*keys, -batch_id)}) AS key, 1L AS n")
-        upsert(changes, str(tmp_path), ["key"], batch_id, ["sum(n) AS n"])
+def test_an_upsert_rewrites_only_the_shards_it_updates(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wearline.streaming.upsert.ROWS_PER_SHARD", 25)
 
-    add(0, 10)
-    add(1, 11)
+    def add(batch_id, first, last):
+        changes = spark.range(first, last + 1).selectExpr("id", "1L AS n")
+        upsert(changes, str(tmp_path), ["id"], batch_id, ["sum(n) AS n"])
+
+    add(0, 1, 100)
+    add(1, 101, 200)
     before = data_files(tmp_path)
-    add(2, 11)
-    assert {path.parent.name for path in before & data_files(tmp_path)} == {"cohort=0"}
-    assert_same_rows(
-        rows_of(spark.read.parquet(str(tmp_path))), [(0, 1, 0), (10, 1, 0), (-1, 1, 1), (11, 2, 1), (-2, 1, 2)]
-    )
+    add(2, 200, 201)
+    assert (len(before), len(before - data_files(tmp_path))) == (8, 1)
+    expected = [(key, 2 if key == 200 else 1, (key - 1) // 100) for key in range(1, 202)]
+    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path)).drop("shard")), expected)
 
 
 def test_a_running_stream_flushes_by_time_and_by_size(spark, tmp_path):

@@ -7,13 +7,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wearline.operators.ordering import number_rows
 from wearline.operators.splits import split_by_unit
+from wearline.schema import FEATURES, LABEL
 from wearline.session import checkpoint
 
 SEED = 42
 
-MIN_ROWS_PER_TASK = 30_000
+# Learners run one job per tree level, so a task needs enough work to outweigh its start-up. A forest grows all
+# its trees in the same jobs, and so gets there with fewer rows than boosting.
+BOOSTING_ROWS_PER_TASK = 40_000
+FOREST_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -22,24 +28,26 @@ def assembler(inputs: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="keep")
 
 
-def arrange(examples: DataFrame) -> DataFrame:
-    """Checkpoint examples in even partitions and a fixed order, ready for many passes. They are read twice.
+def arrange(examples: DataFrame, min_rows_per_task: int = BOOSTING_ROWS_PER_TASK) -> DataFrame:
+    """Deal examples out evenly, in an order that depends only on their values, and checkpoint them.
 
-    Tree learners run one job per tree level, so a task needs enough rows to outweigh its start-up. They also
-    pair rows with running errors by position, so a partition that is lost must come back in the same order.
+    Tree learners draw rows and pair them with running errors by position. A fixed order makes a fit repeatable,
+    however the rows arrived, and lets a lost partition come back as it was. The examples are read more than once.
     """
     n_rows = examples.count()
     if not n_rows:
         raise ValueError("There are no complete training rows to fit a model on")
     n_cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return checkpoint(examples.repartition(n_tasks).sortWithinPartitions(*examples.columns))
+    n_tasks = max(min(n_cores, n_rows // min_rows_per_task), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    numbered = number_rows(examples, list(dict.fromkeys([LABEL, *FEATURES, *examples.columns])))
+    dealt = numbered.repartitionById(n_tasks, F.expr(f"CAST(position % {n_tasks} AS INT)"))
+    return checkpoint(dealt.sortWithinPartitions("position").drop("position"))
 
 
-def fitting_sides(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fitting_sides(examples: DataFrame, min_rows_per_task: int = BOOSTING_ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
     """The training rows, arranged, and the validation rows, from one computation of the examples."""
     train, validation = split_by_unit(checkpoint(examples))
-    return arrange(train), validation
+    return arrange(train, min_rows_per_task), validation
 
 
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], parallelism: int) -> list[R]:

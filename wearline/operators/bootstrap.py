@@ -13,6 +13,10 @@ from wearline.operators.relational import aggregate
 from wearline.schema import UNIT
 from wearline.session import checkpoint
 
+# A unit meets its cuts once per stretch of cycles, so that a very long one spreads over many tasks.
+_STRETCH_CYCLES = 1024
+_STRETCH = (*UNIT, "stretch")
+
 
 def _length_weighted_rmse(errors: DataFrame, lengths: DataFrame) -> DataFrame:
     """Per model, the RMSE with each row weighted by the number of lengths that reach its cycle."""
@@ -28,17 +32,17 @@ def _length_weighted_rmse(errors: DataFrame, lengths: DataFrame) -> DataFrame:
     )
 
 
-def _draw_lengths(units: DataFrame, lengths: DataFrame, replicates: int, seed: int) -> DataFrame:
-    """For each unit, the array ``cuts`` of one length per replicate. Draws are hashes, so retries repeat them."""
+def _draw_lengths(stretches: DataFrame, lengths: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """The array ``cuts`` of one length per replicate. Draws hash the unit, so its stretches and retries agree."""
     urn = number_rows(lengths.select("length"), ["length"], name="ticket")
     draws = (
-        units.withColumn("n_tickets", aggregate(lengths, [], "nullif(count(*), 0)").scalar())
+        stretches.withColumn("n_tickets", aggregate(lengths, [], "nullif(count(*), 0)").scalar())
         .selectExpr("*", f"explode(sequence(1, {replicates})) AS replicate")
         .selectExpr("*", f"pmod(xxhash64({seed}L, {names(UNIT)}, replicate), n_tickets) + 1 AS ticket")
     )
     return aggregate(
         join_lookup(draws, urn, ["ticket"]),
-        UNIT,
+        _STRETCH,
         "sort_array(collect_list(struct(replicate, length))).length AS cuts",
     )
 
@@ -53,13 +57,13 @@ def bootstrap_truncated_rmse(
     lengths = lengths.where(present("length"))
     errors = checkpoint(
         aggregate(residual_rows, ["model_name", *UNIT, "cycle"], "count(*) AS n", "sum(pow(residual, 2)) AS squares")
-    )
-    # Units take few bytes but much work each, so they are spread by count; Spark would pack them by size.
-    units = errors.select(*UNIT).distinct().repartition(errors.sparkSession.sparkContext.defaultParallelism)
-    cuts = _draw_lengths(units, lengths, replicates, seed)
+    ).selectExpr("*", f"cycle DIV {_STRETCH_CYCLES} AS stretch")
+    # Stretches take few bytes but much work each, so they are spread by count; Spark would pack them by size.
+    stretches = errors.select(*_STRETCH).distinct().repartition(errors.sparkSession.sparkContext.defaultParallelism)
+    cuts = _draw_lengths(stretches, lengths, replicates, seed)
     # Replicates are summed in the task that expands them, so they add nothing to the shuffle.
     kept = (
-        join_skewed(errors, cuts.hint("shuffle_hash"), UNIT)
+        join_skewed(errors, cuts.hint("shuffle_hash"), _STRETCH)
         .selectExpr("model_name", "cycle", "n", "squares", "posexplode(cuts) AS (replicate, cut)")
         .where("cycle <= cut")
     )

@@ -67,9 +67,9 @@ def exact_drift(
 def estimate_drift(
     baseline_rows: DataFrame, rows: DataFrame, columns: Sequence[str] = FEATURES, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """The distance of every ``feature``, well within 0.02, in one pass that shuffles only sketches.
+    """The distance of every ``feature``, within 0.02, in one pass that shuffles only sketches.
 
-    Each side is replaced by evenly spaced quantiles. Errors are in rank, so wild values do no harm: under 0.005
+    Each side is replaced by evenly spaced quantiles. Errors are in rank, so wild values do no harm: under 0.008
     for each side's sketch, and 0.00125 for the spacing of its quantiles.
     """
     shares = [(index + 0.5) / _N_QUANTILES for index in range(_N_QUANTILES)]

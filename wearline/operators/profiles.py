@@ -13,6 +13,8 @@ from wearline.operators.ordering import number_rows
 from wearline.operators.relational import aggregate, aggregate_columns, name_slots, stack_values
 from wearline.schema import FEATURES, LABEL, SENSORS, SETTINGS, UNIT
 
+_MAX_ARRAY_LENGTH = 2**31 - 1
+
 
 def _values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     return stack_values(rows, columns, keep).where("value IS NOT NULL")
@@ -115,30 +117,32 @@ def wear_curves(trajectories: DataFrame, sensors: Sequence[str] = SENSORS) -> Da
     return name_slots(curves, sensors, "sensor")
 
 
-def pivot_trajectories(trajectories: DataFrame, sensor: str) -> DataFrame:
+def pivot_trajectories(trajectories: DataFrame, sensor: str, units_per_row: int = _MAX_ARRAY_LENGTH) -> DataFrame:
     """One sensor as a cycle-by-unit matrix per file. Takes one row per unit and cycle.
 
-    ``unit_values`` has an element for every unit of the file, by ascending number, so a row is as wide as the
-    file's fleet. Only readings that exist are shuffled; the nulls between them are filled in last.
+    ``unit_values`` has an element for every unit, by ascending number. A file with more than ``units_per_row``
+    units gets several matrices, numbered ``page`` from 1, which bounds the size of a row. Only readings that
+    exist are shuffled; the nulls between them are filled in last.
     """
-    units = trajectories.select(*UNIT).distinct()
-    places = number_rows(units, ["unit_number"], by=["filename"], name="place", total="n_units")
-    cells = join_lookup(trajectories, places, UNIT).selectExpr(
-        "filename", "cycle", "n_units", "CAST(place AS INT) AS place", f"CAST({quoted(sensor)} AS DOUBLE) AS value"
+    units = number_rows(trajectories.select(*UNIT).distinct(), ["unit_number"], by=["filename"], total="n_units")
+    places = units.selectExpr(
+        *UNIT,
+        f"(position - 1) DIV {units_per_row} + 1 AS page",
+        f"CAST((position - 1) % {units_per_row} + 1 AS INT) AS place",
+        f"CAST(least(n_units - (position - place), {units_per_row}) AS INT) AS width",
     )
     sparse = aggregate(
-        cells,
-        ["filename", "cycle"],
+        join_lookup(trajectories, places, UNIT).selectExpr("*", f"CAST({quoted(sensor)} AS DOUBLE) AS value"),
+        ["cycle", "filename", "page", "width"],
         "sort_array(collect_list(struct(place, value))) AS cells",
         "count(value) AS n_present",
-        "CAST(max(n_units) AS INT) AS n_units",
     )
     null = "CAST(NULL AS DOUBLE)"
     dense = f"""concat(
         flatten(transform(cells, (cell, index) -> concat(
             array_repeat({null}, cell.place - coalesce(get(cells, index - 1).place, 0) - 1), array(cell.value)))),
-        array_repeat({null}, n_units - element_at(cells, -1).place))"""
-    return sparse.selectExpr("filename", "cycle", f"{dense} AS unit_values", "n_present")
+        array_repeat({null}, width - element_at(cells, -1).place))"""
+    return sparse.selectExpr("filename", "page", "cycle", f"{dense} AS unit_values", "n_present")
 
 
 def operating_mode_profile(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:

@@ -82,7 +82,16 @@ def setting_life_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_sensor_trajectories(spark: SparkSession, data_dir: str, sensor: str = "sensor_measurement_11") -> DataFrame:
     """One sensor as a cycle-by-engine matrix for every file."""
-    return profiles.pivot_trajectories(first_deliveries(read_table(spark, data_dir, "readings"), [sensor]), sensor)
+    trajectories = first_deliveries(read_table(spark, data_dir, "readings"), [sensor])
+    return profiles.pivot_trajectories(trajectories, sensor).drop("page")
+
+
+def pivot_sensor_pages(
+    spark: SparkSession, data_dir: str, sensor: str = "sensor_measurement_11", units_per_page: int = 10
+) -> DataFrame:
+    """The same matrices in pages of a few engines, one per chart, so that no row grows with the fleet."""
+    trajectories = first_deliveries(read_table(spark, data_dir, "readings"), [sensor])
+    return profiles.pivot_trajectories(trajectories, sensor, units_per_page)
 
 
 def sensor_wear_curves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,6 +88,17 @@ JOIN (SELECT DISTINCT filename, unit_number FROM kept) USING (filename)
 LEFT JOIN kept USING (filename, unit_number, cycle)
 GROUP BY filename, cycle"""
 
+SENSOR_MATRIX_PAGES = f"""
+WITH kept AS (
+    SELECT *, (dense_rank() OVER (PARTITION BY filename ORDER BY unit_number) + 9) // 10 AS page
+    FROM {first_deliveries("readings")})
+SELECT filename, page, cycle, list(sensor_measurement_11 ORDER BY unit_number) AS unit_values,
+       count(sensor_measurement_11) AS n_present
+FROM (SELECT DISTINCT filename, page, cycle FROM kept)
+JOIN (SELECT DISTINCT filename, page, unit_number FROM kept) USING (filename, page)
+LEFT JOIN kept USING (filename, page, unit_number, cycle)
+GROUP BY filename, page, cycle"""
+
 WEAR_CURVES = f"""
 SELECT filename, sensor, cycle, count(*) AS n_units, avg(x) AS mean, min(x) AS min_value, max(x) AS max_value
 FROM {long_form(first_deliveries("readings"), SENSORS, "filename, cycle", "sensor")}

@@ -31,9 +31,12 @@ def apply_per_unit(
     data_dir: str,
     sensor: str = "sensor_measurement_11",
     alpha: float = 0.01,
-    max_unit_rows: int = per_unit.MAX_UNIT_ROWS,
+    max_unit_rows: int = 20_000,
 ) -> DataFrame:
-    """A sensor's slow trend along each test trajectory, repeated cycles included, from a pandas function."""
+    """A sensor's slow trend along each test trajectory, repeated cycles included, from a pandas function.
+
+    Units above ``max_unit_rows`` get the same result from the distributed operators.
+    """
     order = ["cycle", "record_id"]
     schema = struct(struct(record_id=BIGINT), UNIT_FIELDS, cycle=BIGINT, position=BIGINT, smoothed=DOUBLE)
 

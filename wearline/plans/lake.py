@@ -22,6 +22,7 @@ from wearline.streaming.curation import curate_stream
 from wearline.streaming.landing import land_records
 
 _ARRIVAL_DAY = "concat(year, month, day)"
+_MAX_FILES_PER_CORE = 4
 
 
 def _new_lake(spark: SparkSession) -> lake.Lake:
@@ -79,11 +80,12 @@ def curate_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curate_incremental(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
-    """The same table, built by taking in the raw files in ``n_batches`` parts, each saved before the next."""
+    """The same table, built by taking in the raw files in ``n_batches`` or more micro-batches."""
     zones = _new_lake(spark)
     records = read_table(spark, data_dir, "raw_records")
     write_raw(records, zones.raw_path, lines_per_file=_part_size(records.count(), n_batches))
-    files_per_batch = _part_size(len(read_raw(spark, zones.raw_path).inputFiles()), n_batches)
+    n_files = len(read_raw(spark, zones.raw_path).inputFiles())
+    files_per_batch = min(_part_size(n_files, n_batches), _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
     curate_stream(stream_raw(spark, zones.raw_path, files_per_batch), zones.curated_path)
     return read_curated(spark, zones.curated_path)
 

@@ -1,6 +1,5 @@
 """Queries that fit, tune and apply remaining-life models."""
 
-import logging
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.sql import present
 from wearline.jobs.fleet import run_fleet_workflow
-from wearline.jobs.training import serve_truncated, train_from_published
+from wearline.jobs.training import report, serve_truncated, train_from_published
 from wearline.models import experiments
 from wearline.models.boosting import (
     DEFAULT_BOOSTING,
@@ -17,8 +16,9 @@ from wearline.models.boosting import (
     fit_boosted,
     fit_until_no_gain,
     learning_curve,
+    with_validation,
 )
-from wearline.models.fitting import arrange, fitting_sides
+from wearline.models.fitting import FOREST_ROWS_PER_TASK, arrange, fitting_sides
 from wearline.models.forest import DEFAULT_FOREST, ForestParams, fit_forest
 from wearline.models.scoring import assess, feature_importances, score
 from wearline.models.store import ModelStore
@@ -32,8 +32,6 @@ from wearline.sources.published import publish_splits
 from wearline.sources.tables import read_table, stream_table
 from wearline.streaming.scoring import read_score_log, score_readings
 
-log = logging.getLogger(__name__)
-
 MODEL_NAME = "remaining_life"
 RANDOM_SEARCH = Search(n_trials=6)
 ADAPTIVE_SEARCH = Search(n_trials=8, parallelism=4, adaptive=True)
@@ -63,24 +61,25 @@ def _store_with_model(spark: SparkSession, data_dir: str, params: BoostingParams
 
 
 def train_forest(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
-    """A random forest's predictions for the held-out engines. Its errors and the baseline's are logged."""
-    train, validation = fitting_sides(_examples(spark, data_dir))
+    """A random forest's predictions for the held-out engines. Its errors and the baseline's are reported."""
+    train, validation = fitting_sides(_examples(spark, data_dir), FOREST_ROWS_PER_TASK)
     model = fit_forest(train, params=params)
-    log.info("forest: %s", assess(model, train, validation))
+    report(spark, work_folder(spark, "reports"), "forest", asdict(assess(model, train, validation)))
     return _held_out_predictions(model, validation)
 
 
 def train_log_forest(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
-    """The same from raw and smoothed sensors and a logarithmic target. Errors and importances are logged."""
-    train, validation = fitting_sides(_extended_examples(spark, data_dir))
+    """The same from raw and smoothed sensors and a logarithmic target. Errors and importances are reported."""
+    train, validation = fitting_sides(_extended_examples(spark, data_dir), FOREST_ROWS_PER_TASK)
     model = fit_forest(train, [*FEATURES, *SMOOTHED_SENSORS], params, on_log_scale=True)
-    log.info("log forest: %s, importances %s", assess(model, train, validation), feature_importances(model))
+    figures = asdict(assess(model, train, validation)) | {"importances": feature_importances(model)}
+    report(spark, work_folder(spark, "reports"), "log_forest", figures)
     return score(model, validation).select(*READING, LABEL, "prediction")
 
 
 def rank_feature_importances(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
     """The features ranked by how much a forest relies on them."""
-    train = arrange(checkpoint(training_units(_examples(spark, data_dir))))
+    train = arrange(checkpoint(training_units(_examples(spark, data_dir))), FOREST_ROWS_PER_TASK)
     ranked = enumerate(feature_importances(fit_forest(train, params=params)).items(), 1)
     rows = [(feature, importance, place) for place, (feature, importance) in ranked]
     return small_frame(spark, rows, struct(feature=STRING, importance=DOUBLE, place=BIGINT))
@@ -88,7 +87,8 @@ def rank_feature_importances(spark: SparkSession, data_dir: str, params: ForestP
 
 def compare_feature_sets(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
     """Whether a feature cross, smoothed sensors or a log target improves the forest."""
-    return experiments.compare_feature_sets(*fitting_sides(_extended_examples(spark, data_dir)), params)
+    train, validation = fitting_sides(_extended_examples(spark, data_dir), FOREST_ROWS_PER_TASK)
+    return experiments.compare_feature_sets(train, validation, params)
 
 
 def train_boosted(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
@@ -111,7 +111,7 @@ def train_with_early_stopping(
 ) -> DataFrame:
     """Boost until the held-out error stops falling, store that model, and predict for the held-out engines."""
     train, validation = fitting_sides(_examples(spark, data_dir))
-    model = fit_until_no_gain(train, validation, params)
+    model = fit_until_no_gain(with_validation(train, validation), params)
     n_trees = count_trees(model)
     _new_store(spark).save(MODEL_NAME, model, asdict(params) | {"n_trees": n_trees})
     return _held_out_predictions(model, validation).selectExpr("*", f"{n_trees}L AS n_trees")

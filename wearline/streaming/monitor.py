@@ -4,7 +4,7 @@ A monitor keeps additive counts per endpoint and hour. Each batch adds the calls
 it touches are judged anew from their counts. So the current hour has a report at once, late calls revise
 theirs, and no payload is parsed twice. A monitor's folder holds:
 
-``seen``     the ids of the calls counted so far, by day of the call
+``seen``     the ids of the calls counted so far, by hour of the call
 ``counts``   the running counts
 ``reports``  one JSON document per endpoint and hour
 ``alerts``   one row per endpoint and hour
@@ -26,15 +26,14 @@ from wearline.operators.constraints import count_defects, find_violations
 from wearline.operators.drift import DRIFT_THRESHOLD, binned_drift, count_request_bins
 from wearline.operators.relational import aggregate
 from wearline.operators.reports import DRIFT_CHECK, ENDPOINT_HOUR, count_violations
-from wearline.schema import BIGINT, BOOLEAN, DOUBLE, HOUR, STRING, TIMESTAMP, all_of, struct
+from wearline.schema import BIGINT, BOOLEAN, DOUBLE, HOUR, HOUR_FIELDS, STRING, TIMESTAMP, all_of, struct
 from wearline.session import cached
 from wearline.sources.partitioned import partition_writer, partitions_of, read_or_empty, replacing
 from wearline.streaming.capture import ENDPOINT_FOLDERS, with_endpoint_folders
 from wearline.streaming.running import for_each_batch
 from wearline.streaming.upsert import COHORT, read_upserted, upsert
 
-_DAY = HOUR[:3]
-_SEEN = struct(struct(capture_id=BIGINT), all_of(STRING, _DAY), batch=BIGINT)
+_SEEN = struct(struct(capture_id=BIGINT), HOUR_FIELDS, batch=BIGINT)
 _REPORT_HEAD = struct(endpoint_name=STRING, hour_start=TIMESTAMP, report_id=BIGINT)
 ALERTS = struct(_REPORT_HEAD, all_of(BIGINT, ("n_violations", "n_features", "n_drift")), retrain=BOOLEAN)
 
@@ -79,8 +78,8 @@ class HourlyMonitor(ABC):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         counts_path, keys = f"{self.folder}/counts", [*ENDPOINT_HOUR, *self.count_keys]
         with cached(self._unseen(batch, batch_id)) as calls:
-            ids = calls.selectExpr("capture_id", *_DAY, f"{batch_id}L AS batch")
-            replacing(partition_writer(ids, [*_DAY, "batch"])).parquet(f"{self.folder}/seen")
+            ids = calls.selectExpr("capture_id", *HOUR, f"{batch_id}L AS batch")
+            replacing(partition_writer(ids, [*HOUR, "batch"])).parquet(f"{self.folder}/seen")
             counts = self.count(calls)
             sums = [f"sum({column}) AS {column}" for column in counts.columns if column not in keys]
             upsert(counts, counts_path, keys, batch_id, sums)
@@ -93,7 +92,7 @@ class HourlyMonitor(ABC):
         if batch_id == 0:
             return dated.distinct()
         seen = read_or_empty(batch.sparkSession, f"{self.folder}/seen", _SEEN)
-        earlier = seen.where(f"batch < {batch_id} AND {partitions_of(dated, _DAY)}")
+        earlier = seen.where(f"batch < {batch_id} AND {partitions_of(dated, HOUR)}")
         return dated.distinct().join(earlier, "capture_id", "left_anti")
 
     def _report(self, hours: DataFrame, counts: DataFrame, batch_id: int) -> None:

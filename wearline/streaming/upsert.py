@@ -1,27 +1,36 @@
 """Upserts from micro-batches into a plain Parquet table with one row per key.
 
 The table is partitioned by *cohort*: the batch in which a key first appeared. Updates mostly concern engines
-and hours that are still active, hence recent cohorts, and only the cohorts with an updated key are rewritten.
-Hash buckets would spread every batch over the whole table.
+and hours that are still active, hence recent cohorts, whereas hash buckets would spread every batch over the
+whole table. A large cohort is cut into *shards*, and only the shards with an updated key are rewritten.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wearline.functions.sql import quoted
+from wearline.functions.sql import names, quoted
+from wearline.operators.joins import join_lookup
 from wearline.operators.relational import aggregate
-from wearline.schema import BIGINT, struct
+from wearline.schema import BIGINT, all_of, struct
 from wearline.session import cached
-from wearline.sources.partitioned import partitions_of, read_or_empty, replacing, rewrite_partitions
+from wearline.sources.partitioned import partition_writer, partitions_of, read_or_empty, replacing, rewrite_partitions
 
 COHORT = "cohort"
+ROWS_PER_SHARD = 500_000
+
+_PLACE = (COHORT, "shard")
+
+
+def _read_placed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return read_or_empty(spark, path, struct(schema, all_of(BIGINT, _PLACE)))
 
 
 def read_upserted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current rows of a table, followed by their ``cohort``."""
-    return read_or_empty(spark, path, struct(schema, cohort=BIGINT))
+    return _read_placed(spark, path, schema).drop("shard")
 
 
 def upsert(
@@ -30,21 +39,26 @@ def upsert(
     """Merge a batch's ``changes``, one row per key, into the table. A replayed batch changes nothing.
 
     ``merge`` holds a named aggregate for every other column, which combines a key's stored and new row.
-    Without it the new row wins.
+    Without it the new row wins. Of the shards that stay as they are, only the keys are read.
     """
     spark = changes.sparkSession
-    incoming = changes.selectExpr("*", f"{batch_id}L AS {COHORT}")
-    if batch_id == 0:
-        replacing(incoming.write.partitionBy(COHORT)).parquet(path)
-        return
     if merge is None:
         merge = [f"max_by({quoted(name)}, {COHORT}) AS {quoted(name)}" for name in changes.columns if name not in keys]
 
-    def merged_cohorts() -> DataFrame:
-        stored = read_upserted(spark, path, changes.schema)
-        touched = partitions_of(stored.join(incoming, list(keys), "left_semi"), [COHORT])
-        merged = aggregate(stored.where(touched).unionByName(incoming), keys, *merge, f"min({COHORT}) AS {COHORT}")
-        return merged.select(*incoming.columns)
+    def placed_changes() -> DataFrame:
+        n_shards = max(1, math.ceil(changes.count() / ROWS_PER_SHARD))
+        shard = f"pmod(xxhash64({names(keys)}), {n_shards})"
+        return changes.selectExpr("*", f"{batch_id}L AS {COHORT}", f"{shard} AS shard")
+
+    def merged_shards() -> DataFrame:
+        incoming, stored = placed_changes(), _read_placed(spark, path, changes.schema)
+        touched = partitions_of(join_lookup(stored, changes.select(*keys), keys, "left_semi"), _PLACE)
+        both = stored.where(touched).unionByName(incoming)
+        merged = aggregate(both, keys, *merge, f"min(struct({names(_PLACE)})) AS place")
+        return merged.select(*changes.columns, "place.*")
 
-    with cached(incoming):
-        rewrite_partitions(spark, path, [COHORT], f"batch-{batch_id}", merged_cohorts)
+    with cached(changes):
+        if batch_id == 0:
+            replacing(partition_writer(placed_changes(), _PLACE)).parquet(path)
+        else:
+            rewrite_partitions(spark, path, _PLACE, f"batch-{batch_id}", merged_shards)
