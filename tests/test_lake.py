@@ -121,10 +121,11 @@ def test_a_merge_rewrites_only_the_hours_that_change(spark, tmp_path):
     for change_id in ("first", "second"):
         curation.merge_arrivals(arrivals, str(tmp_path), change_id)
     assert data_files(tmp_path) == after
-    assert not list(tmp_path.glob("_changes/*/*/rows"))
+    assert not list(tmp_path.glob("_changes/*/*/part-*"))
 
 
-def test_a_merge_that_stopped_while_replacing_an_hour_loses_nothing(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("next_id", ["delivery", "another"])
+def test_a_merge_that_stopped_while_replacing_an_hour_loses_nothing(spark, tmp_path, monkeypatch, next_id):
     write_curated(label_remaining_life(readings(spark, (1, 1, 1, "01"), (2, 2, 1, "01"))), str(tmp_path))
     arrivals = readings(spark, (3, 1, 6, "02"))
     with monkeypatch.context() as patched, pytest.raises(Stopped):
@@ -133,7 +134,7 @@ def test_a_merge_that_stopped_while_replacing_an_hour_loses_nothing(spark, tmp_p
     # The worst moment to stop: the old hour is gone and the new one not yet in place.
     shutil.rmtree(tmp_path / "year=2021/month=01/day=01/hour=01")
 
-    curation.merge_arrivals(arrivals, str(tmp_path), "delivery")
+    curation.merge_arrivals(arrivals, str(tmp_path), next_id)
     assert stored_labels(spark, tmp_path) == {1: 5, 2: 0, 3: 0}
 
 

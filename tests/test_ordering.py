@@ -29,7 +29,8 @@ def test_rows_are_numbered_through_each_group(spark, values):
         assert (group["size"] == len(group)).all()
 
 
-def test_a_flood_of_equal_rows_is_spread_over_tasks(spark):
+def test_a_flood_of_equal_rows_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     numbered = number_rows(spark.range(4000, numPartitions=8).selectExpr("1 AS x"), ["x"])
     assert sorted(position for position, _ in numbered.collect()) == list(range(1, 4001))
     sizes = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()

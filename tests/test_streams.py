@@ -94,7 +94,7 @@ def test_readings_in_order_are_smoothed_without_their_history(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_shards_it_updates(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("wearline.streaming.upsert.ROWS_PER_SHARD", 25)
+    monkeypatch.setattr("wearline.streaming.upsert.UNSHARDED_ROWS", 7)
 
     def add(batch_id, first, last):
         changes = spark.range(first, last + 1).selectExpr("id", "1L AS n")

@@ -60,8 +60,8 @@ def relabelled_hours(stored: DataFrame, stored_unit_hours: DataFrame, new: DataF
 def merge_arrivals(arrivals: DataFrame, path: str, change_id: str) -> None:
     """Insert the records that a labelled table lacks, by ``record_id``, and correct the labels they make stale.
 
-    Hours without a change keep their files. ``change_id`` names the delivery: repeat it after a failure. Merging
-    the same records under another id is harmless as well.
+    Hours without a change keep their files. ``change_id`` names the delivery, which is skipped if it has been
+    merged. Merging the same records under another id is harmless as well.
     """
     spark = arrivals.sparkSession
 
@@ -79,7 +79,8 @@ def merge_arrivals(arrivals: DataFrame, path: str, change_id: str) -> None:
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of ``after`` with their ``previous_failure_cycle`` and the ``action`` that a merge took."""
     previous = f"previous_{LABEL}"
-    return after.join(before.selectExpr("record_id", f"{LABEL} AS {previous}"), "record_id", "left").selectExpr(
+    old_labels = before.selectExpr("record_id", f"{LABEL} AS {previous}").hint("merge")  # As many rows as the table.
+    return after.join(old_labels, "record_id", "left").selectExpr(
         "*",
         f"""CASE WHEN {previous} IS NULL THEN 'inserted' WHEN {previous} != {LABEL} THEN 'updated'
             ELSE 'unchanged' END AS action""",

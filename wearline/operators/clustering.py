@@ -5,7 +5,7 @@ MLlib seeds its centres at random; mode numbers end up in reports and must come
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import literal, present, quoted
@@ -39,15 +39,20 @@ def _spread_centres(points: DataFrame, columns: Sequence[str], k: int) -> list[P
     return centres
 
 
-def _move_centres(points: DataFrame, columns: Sequence[str], centres: Sequence[Point]) -> list[tuple[Point, int]]:
-    """Each centre moved to the mean of its nearest points, and their number. One without points stays put."""
-    assigned = points.selectExpr("*", f"{_squared_distances(columns, centres)} AS distances").selectExpr(
-        "*", "array_position(distances, array_min(distances)) - 1 AS centre"
-    )
+def _nearest(columns: Sequence[str], centres: Sequence[Point]) -> str:
+    """SQL for the index of a point's nearest centre, ties going to the first."""
+    distances = _squared_distances(columns, centres)
+    return f"(array_position({distances}, array_min({distances})) - 1)"
+
+
+def _clusters(
+    points: DataFrame, columns: Sequence[str], centres: Sequence[Point], previous: Sequence[Point]
+) -> list[Row]:
+    """Per ``centre`` with points: their ``mean``, their number ``n``, and whether any ``has_joined`` just now."""
     means = ", ".join(f"sum({quoted(column)} * n) / sum(n)" for column in columns)
-    clusters = aggregate(assigned, ["centre"], f"array({means}) AS mean", "sum(n) AS n").collect()
-    moved = {cluster.centre: (tuple(cluster.mean), cluster.n) for cluster in clusters}
-    return [moved.get(index, (centre, 0)) for index, centre in enumerate(centres)]
+    has_joined = f"bool_or(centre != {_nearest(columns, previous) if previous else -1}) AS has_joined"
+    assigned = points.selectExpr("*", f"{_nearest(columns, centres)} AS centre")
+    return aggregate(assigned, ["centre"], f"array({means}) AS mean", "sum(n) AS n", has_joined).collect()
 
 
 def cluster_modes(
@@ -58,13 +63,13 @@ def cluster_modes(
     Readings are reduced to distinct weighted points once; each pass over these returns at most ``k`` rows.
     """
     points = checkpoint(aggregate(readings.where(present(*columns)), columns, "count(*) AS n"))
-    centres = _spread_centres(points, columns, k)
-    clusters: list[tuple[Point, int]] = []
+    centres, previous, clusters = _spread_centres(points, columns, k), [], []
     for _ in range(max_iterations if centres else 0):
-        clusters = _move_centres(points, columns, centres)
-        previous, centres = centres, [centre for centre, _ in clusters]
-        if centres == previous:
+        clusters = _clusters(points, columns, centres, previous)
+        if not any(cluster.has_joined for cluster in clusters):
             break
-    modes = sorted((*centre, n) for centre, n in clusters if n)
+        means = {cluster.centre: tuple(cluster.mean) for cluster in clusters}
+        previous, centres = centres, [means.get(index, centre) for index, centre in enumerate(centres)]
+    modes = sorted((*cluster.mean, cluster.n) for cluster in clusters)
     schema = struct(struct(op_mode=BIGINT), all_of(DOUBLE, columns), n=BIGINT)
     return small_frame(readings.sparkSession, [(number, *mode) for number, mode in enumerate(modes, 1)], schema)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from wearline.functions.sql import names, quoted
@@ -38,10 +37,10 @@ def _row_bytes(schema: StructType, prefix: str = "") -> str:
 
 
 def measure(lookup: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a lookup once and count its rows. It is marked for broadcast if it fits the session's limit."""
+    """Compute a lookup once and count its rows. Joins will broadcast it only if it fits the session's limit."""
     lookup = checkpoint(lookup)
     n_rows, n_bytes = aggregate(lookup, [], "count(*)", f"coalesce(sum({_row_bytes(lookup.schema)}), 0)").first()
-    return (F.broadcast(lookup) if n_bytes <= broadcast_limit(lookup.sparkSession) else lookup), n_rows
+    return lookup.hint("broadcast" if n_bytes <= broadcast_limit(lookup.sparkSession) else "merge"), n_rows
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

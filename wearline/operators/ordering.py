@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from wearline.functions.sql import names, quoted
 from wearline.operators.joins import join_lookup
 from wearline.operators.relational import aggregate
-from wearline.session import checkpoint
+from wearline.session import checkpoint, source_bytes
+
+_SOURCE_BYTES_PER_SLICE = 16 * 2**20
 
 
 def _ascending(columns: Sequence[str]) -> list[Column]:
@@ -24,6 +26,13 @@ def _partition_clause(by: Sequence[str]) -> str:
     return f"PARTITION BY {names(by)}" if by else ""
 
 
+def _slice_count(rows: DataFrame) -> int:
+    """Enough slices for all cores and the input's size. Left open, Spark would merge slices that compress well."""
+    spark = rows.sparkSession
+    by_size = min(source_bytes(rows) // _SOURCE_BYTES_PER_SLICE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
 def _with_part(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the join key ``_part``, a group's share of a slice. As a struct it also matches where ``by`` is null."""
     return sliced.selectExpr("*", f"struct({names(['_slice', *by])}) AS _part")
@@ -40,7 +49,7 @@ def number_rows(
     sliced = checkpoint(
         # The input partition breaks ties, so that even a flood of equal rows is cut into slices.
         rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*sort_keys, "_origin")
+        .repartitionByRange(_slice_count(rows), *sort_keys, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*sort_keys)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")

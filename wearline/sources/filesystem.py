@@ -66,7 +66,8 @@ class StagingFolder:
 
     def __init__(self, spark: SparkSession, parent: str):
         self._spark = spark
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self.name = uuid.uuid4().hex
+        self.path = f"{parent}/{self.name}"
 
     def discard(self) -> None:
         """Delete the folder with what was staged in it."""

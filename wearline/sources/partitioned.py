@@ -60,24 +60,28 @@ def rewrite_partitions(
 ) -> None:
     """Replace Parquet partitions by rows that ``build`` derives from the table itself, once per ``change_id``.
 
-    The rows are staged in full before the table is touched. A run that stopped halfway through the
-    replacement is finished from its staged rows, never rebuilt from the half-changed table.
+    The rows are staged in full before the table is touched. If a run stopped halfway through the replacement,
+    the next call first finishes it from those rows, so nothing is ever built from a half-changed table.
     """
-    journal = f"{path}/_changes/{change_id}"
-    if filesystem.exists(spark, f"{journal}/_APPLIED"):
-        return
+    journal = f"{path}/_changes"
+    latest = f"{journal}/_LATEST_STAGED"
+
+    def is_applied(change: str) -> bool:
+        return filesystem.exists(spark, f"{journal}/{change}/_APPLIED")
 
-    def publish(staged: str) -> None:
-        rows = spark.read.parquet(f"{staged}/rows")
+    def apply(change: str, attempt: str) -> None:
+        rows = spark.read.parquet(f"{journal}/{change}/{attempt}")
         replacing(rows.write.partitionBy(*partition_by)).parquet(path)
-        filesystem.write_text(spark, f"{journal}/_APPLIED")
-
-    for attempt in filesystem.list_names(spark, journal):
-        if filesystem.exists(spark, f"{journal}/{attempt}/_STAGED"):
-            publish(f"{journal}/{attempt}")
-            return
-    staging = filesystem.StagingFolder(spark, journal)
-    build().hint("rebalance", *partition_by).write.parquet(f"{staging.path}/rows")
-    filesystem.write_text(spark, f"{staging.path}/_STAGED")
-    publish(staging.path)
+        filesystem.write_text(spark, f"{journal}/{change}/_APPLIED")
+
+    if filesystem.exists(spark, latest):
+        change, _, attempt = filesystem.read_text(spark, latest).rpartition("/")
+        if change and not is_applied(change):
+            apply(change, attempt)
+    if is_applied(change_id):
+        return
+    staging = filesystem.StagingFolder(spark, f"{journal}/{change_id}")
+    build().hint("rebalance", *partition_by).write.parquet(staging.path)
+    filesystem.write_text(spark, latest, f"{change_id}/{staging.name}")
+    apply(change_id, staging.name)
     staging.discard()

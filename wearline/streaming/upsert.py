@@ -19,7 +19,9 @@ from wearline.session import cached
 from wearline.sources.partitioned import partition_writer, partitions_of, read_or_empty, replacing, rewrite_partitions
 
 COHORT = "cohort"
-ROWS_PER_SHARD = 500_000
+
+# Above this size, the number of a cohort's shards and their size grow alike, so neither gets out of hand.
+UNSHARDED_ROWS = 10_000
 
 _PLACE = (COHORT, "shard")
 
@@ -46,7 +48,7 @@ def upsert(
         merge = [f"max_by({quoted(name)}, {COHORT}) AS {quoted(name)}" for name in changes.columns if name not in keys]
 
     def placed_changes() -> DataFrame:
-        n_shards = max(1, math.ceil(changes.count() / ROWS_PER_SHARD))
+        n_shards = max(1, math.ceil(math.sqrt(changes.count() / UNSHARDED_ROWS)))
         shard = f"pmod(xxhash64({names(keys)}), {n_shards})"
         return changes.selectExpr("*", f"{batch_id}L AS {COHORT}", f"{shard} AS shard")
 
