@@ -110,13 +110,14 @@ def test_the_training_table_is_label_first_gzip_and_created_once(spark, tmp_path
 
 def test_a_merge_rewrites_only_the_hours_that_change(spark, tmp_path):
     stored = readings(spark, (1, 1, 1, "01"), (2, 2, 1, "01"), (3, 2, 9, "02"), (4, 3, 4, "03"))
-    write_curated(label_remaining_life(stored), str(tmp_path))
+    write_curated(label_remaining_life(stored).selectExpr("*", "'kept' AS note"), str(tmp_path))
     before = data_files(tmp_path)
     arrivals = readings(spark, (5, 1, 6, "04"), (5, 1, 6, "04"), (6, 3, 2, "04"))
     curation.merge_arrivals(arrivals, str(tmp_path), "first")
     after = data_files(tmp_path)
     assert stored_labels(spark, tmp_path) == {1: 5, 2: 8, 3: 0, 4: 0, 5: 0, 6: 2}
     assert {path.parent.name for path in before & after} == {"hour=02", "hour=03"}
+    assert spark.read.parquet(str(tmp_path)).where("note = 'kept'").count() == 4
 
     for change_id in ("first", "second"):
         curation.merge_arrivals(arrivals, str(tmp_path), change_id)

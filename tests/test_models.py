@@ -1,4 +1,4 @@
-"""Models are judged by their accuracy on held-out engines. Small ensembles keep the tests short."""
+"""Models must be accurate on held-out engines. Small ensembles keep the tests short."""
 
 import math
 from dataclasses import replace
@@ -261,7 +261,7 @@ def test_a_search_resumes_without_repeating_trials(spark, odd_sides, tmp_path, m
     ("depth", "n_rows", "expected"), [(8, 10**12, (120, 8)), (30, 8192, (8, 30)), (30, 10**12, (1, 15))]
 )
 def test_a_trial_cannot_outgrow_its_budget_of_leaves(depth, n_rows, expected):
-    params = tuning.Search().within_budget({"max_depth": depth, "min_child_weight": 2}, n_rows)
+    params = tuning.Search(max_leaves=2**15).within_budget({"max_depth": depth, "min_child_weight": 2}, n_rows)
     assert (params.n_trees, params.max_depth) == expected
 
 

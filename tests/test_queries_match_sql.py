@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.odd_tables import add_part
 from wearline.plans import (
     browsing,
     browsing_sql,
@@ -21,6 +22,7 @@ from wearline.plans import (
     monitoring,
     monitoring_sql,
 )
+from wearline.schema import TABLES
 
 STATED_IN_SQL = {
     lake.land_raw_stream: lake_sql.LANDED_LINES,
@@ -102,3 +104,21 @@ STATED_IN_SQL = {
 def test_query_matches_sql(spark, request, query, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        lake.curate_incremental,
+        lake.run_lake_workflow,
+        exploration.describe_readings,
+        exploration.observed_length_stats,
+        evaluation.mean_baseline,
+        monitoring.monitor_hourly_drift,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_copes_with_empty_tables(spark, tmp_path, query):
+    for table in TABLES:
+        add_part(tmp_path, table, [])
+    assert_matches_sql(query(spark, str(tmp_path)), STATED_IN_SQL[query], tmp_path)

@@ -72,6 +72,15 @@ def test_the_bootstrap_matches_a_simulation(spark):
     assert low < weighted < high
 
 
+def test_with_a_single_length_every_replicate_is_the_plain_cut(spark):
+    cycles = [-1500, 0, 1, 2, 7, 1023, 1024, 1030, 1500, 1501, 5000]
+    residuals = pd.DataFrame({"model_name": "m", "filename": "f", "unit_number": 3, "cycle": cycles + [7]})
+    residuals["residual"] = residuals.cycle / 3 + 1
+    frames = (spark.createDataFrame(data) for data in (residuals, pd.DataFrame({"length": [1499]})))
+    _, *figures = bootstrap_truncated_rmse(*frames, seed=0).first()
+    assert figures == pytest.approx([weighted_rmse(residuals, np.array([1499]))] * 4)
+
+
 def test_the_weighted_rmse_is_exact_on_odd_rows(spark, odd_dir):
     residuals = run_sql(evaluation_sql.NUMBERED_RESIDUALS, odd_dir).to_pandas().query("dataset == 'validation'")
     lengths = run_sql(f"FROM {shared_sql.OBSERVED_LENGTHS}", odd_dir)["length"].to_numpy()

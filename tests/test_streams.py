@@ -109,6 +109,20 @@ def test_an_upsert_rewrites_only_the_shards_it_updates(spark, tmp_path, monkeypa
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path)).drop("shard")), expected)
 
 
+def test_curation_can_start_before_anything_has_landed(spark, tmp_path):
+    raw, curated = tmp_path / "raw", str(tmp_path / "curated")
+    raw.mkdir()
+    query = curate_stream(stream_raw(spark, str(raw)), curated, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_part(tmp_path, "raw_records", [{"arrived_at": HOURS[0], "line": f"f 1 {cycle}"} for cycle in (1, 4)])
+        land_records(stream_table(spark, str(tmp_path), "raw_records"), str(raw), every=None)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(read_curated(spark, curated), lake_sql.CURATED_FROM_RAW, tmp_path)
+
+
 def test_a_running_stream_flushes_by_time_and_by_size(spark, tmp_path):
     lines = [{"record_id": n, "arrived_at": HOURS[0], "line": str(n) * 179} for n in range(5)]
     add_part(tmp_path, "raw_records", lines[:4])

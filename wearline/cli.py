@@ -141,8 +141,19 @@ def monitor(spark: SparkSession, log: str, documents: str, output: str, every: s
 
 
 COMMANDS = (
-    *(query, publish, land, curate, lake_workflow, split),
-    *(train, tune, score, fleet_workflow, capture, baseline, monitor),
+    query,
+    publish,
+    land,
+    curate,
+    lake_workflow,
+    split,
+    train,
+    tune,
+    score,
+    fleet_workflow,
+    capture,
+    baseline,
+    monitor,
 )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from wearline.functions.sql import present
+from wearline.functions.sql import present, quoted
 from wearline.operators.deliveries import distinct_records
 from wearline.operators.joins import join_lookup
 from wearline.operators.labeling import label_remaining_life, labelled_schema, last_cycles
@@ -10,6 +10,7 @@ from wearline.operators.parsing import parse_raw_keys, parse_raw_readings, valid
 from wearline.operators.relational import aggregate, union_tagged
 from wearline.schema import BIGINT, HOUR, HOUR_FIELDS, LABEL, READING, UNIT, UNIT_FIELDS, struct
 from wearline.session import checkpoint
+from wearline.sources.catalog import discover_layout
 from wearline.sources.partitioned import partitions_of, read_or_empty, rewrite_partitions
 from wearline.sources.zones import write_curated
 
@@ -53,7 +54,8 @@ def relabelled_hours(stored: DataFrame, stored_unit_hours: DataFrame, new: DataF
     )
     changed = partitions_of(touched.where("origin = 'new' OR (cycle IS NOT NULL AND life > stored_life)"), HOUR)
     rows = stored.where(changed).unionByName(new, allowMissingColumns=True)
-    columns = [f"coalesce(life - cycle, {LABEL}) AS {LABEL}" if name == LABEL else name for name in stored.columns]
+    label = f"coalesce(life - cycle, {LABEL}) AS {LABEL}"
+    columns = [label if name == LABEL else quoted(name) for name in stored.columns]
     return join_lookup(rows, last_cycles(touched), UNIT, "left").selectExpr(*columns)
 
 
@@ -67,7 +69,10 @@ def merge_arrivals(arrivals: DataFrame, path: str, change_id: str) -> None:
 
     def changed_hours() -> DataFrame:
         keyed = arrivals.where(present(*READING))
-        stored = read_or_empty(spark, path, labelled_schema(keyed))
+        # Columns that only the table has must survive the rewrite of their hours.
+        layout, arriving = discover_layout(spark, path), labelled_schema(keyed)
+        others = [field for field in (layout.schema if layout else ()) if field.name not in arriving.names]
+        stored = read_or_empty(spark, path, struct(arriving, others))
         # Copies of a record share its hour, so only the hours of the arrivals can hold any.
         known = stored.where(partitions_of(keyed, HOUR)).select("record_id")
         new = checkpoint(distinct_records(keyed).join(known, "record_id", "left_anti"))

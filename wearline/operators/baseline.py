@@ -1,4 +1,4 @@
-"""What the training data looks like, as the standard against which live traffic is judged."""
+"""What the training data looks like, as the standard against which live traffic is checked."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

@@ -7,13 +7,13 @@ they stand.
 from pyspark.sql import DataFrame
 
 from wearline.functions.sql import names, present
-from wearline.operators.joins import join_lookup, join_skewed
+from wearline.operators.joins import join_lookup
 from wearline.operators.ordering import number_rows, running_totals
 from wearline.operators.relational import aggregate
 from wearline.schema import UNIT
-from wearline.session import checkpoint
+from wearline.session import checkpoint, task_count
 
-# A unit meets its cuts once per stretch of cycles, so that a very long one spreads over many tasks.
+# Trajectories are handled in stretches of cycles, which bounds their arrays and spreads a very long one.
 _STRETCH_CYCLES = 1024
 _STRETCH = (*UNIT, "stretch")
 
@@ -47,6 +47,23 @@ def _draw_lengths(stretches: DataFrame, lengths: DataFrame, replicates: int, see
     )
 
 
+def _errors_so_far(errors: DataFrame) -> DataFrame:
+    """Per model and stretch, the array ``so_far``: element i sums the errors up to cycle ``first_cycle + i``."""
+    in_stretch = f"PARTITION BY {names(_STRETCH)}, model_name ORDER BY cycle"
+    running = errors.selectExpr(
+        "*",
+        f"CAST(coalesce(lead(cycle) OVER ({in_stretch}) - cycle, 1) AS INT) AS holds_for",
+        f"struct(sum(n) OVER ({in_stretch}) AS n, sum(squares) OVER ({in_stretch}) AS squares) AS sums",
+    )
+    steps = "sort_array(collect_list(struct(cycle, holds_for, sums)))"
+    return aggregate(
+        running,
+        [*_STRETCH, "model_name"],
+        "min(cycle) AS first_cycle",
+        f"flatten(transform({steps}, step -> array_repeat(step.sums, step.holds_for))) AS so_far",
+    )
+
+
 def bootstrap_truncated_rmse(
     residual_rows: DataFrame, lengths: DataFrame, seed: int, replicates: int = 200
 ) -> DataFrame:
@@ -58,14 +75,14 @@ def bootstrap_truncated_rmse(
     errors = checkpoint(
         aggregate(residual_rows, ["model_name", *UNIT, "cycle"], "count(*) AS n", "sum(pow(residual, 2)) AS squares")
     ).selectExpr("*", f"cycle DIV {_STRETCH_CYCLES} AS stretch")
-    # Stretches take few bytes but much work each, so they are spread by count; Spark would pack them by size.
-    stretches = errors.select(*_STRETCH).distinct().repartition(errors.sparkSession.sparkContext.defaultParallelism)
+    stretches = errors.select(*_STRETCH).distinct().repartition(task_count(residual_rows))
     cuts = _draw_lengths(stretches, lengths, replicates, seed)
-    # Replicates are summed in the task that expands them, so they add nothing to the shuffle.
+    at_cut = "get(so_far, CAST(greatest(least(cut - first_cycle, size(so_far) - 1), -1) AS INT))"
     kept = (
-        join_skewed(errors, cuts.hint("shuffle_hash"), _STRETCH)
-        .selectExpr("model_name", "cycle", "n", "squares", "posexplode(cuts) AS (replicate, cut)")
-        .where("cycle <= cut")
+        _errors_so_far(errors)
+        .join(cuts.hint("merge"), list(_STRETCH))
+        .selectExpr("model_name", f"posexplode(transform(cuts, cut -> {at_cut})) AS (replicate, sums)")
+        .select("model_name", "replicate", "sums.*")
     )
     spread = aggregate(
         aggregate(kept, ["model_name", "replicate"], "sqrt(sum(squares) / sum(n)) AS rmse"),

@@ -1,6 +1,6 @@
 """Check scoring requests against the constraints of a baseline.
 
-Counting and judging are separate steps: counts add up across batches, so a verdict can be revised when late
+Counting and checking are separate steps: counts add up across batches, so a report can be revised when late
 calls arrive without reading the earlier ones again.
 """
 

@@ -29,8 +29,8 @@ def extended_features(readings: DataFrame, alpha: float = ALPHA) -> DataFrame:
 
     Only the targets depend on later cycles.
     """
-    labelled = label_remaining_life(first_deliveries(readings), last_cycles(readings))
-    return assign_split(ewma(labelled, SENSORS, alpha)).selectExpr(
+    smoothed = ewma(first_deliveries(readings), SENSORS, alpha)
+    return assign_split(label_remaining_life(smoothed, last_cycles(readings))).selectExpr(
         *UNIT,
         "split",
         LABEL,

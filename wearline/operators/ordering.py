@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from wearline.functions.sql import names, quoted
 from wearline.operators.joins import join_lookup
 from wearline.operators.relational import aggregate
-from wearline.session import checkpoint, source_bytes
-
-_SOURCE_BYTES_PER_SLICE = 16 * 2**20
+from wearline.session import checkpoint, task_count
 
 
 def _ascending(columns: Sequence[str]) -> list[Column]:
@@ -26,13 +24,6 @@ def _partition_clause(by: Sequence[str]) -> str:
     return f"PARTITION BY {names(by)}" if by else ""
 
 
-def _slice_count(rows: DataFrame) -> int:
-    """Enough slices for all cores and the input's size. Left open, Spark would merge slices that compress well."""
-    spark = rows.sparkSession
-    by_size = min(source_bytes(rows) // _SOURCE_BYTES_PER_SLICE, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(by_size, spark.sparkContext.defaultParallelism)
-
-
 def _with_part(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the join key ``_part``, a group's share of a slice. As a struct it also matches where ``by`` is null."""
     return sliced.selectExpr("*", f"struct({names(['_slice', *by])}) AS _part")
@@ -49,7 +40,7 @@ def number_rows(
     sliced = checkpoint(
         # The input partition breaks ties, so that even a flood of equal rows is cut into slices.
         rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(_slice_count(rows), *sort_keys, "_origin")
+        .repartitionByRange(task_count(rows), *sort_keys, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*sort_keys)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row")
@@ -94,18 +85,21 @@ def running_totals(rows: DataFrame, columns: Sequence[str], order: str, by: Sequ
     )
 
 
+def _ranked_top(rows: DataFrame, sort_keys: Sequence[Column], n: int) -> DataFrame:
+    # One task merges the best n rows of every other. With a task per core, its share does not grow with the data.
+    top = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).orderBy(*sort_keys).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*sort_keys)).cast("bigint").alias("position"), "*")
+
+
 def head(rows: DataFrame, order: Sequence[str], n: int) -> DataFrame:
-    """The first ``n`` rows with their ``position``. Each task keeps only its own best ``n``."""
-    sort_keys = _ascending(order)
-    position = F.row_number().over(Window.orderBy(*sort_keys)).cast("bigint")
-    return rows.orderBy(*sort_keys).limit(n).select(position.alias("position"), "*")
+    """The first ``n`` rows with their ``position``, without sorting the rest."""
+    return _ranked_top(rows, _ascending(order), n)
 
 
 def edge_rows(rows: DataFrame, order: Sequence[str], first: int = 2, last: int = 1) -> DataFrame:
-    """The ``first`` and the ``last`` rows with their ``position``, each once, without sorting the rest."""
-    backwards = [F.desc_nulls_first(column) for column in order]
-    position = aggregate(rows, [], "count(*) + 1").scalar() - F.row_number().over(Window.orderBy(*backwards))
-    tail = rows.orderBy(*backwards).limit(last).select(position.alias("position"), "*")
+    """The ``first`` and the ``last`` rows with their ``position``, each once."""
+    from_end = _ranked_top(rows, [F.desc_nulls_first(column) for column in order], last)
+    tail = from_end.withColumn("position", aggregate(rows, [], "count(*) + 1").scalar() - F.col("position"))
     return head(rows, order, first).unionByName(tail.where(f"position > {first}"))
 
 

@@ -62,7 +62,11 @@ def decode_calls(captures: DataFrame) -> DataFrame:
         )
     )
     return lines.selectExpr(
-        *("capture_id", "line_no", "endpoint_name", "inference_time", "n_fields"),
+        "capture_id",
+        "line_no",
+        "endpoint_name",
+        "inference_time",
+        "n_fields",
         *(f"get(numbers, {index}) AS {feature}" for index, feature in enumerate(FEATURES)),
         "prediction",
         f"{served_cycles('prediction')} AS served_cycles",

@@ -12,6 +12,7 @@ from wearline.functions.sql import present
 from wearline.operators.joins import join_skewed, measure
 from wearline.operators.relational import aggregate
 from wearline.schema import UNIT
+from wearline.session import task_count
 
 MAX_UNIT_ROWS = 250_000
 
@@ -44,7 +45,8 @@ def apply_per_unit(
             yield function(unfinished.reset_index(drop=True))
 
     def in_pandas(rows: DataFrame) -> DataFrame:
-        return rows.repartition(*UNIT).sortWithinPartitions(*reversed(UNIT), *order).mapInPandas(each_unit, schema)
+        by_unit = rows.repartition(task_count(rows), *UNIT).sortWithinPartitions(*reversed(UNIT), *order)
+        return by_unit.mapInPandas(each_unit, schema)
 
     readings = readings.where(present(*UNIT))
     sizes = aggregate(readings, UNIT, "count(*) AS n")

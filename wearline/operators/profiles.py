@@ -56,7 +56,7 @@ def setting_trends(labelled: DataFrame, settings: Sequence[str] = SETTINGS) -> D
     return name_slots(lines, settings, "setting").selectExpr(
         "IF(filename IS NULL, 'all', 'file') AS scope",
         "coalesce(filename, '*') AS filename",
-        *("setting", "n", "slope", "intercept", "r2"),
+        "* EXCEPT (filename)",
     )
 
 

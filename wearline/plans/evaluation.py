@@ -1,4 +1,4 @@
-"""Queries that judge the logged predictions of earlier models, and the searches that produced them."""
+"""Queries that measure the logged predictions of earlier models, and the searches that produced them."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -33,8 +33,10 @@ from wearline.sources.tables import read_table, stream_table
 from wearline.streaming.scoring import read_score_log, score_readings
 
 MODEL_NAME = "remaining_life"
-RANDOM_SEARCH = Search(n_trials=6)
-ADAPTIVE_SEARCH = Search(n_trials=8, parallelism=4, adaptive=True)
+
+# Quick searches: few trials, and small models. Pass a ``Search`` for a thorough one.
+RANDOM_SEARCH = Search(n_trials=6, max_leaves=2**15)
+ADAPTIVE_SEARCH = Search(n_trials=8, parallelism=4, adaptive=True, max_leaves=2**15)
 
 
 def _new_store(spark: SparkSession) -> ModelStore:

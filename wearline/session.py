@@ -1,4 +1,4 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, its size limits, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
 import uuid
@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SOURCE_BYTES_PER_TASK = 16 * 2**20
 
 # Results do not depend on these; they make jobs cheaper and tidier.
 DEFAULT_SETTINGS = {
@@ -68,6 +69,16 @@ def source_bytes(frame: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def task_count(frame: DataFrame) -> int:
+    """Enough partitions for all cores and for the input's size.
+
+    For steps whose cost follows the number of rows. Left open, Spark merges partitions by their compressed size.
+    """
+    spark = frame.sparkSession
+    by_size = min(source_bytes(frame) // SOURCE_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a deterministic ``frame`` on the executors for the length of a ``with`` block."""

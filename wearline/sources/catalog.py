@@ -65,6 +65,7 @@ def register_table(spark: SparkSession, table: str, path: str, layout: Layout, f
     else:
         partitioning = f"PARTITIONED BY ({names(layout.partition_by)})" if layout.partition_by else ""
         # Created right on the output of a stream, a table would lose its declared schema and partitions.
+        filesystem.make_folder(spark, f"{location}/_empty")
         spark.sql(
             f"""CREATE TABLE {_identifier(table)} ({layout.schema.toDDL()}) USING {file_format}
                 {partitioning} LOCATION {literal(f"{location}/_empty")}"""

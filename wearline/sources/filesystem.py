@@ -17,6 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    system, location = _open(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` in full. The catalog would resolve a relative one against its warehouse."""
     system, location = _open(spark, path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.schema import TABLES
+from wearline.sources import filesystem
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
@@ -22,5 +23,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table under its declared schema, as a stream of the files it has and gains."""
     reader = spark.readStream.schema(TABLES[name]).options(**batch_limit(spark, files_per_batch))
-    # A stream accepts a single file only as a glob; the braces make one that matches just this name.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    if filesystem.is_file(spark, f"{folder}/{name}.parquet"):
+        # A stream accepts a single file only as a glob; the braces make one that matches just this name.
+        return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    return reader.parquet(f"{folder}/{name}.parquet")

@@ -1,7 +1,7 @@
 """Hourly checks of captured calls against a baseline.
 
 A monitor keeps additive counts per endpoint and hour. Each batch adds the calls not seen before, and the hours
-it touches are judged anew from their counts. So the current hour has a report at once, late calls revise
+it touches are checked anew from their counts. So the current hour has a report at once, late calls revise
 theirs, and no payload is parsed twice. A monitor's folder holds:
 
 ``seen``     the ids of the calls counted so far, by hour of the call
@@ -40,7 +40,7 @@ ALERTS = struct(_REPORT_HEAD, all_of(BIGINT, ("n_violations", "n_features", "n_d
 
 @dataclass(frozen=True)
 class HourlyMonitor(ABC):
-    """The bookkeeping of a monitor; subclasses say what to count and how to judge it."""
+    """The bookkeeping of a monitor; subclasses say what to count and how to check it."""
 
     baseline: Baseline
     folder: str
@@ -55,7 +55,7 @@ class HourlyMonitor(ABC):
         """Additive counts per endpoint, hour and ``count_keys``."""
 
     @abstractmethod
-    def judge(self, counts: DataFrame) -> DataFrame:
+    def check(self, counts: DataFrame) -> DataFrame:
         """Rows of endpoint, hour and the columns of ``finding``, from all counts of those hours."""
 
     def start(self, captures: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -98,7 +98,7 @@ class HourlyMonitor(ABC):
     def _report(self, hours: DataFrame, counts: DataFrame, batch_id: int) -> None:
         """Replace the reports and alerts of ``hours``. One without findings still replaces its predecessor."""
         findings = aggregate(
-            self.judge(counts.join(hours, list(ENDPOINT_HOUR), "left_semi")),
+            self.check(counts.join(hours, list(ENDPOINT_HOUR), "left_semi")),
             ENDPOINT_HOUR,
             f"sort_array(collect_list(struct({names(self.finding.names)}))) AS findings",
         )
@@ -126,7 +126,7 @@ class ConstraintMonitor(HourlyMonitor):
     def count(self, calls: DataFrame) -> DataFrame:
         return count_defects(calls, ENDPOINT_HOUR)
 
-    def judge(self, counts: DataFrame) -> DataFrame:
+    def check(self, counts: DataFrame) -> DataFrame:
         return find_violations(counts, self.baseline, ENDPOINT_HOUR)
 
 
@@ -146,5 +146,5 @@ class DriftMonitor(HourlyMonitor):
     def count(self, calls: DataFrame) -> DataFrame:
         return count_request_bins(calls, self.baseline, ENDPOINT_HOUR)
 
-    def judge(self, counts: DataFrame) -> DataFrame:
+    def check(self, counts: DataFrame) -> DataFrame:
         return binned_drift(counts, self.baseline, ENDPOINT_HOUR, self.threshold)
