@@ -27,4 +27,10 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None = None
 ) -> StreamingQuery:
     """``start`` with a handler for each batch and its id. After a failure, it gets the last batch again."""
-    return start(stream.writeStream.foreachBatch(handle), folder, every)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        # Lets the partitions of a small cached batch be merged. The session is the stream's own copy.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        handle(batch, batch_id)
+
+    return start(stream.writeStream.foreachBatch(handle_batch), folder, every)
