@@ -50,7 +50,7 @@ def fitting_sides(examples: DataFrame, min_rows_per_task: int = BOOSTING_ROWS_PE
     return arrange(train, min_rows_per_task), validation
 
 
-def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], parallelism: int) -> list[R]:
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, parallelism: int) -> list:
     """``work`` for each item, with up to ``parallelism`` of them submitting Spark jobs at the same time."""
     with ThreadPoolExecutor(parallelism) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -57,31 +57,39 @@ def number_rows(
     return joined.selectExpr(f"_row + _shift AS {quoted(name)}", *map(quoted, rows.columns), *size)
 
 
+def _totals_within(rows: DataFrame, columns: Sequence[str], order: str, by: Sequence[str]) -> DataFrame:
+    """``running_totals`` as a plain window, for groups that are known to fit into a task."""
+    window = f"{_partition_clause(by)} ORDER BY {quoted(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return rows.selectExpr(
+        "*",
+        *(f"sum({column}) OVER ({window} CURRENT ROW) AS {column}_through" for column in columns),
+        *(f"sum({column}) OVER ({window} UNBOUNDED FOLLOWING) AS {column}_total" for column in columns),
+    )
+
+
 def running_totals(rows: DataFrame, columns: Sequence[str], order: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``<column>_through``, the sum up to and including each row, and ``<column>_total`` for its group.
 
     Expects pre-aggregated rows: one per group and non-null value of ``order``.
     """
     sliced = checkpoint(rows.repartitionByRange(*by, order).selectExpr("*", "spark_partition_id() AS _slice"))
-    group = _partition_clause(by)
-    parts = aggregate(sliced, ["_slice", *by], *(f"sum({column}) AS {column}" for column in columns))
-    carried = _with_part(parts, by).selectExpr(
+    n_slices, part = sliced.rdd.getNumPartitions(), ["_slice", *by]
+    if n_slices <= 1:
+        return _totals_within(sliced, columns, order, part).drop("_slice")
+
+    sums = aggregate(sliced, part, *(f"sum({column}) AS {column}" for column in columns))
+    carried = _with_part(_totals_within(sums, columns, "_slice", by), by).selectExpr(
         "_part",
-        f"count(*) OVER ({group}) > 1 AS _is_split",
-        *(f"sum({column}) OVER ({group} ORDER BY _slice) - {column} AS {column}_before" for column in columns),
-        *(f"sum({column}) OVER ({group}) AS {column}_total" for column in columns),
+        f"count(*) OVER ({_partition_clause(by)}) > 1 AS _is_split",
+        *(f"{column}_through - {column} AS {column}_before" for column in columns),
+        *(f"{column}_total AS {column}_overall" for column in columns),
     )
+    local = _with_part(_totals_within(sliced.repartitionById(n_slices, "_slice"), columns, order, part), by)
     # Only groups that cross a slice's bound need anything carried, which makes at most two rows per slice.
-    joined = _with_part(sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice"), by).join(
-        F.broadcast(carried.where("_is_split")), "_part", "left"
-    )
-    part = _partition_clause(["_slice", *by])
-    so_far = f"{part} ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"
-    whole = f"{part} ORDER BY {quoted(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return joined.selectExpr(
+    return local.join(F.broadcast(carried.where("_is_split")), "_part", "left").selectExpr(
         *map(quoted, rows.columns),
-        *(f"coalesce({column}_before, 0) + sum({column}) OVER ({so_far}) AS {column}_through" for column in columns),
-        *(f"coalesce({column}_total, sum({column}) OVER ({whole})) AS {column}_total" for column in columns),
+        *(f"coalesce({column}_before, 0) + {column}_through AS {column}_through" for column in columns),
+        *(f"coalesce({column}_overall, {column}_total) AS {column}_total" for column in columns),
     )
 
 
