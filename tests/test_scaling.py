@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.test_queries_match_sql import STATED_IN_SQL
 from wearline.operators.deliveries import distinct_records, first_deliveries
 from wearline.operators.labeling import label_remaining_life
@@ -79,6 +79,15 @@ def test_plans_for_large_data_give_the_same_rows_without_python_or_cross_joins(s
     assert not any(word in plan_of(result) for word in ("Python", "Pandas", "Cartesian", "NestedLoop"))
 
 
+@pytest.mark.parametrize("query", [evaluation.residual_series, evaluation.bootstrap_truncated_rmse])
+def test_results_are_the_same_when_lost_shuffles_are_recomputed(spark, odd_dir, query):
+    result = query(spark, odd_dir)
+    first = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), first)
+
+
 def test_intermediate_results_go_to_the_configured_folder():
     cluster = Mock(conf={"spark.checkpoint.dir": "hdfs://cluster/scratch/"})
     assert work_folder(cluster, "models").startswith("hdfs://cluster/scratch/models_")

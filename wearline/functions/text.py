@@ -48,6 +48,11 @@ def space_fields(line: str) -> str:
     return f"array_remove(split({line}, ' '), '')"
 
 
+def leading_fields(line: str, count: int) -> str:
+    """The line up to the end of its first ``count`` fields."""
+    return rf"regexp_extract({line}, r'\A(?: *+[^ ]++){{0,{count}}}', 0)"
+
+
 def request_lines(request: str) -> str:
     """The non-blank lines of a scoring request."""
     return rf"filter(split({request}, '\n'), piece -> NOT {is_blank('piece')})"

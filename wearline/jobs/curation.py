@@ -6,9 +6,9 @@ from wearline.functions.sql import present, quoted
 from wearline.operators.deliveries import distinct_records
 from wearline.operators.joins import join_lookup
 from wearline.operators.labeling import label_remaining_life, labelled_schema, last_cycles
-from wearline.operators.parsing import parse_raw_keys, parse_raw_readings, validate_records
+from wearline.operators.parsing import parse_keys, parse_raw_readings, validate_records
 from wearline.operators.relational import aggregate, union_tagged
-from wearline.schema import BIGINT, HOUR, HOUR_FIELDS, LABEL, READING, UNIT, UNIT_FIELDS, struct
+from wearline.schema import BIGINT, HOUR, HOUR_FIELDS, LABEL, RAW_LINE, READING, UNIT, UNIT_FIELDS, struct
 from wearline.session import checkpoint
 from wearline.sources.catalog import discover_layout
 from wearline.sources.partitioned import partitions_of, read_or_empty, rewrite_partitions
@@ -19,7 +19,7 @@ UNIT_HOURS = struct(UNIT_FIELDS, HOUR_FIELDS, cycle=BIGINT)
 
 def curate(raw: DataFrame, path: str) -> None:
     """Parse raw lines, label each reading with its remaining life, and write the curated table."""
-    write_curated(label_remaining_life(parse_raw_readings(raw), last_cycles(parse_raw_keys(raw))), path)
+    write_curated(label_remaining_life(parse_raw_readings(raw), last_cycles(parse_keys(raw, RAW_LINE))), path)
 
 
 def sort_out_records(records: DataFrame, path: str) -> DataFrame:

@@ -61,16 +61,18 @@ def parse_lines(lines: DataFrame, layout: StructType, keep: Sequence[str] = ())
     )
 
 
+def parse_keys(lines: DataFrame, layout: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """``parse_lines`` for the columns up to ``cycle`` only, which is all it takes to find each unit's life."""
+    keys = layout[: layout.names.index("cycle") + 1]
+    heads = lines.selectExpr(*map(quoted, keep), f"{text.leading_fields('line', len(keys))} AS line")
+    return parse_lines(heads, keys, keep).drop("n_fields")
+
+
 def parse_raw_readings(raw: DataFrame) -> DataFrame:
     """Typed readings, with their arrival hour, from the raw lines that name a unit."""
     return parse_lines(raw, RAW_LINE, keep=HOUR).where(present(*UNIT)).select(*RAW_LINE.names, *HOUR)
 
 
-def parse_raw_keys(raw: DataFrame) -> DataFrame:
-    """Only unit, cycle and arrival hour of the same lines, at a fraction of the cost."""
-    return parse_lines(raw, RAW_LINE[: len(READING)], keep=HOUR).where(present(*UNIT)).select(*READING, *HOUR)
-
-
 def validate_records(records: DataFrame) -> DataFrame:
     """Each distinct record with its ``line``, its parsed columns and a ``status`` naming its first defect."""
     distinct = records.select("record_id", "line").distinct()

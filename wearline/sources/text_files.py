@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.functions import text
 from wearline.operators.joins import join_lookup
 from wearline.operators.labeling import label_truncated, true_lifetimes
-from wearline.operators.parsing import parse_lines
+from wearline.operators.parsing import parse_keys, parse_lines
 from wearline.operators.relational import aggregate
 from wearline.schema import LABEL_LINE, TRAJECTORY_LINE
 from wearline.session import checkpoint
@@ -71,6 +71,6 @@ def read_rul_labels(spark: SparkSession, folder: str) -> DataFrame:
 def read_labelled_test_files(spark: SparkSession, folder: str) -> DataFrame:
     """The readings of all test files whose unit has a label, with ``max_cycles`` and the remaining life ``rul``."""
     lines = read_numbered_lines(spark, folder, TEST_FILES)
-    cycles = parse_lines(lines, TRAJECTORY_LINE[:2], keep=["filename"])
+    cycles = parse_keys(lines, TRAJECTORY_LINE, keep=["filename"])
     readings = parse_lines(lines, TRAJECTORY_LINE, keep=["filename", "line_no"]).drop("n_fields")
     return label_truncated(readings, true_lifetimes(cycles, read_rul_labels(spark, folder)))
