@@ -200,6 +200,11 @@ def test_the_assessment_matches_numpy(odd_model, odd_sides):
     assert assessment.validation_r2 == pytest.approx(1 - rmse(truth, validation.prediction) ** 2 / truth.var(ddof=0))
 
 
+def test_rows_that_already_have_a_prediction_can_be_scored_again(odd_model, odd_sides):
+    twice = score(odd_model, score(odd_model, odd_sides[1]), "again").toPandas()
+    assert twice.prediction.equals(twice.again)
+
+
 def test_the_store_keeps_versions_and_hides_unfinished_ones(spark, odd_model, odd_dir, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

@@ -14,7 +14,7 @@ from wearline.operators.baseline import profile_baseline
 from wearline.plans import lake_sql, live_sql, monitoring_sql
 from wearline.schema import FEATURES, UNIT
 from wearline.sources.tables import read_table, stream_table
-from wearline.sources.zones import read_curated, read_raw, stream_raw
+from wearline.sources.zones import read_curated, read_raw, stream_raw, write_raw
 from wearline.streaming.capture import capture_calls, read_capture_log
 from wearline.streaming.curation import curate_stream
 from wearline.streaming.dashboard import read_dashboard, refresh_dashboard
@@ -123,6 +123,17 @@ def test_curation_can_start_before_anything_has_landed(spark, tmp_path):
     assert_matches_sql(read_curated(spark, curated), lake_sql.CURATED_FROM_RAW, tmp_path)
 
 
+def test_streams_and_batch_loads_do_not_share_a_folder(spark, odd_dir, tmp_path):
+    loaded, streamed = str(tmp_path / "loaded"), str(tmp_path / "streamed")
+    records, stream = read_table(spark, odd_dir, "raw_records"), stream_table(spark, odd_dir, "raw_records")
+    write_raw(records, loaded)
+    land_records(stream, streamed, every=None)
+    with pytest.raises(FileExistsError):
+        land_records(stream, loaded, every=None)
+    with pytest.raises(FileExistsError):
+        write_raw(records, streamed)
+
+
 def test_a_running_stream_flushes_by_time_and_by_size(spark, tmp_path):
     lines = [{"record_id": n, "arrived_at": HOURS[0], "line": str(n) * 179} for n in range(5)]
     add_part(tmp_path, "raw_records", lines[:4])

@@ -1,5 +1,5 @@
 """Named queries. Each takes a session and a folder of Parquet tables, and returns a DataFrame.
 
 Queries that write tables, models or stream state do so in a fresh folder under ``spark.checkpoint.dir``.
-Beside each module, ``<module>_sql.py`` states the same results in DuckDB SQL for the tests.
+Where SQL can state the results of a module, ``<module>_sql.py`` does so in DuckDB's dialect, for the tests.
 """

@@ -20,10 +20,10 @@ from wearline.streaming.monitor import ConstraintMonitor, DriftMonitor, HourlyMo
 
 
 def _caught_up_monitor(spark: SparkSession, data_dir: str, kind: type[HourlyMonitor]) -> HourlyMonitor:
-    folder = work_folder(spark, "monitor")
+    documents = work_folder(spark, "baseline")
     readings = read_table(spark, data_dir, "readings").where(present(*UNIT))
-    save_baseline(spark, profile_baseline(readings, FEATURES), f"{folder}/baseline")
-    monitor = kind(load_baseline(spark, f"{folder}/baseline"), folder)
+    save_baseline(spark, profile_baseline(readings, FEATURES), documents)
+    monitor = kind(load_baseline(spark, documents), work_folder(spark, "monitor"))
     monitor.start(stream_table(spark, data_dir, "captures"))
     return monitor
 

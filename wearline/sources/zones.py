@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wearline.functions.clock import hour_partitions
 from wearline.operators.selection import filter_partition
 from wearline.schema import CURATED, HOUR, RAW_ZONE
+from wearline.sources import filesystem
 from wearline.sources.partitioned import partition_writer, read_or_empty, replacing
 from wearline.sources.tables import batch_limit
 
@@ -16,6 +17,8 @@ def to_raw_lines(records: DataFrame) -> DataFrame:
 
 def write_raw(records: DataFrame, path: str, lines_per_file: int = 0) -> None:
     """Load whole hours of records into the raw zone in one go, as for a backfill. 0 means no limit per file."""
+    if filesystem.exists(records.sparkSession, f"{path}/_spark_metadata"):
+        raise FileExistsError(f"{path} is fed by a stream, and readers see only the files that the stream has logged")
     writer = replacing(partition_writer(to_raw_lines(records), HOUR))
     writer.option("maxRecordsPerFile", lines_per_file).text(path, compression="none")
 

@@ -23,4 +23,5 @@ def land_records(
     """
     writer = to_raw_lines(records).writeStream.format("text").partitionBy(*HOUR)
     lines_per_file = max(1, flush_bytes // TYPICAL_LINE_BYTES)
-    return start(writer.options(path=path, compression="none", maxRecordsPerFile=lines_per_file), path, every)
+    writer = writer.options(path=path, compression="none", maxRecordsPerFile=lines_per_file)
+    return start(records.sparkSession, writer, path, every)

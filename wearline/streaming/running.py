@@ -2,17 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wearline.sources import filesystem
 
-def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
+
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
     """Start a stream whose progress is kept in ``folder``.
 
     With an interval such as ``"60 seconds"`` it keeps running and is returned at once. Without one, it
     processes all that has arrived and has ended when this returns.
     """
-    writer = writer.option("checkpointLocation", f"{folder}/_checkpoint")
+    progress = f"{folder}/_checkpoint"
+    if filesystem.has_data(spark, folder) and not filesystem.exists(spark, progress):
+        raise FileExistsError(f"{folder} holds data that no stream accounts for; it would be hidden or counted twice")
+    writer = writer.option("checkpointLocation", progress)
     if every:
         return writer.trigger(processingTime=every).start()
     query = writer.trigger(availableNow=True).start()
@@ -33,4 +38,4 @@ def for_each_batch(
         batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         handle(batch, batch_id)
 
-    return start(stream.writeStream.foreachBatch(handle_batch), folder, every)
+    return start(stream.sparkSession, stream.writeStream.foreachBatch(handle_batch), folder, every)

@@ -14,7 +14,8 @@ SCORE_LOG = struct(TABLES["test_readings"], prediction=DOUBLE, served_cycles=BIG
 
 def score_readings(model: PipelineModel, readings: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Append every reading with its prediction to a log. The sink's file log makes this exactly once."""
-    return start(serve(model, readings).writeStream.format("parquet").option("path", path), path, every)
+    writer = serve(model, readings).writeStream.format("parquet").option("path", path)
+    return start(readings.sparkSession, writer, path, every)
 
 
 def read_score_log(spark: SparkSession, path: str) -> DataFrame:
