@@ -53,16 +53,21 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return any(_visible_names(spark, folder))
 
 
-def write_text(spark: SparkSession, path: str, content: str = "") -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, and any folders above it."""
     system, location = _open(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, content: str = "") -> None:
+    """``write_bytes`` for text, as UTF-8."""
+    write_bytes(spark, path, content.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _open(spark, path)
