@@ -10,18 +10,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wearline.schema import TABLES
-
 TOLERANCE = 1e-9
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables that a folder holds."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

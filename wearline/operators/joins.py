@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from wearline.functions.sql import names, quoted
 from wearline.operators.relational import aggregate
-from wearline.session import broadcast_limit, checkpoint, source_bytes
+from wearline.session import broadcast_limit, checkpoint, source_bytes, unique_name
 
 _FIELD_BYTES = 8
 
@@ -19,20 +19,22 @@ def join_skewed(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     rule when all steps group by unit. Joining on a hash as well gives the join a partitioning of its own, and
     a sort key that is cheaper to compare than look-alike file names.
     """
-    hashed = f"xxhash64({names(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", hashed).join(other.selectExpr("*", hashed), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    key_hash = unique_name("key_hash")
+    hashed = f"xxhash64({names(keys)}) AS {key_hash}"
+    return rows.selectExpr("*", hashed).join(other.selectExpr("*", hashed), [key_hash, *keys], how).drop(key_hash)
 
 
 def _row_bytes(schema: StructType, prefix: str = "") -> str:
-    """SQL for the size in memory of a row of numbers, strings and structs."""
+    """SQL for the size in memory of a row of numbers, arrays of numbers, strings, bytes and structs."""
     sizes = [str(_FIELD_BYTES * (len(schema) + 1))]
     for field in schema:
         value = prefix + quoted(field.name)
         if isinstance(field.dataType, StructType):
             sizes.append(_row_bytes(field.dataType, f"{value}."))
-        elif isinstance(field.dataType, StringType):
+        elif isinstance(field.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length({value}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(f"{_FIELD_BYTES}L * coalesce(array_size({value}), 0)")
     return " + ".join(sizes)
 
 
