@@ -2,7 +2,8 @@
 
 A coordinate's state is ``z``, the linear term of its objective, and ``root``, the root of its summed squared
 gradients, which sets its learning rate. In each round every shard starts from the shared state and learns online
-from its own examples. The objectives of the shards add up, so Spark merges them by summing their changes.
+from its own examples. Spark then averages each coordinate's change over the shards that met it: a sum would
+overshoot on frequent features, and a mean over all shards would starve the rare ones.
 """
 
 import math
@@ -73,12 +74,12 @@ def _learn_shard(learner: Ftrl, start_z: np.ndarray, start_root: np.ndarray, exa
     return pa.table({"feature": touched} | {k: np.rint(v / _RESOLUTION).astype(np.int64) for k, v in changes.items()})
 
 
-def _summed_changes(shards: GroupedData, learner: Ftrl, state: Broadcast) -> pa.Table:
+def _mean_changes(shards: GroupedData, learner: Ftrl, state: Broadcast) -> pa.Table:
     def learn(examples: pa.Table) -> pa.Table:
         return _learn_shard(learner, *state.value, examples)
 
     changes = shards.applyInArrow(learn, "feature bigint, z bigint, root bigint")
-    return aggregate(changes, ["feature"], "sum(z) AS z", "sum(root) AS root").toArrow()
+    return aggregate(changes, ["feature"], "sum(z) / count(*) AS z", "sum(root) / count(*) AS root").toArrow()
 
 
 def fit_ftrl(examples: DataFrame, n_features: int, learner: Ftrl = Ftrl()) -> SparseWeights:
@@ -95,10 +96,10 @@ def fit_ftrl(examples: DataFrame, n_features: int, learner: Ftrl = Ftrl()) -> Sp
     z, root = np.zeros(n_features, np.float32), np.zeros(n_features, np.float32)
     for _ in range(learner.rounds):
         state = spark.sparkContext.broadcast((z, root))
-        total = _summed_changes(shards, learner, state)
+        changes = _mean_changes(shards, learner, state)
         state.destroy()
-        touched = total["feature"].to_numpy()
-        z[touched] += total["z"].to_numpy() * _RESOLUTION
-        root[touched] += total["root"].to_numpy() * _RESOLUTION
+        touched = changes["feature"].to_numpy()
+        z[touched] += changes["z"].to_numpy() * _RESOLUTION
+        root[touched] += changes["root"].to_numpy() * _RESOLUTION
     weights = learner.weights(z, root)
     return SparseWeights(np.flatnonzero(weights), weights[weights != 0])
