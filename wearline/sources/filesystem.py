@@ -5,6 +5,8 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
 
 def _open(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -39,7 +41,7 @@ def _visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     system, location = _open(spark, folder)
     for status in system.listStatus(location) if system.exists(location) else ():
         name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
+        if not name.startswith(_HIDDEN):
             yield name
 
 
@@ -53,6 +55,29 @@ def has_data(spark: SparkSession, folder: str) -> bool:
     return any(_visible_names(spark, folder))
 
 
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each visible file in a folder whose name matches a glob pattern."""
+    system, location = _open(spark, folder)
+    matching = system.listStatus(location, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    sizes = {status.getPath().getName(): status.getLen() for status in matching if status.isFile()}
+    return {name: size for name, size in sizes.items() if not name.startswith(_HIDDEN)}
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of everything in a folder."""
+    system, location = _open(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the visible files of one folder into another, each in a single step."""
+    make_folder(spark, target)
+    for name in list_names(spark, source):
+        system, location = _open(spark, f"{source}/{name}")
+        if not system.rename(location, _open(spark, f"{target}/{name}")[1]):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file, and any folders above it."""
     system, location = _open(spark, path)

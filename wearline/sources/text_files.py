@@ -1,28 +1,47 @@
 """Folders of trajectory files (``train_X.txt``, ``test_X.txt``) and their label files (``RUL_X.txt``)."""
 
+import re
+from codecs import BOM_UTF8
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions import text
 from wearline.operators.joins import join_lookup
 from wearline.operators.labeling import label_truncated, true_lifetimes
 from wearline.operators.parsing import parse_keys, parse_lines
-from wearline.operators.relational import aggregate
-from wearline.schema import LABEL_LINE, TRAJECTORY_LINE
+from wearline.operators.relational import aggregate, small_frame
+from wearline.schema import BIGINT, LABEL_LINE, STRING, TRAJECTORY_LINE, struct
 from wearline.session import checkpoint
+from wearline.sources import filesystem
 
 TRAJECTORY_FILES = "{train,test}_*.txt"
 TEST_FILES = "test_*.txt"
 LABEL_FILES = "RUL_*.txt"
 
+NUMBERED_LINES = struct(filename=STRING, line_no=BIGINT, line=STRING)
 
-def read_numbered_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """``filename``, ``line_no`` from 1 and ``line``, without its LF or CRLF, for the files that match.
+# Endings that make Spark's line reader decompress a file, whatever it holds.
+_CODEC_ENDINGS = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
+_FILENAME = "url_decode(replace(file, '+', '%2B')) AS filename"
+
+
+def _lines_of_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """For the few files that the line reader would misread; each goes to one task."""
+    files = spark.read.format("binaryFile").load(paths).selectExpr("_metadata.file_name AS file", "content")
+    lines = r"posexplode(split(regexp_replace(string(content), r'\r?\n\z', ''), r'\r?\n')) AS (index, line)"
+    return files.selectExpr("file", lines).selectExpr(_FILENAME, "index + 1L AS line_no", "line")
 
-    A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts of the
-    earlier blocks are added afterwards; the checkpoint ensures that both steps see the same blocks.
+
+def _lines_by_block(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """A large file is read in blocks by many tasks, each of which numbers its own lines.
+
+    The line counts of the earlier blocks are added afterwards; the checkpoint ensures that both see the same blocks.
     """
     lines = checkpoint(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).selectExpr(
+        spark.read.text(paths, lineSep="\n").selectExpr(
             "_metadata.file_name AS file",
             "_metadata.file_size",
             "_metadata.file_block_start AS block",
@@ -38,19 +57,42 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str) -> DataF
         "sum(octet_length(line) + 1L) AS ended_bytes",
         "max(file_size) AS file_size",
     )
-    so_far = "PARTITION BY file ORDER BY block"
+    # The reader hides two things, which the file's size betrays: a byte order mark at its start makes it three bytes
+    # longer than its ended lines, and a last line without an end one byte shorter.
     shifts = blocks.selectExpr(
         "file",
         "block",
-        "url_decode(replace(file, '+', '%2B')) AS filename",
-        f"sum(n_lines) OVER ({so_far}) - last_row_id AS shift",
-        f"IF(sum(ended_bytes) OVER ({so_far}) = file_size + 1, last_row_id, -1) AS unended_row_id",
+        _FILENAME,
+        "sum(n_lines) OVER (PARTITION BY file ORDER BY block) - last_row_id AS shift",
+        "sum(n_lines) OVER (PARTITION BY file) AS last_line_no",
+        "file_size - sum(ended_bytes) OVER (PARTITION BY file) AS surplus",
     )
+    mark = r"IF(line_no = 1 AND surplus IN (2, 3), '﻿', '')"
     # A carriage return is part of the line's end only if a line feed follows it.
-    ends_in_crlf = r"endswith(line, '\r') AND row_id != unended_row_id"
-    return join_lookup(lines, shifts, ["file", "block"]).selectExpr(
-        "filename", "row_id + shift AS line_no", f"IF({ends_in_crlf}, left(line, length(line) - 1), line) AS line"
-    )
+    ends_in_crlf = r"endswith(line, '\r') AND NOT (line_no = last_line_no AND surplus IN (-1, 2))"
+    line = f"concat({mark}, IF({ends_in_crlf}, left(line, length(line) - 1), line)) AS line"
+    numbered = join_lookup(lines, shifts, ["file", "block"]).selectExpr("*", "row_id + shift AS line_no")
+    return numbered.selectExpr("filename", "line_no", line)
+
+
+def read_lines_of(spark: SparkSession, folder: str, sizes: Mapping[str, int]) -> DataFrame:
+    """The ``NUMBERED_LINES`` of the named files of a folder, given their bytes. All are plain text, whatever the name.
+
+    Lines count from 1, and lose their LF or CRLF and nothing else.
+    """
+    paths = defaultdict(list)
+    for name, size in sizes.items():
+        is_awkward = size == len(BOM_UTF8) or name.lower().endswith(_CODEC_ENDINGS)
+        if size:
+            escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{name}")
+            paths[_lines_of_whole_files if is_awkward else _lines_by_block].append(escaped)
+    parts = (read(spark, chosen) for read, chosen in paths.items())
+    return reduce(DataFrame.unionByName, parts, small_frame(spark, [], NUMBERED_LINES))
+
+
+def read_numbered_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """``read_lines_of`` the files that match a glob pattern."""
+    return read_lines_of(spark, folder, filesystem.file_sizes(spark, folder, pattern))
 
 
 def read_trajectories(spark: SparkSession, folder: str, pattern: str = TRAJECTORY_FILES) -> DataFrame:
@@ -68,9 +110,9 @@ def read_rul_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_labelled_test_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings of all test files whose unit has a label, with ``max_cycles`` and the remaining life ``rul``."""
+def read_labelled_test_files(spark: SparkSession, folder: str, keep_unlabelled: bool = False) -> DataFrame:
+    """The test files' readings with ``max_cycles`` and the remaining life ``rul``; by default, those that have one."""
     lines = read_numbered_lines(spark, folder, TEST_FILES)
     cycles = parse_keys(lines, TRAJECTORY_LINE, keep=["filename"])
     readings = parse_lines(lines, TRAJECTORY_LINE, keep=["filename", "line_no"]).drop("n_fields")
-    return label_truncated(readings, true_lifetimes(cycles, read_rul_labels(spark, folder)))
+    return label_truncated(readings, true_lifetimes(cycles, read_rul_labels(spark, folder)), keep_unlabelled)
