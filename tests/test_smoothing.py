@@ -5,10 +5,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of
 from wearline.operators.per_unit import apply_per_unit
 from wearline.operators.smoothing import ewma, ewma_summaries
-from wearline.plans import features, features_sql
 
 
 def trajectory(unit_number, cycles, values):
@@ -86,12 +85,10 @@ def test_a_function_sees_each_whole_unit_once_and_in_order(spark, configure):
     assert_same_rows(rows_of(outlines), [(unit, list(range(size))) for unit, size in enumerate(sizes)])
 
 
-def test_an_oversized_unit_is_refused_and_not_cut(spark):
-    rows = shuffled_frame(spark, trajectory(1, [1, 2, 3], [0, 0, 0]))
-    with pytest.raises(ValueError, match="over 2 rows"):
-        apply_per_unit(rows, lambda unit: unit, rows.schema, max_unit_rows=2)
+def test_a_very_long_unit_reaches_the_function_like_any_other(spark):
+    rows = spark.range(260_003).selectExpr("'f' AS filename", "IF(id < 3, 1, 2) AS unit_number", "-id AS cycle")
 
+    def outline(unit):
+        return pd.DataFrame({"n": [len(unit)], "in_order": [unit.cycle.is_monotonic_increasing]})
 
-def test_oversized_units_get_the_same_result_without_pandas(spark, odd_dir):
-    result = features.apply_per_unit(spark, odd_dir, max_unit_rows=6)
-    assert_matches_sql(result, features_sql.SLOW_SENSOR_TREND, odd_dir)
+    assert_same_rows(rows_of(apply_per_unit(rows, outline, "n long, in_order boolean")), [(3, True), (260_000, True)])

@@ -9,53 +9,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wearline.functions.sql import present
-from wearline.operators.joins import join_skewed, measure
-from wearline.operators.relational import aggregate
 from wearline.schema import UNIT
 from wearline.session import task_count
 
-MAX_UNIT_ROWS = 250_000
-
 
 def apply_per_unit(
     readings: DataFrame,
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
     order: Sequence[str] = ("cycle",),
-    oversized: Callable[[DataFrame], DataFrame] | None = None,
-    max_unit_rows: int = MAX_UNIT_ROWS,
 ) -> DataFrame:
     """Call ``function`` with all rows of each unit, sorted by ``order``; it returns rows of ``schema``.
 
-    A trajectory must fit into one task for that, so unit sizes are checked first. The rows of units above
-    ``max_unit_rows`` go to ``oversized``, the same computation as a DataFrame transformation. Without one,
-    such a unit is an error: no row is ever left out.
+    Every unit takes this route, so the longest trajectory must fit into the memory of one task.
     """
+    unit = list(UNIT)
+
+    def apply_to_whole_units(batches: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(batches, ignore_index=True)
+        bounds = [*np.flatnonzero(~rows.duplicated(unit)), len(rows)]
+        return pd.concat(function(rows.iloc[start:end].reset_index(drop=True)) for start, end in pairwise(bounds))
 
     # Trajectories are short, so many travel in one Arrow batch; applyInPandas would send each on its own.
     def each_unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = None
+        held = []
         for batch in batches:
-            rows = pd.concat([unfinished, batch], ignore_index=True)
-            starts = np.flatnonzero(~rows.duplicated(list(UNIT)))
-            if len(starts) > 1:
-                yield pd.concat(function(rows.iloc[a:b].reset_index(drop=True)) for a, b in pairwise(starts))
-            unfinished = rows.iloc[starts[-1] :]
-        if unfinished is not None:
-            yield function(unfinished.reset_index(drop=True))
-
-    def in_pandas(rows: DataFrame) -> DataFrame:
-        by_unit = rows.repartition(task_count(rows), *UNIT).sortWithinPartitions(*reversed(UNIT), *order)
-        return by_unit.mapInPandas(each_unit, schema)
-
-    readings = readings.where(present(*UNIT))
-    sizes = aggregate(readings, UNIT, "count(*) AS n")
-    large_units, n_large_units = measure(sizes.where(f"n > {max_unit_rows}").select(*UNIT))
-    if not n_large_units:
-        return in_pandas(readings)
-    if oversized is None:
-        raise ValueError(f"{n_large_units} units have over {max_unit_rows} rows; pass `oversized` to handle them")
-    usual, large = (
-        join_skewed(readings, large_units, UNIT, how).select(*readings.columns) for how in ("left_anti", "left_semi")
-    )
-    return in_pandas(usual).unionByName(oversized(large))
+            last_unit = np.flatnonzero(~batch.duplicated(unit))[-1]
+            if last_unit:
+                yield apply_to_whole_units([*held, batch.iloc[:last_unit]])
+                held = []
+            held.append(batch.iloc[last_unit:])
+        if held:
+            yield apply_to_whole_units(held)
+
+    by_unit = readings.where(present(*UNIT)).repartition(task_count(readings), *UNIT)
+    return by_unit.sortWithinPartitions(*reversed(UNIT), *order).mapInPandas(each_unit, schema)

@@ -26,18 +26,14 @@ def build_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return extended_features(read_table(spark, data_dir, "readings"))
 
 
+def _sensor_series(spark: SparkSession, data_dir: str, sensor: str) -> DataFrame:
+    return read_table(spark, data_dir, "test_readings").where(present(*READING)).select("record_id", *READING, sensor)
+
+
 def apply_per_unit(
-    spark: SparkSession,
-    data_dir: str,
-    sensor: str = "sensor_measurement_11",
-    alpha: float = 0.01,
-    max_unit_rows: int = 20_000,
+    spark: SparkSession, data_dir: str, sensor: str = "sensor_measurement_11", alpha: float = 0.01
 ) -> DataFrame:
-    """A sensor's slow trend along each test trajectory, repeated cycles included, from a pandas function.
-
-    Units above ``max_unit_rows`` get the same result from the distributed operators.
-    """
-    order = ["cycle", "record_id"]
+    """A sensor's slow trend along each test trajectory, repeated cycles included, from a pandas function."""
     schema = struct(struct(record_id=BIGINT), UNIT_FIELDS, cycle=BIGINT, position=BIGINT, smoothed=DOUBLE)
 
     def trend(trajectory: pd.DataFrame) -> pd.DataFrame:
@@ -45,11 +41,13 @@ def apply_per_unit(
         trajectory["smoothed"] = trajectory.pop(sensor).ewm(alpha=alpha).mean()
         return trajectory
 
-    def distributed_trend(rows: DataFrame) -> DataFrame:
-        smoothed = ewma(number_rows(rows, order, by=UNIT), [sensor], alpha, clock="position")
-        return smoothed.withColumnRenamed(smoothed_name(sensor), "smoothed").drop(sensor)
+    return per_unit.apply_per_unit(_sensor_series(spark, data_dir, sensor), trend, schema, ["cycle", "record_id"])
 
-    readings = read_table(spark, data_dir, "test_readings").where(present(*READING))
-    return per_unit.apply_per_unit(
-        readings.select("record_id", *READING, sensor), trend, schema, order, distributed_trend, max_unit_rows
-    )
+
+def slow_sensor_trend(
+    spark: SparkSession, data_dir: str, sensor: str = "sensor_measurement_11", alpha: float = 0.01
+) -> DataFrame:
+    """The same trend from the distributed operators, for trajectories that would not fit into one task."""
+    numbered = number_rows(_sensor_series(spark, data_dir, sensor), ["cycle", "record_id"], by=UNIT)
+    smoothed = ewma(numbered, [sensor], alpha, clock="position")
+    return smoothed.selectExpr("record_id", *READING, "position", f"{smoothed_name(sensor)} AS smoothed")
