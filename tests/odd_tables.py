@@ -196,6 +196,7 @@ def monitor_docs(_rng: random.Random) -> list[dict]:
     baseline = json.dumps({"features": features + features[:1]}, indent=2)
     broken = [None, "", "{}", "[]", "null", '{"violations": null}', "{'violations': []}", '{"Violations": []}']
     broken += [violations[:-1], violations[:40], violations + "}", violations + " x", violations * 2, f"[{violations}]"]
+    broken += ['{"violations": []}, "x": 1', '{"violations": []}, "is_whole": true}']
     documents = [("violations", hour, body) for hour, body in enumerate(broken, 3)]
     documents += [("violations", 0, violations), ("violations", 0, violations[:-2])]
     documents += [("violations", 1, violations), ("violations", 1, ' {\n "violations": []\n}\n')]

@@ -26,12 +26,14 @@ def _parse_document(body: str, shape: str) -> str:
     """SQL for the parsed body, or null unless it is one complete JSON value.
 
     ``from_json`` ignores text after a value and may keep parts of a cut-off one. The body is therefore wrapped
-    in an object whose last member is only reached if the body ends exactly where it should.
+    in an object whose last member is only reached if the body ends where it should, and in an array, where it must
+    make exactly one element and so cannot go on with members of its own.
     """
     wrapped = f"""concat('{{"document": ', {body}, ', "is_whole": true}}')"""
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     parsed = f"from_json({wrapped}, {literal(f'document {shape}, is_whole BOOLEAN')}, {strict})"
-    return f"get(filter(array({parsed}), wrapper -> wrapper.is_whole), 0).document"
+    is_single = f"json_array_length(concat('[', {body}, ']')) = 1"
+    return f"get(filter(array({parsed}), wrapper -> wrapper.is_whole AND {is_single}), 0).document"
 
 
 def flatten_baselines(documents: DataFrame) -> DataFrame:
