@@ -42,8 +42,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small data take the paths of large data: many slices, and no broadcast of what could grow."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    """Make small data take the paths of large data: many slices, and lookups that measure too large."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "1"})
 
 
 @pytest.fixture(scope="session")

@@ -8,8 +8,10 @@ from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 from tests.test_queries_match_sql import STATED_IN_SQL
 from wearline.operators.deliveries import distinct_records, first_deliveries
 from wearline.operators.labeling import label_remaining_life
+from wearline.operators.ordering import head
+from wearline.operators.quantiles import estimate_quantiles
 from wearline.plans import browsing, evaluation, exploration, features, labels, monitoring
-from wearline.session import shared_folder, work_folder
+from wearline.session import SOURCE_BYTES_PER_TASK, checkpoint, shared_folder, task_count, work_folder
 from wearline.sources.tables import read_table
 
 
@@ -59,6 +61,25 @@ def test_scans_read_only_the_columns_and_files_they_need(spark, fleet_dir):
     assert "EqualTo(filename,x)," in plan_of(browsing.select_trajectory(spark, fleet_dir, "x", 2))
 
 
+def test_the_first_rows_come_from_every_scan_task_and_are_merged_in_two_levels(hot_readings):
+    top = head(hot_readings.selectExpr("(cycle * 7919) % 120000 AS place"), ["place"], 2000)
+    assert [tuple(row) for row in top.collect()] == [(place + 1, place) for place in range(2000)]
+    last_level, scan_level = plan_of(top).split("Exchange hashpartitioning(_group")
+    assert "TakeOrderedAndProject" in last_level and "< 2000" in last_level and "< 2000" in scan_level
+    assert "Coalesce " not in plan_of(top)
+
+
+def test_sketches_are_merged_in_two_levels_and_never_in_a_single_task(hot_readings):
+    plan = plan_of(estimate_quantiles(hot_readings, ["op_1"], [0.5]))
+    assert "hashpartitioning(_group" in plan and "hashpartitioning(slot" in plan and "SinglePartition" not in plan
+
+
+def test_the_number_of_tasks_follows_the_size_of_the_input(spark):
+    assert task_count(spark.range(2**40)) == 2**40 * 8 // SOURCE_BYTES_PER_TASK
+    joined = spark.range(1000).join(spark.range(1000), "id").repartition(50)
+    assert task_count(checkpoint(joined)) == 50
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "query",

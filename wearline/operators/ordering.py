@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wearline.functions.sql import names, quoted
 from wearline.operators.joins import join_lookup
 from wearline.operators.relational import aggregate
-from wearline.session import checkpoint, task_count
+from wearline.session import checkpoint, merge_group, task_count
 
 
 def _ascending(columns: Sequence[str]) -> list[Column]:
@@ -93,9 +93,15 @@ def running_totals(rows: DataFrame, columns: Sequence[str], order: str, by: Sequ
     )
 
 
+def _top_of_each_task(rows: DataFrame, sort_keys: Sequence[Column], n: int) -> DataFrame:
+    place = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33) AS _place"
+    return rows.sortWithinPartitions(*sort_keys).selectExpr("*", place).where(f"_place < {n}").drop("_place")
+
+
 def _ranked_top(rows: DataFrame, sort_keys: Sequence[Column], n: int) -> DataFrame:
-    # One task merges the best n rows of every other. With a task per core, its share does not grow with the data.
-    top = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).orderBy(*sort_keys).limit(n)
+    """The best ``n`` rows of every scan task, then of every group of tasks, then of all groups."""
+    grouped = _top_of_each_task(rows, sort_keys, n).selectExpr("*", f"{merge_group(rows)} AS _group")
+    top = _top_of_each_task(grouped.repartition("_group").drop("_group"), sort_keys, n).orderBy(*sort_keys).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*sort_keys)).cast("bigint").alias("position"), "*")
 
 

@@ -1,5 +1,6 @@
 """The Spark session, its size limits, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -63,20 +64,37 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def _sources(frame: DataFrame) -> list:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
 def source_bytes(frame: DataFrame) -> int:
     """The planner's figure for the size of all that ``frame`` reads."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(frame))
 
 
 def task_count(frame: DataFrame) -> int:
     """Enough partitions for all cores and for the input's size.
 
     For steps whose cost follows the number of rows. Left open, Spark merges partitions by their compressed size.
+    Files count by their bytes. A checkpoint, whose size the planner only guesses, counts by its partitions.
+    """
+    by_size = sum(
+        source.rdd().getNumPartitions()
+        if source.nodeName() == "LogicalRDD"
+        else int(source.stats().sizeInBytes()) // SOURCE_BYTES_PER_TASK
+        for source in _sources(frame)
+    )
+    return max(by_size, frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def merge_group(frame: DataFrame) -> str:
+    """SQL that deals the tasks which read ``frame`` into groups, about as many as each has members.
+
+    Merging the tasks' summaries by group first spares the last task from receiving one from each of them.
     """
-    spark = frame.sparkSession
-    by_size = min(source_bytes(frame) // SOURCE_BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(by_size, spark.sparkContext.defaultParallelism)
+    return f"spark_partition_id() % {math.isqrt(task_count(frame))}"
 
 
 @contextmanager
