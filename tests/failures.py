@@ -1,5 +1,7 @@
 """Interrupt jobs and streams."""
 
+from contextlib import contextmanager
+
 from tests.comparing import data_files
 from tests.odd_tables import add_part, odd_parts
 
@@ -12,6 +14,18 @@ def stop(*_args, **_kwargs):
     raise Stopped
 
 
+@contextmanager
+def unreadable(files):
+    """Spoil files, keeping their sizes, for the length of a ``with`` block. Any job that reads one fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def forget_last_commit(output):
     """Leave a stream as if it had been killed after its last batch's writes, but before noting them."""
     commits = output / "_checkpoint" / "commits"

@@ -7,14 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_matches_sql, assert_same_rows, data_files, plan_of, rows_of
-from tests.failures import Stopped, stop
+from tests.failures import Stopped, stop, unreadable
 from tests.odd_tables import HOURS, add_part, feature_line, frame_of
 from wearline.jobs import curation, lake
 from wearline.operators.labeling import label_remaining_life
 from wearline.operators.parsing import apply_mapping
 from wearline.plans import lake_sql
 from wearline.schema import BIGINT, DOUBLE, HOUR, STRING
-from wearline.sources import catalog, partitioned, published
+from wearline.sources import catalog, published
 from wearline.sources.tables import read_table, stream_table
 from wearline.sources.zones import read_curated, read_raw, write_curated, write_raw
 
@@ -122,7 +122,7 @@ def test_a_merge_rewrites_only_the_hours_that_change(spark, tmp_path):
     for change_id in ("first", "second"):
         curation.merge_arrivals(arrivals, str(tmp_path), change_id)
     assert data_files(tmp_path) == after
-    assert not list(tmp_path.glob("_changes/*/*/part-*"))
+    assert not list(tmp_path.glob("_changes/*/part-*"))
 
 
 @pytest.mark.parametrize("next_id", ["delivery", "another"])
@@ -130,7 +130,7 @@ def test_a_merge_that_stopped_while_replacing_an_hour_loses_nothing(spark, tmp_p
     write_curated(label_remaining_life(readings(spark, (1, 1, 1, "01"), (2, 2, 1, "01"))), str(tmp_path))
     arrivals = readings(spark, (3, 1, 6, "02"))
     with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(partitioned, "replacing", stop)
+        patched.setattr("wearline.streaming.curation.replacing", stop)
         curation.merge_arrivals(arrivals, str(tmp_path), "delivery")
     # The worst moment to stop: the old hour is gone and the new one not yet in place.
     shutil.rmtree(tmp_path / "year=2021/month=01/day=01/hour=01")
@@ -142,7 +142,7 @@ def test_a_merge_that_stopped_while_replacing_an_hour_loses_nothing(spark, tmp_p
 def test_the_workflow_resumes_at_its_unfinished_stage(spark, odd_dir, tmp_path, monkeypatch):
     zones = lake.Lake.under(str(tmp_path), "resumed")
     with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(lake, "curate", stop)
+        patched.setattr(lake, "curate_stream", stop)
         lake.run_lake_workflow(stream_table(spark, odd_dir, "raw_records"), zones, "only")
     assert not spark.catalog.tableExists(zones.curated_table)
 
@@ -159,3 +159,41 @@ def test_a_new_run_of_the_workflow_takes_in_later_records(spark, tmp_path):
         add_part(tmp_path, "raw_records", [{"arrived_at": HOURS[run], "line": f"f 1 {feature_line(rng, cycle)}"}])
         report = lake.run_lake_workflow(stream_table(spark, str(tmp_path), "raw_records"), zones, f"run{run}")
     assert_same_rows(rows_of(report.select("hour", "n_raw", "sum_failure_cycle")), [("08", 1, 6), ("19", 1, 0)])
+
+
+def test_a_run_reads_only_new_files_and_rewrites_only_what_they_change(spark, tmp_path):
+    zones = lake.Lake.under(str(tmp_path), "incremental", with_training_table=True)
+
+    def run(run_id, *timed_lines):
+        add_part(tmp_path, "raw_records", [{"arrived_at": HOURS[hour], "line": line} for hour, line in timed_lines])
+        lake.refresh_zones(stream_table(spark, str(tmp_path), "raw_records"), zones, run_id)
+        return data_files(tmp_path / "curated") | data_files(tmp_path / "published")
+
+    first = run("first", (0, "f 1 1"), (0, "f 3 1"), (1, "f 2 1"))
+    with unreadable([*tmp_path.glob("raw/**/part-*"), *tmp_path.glob("curated/*/*/*/hour=19/part-*")]):
+        second = run("second", (2, "f 1 9 0.5"))
+        assert run("third") == second
+
+    assert {(path.parts[0], path.parent.name) for path in first - second} == {
+        (f"year={HOURS[0].year}", "hour=08"),
+        ("split=train", "hour=08"),
+    }
+    accounts = lake.account_for_run(spark, zones, "second").drop(*HOUR)
+    assert_same_rows(rows_of(accounts), [(2, 0, 1, 1, 1, 8), (1, 0, 0, 1, 0, 0), (1, 1, 0, 1, 0, 0)])
+    assert_matches_sql(zones.crawl_new_raw_files(spark), lake_sql.RAW_COLUMNS, tmp_path)
+    with pytest.raises(FileExistsError, match="merges"):
+        curation.curate(read_raw(spark, zones.raw_path), zones.curated_path)
+
+
+def test_later_merges_do_not_open_the_hours_that_they_leave_alone(spark, tmp_path):
+    write_curated(label_remaining_life(readings(spark, (1, 1, 1, "01"), (2, 2, 1, "02"))), str(tmp_path))
+    curation.merge_arrivals(readings(spark, (3, 1, 3, "03")), str(tmp_path), "first")
+    with unreadable(tmp_path.glob("*/*/*/hour=02/part-*")):
+        curation.merge_arrivals(readings(spark, (4, 1, 8, "04")), str(tmp_path), "second")
+    assert stored_labels(spark, tmp_path) == {1: 7, 2: 0, 3: 5, 4: 0}
+
+
+def test_a_byte_order_mark_survives_at_the_start_of_a_raw_file(spark, tmp_path):
+    write_raw(records(spark, (0, "\ufefff 1 1"), (0, "\ufefff 1 9"), (1, "\ufeff")), str(tmp_path))
+    lines = sorted(row.line for row in read_raw(spark, str(tmp_path)).collect())
+    assert lines == ["\ufeff", "\ufefff 1 1", "\ufefff 1 9"]

@@ -35,6 +35,7 @@ STATED_IN_SQL = {
     lake.read_curated_year: lake_sql.CURATED_YEAR,
     lake.merge_new_arrivals: lake_sql.MERGED_ARRIVALS,
     lake.run_lake_workflow: lake_sql.ZONE_RECONCILIATION,
+    lake.refresh_lake_zones: lake_sql.ZONES_AFTER_EACH_RUN,
     lake.create_training_table: lake_sql.TRAINING_TABLE_OF_ONE_HOUR,
     lake.append_training_table: lake_sql.TRAINING_TABLE_OF_TWO_HOURS,
     labels.label_remaining_life: labels_sql.REMAINING_LIFE,
@@ -66,6 +67,7 @@ STATED_IN_SQL = {
     features.smooth_sensors: features_sql.SMOOTHED_SENSORS,
     features.build_model_features: features_sql.EXTENDED_FEATURES,
     features.apply_per_unit: features_sql.SLOW_SENSOR_TREND,
+    features.slow_sensor_trend: features_sql.SLOW_SENSOR_TREND,
     evaluation.mean_baseline: evaluation_sql.MEAN_BASELINE,
     evaluation.evaluate_validation: evaluation_sql.VALIDATION_ERRORS,
     evaluation.evaluate_test: evaluation_sql.TEST_ERRORS,

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, data_files, rows_of
-from tests.failures import deliver_with_failures
+from tests.failures import deliver_with_failures, unreadable
 from tests.odd_tables import HOURS, add_part, measures
 from wearline.functions.sql import present
 from wearline.operators.baseline import profile_baseline
@@ -95,20 +95,30 @@ def test_readings_in_order_are_smoothed_without_their_history(spark, tmp_path):
 
 def test_an_upsert_rewrites_only_the_shards_it_updates(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wearline.streaming.upsert.UNSHARDED_ROWS", 7)
+    monkeypatch.setattr("wearline.streaming.upsert.FULL_COHORT_BYTES", 1)
 
     def add(batch_id, first, last):
         changes = spark.range(first, last + 1).selectExpr("id", "1L AS n")
-        upsert(changes, str(tmp_path), ["id"], batch_id, ["sum(n) AS n"])
+        upsert(changes, str(tmp_path), ["id"], batch_id, ["sum(n) AS n"], group=["id"])
 
     add(0, 1, 100)
     add(1, 101, 200)
     before = data_files(tmp_path)
-    add(2, 200, 201)
+    with unreadable(tmp_path.glob("cohort=0/*/part-*")):
+        add(2, 200, 201)
     assert (len(before), len(before - data_files(tmp_path))) == (8, 1)
     expected = [(key, 2 if key == 200 else 1, (key - 1) // 100) for key in range(1, 202)]
     assert_same_rows(rows_of(spark.read.parquet(str(tmp_path)).drop("shard")), expected)
 
 
+def test_fifty_small_batches_leave_a_handful_of_files(spark, tmp_path):
+    for batch_id in range(50):
+        changes = spark.range(batch_id, batch_id + 2, numPartitions=1).selectExpr("id", "1L AS n")
+        upsert(changes, str(tmp_path), ["id"], batch_id, ["sum(n) AS n"], group=["id"])
+    assert len(list(tmp_path.rglob("[!.]*"))) < 15
+    assert dict(spark.read.parquet(str(tmp_path))["id", "n"].collect()) == dict.fromkeys(range(50), 2) | {0: 1, 50: 1}
+
+
 def test_curation_can_start_before_anything_has_landed(spark, tmp_path):
     raw, curated = tmp_path / "raw", str(tmp_path / "curated")
     raw.mkdir()
@@ -146,3 +156,14 @@ def test_a_running_stream_flushes_by_time_and_by_size(spark, tmp_path):
     finally:
         query.stop()
     assert sorted((raw / path).stat().st_size for path in data_files(raw)) == [180, 360, 360]
+
+
+def test_files_roll_by_their_real_bytes_and_keep_a_leading_byte_order_mark(spark, tmp_path):
+    # Junk lines, made up for the test.
+    lines = [{"arrived_at": HOURS[0], "line": "\ufeff" + "é" * (20_000 if n % 2 else n)} for n in range(600)]
+    add_part(tmp_path, "raw_records", lines)
+    raw = tmp_path / "raw"
+    land_records(stream_table(spark, str(tmp_path), "raw_records"), str(raw), every=None)
+    _, *full = sorted((raw / path).stat().st_size for path in data_files(raw))
+    assert len(full) == 2 and all(4_950_000 < size <= 5_000_003 for size in full)
+    assert_matches_sql(read_raw(spark, str(raw)), lake_sql.LANDED_LINES, tmp_path)

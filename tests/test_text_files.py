@@ -5,10 +5,11 @@ import random
 import pytest
 
 from tests.comparing import assert_same_rows, data_files, rows_of
+from tests.failures import Stopped, stop, unreadable
 from tests.odd_tables import feature_line
 from wearline.jobs.lake import Lake, run_lake_workflow
 from wearline.jobs.publishing import publish_files, read_published, read_receipts, stream_published
-from wearline.sources import text_files
+from wearline.sources import filesystem, text_files
 
 
 @pytest.fixture
@@ -29,6 +30,13 @@ def test_lines_end_at_lf_or_crlf_only(spark, folder_with):
     assert_same_rows(rows_of(text_files.read_numbered_lines(spark, folder, "a*")), [*lines, ("a3.txt", 1, "")])
 
 
+def test_byte_order_marks_stay_and_no_name_makes_a_file_compressed(spark, folder_with):
+    files = {"a": "\ufeff1\r\n\ufeff2\r\n", "b[1]": "\ufeff1\r", "c": "\ufeff", "d.txt.gz": "\ufeff1\r\n\n3\r"}
+    lines = {"a": ["\ufeff1", "\ufeff2"], "b[1]": ["\ufeff1\r"], "c": ["\ufeff"], "d.txt.gz": ["\ufeff1", "", "3\r"]}
+    expected = [(name, *numbered) for name in files for numbered in enumerate(lines[name], 1)]
+    assert_same_rows(rows_of(text_files.read_numbered_lines(spark, folder_with(files), "*")), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, configure, folder_with):
     configure({"spark.sql.files.maxPartitionBytes": "257"})
@@ -70,6 +78,28 @@ def test_publishing_again_adds_only_what_is_missing(spark, folder_with, tmp_path
     assert_same_rows(rows_of(read_receipts(spark, str(outbox))), [("train_A.txt", 3), ("train_B", 1)])
 
 
+def test_an_empty_file_gets_a_receipt_and_an_unchanged_one_is_not_read_again(spark, folder_with, tmp_path):
+    outbox = tmp_path / "outbox"
+    publish_files(spark, folder_with({"train_A.txt": "1 1\n", "train_empty.txt": ""}), str(outbox))
+    # Four line feeds are as long as the published line, so they would show if the file were read.
+    with unreadable(outbox.glob("records/part-*")):
+        publish_files(spark, folder_with({"train_A.txt": "\n" * 4, "train_B.txt": "2 1"}), str(outbox))
+        files = data_files(outbox)
+        publish_files(spark, folder_with({}), str(outbox))
+    assert data_files(outbox) == files
+    receipts = [("train_A.txt", 1), ("train_B.txt", 1), ("train_empty.txt", 0)]
+    assert_same_rows(rows_of(read_receipts(spark, str(outbox))), receipts)
+
+
+def test_a_stop_between_records_and_receipts_repeats_nothing(spark, folder_with, tmp_path, monkeypatch):
+    folder, outbox, move = folder_with({"train_A.txt": "1 1\n1 2\n"}), str(tmp_path / "outbox"), filesystem.move_files
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(filesystem, "move_files", lambda *arguments: stop(move(*arguments)))
+        publish_files(spark, folder, outbox)
+    publish_files(spark, folder, outbox)
+    assert read_published(spark, outbox).count() == read_receipts(spark, outbox).first().n_records == 2
+
+
 def test_published_files_reach_the_curated_table(spark, folder_with, tmp_path):
     rng, lives = random.Random(1), {"train_A.txt": 192, "train_B.txt": 149}
     files = {name: "".join(f"1 {feature_line(rng, c)}  \n" for c in range(1, n + 1)) for name, n in lives.items()}

@@ -2,19 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from wearline.functions.sql import present, quoted
+from wearline.functions.sql import present
 from wearline.operators.deliveries import distinct_records
-from wearline.operators.joins import join_lookup
-from wearline.operators.labeling import label_remaining_life, labelled_schema, last_cycles
+from wearline.operators.labeling import label_remaining_life, last_cycles
 from wearline.operators.parsing import parse_keys, parse_raw_readings, validate_records
-from wearline.operators.relational import aggregate, union_tagged
-from wearline.schema import BIGINT, HOUR, HOUR_FIELDS, LABEL, RAW_LINE, READING, UNIT, UNIT_FIELDS, struct
+from wearline.operators.relational import aggregate
+from wearline.schema import BIGINT, HOUR, LABEL, RAW_LINE, READING, UNIT, struct
 from wearline.session import checkpoint
-from wearline.sources.catalog import discover_layout
-from wearline.sources.partitioned import partitions_of, read_or_empty, rewrite_partitions
+from wearline.sources.partitioned import partitions_of, read_or_empty, read_partitions
 from wearline.sources.zones import write_curated
-
-UNIT_HOURS = struct(UNIT_FIELDS, HOUR_FIELDS, cycle=BIGINT)
+from wearline.streaming.curation import merge_readings
 
 
 def curate(raw: DataFrame, path: str) -> None:
@@ -32,53 +29,20 @@ def sort_out_records(records: DataFrame, path: str) -> DataFrame:
     return read_or_empty(records.sparkSession, path, rows.schema).select(*rows.columns)
 
 
-def unit_hours(readings: DataFrame) -> DataFrame:
-    """Each unit's largest ``cycle`` in every arrival hour in which it has rows."""
-    return aggregate(readings, [*UNIT, *HOUR], "max(cycle) AS cycle")
-
-
-def relabelled_hours(stored: DataFrame, stored_unit_hours: DataFrame, new: DataFrame) -> DataFrame:
-    """The full, correctly labelled content of the hours that change when ``new`` readings join ``stored``.
-
-    These are the hours of the new rows, and those in which a unit that has grown has a label.
-    """
-    stored_spans = join_lookup(stored_unit_hours, new.select(*UNIT).distinct(), UNIT, "left_semi")
-    spans = union_tagged({"stored": stored_spans, "new": unit_hours(new)}, "origin")
-    in_unit = "PARTITION BY filename, unit_number"
-    touched = checkpoint(
-        spans.selectExpr(
-            "*",
-            f"max(cycle) OVER ({in_unit}) AS life",
-            f"max(IF(origin = 'new', NULL, cycle)) OVER ({in_unit}) AS stored_life",
-        )
-    )
-    changed = partitions_of(touched.where("origin = 'new' OR (cycle IS NOT NULL AND life > stored_life)"), HOUR)
-    rows = stored.where(changed).unionByName(new, allowMissingColumns=True)
-    label = f"coalesce(life - cycle, {LABEL}) AS {LABEL}"
-    columns = [label if name == LABEL else quoted(name) for name in stored.columns]
-    return join_lookup(rows, last_cycles(touched), UNIT, "left").selectExpr(*columns)
-
-
 def merge_arrivals(arrivals: DataFrame, path: str, change_id: str) -> None:
     """Insert the records that a labelled table lacks, by ``record_id``, and correct the labels they make stale.
 
-    Hours without a change keep their files. ``change_id`` names the delivery, which is skipped if it has been
-    merged. Merging the same records under another id is harmless as well.
+    Hours without a change are neither read nor written. ``change_id`` names the delivery, which is skipped if it was
+    the last to be merged. Merging the same records at any other time is harmless as well.
     """
-    spark = arrivals.sparkSession
-
-    def changed_hours() -> DataFrame:
-        keyed = arrivals.where(present(*READING))
-        # Columns that only the table has must survive the rewrite of their hours.
-        layout, arriving = discover_layout(spark, path), labelled_schema(keyed)
-        others = [field for field in (layout.schema if layout else ()) if field.name not in arriving.names]
-        stored = read_or_empty(spark, path, struct(arriving, others))
+    spark, keyed = arrivals.sparkSession, arrivals.where(present(*READING))
+
+    def unknown_records() -> DataFrame:
         # Copies of a record share its hour, so only the hours of the arrivals can hold any.
-        known = stored.where(partitions_of(keyed, HOUR)).select("record_id")
-        new = checkpoint(distinct_records(keyed).join(known, "record_id", "left_anti"))
-        return relabelled_hours(stored, unit_hours(stored), new)
+        known = read_partitions(spark, path, struct(record_id=BIGINT), partitions_of(keyed, HOUR))
+        return checkpoint(distinct_records(keyed).join(known, "record_id", "left_anti"))
 
-    rewrite_partitions(spark, path, HOUR, change_id, changed_hours)
+    merge_readings(spark, path, change_id, unknown_records)
 
 
 def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,32 +1,46 @@
-"""The lake workflow: land records, crawl the raw zone, label, crawl the curated zone."""
+"""The lake workflow: land records, crawl the raw zone, label, keep the training table in step, and register it all.
+
+Every stage keeps a bookmark, so a run parses only the files that are new and rewrites only the hours that they change.
+"""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.jobs.curation import curate, summarize_partitions
+from wearline.functions.sql import literal
+from wearline.jobs.curation import summarize_partitions
 from wearline.jobs.stages import run_stages
+from wearline.operators.discovery import VOTES, count_type_votes
 from wearline.operators.relational import aggregate
-from wearline.schema import HOUR, LABEL
-from wearline.sources import catalog
+from wearline.operators.splits import TRAIN, VALIDATION, assign_split
+from wearline.schema import BIGINT, CURATED, HOUR, HOUR_FIELDS, LABEL, RAW_ZONE, TRAINING_TABLE, all_of, struct
+from wearline.sources import catalog, published
+from wearline.sources.partitioned import in_partitions, partitions_of, read_or_empty, replacing
+from wearline.sources.zones import BACKLOG_FILE_BYTES
+from wearline.streaming.curation import CHANGE, INSERTED, RELABELLED, curate_stream
 from wearline.streaming.landing import land_records
+from wearline.streaming.running import for_each_batch
+from wearline.streaming.upsert import read_upserted, upsert
 
-BACKLOG_FILE_BYTES = 128 * 2**20
+_CHANGE_COUNTS = struct(HOUR_FIELDS, n_inserted=BIGINT, n_relabelled=BIGINT)
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Where the zones lie. Each has its own database, ``<name>_raw`` and ``<name>_curated``."""
+    """Where the zones lie; the published one is optional. Each has its own database, such as ``<name>_raw``."""
 
     name: str
     raw_path: str
     curated_path: str
     state_path: str
+    published_path: str | None = None
 
     @classmethod
-    def under(cls, folder: str, name: str) -> "Lake":
+    def under(cls, folder: str, name: str, with_training_table: bool = False) -> "Lake":
         """A lake with all its parts in one folder."""
-        return cls(name, f"{folder}/raw", f"{folder}/curated", f"{folder}/state")
+        published_path = f"{folder}/published" if with_training_table else None
+        return cls(name, f"{folder}/raw", f"{folder}/curated", f"{folder}/state", published_path)
 
     @property
     def lines_table(self) -> str:
@@ -40,40 +54,110 @@ class Lake:
     def curated_table(self) -> str:
         return f"{self.name}_curated.readings"
 
+    @property
+    def training_table(self) -> str:
+        return f"{self.name}_published.training"
+
+    def run_folder(self, run_id: str) -> str:
+        """Where a run keeps its progress and its accounts."""
+        return f"{self.state_path}/runs/{run_id}"
+
     def crawl_raw(self, spark: SparkSession) -> DataFrame:
-        """Register or update the raw tables, and return the columns found."""
-        catalog.create_database(spark, f"{self.name}_raw", f"{self.state_path}/databases/raw")
-        return catalog.crawl_raw(spark, self.lines_table, self.records_table, self.raw_path)
+        """Register or update the raw tables from all their files, and return the columns found."""
+        self._register(spark, self.lines_table, self.raw_path, catalog.Layout(RAW_ZONE, HOUR), "text")
+        votes = count_type_votes(spark.table(self.lines_table))
+        return catalog.register_raw_columns(votes, self.lines_table, self.records_table)
+
+    def crawl_new_raw_files(self, spark: SparkSession) -> DataFrame:
+        """``crawl_raw`` for a zone that only gains files: their votes are added to those of the earlier crawls."""
+        path, sums = f"{self.state_path}/type_votes", [f"sum({votes}) AS {votes}" for votes in VOTES]
+
+        def add_votes(lines: DataFrame, batch_id: int) -> None:
+            upsert(count_type_votes(lines), path, ["position"], batch_id, sums, group=["position"])
+
+        self._register(spark, self.lines_table, self.raw_path, catalog.Layout(RAW_ZONE, HOUR), "text")
+        for_each_batch(spark.readStream.table(self.lines_table), add_votes, path)
+        votes = read_upserted(spark, path, all_of(BIGINT, ["position", *VOTES]))
+        return catalog.register_raw_columns(votes, self.lines_table, self.records_table)
 
     def crawl_curated(self, spark: SparkSession) -> None:
-        """Register or update the curated table."""
-        catalog.create_database(spark, f"{self.name}_curated", f"{self.state_path}/databases/curated")
-        catalog.crawl_curated(spark, self.curated_table, self.curated_path)
+        """Register or update the curated table under the layout found in its files."""
+        self.register_curated(spark, catalog.discover_layout(spark, self.curated_path))
 
+    def register_curated(self, spark: SparkSession, layout: catalog.Layout | None = None) -> None:
+        """Register the curated table, or pick up its new partitions, without opening a file."""
+        self._register(spark, self.curated_table, self.curated_path, layout or catalog.Layout(CURATED, HOUR), "parquet")
 
-def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Per hour, how many raw lines became curated readings, from the two registered tables."""
-    raw = aggregate(spark.table(lake.lines_table), HOUR, "count(*) AS n_raw")
-    both = raw.join(summarize_partitions(spark.table(lake.curated_table)), list(HOUR), "left").fillna(0)
-    return both.selectExpr(
-        *HOUR, "n_raw", "n_rows AS n_curated", "n_raw - n_rows AS n_dropped", "n_units", f"sum_{LABEL}"
-    )
+    def register_training(self, spark: SparkSession) -> None:
+        """The same for the training table."""
+        layout = catalog.Layout(TRAINING_TABLE, published.PARTITIONS)
+        self._register(spark, self.training_table, self.published_path, layout, "csv")
 
+    def _register(self, spark: SparkSession, table: str, path: str, layout: catalog.Layout, file_format: str) -> None:
+        database = table.partition(".")[0]
+        catalog.create_database(spark, database, f"{self.state_path}/databases/{database}")
+        catalog.register_table(spark, table, path, layout, file_format)
 
-def run_lake_workflow(records: DataFrame, lake: Lake, run_id: str) -> DataFrame:
-    """Take a stream of records to the registered curated table, and return the ``reconcile`` report.
+
+def _follow_change(lake: Lake, run_id: str, rows: DataFrame, change_id: str) -> None:
+    """Republish the splits and hours in which a curated row has changed, and count these rows for the run."""
+    rows = assign_split(rows)
+    changed = rows.where(f"{CHANGE} IS NOT NULL")
+    if lake.published_path:
+        stale = partitions_of(changed, published.PARTITIONS)
+        published.publish_splits(in_partitions(rows, published.PARTITIONS, stale).drop("split"), lake.published_path)
+    counts = (f"count_if({CHANGE} = '{kind}') AS n_{kind}" for kind in (INSERTED, RELABELLED))
+    writer = aggregate(changed, HOUR, *counts, f"{literal(change_id)} AS change").write.partitionBy("change")
+    replacing(writer).parquet(f"{lake.run_folder(run_id)}/changes")
+
+
+def refresh_zones(records: DataFrame, lake: Lake, run_id: str) -> None:
+    """Carry what is new in a stream of records through all zones of the lake.
 
     Repeat a ``run_id`` to resume it at its unfinished stage; use a new one to take in later records.
     """
-    spark = records.sparkSession
+    spark, follower = records.sparkSession, partial(_follow_change, lake, run_id)
     stages = {
         "land": lambda: land_records(records, lake.raw_path, every=None, flush_bytes=BACKLOG_FILE_BYTES),
-        "crawl_raw": lambda: lake.crawl_raw(spark),
-        "label": lambda: curate(spark.table(lake.lines_table), lake.curated_path),
-        "crawl_curated": lambda: lake.crawl_curated(spark),
+        "crawl_raw": lambda: lake.crawl_new_raw_files(spark),
+        "label": lambda: curate_stream(spark.readStream.table(lake.lines_table), lake.curated_path, follower=follower),
+        "register_curated": lambda: lake.register_curated(spark),
     }
-    # A catalog that lives in the session has forgotten the crawls of a stopped run.
-    crawls = {"crawl_raw": lake.lines_table, "crawl_curated": lake.curated_table}
-    forgotten = [stage for stage, table in crawls.items() if not spark.catalog.tableExists(table)]
-    run_stages(spark, f"{lake.state_path}/runs/{run_id}", stages, redo=forgotten)
-    return reconcile(spark, lake)
+    if lake.published_path:
+        stages["register_training"] = lambda: lake.register_training(spark)
+    # A catalog that lives in the session has forgotten the tables of a stopped run.
+    tables = {
+        "crawl_raw": lake.lines_table,
+        "register_curated": lake.curated_table,
+        "register_training": lake.training_table,
+    }
+    forgotten = [stage for stage, table in tables.items() if not spark.catalog.tableExists(table)]
+    run_stages(spark, lake.run_folder(run_id), stages, redo=forgotten)
+
+
+def _raw_counts(spark: SparkSession, lake: Lake) -> DataFrame:
+    return aggregate(spark.table(lake.lines_table), HOUR, "count(*) AS n_raw")
+
+
+def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Per hour, how many raw lines became curated readings, from the two registered tables."""
+    curated = summarize_partitions(spark.table(lake.curated_table))
+    both = _raw_counts(spark, lake).join(curated, list(HOUR), "left").fillna(0)
+    return both.selectExpr(
+        *HOUR, "n_raw", "n_rows AS n_curated", "n_raw - n_rows AS n_dropped", "n_units", f"sum_{LABEL}"
+    )
+
+
+def account_for_run(spark: SparkSession, lake: Lake, run_id: str) -> DataFrame:
+    """Per hour, the curated rows that a run inserted and relabelled, and what the raw and training tables now hold."""
+    changes = read_or_empty(spark, f"{lake.run_folder(run_id)}/changes", _CHANGE_COUNTS)
+    changed = aggregate(changes, HOUR, "sum(n_inserted) AS n_inserted", "sum(n_relabelled) AS n_relabelled")
+    sides = (f"count_if(split = '{split}') AS n_{split}" for split in (TRAIN, VALIDATION))
+    training = aggregate(spark.table(lake.training_table), HOUR, *sides, f"sum({LABEL}) AS sum_{LABEL}")
+    return _raw_counts(spark, lake).join(changed, list(HOUR), "left").join(training, list(HOUR), "left").fillna(0)
+
+
+def run_lake_workflow(records: DataFrame, lake: Lake, run_id: str) -> DataFrame:
+    """``refresh_zones``, and then the ``reconcile`` report. Filter that by hour to read only part of the tables."""
+    refresh_zones(records, lake, run_id)
+    return reconcile(records.sparkSession, lake)

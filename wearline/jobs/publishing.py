@@ -2,26 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearline.operators.relational import aggregate
+from wearline.operators.joins import join_lookup
+from wearline.operators.relational import aggregate, small_frame
 from wearline.schema import BIGINT, STRING, struct
-from wearline.sources.partitioned import append_missing, read_or_empty
-from wearline.sources.tables import batch_limit
-from wearline.sources.text_files import read_numbered_lines
+from wearline.session import checkpoint, unique_name
+from wearline.sources import filesystem
+from wearline.sources.partitioned import change_once, read_or_empty
+from wearline.sources.tables import file_stream
+from wearline.sources.text_files import read_lines_of
 
 RECORDS = struct(filename=STRING, line_no=BIGINT, record=STRING)
-RECEIPTS = struct(filename=STRING, n_records=BIGINT)
+_FILES = struct(filename=STRING, n_bytes=BIGINT)
+_RECEIPTS = struct(_FILES, n_records=BIGINT)
 
 
 def publish_files(spark: SparkSession, source_folder: str, outbox: str, pattern: str = "train_*") -> None:
     """Append every line of the matching files, prefixed with the file's name, and a receipt for each file.
 
-    Lines already in the outbox are skipped, so a rerun completes a stopped one and repeats nothing.
+    A file is not opened again unless its size differs from its receipt's, and then only its further lines are added.
+    A rerun completes a stopped one and repeats nothing.
     """
-    lines = read_numbered_lines(spark, source_folder, pattern)
-    records = lines.selectExpr("filename", "line_no", "concat(filename, ' ', line) AS record")
-    append_missing(records, f"{outbox}/records", ["filename", "line_no"])
-    receipts = aggregate(read_published(spark, outbox), ["filename"], "count(*) AS n_records")
-    append_missing(receipts, f"{outbox}/receipts", RECEIPTS.names)
+
+    def stage(staged: str) -> None:
+        files = small_frame(spark, filesystem.file_sizes(spark, source_folder, pattern).items(), _FILES)
+        changed = files.join(read_or_empty(spark, f"{outbox}/receipts", _RECEIPTS), _FILES.names, "left_anti")
+        changed = checkpoint(changed.join(read_receipts(spark, outbox), "filename", "left").fillna(0))
+        if not (sizes := dict(changed.select(*_FILES.names).collect())):
+            return
+        lines = join_lookup(read_lines_of(spark, source_folder, sizes), changed, ["filename"])
+        record = "concat(filename, ' ', line) AS record"
+        lines.where("line_no > n_records").selectExpr("filename", "line_no", record).write.parquet(f"{staged}/records")
+        ends = aggregate(read_published(spark, staged), ["filename"], "max(line_no) AS last_line")
+        total = "coalesce(last_line, n_records) AS n_records"
+        changed.join(ends, "filename", "left").selectExpr(*_FILES.names, total).write.parquet(f"{staged}/receipts")
+
+    def apply(staged: str, _change_id: str) -> None:
+        for table in ("records", "receipts"):
+            filesystem.move_files(spark, f"{staged}/{table}", f"{outbox}/{table}")
+
+    change_once(spark, outbox, unique_name("publication"), stage, apply)
 
 
 def read_published(spark: SparkSession, outbox: str) -> DataFrame:
@@ -30,11 +49,12 @@ def read_published(spark: SparkSession, outbox: str) -> DataFrame:
 
 
 def read_receipts(spark: SparkSession, outbox: str) -> DataFrame:
-    """How many records of each file have been published."""
-    return aggregate(read_or_empty(spark, f"{outbox}/receipts", RECEIPTS), ["filename"], "max(n_records) AS n_records")
+    """How many records of each file have been published; 0 for an empty file."""
+    receipts = read_or_empty(spark, f"{outbox}/receipts", _RECEIPTS)
+    return aggregate(receipts, ["filename"], "max(n_records) AS n_records")
 
 
 def stream_published(spark: SparkSession, outbox: str) -> DataFrame:
     """An outbox as a record stream to land. A record arrives when its file is written."""
-    records = spark.readStream.schema(RECORDS).options(**batch_limit(spark)).parquet(f"{outbox}/records")
+    records = file_stream(spark, RECORDS).parquet(f"{outbox}/records")
     return records.selectExpr("_metadata.file_modification_time AS arrived_at", "record AS line")

@@ -7,21 +7,27 @@ from wearline.functions import text
 from wearline.functions.clock import hour_start
 from wearline.operators.relational import aggregate
 
+VOTES = ("n_long", "n_double", "n_string")
 
-def infer_columns(lines: DataFrame) -> DataFrame:
-    """One row per field ``position``, with its votes for each type and the winner; ties go to the wider type.
 
-    A position is ``in_schema`` if more than half of the non-blank lines reach it, so junk cannot add columns.
-    """
+def count_type_votes(lines: DataFrame) -> DataFrame:
+    """One row per field ``position`` with its ``VOTES``. Those of separate sets of lines add up."""
     kind = f"""CASE WHEN NOT {text.is_number("field")} THEN 'string'
                     WHEN contains(field, '.') OR contains(field, 'e') OR contains(field, 'E') THEN 'double'
                     ELSE 'long' END"""
     fields = lines.selectExpr(f"posexplode({text.space_fields('line')}) AS (position, field)")
-    votes = aggregate(
-        fields.selectExpr("position", f"{kind} AS kind"),
+    return aggregate(
+        fields.selectExpr("bigint(position)", f"{kind} AS kind"),
         ["position"],
-        *(f"count_if(kind = '{name}') AS n_{name}" for name in ("long", "double", "string")),
+        *(f"count_if(kind = '{name.removeprefix('n_')}') AS {name}" for name in VOTES),
     )
+
+
+def infer_columns(votes: DataFrame) -> DataFrame:
+    """Each position's votes with the winning type; ties go to the wider one.
+
+    A position is ``in_schema`` if more than half of the non-blank lines reach it, so junk cannot add columns.
+    """
     # Every non-blank line reaches the first position, so no position is reached more often.
     n_lines = aggregate(votes, [], "max(n_long + n_double + n_string)").scalar()
     return votes.withColumn("n_lines", n_lines).selectExpr(

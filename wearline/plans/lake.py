@@ -1,6 +1,8 @@
 """Queries that move records through the raw, curated and published zones, and return what was stored."""
 
 import math
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,11 +24,11 @@ from wearline.streaming.curation import curate_stream
 from wearline.streaming.landing import land_records
 
 _ARRIVAL_DAY = "concat(year, month, day)"
-_MAX_FILES_PER_CORE = 4
+_DAY_SECONDS = 24 * 3600
 
 
-def _new_lake(spark: SparkSession) -> lake.Lake:
-    return lake.Lake.under(work_folder(spark, "lake"), unique_name("lake"))
+def _new_lake(spark: SparkSession, with_training_table: bool = False) -> lake.Lake:
+    return lake.Lake.under(work_folder(spark, "lake"), unique_name("lake"), with_training_table)
 
 
 def _curated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +87,7 @@ def curate_incremental(spark: SparkSession, data_dir: str, n_batches: int = 3) -
     records = read_table(spark, data_dir, "raw_records")
     write_raw(records, zones.raw_path, lines_per_file=_part_size(records.count(), n_batches))
     n_files = len(read_raw(spark, zones.raw_path).inputFiles())
-    files_per_batch = min(_part_size(n_files, n_batches), _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism)
-    curate_stream(stream_raw(spark, zones.raw_path, files_per_batch), zones.curated_path)
+    curate_stream(stream_raw(spark, zones.raw_path, _part_size(n_files, n_batches)), zones.curated_path)
     return read_curated(spark, zones.curated_path)
 
 
@@ -128,6 +129,25 @@ def run_lake_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.run_lake_workflow(stream_table(spark, data_dir, "raw_records"), _new_lake(spark), run_id="initial")
 
 
+def refresh_lake_zones(
+    spark: SparkSession, data_dir: str, morning_run: timedelta = timedelta(hours=8, minutes=30)
+) -> DataFrame:
+    """What the raw, curated and training tables hold after each of four runs, and what that run changed.
+
+    The runs get the records before the latest UTC day, that day's up to ``morning_run``, the rest, and none.
+    """
+    zones, inbox = _new_lake(spark, with_training_table=True), work_folder(spark, "inbox")
+    records, seconds = read_table(spark, data_dir, "raw_records"), "unix_seconds(arrived_at)"
+    midnight = (aggregate(records, [], f"max({seconds})").first()[0] or 0) // _DAY_SECONDS * _DAY_SECONDS
+    due_in = f"1 + int({seconds} >= {midnight}) + int({seconds} >= {midnight + morning_run.seconds})"
+    accounts = []
+    for run in range(1, 5):
+        records.where(f"{due_in} = {run}").write.mode("append").parquet(f"{inbox}/raw_records.parquet")
+        lake.refresh_zones(stream_table(spark, inbox, "raw_records"), zones, f"run-{run}")
+        accounts.append(checkpoint(lake.account_for_run(spark, zones, f"run-{run}").selectExpr(f"{run}L AS run", "*")))
+    return reduce(DataFrame.unionByName, accounts)
+
+
 def create_training_table(spark: SparkSession, data_dir: str, hour: str = "08") -> DataFrame:
     """Publish one arrival hour of every day as a new training table, and read it by name."""
     return spark.table(_new_training_table(filter_partition(_curated_readings(spark, data_dir), hour=hour)))

@@ -86,6 +86,23 @@ SELECT {HOUR_LIST}, n_raw, count(unit_number) AS n_curated, n_raw - n_curated AS
        coalesce(sum(failure_cycle), 0)::BIGINT AS sum_failure_cycle
 FROM raw LEFT JOIN ({CURATED_FROM_RAW}) USING ({HOUR_LIST}) GROUP BY {HOUR_LIST}, n_raw"""
 
+ZONES_AFTER_EACH_RUN = f"""
+WITH delivered AS (
+    SELECT {typed_fields(RAW_LINE[:3])}, {utc_hour_parts("arrived_at")},
+           epoch(arrived_at) - floor(max(epoch(arrived_at)) OVER () / 86400) * 86400 AS seconds,
+           CASE WHEN seconds < 0 THEN 1 WHEN seconds < 8.5 * 3600 THEN 2 ELSE 3 END AS first_run
+    FROM {_SPLIT_RECORDS}),
+states AS (
+    SELECT *, max(cycle) OVER unit - cycle AS label_now,
+           max(if(first_run < run, cycle, NULL)) OVER unit - cycle AS label_before
+    FROM delivered JOIN range(1, 5) AS runs(run) ON first_run <= run
+    WINDOW unit AS (PARTITION BY run, filename, unit_number))
+SELECT run, {HOUR_LIST}, count(*) AS n_raw, count(unit_number) FILTER (first_run = run) AS n_inserted,
+       count(unit_number) FILTER (first_run < run AND label_now != label_before) AS n_relabelled,
+       count(*) FILTER (unit_number % 3 != 0) AS n_train, count(*) FILTER (unit_number % 3 = 0) AS n_validation,
+       coalesce(sum(label_now) FILTER (unit_number IS NOT NULL), 0)::BIGINT AS sum_failure_cycle
+FROM states GROUP BY run, {HOUR_LIST}"""
+
 _TRAINING_ROWS = f"""
 SELECT failure_cycle, {FEATURE_LIST}, if(unit_number % 3 = 0, 'validation', 'train') AS split, {HOUR_LIST}
 FROM {LABELLED_READINGS}"""

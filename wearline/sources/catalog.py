@@ -10,7 +10,7 @@ from wearline.functions import text
 from wearline.functions.sql import literal, names, quoted
 from wearline.operators.discovery import infer_columns
 from wearline.operators.parsing import numeric_fields, typed_fields
-from wearline.schema import BIGINT, CURATED, DOUBLE, HOUR, RAW_ZONE, STRING, all_of, struct
+from wearline.schema import BIGINT, DOUBLE, HOUR, STRING, all_of, struct
 from wearline.session import checkpoint
 from wearline.sources import filesystem
 
@@ -77,19 +77,13 @@ def register_table(spark: SparkSession, table: str, path: str, layout: Layout, f
     spark.catalog.refreshTable(table)
 
 
-def crawl_curated(spark: SparkSession, table: str, path: str) -> None:
-    """Register the curated folders under the layout found in them."""
-    register_table(spark, table, path, discover_layout(spark, path) or Layout(CURATED, HOUR))
+def register_raw_columns(votes: DataFrame, lines_table: str, records_table: str) -> DataFrame:
+    """Show the lines of a raw table in the columns that their type votes elect, and return ``infer_columns``.
 
-
-def crawl_raw(spark: SparkSession, lines_table: str, records_table: str, path: str) -> DataFrame:
-    """Register the raw folders, and return the ``infer_columns`` of their lines.
-
-    ``lines_table`` holds the lines unchanged. ``records_table`` shows their discovered columns ``col0``,
-    ``col1`` and so on; it is a view, because no file format of Spark's splits at runs of spaces.
+    ``records_table`` has the columns ``col0``, ``col1`` and so on. It is a view, because no file format of Spark's
+    splits at runs of spaces.
     """
-    register_table(spark, lines_table, path, Layout(RAW_ZONE, HOUR), "text")
-    columns = checkpoint(infer_columns(spark.table(lines_table)))
+    spark, columns = votes.sparkSession, checkpoint(infer_columns(votes))
     in_schema = sorted(columns.where("in_schema").select("position", "column_name", "inferred_type").collect())
     layout = struct(**{name: _INFERRED_TYPES[kind] for _, name, kind in in_schema})
     spark.sql(

@@ -1,12 +1,14 @@
 """Writes to partitioned folders that are safe to repeat after a failure. Each table has one writer at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wearline.functions.sql import literal, names
+from wearline.functions.sql import literal, quoted
 from wearline.operators.relational import small_frame
+from wearline.schema import struct
 from wearline.session import cached
 from wearline.sources import filesystem
 
@@ -28,14 +30,38 @@ def replacing(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> str:
-    """SQL that is true in the partitions that ``rows`` fall into, and lets a scan skip the others."""
-    key = f"concat_ws('/', {names(partition_by)})"
-    values = sorted(value for (value,) in rows.selectExpr(key).distinct().collect())
-    return f"{key} IN ({', '.join(map(literal, values))})" if values else "false"
+def _folder_name(partition_by: Sequence[str]) -> str:
+    levels = (f"concat({literal(f'{key}=')}, {quoted(key)})" for key in partition_by)
+    return f"concat_ws('/', {', '.join(levels)})"
 
 
-def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> list[str]:
+    """The folders, such as ``day=01/hour=08``, that ``rows`` fall into. Their values must be plain and not null."""
+    return sorted(name for (name,) in rows.selectExpr(_folder_name(partition_by)).distinct().collect())
+
+
+def in_partitions(rows: DataFrame, partition_by: Sequence[str], partitions: Collection[str]) -> DataFrame:
+    """The rows that fall into the given folders."""
+    return rows.where(F.expr(_folder_name(partition_by)).isin(*partitions))
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, partitions: Collection[str], with_others: bool = False
+) -> DataFrame:
+    """Some folders of a Parquet table, without listing or opening the rest. Those that do not exist are empty.
+
+    ``with_others`` adds any columns that their files have beyond ``schema``.
+    """
+    folders = [f"{path}/{name}" for name in partitions if filesystem.has_data(spark, f"{path}/{name}")]
+    if not folders:
+        return small_frame(spark, [], schema)
+    if with_others:
+        found = spark.read.parquet(*folders, mergeSchema=True).schema
+        schema = struct(schema, (field for field in found if field.name not in schema.names))
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
+def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]) -> None:
     """Append the rows whose ``keys`` are not stored yet. Files are only ever added, so a stream can follow.
 
     A key must always fall into the same partition, since only the partitions of ``rows`` are searched.
@@ -49,39 +75,48 @@ def append_missing(rows: DataFrame, path: str, keys: Sequence[str], partition_by
         append(rows)
         return
     with cached(rows):
-        stored = read_or_empty(spark, path, rows.schema)
-        if partition_by:
-            stored = stored.where(partitions_of(rows, partition_by))
+        stored = read_partitions(spark, path, rows.schema, partitions_of(rows, partition_by))
         append(rows.join(stored, list(keys), "left_anti"))
 
 
-def rewrite_partitions(
-    spark: SparkSession, path: str, partition_by: Sequence[str], change_id: str, build: Callable[[], DataFrame]
+def change_once(
+    spark: SparkSession, path: str, change_id: str, stage: Callable[[str], None], apply: Callable[[str, str], None]
 ) -> None:
-    """Replace Parquet partitions by rows that ``build`` derives from the table itself, once per ``change_id``.
+    """Make a change to a table that survives a stop at any moment, unless it is the one that was made last.
 
-    The rows are staged in full before the table is touched. If a run stopped halfway through the replacement,
-    the next call first finishes it from those rows, so nothing is ever built from a half-changed table.
+    ``stage`` writes the whole change to a folder before the table is touched. ``apply`` then gets that folder and
+    the change's id, and must be safe to repeat. If a run stopped halfway through it, the next call first finishes
+    that change, so nothing is ever staged from a half-changed table. The journal is two small files.
     """
     journal = f"{path}/_changes"
-    latest = f"{journal}/_LATEST_STAGED"
 
-    def is_applied(change: str) -> bool:
-        return filesystem.exists(spark, f"{journal}/{change}/_APPLIED")
+    def noted(step: str) -> str:
+        return filesystem.read_text(spark, f"{journal}/{step}") if filesystem.exists(spark, f"{journal}/{step}") else ""
 
-    def apply(change: str, attempt: str) -> None:
-        rows = spark.read.parquet(f"{journal}/{change}/{attempt}")
-        replacing(rows.write.partitionBy(*partition_by)).parquet(path)
-        filesystem.write_text(spark, f"{journal}/{change}/_APPLIED")
+    def finish(entry: str) -> None:
+        folder, _, change = entry.partition(" ")
+        apply(f"{journal}/{folder}", change)
+        filesystem.write_text(spark, f"{journal}/_APPLIED", entry)
 
-    if filesystem.exists(spark, latest):
-        change, _, attempt = filesystem.read_text(spark, latest).rpartition("/")
-        if change and not is_applied(change):
-            apply(change, attempt)
-    if is_applied(change_id):
-        return
-    staging = filesystem.StagingFolder(spark, f"{journal}/{change_id}")
-    build().hint("rebalance", *partition_by).write.parquet(staging.path)
-    filesystem.write_text(spark, latest, f"{change_id}/{staging.name}")
-    apply(change_id, staging.name)
-    staging.discard()
+    last = noted("_STAGED")
+    if last and last != noted("_APPLIED"):
+        finish(last)
+    if last.partition(" ")[2] != change_id:
+        staging = filesystem.StagingFolder(spark, journal)
+        stage(staging.path)
+        filesystem.write_text(spark, f"{journal}/_STAGED", f"{staging.name} {change_id}")
+        finish(f"{staging.name} {change_id}")
+        staging.discard()
+
+
+def rewrite_partitions(
+    spark: SparkSession, path: str, partition_by: Sequence[str], change_id: str, build: Callable[[], DataFrame]
+) -> None:
+    """``change_once``, replacing Parquet partitions by rows that ``build`` derives from the table itself."""
+    change_once(
+        spark,
+        path,
+        change_id,
+        stage=lambda staged: build().hint("rebalance", *partition_by).write.parquet(staged),
+        apply=lambda staged, _: replacing(spark.read.parquet(staged).write.partitionBy(*partition_by)).parquet(path),
+    )

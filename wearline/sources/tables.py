@@ -1,18 +1,17 @@
 """The input tables: ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from wearline.schema import TABLES
 from wearline.sources import filesystem
 
-BATCH_BYTES_PER_CORE = 256 * 2**20
 
-
-def batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, str]:
-    """Stream options that cut a backlog into micro-batches: by file count, or else sized to the cluster."""
-    if files_per_batch:
-        return {"maxFilesPerTrigger": str(files_per_batch)}
-    return {"maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+def file_stream(spark: SparkSession, schema: StructType, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader whose every batch takes all files that have arrived, so that no backlog builds up, or a set number."""
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table under its declared schema, as a stream of the files it has and gains."""
-    reader = spark.readStream.schema(TABLES[name]).options(**batch_limit(spark, files_per_batch))
+    reader = file_stream(spark, TABLES[name], files_per_batch)
     if filesystem.is_file(spark, f"{folder}/{name}.parquet"):
         # A stream accepts a single file only as a glob; the braces make one that matches just this name.
         return reader.parquet(f"{folder}/{{{name}}}.parquet")

@@ -1,5 +1,10 @@
 """The raw zone (lines as they arrived) and the curated zone (labelled Parquet), both in hourly folders."""
 
+from codecs import BOM_UTF8
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.clock import hour_partitions
@@ -7,7 +12,10 @@ from wearline.operators.selection import filter_partition
 from wearline.schema import CURATED, HOUR, RAW_ZONE
 from wearline.sources import filesystem
 from wearline.sources.partitioned import partition_writer, read_or_empty, replacing
-from wearline.sources.tables import batch_limit
+from wearline.sources.tables import file_stream
+
+BACKLOG_FILE_BYTES = 32 * 2**20
+UNIT_INDEX = "_index/unit_hours"
 
 
 def to_raw_lines(records: DataFrame) -> DataFrame:
@@ -15,12 +23,44 @@ def to_raw_lines(records: DataFrame) -> DataFrame:
     return records.selectExpr("line", *hour_partitions("arrived_at"))
 
 
-def write_raw(records: DataFrame, path: str, lines_per_file: int = 0) -> None:
-    """Load whole hours of records into the raw zone in one go, as for a backfill. 0 means no limit per file."""
+def pack_files(lines: DataFrame, max_bytes: int, max_lines: int | None = None) -> DataFrame:
+    """Join each task's raw lines into a row per file, of at most ``max_bytes`` unless a single line is longer.
+
+    Spark rolls files by row count only. A task holds one unfinished file for each hour that it meets.
+    """
+    hour_keys = list(HOUR)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents, n_lines = defaultdict(bytearray), Counter()
+
+        def close(hour: tuple[str, ...]) -> pa.RecordBatch:
+            content = contents.pop(hour)
+            del n_lines[hour]
+            # Readers drop one byte order mark from the start of a file. An extra one saves that of the first line.
+            guard = BOM_UTF8 if content.startswith(BOM_UTF8) else b""
+            return pa.record_batch([[guard + content[:-1]], *([part] for part in hour)], ["line", *hour_keys])
+
+        for batch in batches:
+            by_hour = pa.table(batch).group_by(hour_keys, use_threads=False).aggregate([("line", "list")])
+            for group in by_hour.to_pylist():
+                hour = tuple(group[key] for key in hour_keys)
+                for line in group["line_list"]:
+                    if n_lines[hour] and (len(contents[hour]) + len(line) >= max_bytes or n_lines[hour] == max_lines):
+                        yield close(hour)
+                    contents[hour] += line + b"\n"
+                    n_lines[hour] += 1
+        yield from map(close, list(contents))
+
+    as_bytes = lines.selectExpr("binary(coalesce(line, '')) AS line", *HOUR)
+    return as_bytes.mapInArrow(pack, as_bytes.schema).selectExpr("string(line)", *HOUR)
+
+
+def write_raw(records: DataFrame, path: str, lines_per_file: int | None = None) -> None:
+    """Load whole hours of records into the raw zone in one go, as for a backfill."""
     if filesystem.exists(records.sparkSession, f"{path}/_spark_metadata"):
         raise FileExistsError(f"{path} is fed by a stream, and readers see only the files that the stream has logged")
-    writer = replacing(partition_writer(to_raw_lines(records), HOUR))
-    writer.option("maxRecordsPerFile", lines_per_file).text(path, compression="none")
+    files = pack_files(to_raw_lines(records).hint("rebalance", *HOUR), BACKLOG_FILE_BYTES, lines_per_file)
+    replacing(files.write.partitionBy(*HOUR)).option("maxRecordsPerFile", 1).text(path, compression="none")
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
@@ -30,11 +70,13 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_raw(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw lines with their hours, as a stream of the files not seen before."""
-    return spark.readStream.schema(RAW_ZONE).options(**batch_limit(spark, files_per_batch)).text(path)
+    return file_stream(spark, RAW_ZONE, files_per_batch).text(path)
 
 
 def write_curated(labelled: DataFrame, path: str) -> None:
     """Store labelled readings by arrival hour. They replace their hours, so a rerun leaves the same table."""
+    if filesystem.exists(labelled.sparkSession, f"{path}/{UNIT_INDEX}"):
+        raise FileExistsError(f"{path} is kept current by merges, whose index would not know these rows")
     replacing(partition_writer(labelled, HOUR)).parquet(path)
 
 

@@ -8,7 +8,7 @@ from wearline.functions.text import matches
 from wearline.operators.selection import sample_share
 from wearline.schema import HOUR, HOUR_FIELDS, STRING, TABLES, struct
 from wearline.sources.partitioned import append_missing, read_or_empty
-from wearline.sources.tables import batch_limit
+from wearline.sources.tables import file_stream
 from wearline.streaming.running import for_each_batch
 
 CALL = struct(field for field in TABLES["captures"] if field.name != "written_at")
@@ -46,4 +46,4 @@ def read_capture_log(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_capture_log(spark: SparkSession, path: str) -> DataFrame:
     """The logged calls as a stream, for the monitors."""
-    return spark.readStream.schema(CAPTURE_LOG).options(**batch_limit(spark)).parquet(path).drop("endpoint")
+    return file_stream(spark, CAPTURE_LOG).parquet(path).drop("endpoint")

@@ -1,38 +1,110 @@
-"""Keep the curated table current as raw files arrive."""
+"""Keep the curated table current as readings arrive.
 
-from pyspark.sql import DataFrame
+An index of the hours in which each unit has rows tells which folders to rewrite, so no others are listed or read.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wearline.jobs.curation import UNIT_HOURS, relabelled_hours, unit_hours
-from wearline.operators.labeling import label_remaining_life
+from wearline.functions.sql import quoted
+from wearline.operators.joins import join_lookup
+from wearline.operators.labeling import label_remaining_life, labelled_schema, last_cycles
 from wearline.operators.parsing import parse_raw_readings
-from wearline.schema import BIGINT, HOUR, struct
-from wearline.session import cached
-from wearline.sources.partitioned import read_or_empty, replacing, rewrite_partitions
-from wearline.sources.zones import read_curated, write_curated
+from wearline.operators.relational import aggregate, union_tagged
+from wearline.schema import BIGINT, HOUR, HOUR_FIELDS, LABEL, UNIT, UNIT_FIELDS, struct
+from wearline.session import cached, checkpoint
+from wearline.sources import filesystem
+from wearline.sources.partitioned import change_once, partitions_of, read_or_empty, read_partitions, replacing
+from wearline.sources.zones import UNIT_INDEX
 from wearline.streaming.running import for_each_batch
+from wearline.streaming.upsert import read_groups, upsert
+
+UNIT_HOURS = struct(UNIT_FIELDS, HOUR_FIELDS, cycle=BIGINT)
+CHANGE = "_change"
+INSERTED, RELABELLED = "inserted", "relabelled"
+
+Follower = Callable[[DataFrame, str], None]
+"""Gets the whole content of the hours that a change replaced, with each row's ``CHANGE`` if any, and the change's id.
+
+After a stop it may get them again.
+"""
+
+
+def _unit_hours(readings: DataFrame) -> DataFrame:
+    """Each unit's largest ``cycle`` in every arrival hour in which it has rows."""
+    return aggregate(readings, [*UNIT, *HOUR], "max(cycle) AS cycle")
+
+
+def _add_to_index(readings: DataFrame, path: str, change_id: int | str) -> None:
+    index = f"{path}/{UNIT_INDEX}"
+    upsert(_unit_hours(readings), index, [*UNIT, *HOUR], change_id, ["max(cycle) AS cycle"], group=["filename"])
+    filesystem.write_text(readings.sparkSession, f"{index}/_COMPLETE")
 
 
-def curate_stream(raw: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Parse each raw file once, merge its readings in, and relabel the stored rows of units that have grown.
+def _changed_hours(new: DataFrame, path: str) -> DataFrame:
+    """The full, correctly labelled content of the hours that change when ``new`` readings join the table.
 
-    An index of the hours in which each unit has rows tells which folders to rewrite, so the others are not read.
+    These are the hours of the new rows, and those in which a unit that has grown has a label.
     """
-    index_path = f"{path}/_index/unit_hours"
+    index = read_groups(new.select("filename"), f"{path}/{UNIT_INDEX}", UNIT_HOURS)
+    stored_spans = join_lookup(index, new.select(*UNIT).distinct(), UNIT, "left_semi")
+    in_unit = "PARTITION BY filename, unit_number"
+    touched = checkpoint(
+        union_tagged({"stored": stored_spans, "new": _unit_hours(new)}, "origin").selectExpr(
+            "*",
+            f"max(cycle) OVER ({in_unit}) AS life",
+            f"max(IF(origin = 'new', NULL, cycle)) OVER ({in_unit}) AS stored_life",
+        )
+    )
+    hours = partitions_of(touched.where("origin = 'new' OR (cycle IS NOT NULL AND life > stored_life)"), HOUR)
+    stored = read_partitions(new.sparkSession, path, labelled_schema(new), hours, with_others=True)
+    rows = stored.unionByName(new.selectExpr("*", f"'{INSERTED}' AS {CHANGE}"), allowMissingColumns=True)
+    label = f"coalesce(life - cycle, {LABEL}) AS {LABEL}"
+    return join_lookup(rows, last_cycles(touched), UNIT, "left").selectExpr(
+        *(label if name == LABEL else quoted(name) for name in stored.columns),
+        f"coalesce({CHANGE}, IF(life - cycle != {LABEL}, '{RELABELLED}', NULL)) AS {CHANGE}",
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
 
-        def changed_hours() -> DataFrame:
-            index = read_or_empty(spark, index_path, struct(UNIT_HOURS, batch=BIGINT))
-            return relabelled_hours(read_curated(spark, path), index.where(f"batch < {batch_id}").drop("batch"), batch)
+def _replace_hours(rows: DataFrame, path: str, change_id: int | str, follower: Follower | None) -> None:
+    replacing(rows.drop(CHANGE).write.partitionBy(*HOUR)).parquet(path)
+    _add_to_index(rows.where(f"{CHANGE} = '{INSERTED}'"), path, change_id)
+    if follower:
+        follower(rows, str(change_id))
+
+
+def merge_readings(
+    spark: SparkSession, path: str, change_id: str, new: Callable[[], DataFrame], follower: Follower | None = None
+) -> None:
+    """Add the readings that ``new`` gives to a labelled table, and relabel the stored rows of units that have grown.
+
+    ``new`` is called once any interrupted change has been finished. A table that was loaded in one go is read once
+    in full, to index it.
+    """
+    if not filesystem.exists(spark, f"{path}/{UNIT_INDEX}/_COMPLETE"):
+        _add_to_index(read_or_empty(spark, path, UNIT_HOURS), path, 0)
+    change_once(
+        spark,
+        path,
+        change_id,
+        stage=lambda staged: _changed_hours(new(), path).hint("rebalance", *HOUR).write.parquet(staged),
+        apply=lambda staged, change: _replace_hours(spark.read.parquet(staged), path, change, follower),
+    )
+
 
+def curate_stream(
+    raw: DataFrame, path: str, every: str | None = None, follower: Follower | None = None
+) -> StreamingQuery:
+    """Parse each raw file once, and merge its readings in."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             if batch_id == 0:
-                write_curated(label_remaining_life(batch), path)
+                labelled = label_remaining_life(batch).selectExpr("*", f"'{INSERTED}' AS {CHANGE}")
+                _replace_hours(labelled.hint("rebalance", *HOUR), path, batch_id, follower)
             else:
-                rewrite_partitions(spark, path, HOUR, f"batch-{batch_id}", changed_hours)
-            entries = unit_hours(batch).selectExpr("*", f"{batch_id}L AS batch")
-            replacing(entries.write.partitionBy("batch")).parquet(index_path)
+                merge_readings(batch.sparkSession, path, str(batch_id), lambda: batch, follower)
 
     return for_each_batch(parse_raw_readings(raw), merge, path, every)

@@ -23,7 +23,7 @@ def refresh_dashboard(readings: DataFrame, folder: str, every: str | None = None
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         moments = hourly_moments(batch)
-        upsert(moments, moments_path, [*HOUR, "feature"], batch_id, POOL_TWO)
+        upsert(moments, moments_path, [*HOUR, "feature"], batch_id, POOL_TWO, group=HOUR)
         dashboard = cumulative_moments(read_upserted(batch.sparkSession, moments_path, moments.schema))
         replacing(partition_writer(dashboard, ["year"])).parquet(f"{folder}/dashboard")
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wearline.schema import HOUR
-from wearline.sources.zones import to_raw_lines
+from wearline.sources.zones import pack_files, to_raw_lines
 from wearline.streaming.running import start
 
 FLUSH_INTERVAL = "60 seconds"
-FLUSH_BYTES = 5 * 2**20
-TYPICAL_LINE_BYTES = 180
+FLUSH_BYTES = 5 * 10**6
 
 
 def land_records(
@@ -17,11 +16,10 @@ def land_records(
 ) -> StreamingQuery:
     """Write each record's line as uncompressed text. The sink's file log makes this exactly once.
 
-    A file is closed when its interval ends or when it is full, whichever comes first. Spark rolls files by
-    line count, so ``flush_bytes`` holds for lines of typical length. Nothing is shuffled: records come roughly
-    in arrival order, so a task meets few hours and a busy hour is written by many tasks.
+    A file is closed when its interval ends or when the next line would take it beyond ``flush_bytes``. Readers see
+    the files of an interval together, at its end. Nothing is shuffled: records come roughly in arrival order, so a
+    task meets few hours and a busy hour is written by many tasks.
     """
-    writer = to_raw_lines(records).writeStream.format("text").partitionBy(*HOUR)
-    lines_per_file = max(1, flush_bytes // TYPICAL_LINE_BYTES)
-    writer = writer.options(path=path, compression="none", maxRecordsPerFile=lines_per_file)
+    writer = pack_files(to_raw_lines(records), flush_bytes).writeStream.format("text").partitionBy(*HOUR)
+    writer = writer.options(path=path, compression="none", maxRecordsPerFile=1)
     return start(records.sparkSession, writer, path, every)

@@ -28,10 +28,10 @@ from wearline.operators.relational import aggregate
 from wearline.operators.reports import DRIFT_CHECK, ENDPOINT_HOUR, count_violations
 from wearline.schema import BIGINT, BOOLEAN, DOUBLE, HOUR, HOUR_FIELDS, STRING, TIMESTAMP, all_of, struct
 from wearline.session import cached
-from wearline.sources.partitioned import partition_writer, partitions_of, read_or_empty, replacing
+from wearline.sources.partitioned import partition_writer, partitions_of, read_or_empty, read_partitions, replacing
 from wearline.streaming.capture import ENDPOINT_FOLDERS, with_endpoint_folders
 from wearline.streaming.running import for_each_batch
-from wearline.streaming.upsert import COHORT, read_upserted, upsert
+from wearline.streaming.upsert import read_groups, read_upserted, upsert
 
 _SEEN = struct(struct(capture_id=BIGINT), HOUR_FIELDS, batch=BIGINT)
 _REPORT_HEAD = struct(endpoint_name=STRING, hour_start=TIMESTAMP, report_id=BIGINT)
@@ -73,7 +73,7 @@ class HourlyMonitor(ABC):
 
     def alerts(self, spark: SparkSession) -> DataFrame:
         """One row per endpoint and hour whose current report has violations."""
-        return read_upserted(spark, f"{self.folder}/alerts", ALERTS).where("retrain").drop(COHORT)
+        return read_upserted(spark, f"{self.folder}/alerts", ALERTS).where("retrain")
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         counts_path, keys = f"{self.folder}/counts", [*ENDPOINT_HOUR, *self.count_keys]
@@ -82,18 +82,18 @@ class HourlyMonitor(ABC):
             replacing(partition_writer(ids, [*HOUR, "batch"])).parquet(f"{self.folder}/seen")
             counts = self.count(calls)
             sums = [f"sum({column}) AS {column}" for column in counts.columns if column not in keys]
-            upsert(counts, counts_path, keys, batch_id, sums)
+            upsert(counts, counts_path, keys, batch_id, sums, group=ENDPOINT_HOUR)
             hours = calls.select(*ENDPOINT_HOUR).distinct()
-            self._report(hours, read_upserted(batch.sparkSession, counts_path, counts.schema), batch_id)
+            self._report(hours, read_groups(hours, counts_path, counts.schema), batch_id)
 
     def _unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The distinct calls that no earlier batch held."""
         dated = batch.selectExpr("*", *hour_partitions("hour_start"))
+        calls = dated.dropDuplicates(["capture_id"])
         if batch_id == 0:
-            return dated.distinct()
-        seen = read_or_empty(batch.sparkSession, f"{self.folder}/seen", _SEEN)
-        earlier = seen.where(f"batch < {batch_id} AND {partitions_of(dated, HOUR)}")
-        return dated.distinct().join(earlier, "capture_id", "left_anti")
+            return calls
+        seen = read_partitions(batch.sparkSession, f"{self.folder}/seen", _SEEN, partitions_of(dated, HOUR))
+        return calls.join(seen.where(f"batch < {batch_id}"), "capture_id", "left_anti")
 
     def _report(self, hours: DataFrame, counts: DataFrame, batch_id: int) -> None:
         """Replace the reports and alerts of ``hours``. One without findings still replaces its predecessor."""
@@ -110,7 +110,7 @@ class HourlyMonitor(ABC):
         with cached(reports):
             filed = with_endpoint_folders(reports, "hour_start")
             replacing(partition_writer(filed, ENDPOINT_FOLDERS)).json(f"{self.folder}/reports")
-            upsert(count_violations(reports), f"{self.folder}/alerts", ENDPOINT_HOUR, batch_id)
+            upsert(count_violations(reports), f"{self.folder}/alerts", ENDPOINT_HOUR, batch_id, group=ENDPOINT_HOUR)
 
 
 class ConstraintMonitor(HourlyMonitor):

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wearline.operators.deliveries import first_deliveries
 from wearline.schema import BIGINT, FEATURE_FIELDS, MEASURES, READING, UNIT_FIELDS, struct
 from wearline.streaming.running import for_each_batch
-from wearline.streaming.upsert import COHORT, read_upserted, upsert
+from wearline.streaming.upsert import read_upserted, upsert
 
 UNIQUE_READINGS = struct(UNIT_FIELDS, struct(cycle=BIGINT, record_id=BIGINT), FEATURE_FIELDS[1:], n_deliveries=BIGINT)
 
@@ -20,11 +20,11 @@ def dedupe_readings(readings: DataFrame, path: str, every: str | None = None) ->
     """Keep the lowest ``record_id`` of every unit and cycle, whenever it comes, and count the deliveries."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        upsert(first_deliveries(batch), path, READING, batch_id, _MERGE)
+        upsert(first_deliveries(batch), path, READING, batch_id, _MERGE, group=["filename"])
 
     return for_each_batch(readings.select("record_id", *READING, *MEASURES), store, path, every)
 
 
 def read_unique_readings(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``dedupe_readings`` maintains."""
-    return read_upserted(spark, path, UNIQUE_READINGS).drop(COHORT)
+    return read_upserted(spark, path, UNIQUE_READINGS)

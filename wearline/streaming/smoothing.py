@@ -1,5 +1,7 @@
 """Each running engine's current smoothed sensors."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -11,28 +13,29 @@ from wearline.operators.relational import aggregate
 from wearline.operators.smoothing import ALPHA, ewma_summaries, smoothed_name
 from wearline.schema import BIGINT, DOUBLE, READING, SENSORS, UNIT, UNIT_FIELDS, struct
 from wearline.session import checkpoint
-from wearline.sources.partitioned import read_or_empty, replacing
+from wearline.sources.partitioned import read_partitions, replacing
 from wearline.streaming.running import for_each_batch
-from wearline.streaming.upsert import COHORT, read_upserted, upsert
+from wearline.streaming.upsert import newest, read_groups, read_upserted, upsert
 
 UNIT_STATES = struct(
     UNIT_FIELDS, n_cycles=BIGINT, last_cycle=BIGINT, means=ArrayType(DOUBLE), weights=ArrayType(DOUBLE)
 )
+_MERGE = (*map(newest, UNIT_STATES.names[len(UNIT) :]), "min(first_batch) AS first_batch")
 
 
-def _advance(states: DataFrame, history: DataFrame, batch_id: int, alpha: float) -> DataFrame:
+def _advance(states: DataFrame, history: Callable[[range], DataFrame], batch_id: int, alpha: float) -> DataFrame:
     """The new states of the units in a batch.
 
     Rows that continue a trajectory are folded into its state. A late or resent row shifts the weights of the
     rows around it, so only such a unit is smoothed again from its history.
     """
-    new = history.where(f"batch = {batch_id}")
+    new = history(range(batch_id, batch_id + 1))
     starts = aggregate(new, UNIT, "min(cycle) AS first_new_cycle")
     touched = checkpoint(states.join(starts, list(UNIT)))
     disturbed = touched.where("first_new_cycle <= last_cycle")
-    since = aggregate(disturbed, [], f"min({COHORT})").first()[0]
+    since = aggregate(disturbed, [], "min(first_batch)").first()[0]
     if since is not None:
-        past = history.where(f"batch >= {since} AND batch < {batch_id}")
+        past = history(range(since, batch_id))
         new = new.unionByName(join_lookup(past, disturbed.select(*UNIT), UNIT, "left_semi"))
     continued = touched.where("first_new_cycle > last_cycle").select(*UNIT_STATES.names)
     return ewma_summaries(first_deliveries(new, SENSORS), SENSORS, alpha, continued)
@@ -46,12 +49,17 @@ def smooth_stream(readings: DataFrame, folder: str, alpha: float = ALPHA, every:
         spark = batch.sparkSession
         rows = batch.selectExpr("*", f"{batch_id}L AS batch")
         replacing(rows.write.partitionBy("batch")).parquet(history_path)
+
+        def history(batches: range) -> DataFrame:
+            return read_partitions(spark, history_path, rows.schema, [f"batch={number}" for number in batches])
+
         if batch_id == 0:
             states = ewma_summaries(first_deliveries(batch, SENSORS), SENSORS, alpha)
         else:
-            history = read_or_empty(spark, history_path, rows.schema)
-            states = _advance(read_upserted(spark, states_path, UNIT_STATES), history, batch_id, alpha)
-        upsert(states, states_path, UNIT, batch_id)
+            stored = read_groups(batch.select("filename"), states_path, struct(UNIT_STATES, first_batch=BIGINT))
+            states = _advance(stored, history, batch_id, alpha)
+        dated = states.selectExpr("*", f"{batch_id}L AS first_batch")
+        upsert(dated, states_path, UNIT, batch_id, _MERGE, group=["filename"])
 
     keyed = readings.where(present(*READING)).select("record_id", *READING, *SENSORS)
     return for_each_batch(keyed, update, folder, every)

@@ -1,8 +1,12 @@
 """Upserts from micro-batches into a plain Parquet table with one row per key.
 
-The table is partitioned by *cohort*: the batch in which a key first appeared. Updates mostly concern engines
-and hours that are still active, hence recent cohorts, whereas hash buckets would spread every batch over the
-whole table. A large cohort is cut into *shards*, and only the shards with an updated key are rewritten.
+The table is partitioned into *cohorts* of keys that first appeared at about the same time. Updates mostly concern
+engines and hours that are still active, hence recent cohorts, whereas hash buckets would spread every batch over the
+whole table. New keys join the last cohort until it is full, so small batches leave no small files behind. A large
+cohort is cut into *shards*, and only the shards with an updated key are rewritten.
+
+A manifest lists the *groups* of keys in each cohort, such as their files or hours. A batch opens only the cohorts
+that hold one of its groups.
 """
 
 import math
@@ -16,51 +20,101 @@ from wearline.operators.joins import join_lookup
 from wearline.operators.relational import aggregate
 from wearline.schema import BIGINT, all_of, struct
 from wearline.session import cached
-from wearline.sources.partitioned import partition_writer, partitions_of, read_or_empty, replacing, rewrite_partitions
-
-COHORT = "cohort"
-
+from wearline.sources import filesystem
+from wearline.sources.partitioned import (
+    in_partitions,
+    partition_writer,
+    partitions_of,
+    read_or_empty,
+    read_partitions,
+    replacing,
+    rewrite_partitions,
+)
+
+FULL_COHORT_BYTES = 8 * 2**20
 # Above this size, the number of a cohort's shards and their size grow alike, so neither gets out of hand.
 UNSHARDED_ROWS = 10_000
 
-_PLACE = (COHORT, "shard")
+_PLACE = ("cohort", "shard")
+_MANIFEST_FOLDER = "_manifest/groups"
+_MANIFEST = struct(group_hash=BIGINT, cohort=BIGINT)
+
+
+def newest(column: str) -> str:
+    """The ``merge`` aggregate that takes a column from the new row, if there is one."""
+    return f"max_by({quoted(column)}, is_new) AS {quoted(column)}"
+
+
+def _placed(schema: StructType) -> StructType:
+    return struct(schema, all_of(BIGINT, _PLACE))
+
 
+def _hashes(groups: DataFrame) -> DataFrame:
+    return groups.selectExpr(f"xxhash64({names(groups.columns)}) AS group_hash").distinct()
 
-def _read_placed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return read_or_empty(spark, path, struct(schema, all_of(BIGINT, _PLACE)))
+
+def _list_groups(groups: DataFrame, path: str, cohort: int) -> None:
+    entries = _hashes(groups).selectExpr("*", f"{cohort}L AS cohort")
+    replacing(partition_writer(entries, ["cohort"])).parquet(f"{path}/{_MANIFEST_FOLDER}")
+
+
+def _cohorts_with(groups: DataFrame, path: str) -> list[str]:
+    manifest = read_or_empty(groups.sparkSession, f"{path}/{_MANIFEST_FOLDER}", _MANIFEST)
+    return partitions_of(join_lookup(manifest, _hashes(groups), ["group_hash"], "left_semi"), ["cohort"])
+
+
+def _open_cohort(spark: SparkSession, path: str) -> int:
+    last = max((int(name.removeprefix("cohort=")) for name in filesystem.list_names(spark, path)), default=-1)
+    return last + (last < 0 or filesystem.folder_bytes(spark, f"{path}/cohort={last}") >= FULL_COHORT_BYTES)
 
 
 def read_upserted(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current rows of a table, followed by their ``cohort``."""
-    return _read_placed(spark, path, schema).drop("shard")
+    """The current rows of a table."""
+    return read_or_empty(spark, path, _placed(schema)).drop(*_PLACE)
+
+
+def read_groups(groups: DataFrame, path: str, schema: StructType) -> DataFrame:
+    """The cohorts that hold any of ``groups``, whose columns are the table's ``group``. Other rows come along."""
+    return read_partitions(groups.sparkSession, path, _placed(schema), _cohorts_with(groups, path)).drop(*_PLACE)
 
 
 def upsert(
-    changes: DataFrame, path: str, keys: Sequence[str], batch_id: int, merge: Sequence[str] | None = None
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    batch_id: int | str,
+    merge: Sequence[str] | None = None,
+    *,
+    group: Sequence[str],
 ) -> None:
-    """Merge a batch's ``changes``, one row per key, into the table. A replayed batch changes nothing.
+    """Merge a batch's ``changes``, one row per key, into the table. Batch 0 starts it, and a replay changes nothing.
 
-    ``merge`` holds a named aggregate for every other column, which combines a key's stored and new row.
-    Without it the new row wins. Of the shards that stay as they are, only the keys are read.
+    ``merge`` holds a named aggregate for every other column, which combines a key's stored and new row. Without it
+    the new row wins. ``group`` names those of the ``keys`` that the manifest lists.
     """
     spark = changes.sparkSession
-    if merge is None:
-        merge = [f"max_by({quoted(name)}, {COHORT}) AS {quoted(name)}" for name in changes.columns if name not in keys]
+    merge = merge or [newest(column) for column in changes.columns if column not in keys]
 
-    def placed_changes() -> DataFrame:
+    def placed_changes(cohort: int) -> DataFrame:
         n_shards = max(1, math.ceil(math.sqrt(changes.count() / UNSHARDED_ROWS)))
-        shard = f"pmod(xxhash64({names(keys)}), {n_shards})"
-        return changes.selectExpr("*", f"{batch_id}L AS {COHORT}", f"{shard} AS shard")
+        return changes.selectExpr("*", f"{cohort}L AS cohort", f"pmod(xxhash64({names(keys)}), {n_shards}) AS shard")
 
     def merged_shards() -> DataFrame:
-        incoming, stored = placed_changes(), _read_placed(spark, path, changes.schema)
-        touched = partitions_of(join_lookup(stored, changes.select(*keys), keys, "left_semi"), _PLACE)
-        both = stored.where(touched).unionByName(incoming)
-        merged = aggregate(both, keys, *merge, f"min(struct({names(_PLACE)})) AS place")
-        return merged.select(*changes.columns, "place.*")
+        cohort, schema = _open_cohort(spark, path), _placed(changes.schema)
+        stored = read_partitions(spark, path, schema, [f"cohort={cohort}"])
+        _list_groups(stored.select(*group).union(changes.select(*group)), path, cohort)
+        if full_cohorts := set(_cohorts_with(changes.select(*group), path)) - {f"cohort={cohort}"}:
+            older = read_partitions(spark, path, schema, full_cohorts)
+            updated = partitions_of(join_lookup(older, changes.select(*keys), keys, "left_semi"), _PLACE)
+            stored = stored.unionByName(in_partitions(older, _PLACE, updated))
+        incoming = placed_changes(cohort).selectExpr("*", "true AS is_new")
+        both = stored.selectExpr("*", "false AS is_new").unionByName(incoming)
+        merged = aggregate(both, keys, *merge, *(f"min_by({column}, is_new) AS {column}" for column in _PLACE))
+        return merged.select(*changes.columns, *_PLACE)
 
     with cached(changes):
         if batch_id == 0:
-            replacing(partition_writer(placed_changes(), _PLACE)).parquet(path)
+            _list_groups(changes.select(*group), path, 0)
+            replacing(partition_writer(placed_changes(0), _PLACE)).parquet(path)
         else:
             rewrite_partitions(spark, path, _PLACE, f"batch-{batch_id}", merged_shards)

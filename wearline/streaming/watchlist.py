@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wearline.operators.maintenance import MODEL_UNIT, THRESHOLD_CYCLES, alarm_states, is_due
 from wearline.schema import BIGINT, BOOLEAN, DOUBLE, STRING, UNIT_FIELDS, all_of, struct
 from wearline.streaming.running import for_each_batch
-from wearline.streaming.upsert import COHORT, read_upserted, upsert
+from wearline.streaming.upsert import read_upserted, upsert
 
 ALARM_STATES = struct(
     struct(model_name=STRING),
@@ -33,11 +33,11 @@ def watch_predictions(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         states = alarm_states(batch, threshold).selectExpr("*", f"{is_due(threshold)} AS still_due")
-        upsert(states, path, MODEL_UNIT, batch_id, _MERGE)
+        upsert(states, path, MODEL_UNIT, batch_id, _MERGE, group=["filename"])
 
     return for_each_batch(predictions, update, path, every)
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """The models and units with at least one alarm, and whether their latest prediction is ``still_due``."""
-    return read_upserted(spark, path, ALARM_STATES).where("n_alarms > 0").drop("prediction_id", COHORT)
+    return read_upserted(spark, path, ALARM_STATES).where("n_alarms > 0").drop("prediction_id")
