@@ -9,10 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearline.operators.ordering import number_rows
 from wearline.operators.splits import split_by_unit
 from wearline.schema import FEATURES, LABEL
-from wearline.session import checkpoint
+from wearline.session import cached, checkpoint
 
 SEED = 42
 
@@ -29,25 +28,25 @@ def assembler(inputs: Sequence[str]) -> VectorAssembler:
 
 
 def arrange(examples: DataFrame, min_rows_per_task: int = BOOSTING_ROWS_PER_TASK) -> DataFrame:
-    """Deal examples out evenly, in an order that depends only on their values, and checkpoint them.
+    """Deal examples out by a hash of their values, sort each task's share, and checkpoint them.
 
     Tree learners draw rows and pair them with running errors by position. A fixed order makes a fit repeatable,
-    however the rows arrived, and lets a lost partition come back as it was. The examples are read more than once.
+    however the rows arrived, and lets a lost partition come back as it was.
     """
-    n_rows = examples.count()
-    if not n_rows:
-        raise ValueError("There are no complete training rows to fit a model on")
-    n_cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_cores, n_rows // min_rows_per_task), math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    numbered = number_rows(examples, list(dict.fromkeys([LABEL, *FEATURES, *examples.columns])))
-    dealt = numbered.repartitionById(n_tasks, F.expr(f"CAST(position % {n_tasks} AS INT)"))
-    return checkpoint(dealt.sortWithinPartitions("position").drop("position"))
+    with cached(examples):
+        n_rows = examples.count()
+        if not n_rows:
+            raise ValueError("There are no complete training rows to fit a model on")
+        n_cores = examples.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(min(n_cores, n_rows // min_rows_per_task), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        dealt = examples.repartition(n_tasks, LABEL, *FEATURES)
+        return checkpoint(dealt.sortWithinPartitions(*dict.fromkeys([LABEL, *FEATURES, *examples.columns])))
 
 
 def fitting_sides(examples: DataFrame, min_rows_per_task: int = BOOSTING_ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
-    """The training rows, arranged, and the validation rows, from one computation of the examples."""
-    train, validation = split_by_unit(checkpoint(examples))
-    return arrange(train, min_rows_per_task), validation
+    """The training rows, arranged, and the validation rows. Each row is computed and checkpointed once."""
+    train, validation = split_by_unit(examples)
+    return arrange(train, min_rows_per_task), checkpoint(validation)
 
 
 def side_by_side(spark: SparkSession, work: Callable, items: Iterable, parallelism: int) -> list:
