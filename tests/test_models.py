@@ -1,13 +1,16 @@
 """Models must be accurate on held-out engines. Small ensembles keep the tests short."""
 
+import inspect
 import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.failures import Stopped, deliver_with_failures, stop
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.failures import Stopped, deliver_with_failures, forget_last_commit, stop
+from tests.odd_tables import add_part
+from wearline.cli import named_queries
 from wearline.jobs import fleet
 from wearline.jobs.training import serve_truncated
 from wearline.models import tuning
@@ -24,10 +27,12 @@ from wearline.models.forest import ForestParams, fit_forest
 from wearline.models.scoring import assess, score, serve
 from wearline.models.search_space import BOOSTING_SPACE, Range, propose_at_random, propose_from_results
 from wearline.models.store import ModelStore
+from wearline.operators.baseline import profile_baseline
 from wearline.operators.features import labelled_examples
-from wearline.plans import labels_sql, shared_sql, training
-from wearline.schema import FEATURES, MEASURES
+from wearline.plans import evaluation, labels_sql, monitoring_sql, shared_sql, training, training_sql
+from wearline.schema import FEATURES, MEASURES, UNIT
 from wearline.sources.tables import read_table, stream_table
+from wearline.streaming.deployment import Deployment
 from wearline.streaming.scoring import read_score_log, score_readings
 
 FEW_TREES = BoostingParams(n_trees=3)
@@ -246,7 +251,7 @@ def test_a_search_finds_a_useful_model(spark, fleet_dir, held_out):
 
 def test_a_search_resumes_without_repeating_trials(spark, odd_sides, tmp_path, monkeypatch):
     search = tuning.Search(n_trials=3, parallelism=2, adaptive=True, max_trees=1)
-    first = tuning.tune(*odd_sides, str(tmp_path), replace(search, n_trials=2)).orderBy("trial").collect()
+    first = tuning.tune(*odd_sides, str(tmp_path), replace(search, n_trials=2)).trials().orderBy("trial").collect()
     fitted = []
 
     def counting_fit(both_sides, params):
@@ -254,20 +259,106 @@ def test_a_search_resumes_without_repeating_trials(spark, odd_sides, tmp_path, m
         return fit_until_no_gain(both_sides, params)
 
     monkeypatch.setattr(tuning, "fit_until_no_gain", counting_fit)
-    (best,) = tuning.tune(*odd_sides, str(tmp_path), search).where("is_best").collect()
+    _, best_rmse, stored = tuning.tune(*odd_sides, str(tmp_path), search).load_winner()
 
     results = [(row.asDict(), row.validation_rmse) for row in first]
     assert [params.eta for params in fitted] == [propose_from_results(BOOSTING_SPACE, search.seed, 3, results)["eta"]]
-    stored = tuning.search_models(spark, str(tmp_path)).load(tuning.BEST_MODEL)
-    assert assess(stored, *odd_sides).validation_rmse == pytest.approx(best.validation_rmse)
+    assert assess(stored, *odd_sides).validation_rmse == pytest.approx(best_rmse)
 
 
-@pytest.mark.parametrize(
-    ("depth", "n_rows", "expected"), [(8, 10**12, (120, 8)), (30, 8192, (8, 30)), (30, 10**12, (1, 15))]
-)
-def test_a_trial_cannot_outgrow_its_budget_of_leaves(depth, n_rows, expected):
-    params = tuning.Search(max_leaves=2**15).within_budget({"max_depth": depth, "min_child_weight": 2}, n_rows)
-    assert (params.n_trees, params.max_depth) == expected
+def test_the_learner_gets_each_proposal_unchanged_and_failures_do_not_end_a_search(odd_sides, tmp_path, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(tuning, "fit_until_no_gain", lambda _rows, params: stop(fitted.append(params)))
+    trials = tuning.tune(*odd_sides, str(tmp_path), training.RANDOM_SEARCH).trials()
+    proposals = [propose_at_random(BOOSTING_SPACE, training.RANDOM_SEARCH.seed, trial) for trial in range(1, 7)]
+    assert set(fitted) == {BoostingParams(n_trees=120, **proposal) for proposal in proposals}
+    assert max(params.max_depth for params in fitted) > 15
+    assert rows_of(trials.select("status", "validation_rmse", "is_best")) == [("Failed", None, False)] * 6
+
+
+def test_an_adaptive_search_steers_its_second_wave(spark, fleet_dir):
+    shallow = BOOSTING_SPACE | {"max_depth": Range(1, 4, True, True)}
+    search = replace(training.ADAPTIVE_SEARCH, n_trials=6, max_trees=1, space=shallow)
+    trials = sorted(training.tune_boosted_adaptive(spark, fleet_dir, search).collect())
+    at_random = [row.eta == propose_at_random(shallow, search.seed, row.trial)["eta"] for row in trials]
+    assert at_random == [row.wave == 1 for row in trials] == [True] * 4 + [False] * 2
+    assert {(row.status, row.n_trees) for row in trials} == {("Completed", 1)}
+
+
+def test_tracked_trials_leave_their_curves_and_a_failed_one_a_single_row(spark, fleet_dir):
+    trials = [replace(params, n_trees=3) for params in training.TRACKED_TRIALS]
+    rows = sorted(training.track_tuning_trials(spark, fleet_dir, trials).collect())
+    assert [(row.trial, row.n_trees) for row in rows] == [(1, 1), (1, 2), (1, 3), (2, 0), (3, 1), (3, 2), (3, 3)]
+    assert tuple(rows[3]) == (2, 0, "Failed", -1.0, 5, None, None, False)
+    assert rows[2].train_rmse < rows[0].train_rmse
+    assert [row for row in rows if row.is_best] == [min(rows[2], rows[6], key=lambda row: row.validation_rmse)]
+
+
+def test_a_time_limit_stops_only_the_slow_trial(spark, odd_sides, odd_model, tmp_path):
+    runner = tuning.TrialRunner(*odd_sides, str(tmp_path), tuning.Search(stop_early=False, max_seconds=8))
+    runner.run({1: replace(STUMPS, n_trees=100_000), 2: replace(STUMPS, n_trees=2)})
+    assert dict(runner.trial_log.trials()["trial", "status"].collect()) == {1: "Stopped", 2: "Completed"}
+    assert [row.trial_id for row in evaluation.best_trials(spark, str(tmp_path)).collect()] == [2]
+    assert rows_of(evaluation.trial_best_rounds(spark, str(tmp_path))["trial_id", "n_rounds"]) == [(2, 2)]
+
+
+def test_the_tuned_winner_is_measured_on_both_datasets(spark, fleet_dir, held_out, true_rul, assert_beats_mean):
+    search = tuning.Search(n_trials=4, max_trees=2, space=BOOSTING_SPACE | {"max_depth": Range(3, 6, True, True)})
+    result = training.evaluate_tuned_model(spark, fleet_dir, search).toPandas().set_index("record_id")
+    validation, test = result.query("dataset == 'validation'"), result.query("dataset == 'test'")
+    complete = read_table(spark, fleet_dir, "test_readings").dropna().toPandas().record_id
+    assert validation.rul.to_dict() == held_out.failure_cycle.to_dict()
+    assert test.rul.to_dict() == true_rul.reindex(complete).dropna().to_dict()
+    assert result.validation_rmse.unique() == pytest.approx([rmse(validation.rul, validation.prediction)])
+    assert_beats_mean(test.rul, test.rul - test.residual)
+
+
+def test_shadow_scores_follow_the_live_ones(spark, fleet_dir):
+    lines = training.shadow_score_captures(spark, fleet_dir, FEW_TREES).toPandas().set_index(["capture_id", "line_no"])
+    decoded = run_sql(monitoring_sql.DECODED_CALLS, fleet_dir).to_pandas().set_index(["capture_id", "line_no"])
+    scorable = decoded.n_fields.eq(25) & decoded[list(FEATURES)].notna().all(axis=1)
+    assert lines.scorable.to_dict() == lines.prediction.notna().to_dict() == scorable.to_dict()
+    both = lines.dropna(subset=["prediction", "live_prediction"])
+    assert lines.decision_changed.dropna().tolist() == (both.prediction.lt(50) ^ both.live_prediction.lt(50)).tolist()
+    assert both.prediction.corr(both.live_prediction) >= 0.6
+
+
+def test_served_fleets_are_compared_with_the_training_fleet(spark, fleet_dir):
+    result = training.serve_and_monitor_model(spark, fleet_dir, FEW_TREES)
+    assert_matches_sql(result.drop("n_scored", "rmse"), training_sql.DRIFT_FROM_FIRST_FLEET, fleet_dir)
+    complete = read_table(spark, fleet_dir, "test_readings").dropna(subset=list(FEATURES))
+    assert dict(result["filename", "n_scored"].collect()) == dict(complete.groupBy("filename").count().collect())
+    assert 0 < min(result["filename", "rmse"].collect()).rmse < 45
+
+
+def test_a_deployment_alerts_on_a_shifted_sensor_despite_replays(spark, odd_sides, odd_model, tmp_path):
+    store, known = ModelStore(spark, str(tmp_path / "models")), odd_sides[0].toArrow().to_pylist()
+    store.save("m", odd_model, baseline=profile_baseline(odd_sides[0], FEATURES))
+    deployment = Deployment(store, "m", str(tmp_path / "live"))
+    for part in (known[::2], known[1::2], []):
+        shifted = [row | {"filename": "hot", "sensor_measurement_3": row["sensor_measurement_3"] + 1e6} for row in part]
+        add_part(tmp_path, "test_readings", shifted + [row | {"filename": "usual"} for row in part])
+        deployment.serve(stream_table(spark, str(tmp_path), "test_readings"))
+        deployment.monitor()
+        for stream in ("captures.parquet", "monitor"):
+            forget_last_commit(tmp_path / "live" / stream)
+    assert rows_of(deployment.alerts()) == [("hot", ["sensor_measurement_3"])]
+    assert set(rows_of(deployment.drift()["n_values", "distance"])) == {(len(known), 0.0), (len(known), 1.0)}
+
+
+def test_the_fleet_query_lists_every_running_engine_once(spark, fleet_dir):
+    flagged = training.train_and_flag_fleet(spark, fleet_dir, FEW_TREES)
+    running = read_table(spark, fleet_dir, "test_readings").dropna()
+    assert_same_rows(rows_of(flagged.select(*UNIT)), rows_of(running.select(*UNIT).distinct()))
+
+
+def test_queries_default_to_the_full_sized_models():
+    full_sized = (BoostingParams(100, 5, 0.2, 0.7, 6.0, 4.0), ForestParams(n_trees=40, max_depth=12))
+    signatures = [inspect.signature(query) for query in named_queries().values()]
+    defaults = [signature.parameters["params"].default for signature in signatures if "params" in signature.parameters]
+    assert len(defaults) == 13 and set(defaults) == set(full_sized)
+    assert training.RANDOM_SEARCH.max_trees == training.ADAPTIVE_SEARCH.max_trees == 120
+    assert [params.n_trees for params in training.TRACKED_TRIALS] == [120] * 3
 
 
 def test_proposals_stay_in_range_and_results_steer_them():

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearline.jobs import baselining, publishing
 from wearline.jobs.fleet import run_fleet_workflow
+from wearline.jobs.from_files import train_and_test
 from wearline.jobs.lake import Lake, run_lake_workflow
 from wearline.jobs.training import train_from_published
 from wearline.models import tuning
@@ -86,10 +87,16 @@ def lake_workflow(
     run_id: str,
     data: str | None = None,
     outbox: str | None = None,
+    published: str | None = None,
     name: str = "lake",
 ) -> None:
-    """Land, crawl, label and crawl again; repeat a run id to resume that run."""
-    run_lake_workflow(_records(spark, data, outbox), Lake(name, raw, curated, state), run_id).show()
+    """Carry new records through the raw, curated and perhaps published zones; repeat a run id to resume that run."""
+    run_lake_workflow(_records(spark, data, outbox), Lake(name, raw, curated, state, published), run_id).show()
+
+
+def files_workflow(spark: SparkSession, source: str, output: str, run_id: str, name: str = "lake") -> None:
+    """Ingest a folder of text files, train on it and score its test files; repeat a run id to resume that run."""
+    train_and_test(spark, source, Lake.under(output, name, with_training_table=True), run_id).show()
 
 
 def split(spark: SparkSession, curated: str, published: str, hour: str | None = None) -> None:
@@ -107,7 +114,8 @@ def tune(
 ) -> None:
     """Search boosting parameters; the same output folder resumes or extends a search."""
     sides = fitting_sides(labelled_examples(read_table(spark, data, "readings")))
-    tuning.tune(*sides, output, tuning.Search(trials, parallelism, adaptive)).orderBy("validation_rmse").show()
+    trial_log = tuning.tune(*sides, output, tuning.Search(trials, parallelism, adaptive))
+    trial_log.trials().orderBy("status", "validation_rmse").show()
 
 
 def score(spark: SparkSession, data: str, models: str, name: str, output: str, every: str | None = None) -> None:
@@ -146,6 +154,7 @@ COMMANDS = (
     land,
     curate,
     lake_workflow,
+    files_workflow,
     split,
     train,
     tune,

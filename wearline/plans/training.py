@@ -1,11 +1,14 @@
 """Queries that fit, tune and apply remaining-life models."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from wearline.functions.sql import present
+from wearline.functions.stats import rmse
+from wearline.jobs.acceptance import evaluate_winner, shadow_score, summarize_shadow
 from wearline.jobs.fleet import run_fleet_workflow
 from wearline.jobs.training import report, serve_truncated, train_from_published
 from wearline.models import experiments
@@ -22,21 +25,27 @@ from wearline.models.fitting import FOREST_ROWS_PER_TASK, arrange, fitting_sides
 from wearline.models.forest import DEFAULT_FOREST, ForestParams, fit_forest
 from wearline.models.scoring import assess, feature_importances, score
 from wearline.models.store import ModelStore
-from wearline.models.tuning import Search, tune
+from wearline.models.tuning import Search, TrialRunner, tune
+from wearline.operators.baseline import profile_baseline
 from wearline.operators.features import SMOOTHED_SENSORS, extended_features, labelled_examples
-from wearline.operators.relational import small_frame
+from wearline.operators.labeling import label_truncated, true_lifetimes
+from wearline.operators.relational import aggregate, small_frame
+from wearline.operators.selection import select_series
 from wearline.operators.splits import training_units, validation_units
 from wearline.schema import BIGINT, DOUBLE, FEATURES, HOUR, LABEL, READING, STRING, struct
 from wearline.session import checkpoint, work_folder
 from wearline.sources.published import publish_splits
 from wearline.sources.tables import read_table, stream_table
+from wearline.streaming.deployment import FLEET_DRIFT_LIMIT, Deployment
 from wearline.streaming.scoring import read_score_log, score_readings
 
 MODEL_NAME = "remaining_life"
 
-# Quick searches: few trials, and small models. Pass a ``Search`` for a thorough one.
-RANDOM_SEARCH = Search(n_trials=6, max_leaves=2**15)
-ADAPTIVE_SEARCH = Search(n_trials=8, parallelism=4, adaptive=True, max_leaves=2**15)
+# Quick searches of few trials. Pass a ``Search`` for a thorough one.
+RANDOM_SEARCH = Search(n_trials=6)
+ADAPTIVE_SEARCH = Search(n_trials=8, parallelism=4, adaptive=True)
+# The second of these cannot be fitted, and shows how a failure is recorded.
+TRACKED_TRIALS = tuple(BoostingParams(120, depth, eta) for eta, depth in ((0.2, 5), (-1.0, 5), (0.5, 2)))
 
 
 def _new_store(spark: SparkSession) -> ModelStore:
@@ -57,7 +66,7 @@ def _held_out_predictions(model: PipelineModel, validation: DataFrame) -> DataFr
 
 def _store_with_model(spark: SparkSession, data_dir: str, params: BoostingParams) -> ModelStore:
     store = _new_store(spark)
-    train = arrange(checkpoint(training_units(_examples(spark, data_dir))))
+    train = arrange(training_units(_examples(spark, data_dir)))
     store.save(MODEL_NAME, fit_boosted(train, params), asdict(params))
     return store
 
@@ -81,7 +90,7 @@ def train_log_forest(spark: SparkSession, data_dir: str, params: ForestParams =
 
 def rank_feature_importances(spark: SparkSession, data_dir: str, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
     """The features ranked by how much a forest relies on them."""
-    train = arrange(checkpoint(training_units(_examples(spark, data_dir))), FOREST_ROWS_PER_TASK)
+    train = arrange(training_units(_examples(spark, data_dir)), FOREST_ROWS_PER_TASK)
     ranked = enumerate(feature_importances(fit_forest(train, params=params)).items(), 1)
     rows = [(feature, importance, place) for place, (feature, importance) in ranked]
     return small_frame(spark, rows, struct(feature=STRING, importance=DOUBLE, place=BIGINT))
@@ -95,7 +104,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str, params: ForestParam
 
 def train_boosted(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
     """Publish both splits, fit and store boosted trees from them, and predict for the held-out engines."""
-    examples = checkpoint(labelled_examples(read_table(spark, data_dir, "readings")))
+    examples = labelled_examples(read_table(spark, data_dir, "readings"))
     path = work_folder(spark, "published")
     publish_splits(examples, path)
     model = train_from_published(path, _new_store(spark), MODEL_NAME, params)
@@ -121,13 +130,46 @@ def train_with_early_stopping(
 
 def tune_boosted(spark: SparkSession, data_dir: str, search: Search = RANDOM_SEARCH) -> DataFrame:
     """The trials of a random search for boosting parameters."""
-    return tune(*fitting_sides(_examples(spark, data_dir)), work_folder(spark, "search"), search).drop("n_trees")
+    trial_log = tune(*fitting_sides(_examples(spark, data_dir)), work_folder(spark, "search"), search)
+    return trial_log.trials().drop("status")
 
 
 def tune_boosted_adaptive(spark: SparkSession, data_dir: str, search: Search = ADAPTIVE_SEARCH) -> DataFrame:
     """The trials of a Bayesian search, in which each ``wave`` learns from the scores of the earlier ones."""
-    trials = tune(*fitting_sides(_examples(spark, data_dir)), work_folder(spark, "search"), search)
-    return trials.selectExpr("*", f"(trial - 1) DIV {search.parallelism} + 1 AS wave")
+    trial_log = tune(*fitting_sides(_examples(spark, data_dir)), work_folder(spark, "search"), search)
+    sizes = aggregate(trial_log.curves(), ["trial"], "max(n_trees) AS n_trees")
+    wave = f"(trial - 1) DIV {search.parallelism} + 1 AS wave"
+    return trial_log.trials().join(sizes, "trial", "left").selectExpr("*", wave)
+
+
+def track_tuning_trials(
+    spark: SparkSession,
+    data_dir: str,
+    trials: Sequence[BoostingParams] = TRACKED_TRIALS,
+    max_seconds: float | None = None,
+) -> DataFrame:
+    """The errors of the listed trials after every round, as stored. One that failed or was stopped has a single row."""
+    search = Search(len(trials), stop_early=False, max_seconds=max_seconds)
+    runner = TrialRunner(*fitting_sides(_examples(spark, data_dir)), work_folder(spark, "search"), search)
+    runner.run(dict(enumerate(trials, 1)))
+    rounds = runner.trial_log.trials().drop("validation_rmse").join(runner.trial_log.curves(), "trial", "left")
+    return rounds.fillna({"n_trees": 0}).selectExpr(
+        "trial",
+        "n_trees",
+        "status",
+        "eta",
+        "max_depth",
+        "train_rmse",
+        "validation_rmse",
+        "is_best AND n_trees = max(n_trees) OVER (PARTITION BY trial) AS is_best",
+    )
+
+
+def evaluate_tuned_model(spark: SparkSession, data_dir: str, search: Search = RANDOM_SEARCH) -> DataFrame:
+    """Search, reload the winning model, and give its residuals on the held-out engines and on the test engines."""
+    train, validation = fitting_sides(_examples(spark, data_dir))
+    truncated, labels = (read_table(spark, data_dir, name) for name in ("test_readings", "rul_labels"))
+    return evaluate_winner(tune(train, validation, work_folder(spark, "search"), search), validation, truncated, labels)
 
 
 def retrain_on_new_files(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
@@ -149,6 +191,41 @@ def score_stream(spark: SparkSession, data_dir: str, params: BoostingParams = DE
     return read_score_log(spark, path)
 
 
+def shadow_score_captures(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
+    """Replay the captured requests through a newly trained model, and show which decisions it would change.
+
+    Its errors on the held-out engines, and the changes per endpoint, are reported beside the stored model.
+    """
+    store, (train, validation) = _new_store(spark), fitting_sides(_examples(spark, data_dir))
+    store.save("candidate", fit_boosted(train, params), asdict(params))
+    candidate = store.load("candidate")
+    report(spark, store.folder, "candidate-errors", asdict(assess(candidate, train, validation)))
+    lines = checkpoint(shadow_score(candidate, read_table(spark, data_dir, "captures")))
+    summarize_shadow(lines).write.parquet(f"{store.folder}/candidate-by-endpoint")
+    return lines
+
+
+def serve_and_monitor_model(
+    spark: SparkSession,
+    data_dir: str,
+    params: BoostingParams = DEFAULT_BOOSTING,
+    drift_limit: float = FLEET_DRIFT_LIMIT,
+) -> DataFrame:
+    """Serve a model of the first fleet to all test fleets: each feature's drift there, beside the fleet's error."""
+    store, examples = _new_store(spark), training_units(_examples(spark, data_dir))
+    train = arrange(select_series(examples, aggregate(examples, [], "min(filename)").first()[0]))
+    store.save(MODEL_NAME, fit_boosted(train, params), asdict(params), profile_baseline(train, FEATURES))
+    deployment = Deployment(store, MODEL_NAME, work_folder(spark, "deployment"), drift_limit)
+    deployment.serve(stream_table(spark, data_dir, "test_readings"))
+    deployment.monitor()
+
+    truncated, labels = (read_table(spark, data_dir, name) for name in ("test_readings", "rul_labels"))
+    truth = label_truncated(truncated, true_lifetimes(truncated, labels)).selectExpr("record_id AS capture_id", "rul")
+    measures = ("count(response) AS n_scored", f"{rmse('rul - double(response)')} AS rmse")
+    errors = aggregate(deployment.calls().join(truth, "capture_id", "left"), ["endpoint_name"], *measures)
+    return deployment.drift().join(errors, "endpoint_name").withColumnRenamed("endpoint_name", "filename")
+
+
 def train_and_flag_fleet(spark: SparkSession, data_dir: str, params: BoostingParams = DEFAULT_BOOSTING) -> DataFrame:
     """Label, publish, train and score in one run, and say which running engines need maintenance."""
     readings, running = (read_table(spark, data_dir, name) for name in ("readings", "test_readings"))
