@@ -1,7 +1,9 @@
 """From raw documents to shuffled token shards, in five stages.
 
 A stage takes a session, the documents that the stage before has kept, and the folder of tables. All but the last
-return the columns that they were given, whatever these are named, and no rows for none.
+return the columns that they were given, whatever these are named, and no rows for none. Null and empty texts go in
+the first stage; repeated rows, and rows without a ``doc_id``, in the second. A null ``lang`` only keeps a text out of
+training, and a null ``source`` is a source of its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +55,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return _restore(mix_sources(_set_aside(docs, *needed), cyclic_weights(SOURCE_WEIGHTS)), docs, *needed)
 
 
-def write_training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token shards to the shared folder, and return their index with a row per sequence."""
-    return write_token_shards(docs, work_folder(spark, "token_shards"), read_vocabulary(RANK_FILE))
+def write_training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the token shards to a new folder, by default in the shared one, and return their index of sequences."""
+    return write_token_shards(docs, folder or work_folder(spark, "token_shards"), read_vocabulary(RANK_FILE))
 
 
 STAGES = [
@@ -67,9 +69,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, shard_folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet, and the next one reads that."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return write_training_shards(spark, docs, sf_dir, shard_folder)
