@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.execution import ship_library
+from wearline.llm.execution import scratch_tables, ship_library
 from wearline.operators.relational import aggregate
+from wearline.session import cached
 
 # Changes travel as whole multiples of this, so that their sums do not depend on the order of the tasks.
 _RESOLUTION = 2.0**-24
@@ -74,12 +74,19 @@ def _learn_shard(learner: Ftrl, start_z: np.ndarray, start_root: np.ndarray, exa
     return pa.table({"feature": touched} | {k: np.rint(v / _RESOLUTION).astype(np.int64) for k, v in changes.items()})
 
 
-def _mean_changes(shards: GroupedData, learner: Ftrl, state: Broadcast) -> pa.Table:
+def _mean_changes(shards: DataFrame, learner: Ftrl, z: np.ndarray, root: np.ndarray) -> pa.Table:
+    """One round. Its result passes through a table, so that its shuffle files are freed before the next."""
+    state = shards.sparkSession.sparkContext.broadcast((z, root))
+
     def learn(examples: pa.Table) -> pa.Table:
         return _learn_shard(learner, *state.value, examples)
 
-    changes = shards.applyInArrow(learn, "feature bigint, z bigint, root bigint")
-    return aggregate(changes, ["feature"], "sum(z) / count(*) AS z", "sum(root) / count(*) AS root").toArrow()
+    changes = shards.groupBy("shard").applyInArrow(learn, "feature bigint, z bigint, root bigint")
+    means = aggregate(changes, ["feature"], "sum(z) / count(*) AS z", "sum(root) / count(*) AS root")
+    with scratch_tables(shards.sparkSession) as store:
+        result = store(means).toArrow()
+    state.destroy()
+    return result
 
 
 def fit_ftrl(examples: DataFrame, n_features: int, learner: Ftrl = Ftrl()) -> SparseWeights:
@@ -92,14 +99,12 @@ def fit_ftrl(examples: DataFrame, n_features: int, learner: Ftrl = Ftrl()) -> Sp
     ship_library(spark)
     n_shards = max(1, math.ceil(examples.count() / learner.shard_size))
     sharded = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-    shards = sharded.repartitionById(n_shards, "shard").groupBy("shard")
     z, root = np.zeros(n_features, np.float32), np.zeros(n_features, np.float32)
-    for _ in range(learner.rounds):
-        state = spark.sparkContext.broadcast((z, root))
-        changes = _mean_changes(shards, learner, state)
-        state.destroy()
-        touched = changes["feature"].to_numpy()
-        z[touched] += changes["z"].to_numpy() * _RESOLUTION
-        root[touched] += changes["root"].to_numpy() * _RESOLUTION
+    with cached(sharded.repartitionById(n_shards, "shard")) as shards:
+        for _ in range(learner.rounds):
+            changes = _mean_changes(shards, learner, z, root)
+            touched = changes["feature"].to_numpy()
+            z[touched] += changes["z"].to_numpy() * _RESOLUTION
+            root[touched] += changes["root"].to_numpy() * _RESOLUTION
     weights = learner.weights(z, root)
     return SparseWeights(np.flatnonzero(weights), weights[weights != 0])
