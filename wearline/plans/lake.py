@@ -86,7 +86,7 @@ def curate_incremental(spark: SparkSession, data_dir: str, n_batches: int = 3) -
     zones = _new_lake(spark)
     records = read_table(spark, data_dir, "raw_records")
     write_raw(records, zones.raw_path, lines_per_file=_part_size(records.count(), n_batches))
-    n_files = len(read_raw(spark, zones.raw_path).inputFiles())
+    n_files = spark.read.format("binaryFile").load(zones.raw_path).count()
     curate_stream(stream_raw(spark, zones.raw_path, _part_size(n_files, n_batches)), zones.curated_path)
     return read_curated(spark, zones.curated_path)
 
