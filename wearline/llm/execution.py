@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import quoted
-from wearline.session import unique_name, work_folder
+from wearline.session import shared_folder, unique_name, work_folder
 from wearline.sources import filesystem
 
 CHUNK_BYTES = 2**20
+_BLOOM_BITS = 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
@@ -94,6 +95,19 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
     return drawn.where(F.col("draw") <= share * 2**63).orderBy("draw").limit(limit)
 
 
+def bloom_filtered(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is among the ``members``, and a few others, so that a join has less to shuffle.
+
+    The filter has at most ``2 ** _BLOOM_BITS`` words. Beyond some ten million members it lets more and more through.
+    """
+    hashed, word, mask = f"xxhash64({quoted(key)})", unique_name("word"), unique_name("mask")
+    word_of_key = f"shiftrightunsigned({hashed}, {64 - _BLOOM_BITS})"
+    bits_of_key = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = members.groupBy(F.expr(f"{word_of_key} AS {word}")).agg(F.expr(f"bit_or({bits_of_key}) AS {mask}"))
+    has_its_bits = F.expr(f"{word} = {word_of_key} AND ({mask} | {bits_of_key}) = {mask}")
+    return rows.join(F.broadcast(words), has_its_bits, "semi")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and read it back. The shuffle files behind it are freed at once."""
     spark = rows.sparkSession
@@ -114,7 +128,7 @@ def stored(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A form of ``stored`` whose tables are deleted at the end of the ``with`` block."""
-    folder = filesystem.StagingFolder(spark, work_folder(spark, "scratch"))
+    folder = filesystem.StagingFolder(spark, shared_folder(spark))
     try:
         yield lambda rows: write_table(rows, f"{folder.path}/{unique_name('table')}")
     finally:

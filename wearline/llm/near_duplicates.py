@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from wearline.llm.collisions import LINKS, link_tile
 from wearline.llm.components import connected_components
-from wearline.llm.execution import Store, map_texts, scratch_tables, stored
+from wearline.llm.execution import Store, bloom_filtered, map_texts, scratch_tables, stored
 from wearline.llm.minhash import MinHash
-from wearline.operators.joins import join_lookup, join_skewed
+from wearline.operators.joins import join_skewed
 from wearline.operators.relational import aggregate
 from wearline.session import task_count
 
@@ -46,17 +46,17 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_postings(signatures: DataFrame, minhash: MinHash) -> DataFrame:
+def _prefix_postings(signatures: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """The ``entry`` of each list that holds a document in its prefix, and how ``typical`` that document is.
 
     Entries that no other document has come first in the order. They use up places in the prefix but need no list.
     """
     postings = signatures.selectExpr("doc_id", "explode(signature) AS entry")
-    shared = aggregate(postings, ["entry"], "count(*) AS n_docs").where("n_docs > 1")
+    shared = store(aggregate(postings, ["entry"], "count(*) AS n_docs").where("n_docs > 1"))
     rarest_first = Window.partitionBy("doc_id").orderBy("n_docs", "entry")
     whole = rarest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     place = minhash.n_coordinates - F.count("*").over(whole) + F.row_number().over(rarest_first)
-    ranked = join_skewed(postings, shared, ["entry"]).select(
+    ranked = postings.join(shared, "entry").select(
         "doc_id", "entry", place.alias("place"), F.sum("n_docs").over(whole).alias("typical")
     )
     return ranked.where(F.col("place") <= minhash.prefix_length).drop("place")
@@ -72,6 +72,13 @@ def _group_members(postings: DataFrame, originals: DataFrame, block_load: int, s
     return store(join_skewed(members, aggregate(members, ["anchor"], "ceil(sum(load)) AS n_blocks"), ["anchor"]))
 
 
+def _full_sets(texts: DataFrame, wanted: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``signature`` and ``shingles`` of the documents ``wanted``, from a second reading of their texts."""
+    fingerprints = wanted.selectExpr("doc_id", "fingerprint AS wanted")
+    sets = _sketches(bloom_filtered(texts, wanted, "doc_id").join(fingerprints, "doc_id"), minhash, with_sets=True)
+    return sets.where("fingerprint = wanted").select("doc_id", "signature", "shingles").dropDuplicates(["doc_id"])
+
+
 def _single_blocks(members: DataFrame) -> DataFrame:
     """Tiles of one block each. The anchor joins all blocks of its group."""
     blocks = "if(doc_id = anchor, sequence(0, n_blocks - 1), array(pmod(xxhash64(doc_id), n_blocks)))"
@@ -137,16 +144,15 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash(), block_
     """
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id)", "text")
     with scratch_tables(docs.sparkSession) as store:
-        sketches = store(_sketches(texts, minhash))
-        copies = store(_exact_copies(sketches))
-        originals = copies.where("doc_id = original AND n_shingles > 0")
-        signatures = sketches.join(originals, ["doc_id", "fingerprint"], "semi")
-        signatures = store(signatures.dropDuplicates(["doc_id", "fingerprint"]).select("doc_id", "signature"))
-        members = _group_members(store(_prefix_postings(signatures, minhash)), originals, block_load, store)
-
-        wanted = originals.join(members, "doc_id", "semi").selectExpr("doc_id", "fingerprint AS wanted")
-        sets = _sketches(join_lookup(texts, wanted, ["doc_id"]), minhash, with_sets=True).where("fingerprint = wanted")
-        sets = store(sets.select("doc_id", "signature", "shingles").dropDuplicates(["doc_id"]))
+        with scratch_tables(docs.sparkSession) as store_briefly:
+            sketches = store_briefly(_sketches(texts, minhash))
+            copies = store(_exact_copies(sketches))
+            originals = copies.where("doc_id = original AND n_shingles > 0")
+            signatures = sketches.join(originals, ["doc_id", "fingerprint"], "semi")
+            signatures = signatures.dropDuplicates(["doc_id", "fingerprint"]).select("doc_id", "signature")
+            postings = store(_prefix_postings(store_briefly(signatures), minhash, store_briefly))
+        members = _group_members(postings, originals, block_load, store)
+        sets = store(_full_sets(texts, store(originals.join(members, "doc_id", "semi")), minhash))
 
         within_blocks = connected_components(_links(_single_blocks(members), sets, minhash), store)
         classes = _relabel(copies.withColumnRenamed("original", "component_id"), within_blocks)
