@@ -10,7 +10,7 @@ from wearline.plans import evaluation, exploration, monitoring
 
 COLUMNS = {
     "readings": ("filename", "unit_number", "cycle", "op_1"),
-    "test_readings": ("filename", "unit_number", "cycle"),
+    "test_readings": ("record_id", "filename", "unit_number", "cycle"),
     "rul_labels": ("filename", "unit_number", "remaining_cycles"),
     "predictions": ("prediction_id", "model_name", "filename", "unit_number", "cycle", "prediction"),
     "monitor_docs": ("report_id", "endpoint_name", "kind", "hour_start", "body"),
@@ -19,9 +19,8 @@ ROWS = {
     # Unit 1 trains, with the labels 4 and 0. Unit 3 validates, with the labels 8, 4 and 0.
     "readings": [("f", 1, 1, 1.0), ("f", 1, 5, 2.0), ("f", 3, 1, 0.0), ("f", 3, 5, 0.0), ("f", 3, 9, 2.0)],
     # Unit 1 lives 4 + 57 cycles and unit 2 has no label. Their median observed length is 5.5.
-    "test_readings": [("t", 1, 1), ("t", 1, 4), ("t", 2, 7)],
+    "test_readings": [(1, "t", 1, 1), (2, "t", 1, 4), (3, "t", 2, 7)],
     "rul_labels": [("t", 1, 57)],
-    # The residuals are 2, -1 and -2 on the validation unit, and 11.5 and 7 on the labelled test unit.
     "predictions": [
         (1, "m", "f", 3, 1, 6.0),
         (2, "m", "f", 3, 5, 5.0),
@@ -38,6 +37,13 @@ ROWS = {
     ],
 }
 
+RESIDUALS = [
+    ("validation", "f", 1, 2.0),
+    ("validation", "f", 5, -1.0),
+    ("validation", "f", 9, -2.0),
+    ("test", "t", 1, 11.5),
+    ("test", "t", 4, 7.0),
+]
 TEST_RMSE, TEST_BASELINE_RMSE = math.sqrt((11.5**2 + 7**2) / 2), math.sqrt((58**2 + 55**2) / 2)
 EXPECTED = {
     evaluation.mean_baseline: [(2, 3, 2.0, math.sqrt(44 / 3))],
@@ -53,6 +59,22 @@ EXPECTED = {
         ("m", "validation", "f", 3, -1 / 3, math.sqrt(13 / 3), -2.0, -1.5, -1.0, 0.5, 2.0),
         ("m", "test", "t", 2, 9.25, 4.5 / math.sqrt(2), 7.0, 8.125, 9.25, 10.375, 11.5),
     ],
+    evaluation.residuals_by_cycle: [("m", *place, cycle, 1, residual, None) for *place, cycle, residual in RESIDUALS],
+    evaluation.residual_series: [
+        ("m", "validation", 1, 1, "f", 3, 1, 2.0),
+        ("m", "validation", 2, 2, "f", 3, 5, -1.0),
+        ("m", "validation", 3, 3, "f", 3, 9, -2.0),
+        ("m", "test", 1, 4, "t", 1, 1, 11.5),
+        ("m", "test", 2, 5, "t", 1, 4, 7.0),
+    ],
+    # The deciles end at 1.8, 2.6 and so on up to 9. Only for validation does the first one hold cycle 1.
+    evaluation.residuals_by_decile: [
+        ("m", dataset, filename, bucket, 1, residual, None, *[residual] * 5)
+        for (dataset, filename, _, residual), bucket in zip(RESIDUALS, (1, 5, 10, None, 4), strict=True)
+        if bucket
+    ],
+    evaluation.attach_predictions: [(1, "m", "t", 1, 1, 60, 48.5, 49, 11), (2, "m", "t", 1, 4, 57, 50.0, 50, 7)],
+    evaluation.maintenance_policy_outcomes: [("m", 1, 1, 0, 8, 8.0, 8)],
     evaluation.flag_maintenance: [("m", "f", 3, 9, 2.0), ("m", "t", 2, 7, -1.0)],
     # The sums of squares and products about the means 1 and 3.2 are 4, 44.8 and -12.
     exploration.setting_trends: [

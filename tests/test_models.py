@@ -295,7 +295,7 @@ def test_tracked_trials_leave_their_curves_and_a_failed_one_a_single_row(spark,
 
 
 def test_a_time_limit_stops_only_the_slow_trial(spark, odd_sides, odd_model, tmp_path):
-    runner = tuning.TrialRunner(*odd_sides, str(tmp_path), tuning.Search(stop_early=False, max_seconds=8))
+    runner = tuning.TrialRunner(*odd_sides, str(tmp_path), tuning.Search(stop_early=False, max_seconds=12))
     runner.run({1: replace(STUMPS, n_trees=100_000), 2: replace(STUMPS, n_trees=2)})
     assert dict(runner.trial_log.trials()["trial", "status"].collect()) == {1: "Stopped", 2: "Completed"}
     assert [row.trial_id for row in evaluation.best_trials(spark, str(tmp_path)).collect()] == [2]

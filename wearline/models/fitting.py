@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wearline.operators.splits import split_by_unit
 from wearline.schema import FEATURES, LABEL

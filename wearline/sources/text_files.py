@@ -67,7 +67,7 @@ def _lines_by_block(spark: SparkSession, paths: list[str]) -> DataFrame:
         "sum(n_lines) OVER (PARTITION BY file) AS last_line_no",
         "file_size - sum(ended_bytes) OVER (PARTITION BY file) AS surplus",
     )
-    mark = r"IF(line_no = 1 AND surplus IN (2, 3), '﻿', '')"
+    mark = r"IF(line_no = 1 AND surplus IN (2, 3), '\ufeff', '')"
     # A carriage return is part of the line's end only if a line feed follows it.
     ends_in_crlf = r"endswith(line, '\r') AND NOT (line_no = last_line_no AND surplus IN (-1, 2))"
     line = f"concat({mark}, IF({ends_in_crlf}, left(line, length(line) - 1), line)) AS line"
