@@ -12,12 +12,13 @@ from pyspark.sql import Column, SparkSession
 
 from wearline.llm.execution import map_texts
 from wearline.llm.texts import TextBatch, byte_class
-from wearline.llm.word_memo import WordMemo
 
 # The pattern by which GPT-2 vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACE, _VISIBLE = byte_class(" "), byte_class(r"[\x21-\x7E]")
+_WHITE_SPACE, _VISIBLE, _TWO_BYTE_LEAD = map(byte_class, (r"[ \t\r\n]", r"[\x21-\x7E]", r"[\xC3-\xDF]"))
+# In larger chunks, more words are repeats.
+_CHUNK_BYTES = 4 * 2**20
 
 
 class BytePairEncoder:
@@ -29,21 +30,19 @@ class BytePairEncoder:
         self.end_of_text = max(ranks.values()) + 1
         self.token_type = np.dtype("<u2" if self.end_of_text < 2**16 else "<u4")
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._memo = WordMemo(lambda word: self.pack(self._encoding.encode_ordinary(word)))
-
-    def pack(self, ids: list[int]) -> bytes:
-        """Token ids as they are stored."""
-        return np.array(ids, self.token_type).tobytes()
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text, followed by ``end_of_text``."""
+        """The packed ids of each text, followed by ``end_of_text``. Each distinct word is encoded only once."""
         batch = TextBatch.of(texts)
-        # The pattern always splits between a visible character and a space, so these words can be encoded apart.
-        words = batch.cut(np.flatnonzero(batch.mask(_VISIBLE)[:-1] & batch.mask(_SPACE)[1:]) + 1)
-        packed, index = self._memo.look_up(batch, words)
-        tokens, ending = TextBatch.of(pa.array(packed, pa.large_binary()).take(index)), self.pack([self.end_of_text])
-        bounds = tokens.bounds[words.offsets].tolist()
-        return pa.array([tokens.content[start:end] + ending for start, end in pairwise(bounds)], pa.binary())
+        # The pattern always splits where white space follows a visible character, so such words can be encoded apart.
+        ends_visibly = batch.mask(_VISIBLE) | np.roll(batch.mask(_TWO_BYTE_LEAD), 1)
+        words = batch.cut(np.flatnonzero(ends_visibly[:-1] & batch.mask(_WHITE_SPACE)[1:]) + 1)
+        index, spellings = batch.encode(words)
+        encoded = map(self._encoding.encode_ordinary, spellings.cast(pa.large_string()).to_numpy(zero_copy_only=False))
+        by_word = pa.array(encoded, pa.large_list(pa.from_numpy_dtype(self.token_type))).take(index)
+        ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.offsets].tolist()
+        ending = np.array(self.end_of_text, self.token_type).tobytes()
+        return pa.array([ids[start:end].tobytes() + ending for start, end in pairwise(bounds)], pa.binary())
 
 
 load_encoder = lru_cache(maxsize=1)(BytePairEncoder)
@@ -55,4 +54,5 @@ def _encode_texts(rank_file: Broadcast, texts: pa.Array) -> pa.Array:
 
 def packed_tokens(spark: SparkSession, rank_file: bytes) -> Column:
     """``BytePairEncoder.encode_all`` of the column ``text``. The names of special tokens are ordinary text in it."""
-    return map_texts(spark, partial(_encode_texts, spark.sparkContext.broadcast(rank_file)), "binary")
+    encode = partial(_encode_texts, spark.sparkContext.broadcast(rank_file))
+    return map_texts(spark, encode, "binary", chunk_bytes=_CHUNK_BYTES)
