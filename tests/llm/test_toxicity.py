@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import by_id, documents, table, with_clashes, words
 from wearline.llm.ftrl import Ftrl
-from wearline.llm.toxicity import fit_toxicity, score_toxicity
+from wearline.llm.toxicity import WordFeatures, fit_toxicity, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -59,6 +59,19 @@ def test_whole_texts_are_scored_and_empty_ones_get_the_intercept(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
+def test_a_word_may_be_harmless_once_and_toxic_when_repeated(spark):
+    texts = [" ".join(words(30, n) + ["zib", f"x{n}", f"y{n}"] * (n % 3)) for n in range(300)]
+    labels = table(spark, [(n, int(n % 3 == 2)) for n in range(150)], LABELS)
+    docs = documents(spark, texts)
+    scored = by_id(score_toxicity(docs, fit_toxicity(docs, labels, learner=Ftrl(rounds=2))))
+    assert [row.predicted for row in scored[150:]] == [int(n % 3 == 2) for n in range(150, 300)]
+
+
+def test_occurrences_are_counted_within_each_text_up_to_the_limit():
+    owners, found = WordFeatures(max_count=2).counted(np.array([1, 0, 0, 1, 0, 0]), np.array([7, 7, 7, 3, 7, 4]))
+    assert list(zip(owners, found, strict=True)) == [(0, 8), (0, 14), (0, 15), (1, 6), (1, 14)]
+
+
 def test_without_labels_every_score_is_a_half(spark):
     docs = documents(spark, ["some words"])
     untaught = fit_toxicity(docs, table(spark, [], LABELS), learner=Ftrl(rounds=1))

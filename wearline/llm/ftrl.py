@@ -4,9 +4,13 @@ A coordinate's state is ``z``, the linear term of its objective, and ``root``, t
 gradients, which sets its learning rate. In each round every shard starts from the shared state and learns online
 from its own examples. Spark then averages each coordinate's change over the shards that met it: a sum would
 overshoot on frequent features, and a mean over all shards would starve the rare ones.
+
+A feature that is present has its log-count ratio between the classes as its value (Wang and Manning, 2012). Telling
+features thus get past the L1 penalty from few examples, while those common to both classes stay at zero.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +22,8 @@ from wearline.llm.execution import scratch_tables, ship_library
 from wearline.operators.relational import aggregate
 from wearline.session import cached
 
+INTERCEPT = 0
+
 # Changes travel as whole multiples of this, so that their sums do not depend on the order of the tasks.
 _RESOLUTION = 2.0**-24
 
@@ -26,26 +32,31 @@ _RESOLUTION = 2.0**-24
 class Ftrl:
     """The learner: rates ``alpha / (beta + root)``, and penalties ``l1`` and ``l2``.
 
-    Each of the ``rounds`` makes ``passes`` over shards of about ``shard_size`` examples.
+    Each of the ``rounds`` makes ``passes`` over shards of about ``shard_size`` examples. A feature must occur in
+    ``min_support`` examples, and its ratio is smoothed as if it occurred in ``smoothing`` more, drawn at random.
     """
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 5.0
+    l1: float = 2.0
     l2: float = 0.0
     rounds: int = 4
     passes: int = 2
     shard_size: int = 4000
+    min_support: int = 3
+    smoothing: float = 20.0
 
     def weights(self, z: np.ndarray, root: np.ndarray) -> np.ndarray:
         """The minimum of the objective, which is exactly zero wherever ``z`` is within the L1 penalty."""
         return (np.clip(z, -self.l1, self.l1) - z) / ((self.beta + root) / self.alpha + self.l2)
 
-    def learn(self, z: np.ndarray, root: np.ndarray, features: np.ndarray, label: int) -> None:
-        """Update the state in place with one example, given as its distinct features."""
+    def learn(
+        self, z: np.ndarray, root: np.ndarray, features: np.ndarray, label: int, values: np.ndarray | float = 1.0
+    ) -> None:
+        """Update the state in place with one example, given as its distinct features and their values."""
         old_z, old_root = z[features], root[features]
         weights = self.weights(old_z, old_root)
-        gradient = sigmoid(weights.sum()) - label
+        gradient = (sigmoid((weights * values).sum()) - label) * values
         root[features] = new_root = np.sqrt(old_root * old_root + gradient * gradient)
         z[features] = old_z + gradient - (new_root - old_root) / self.alpha * weights
 
@@ -63,37 +74,69 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def _learn_shard(learner: Ftrl, start_z: np.ndarray, start_root: np.ndarray, examples: pa.Table) -> pa.Table:
+def _over_shards(shards: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, *merged: str) -> pa.Table:
+    """What all shards say of each ``feature``. It passes through a table, so that its shuffle files are freed."""
+    by_shard = shards.groupBy("shard").applyInArrow(function, f"feature bigint, {schema}")
+    with scratch_tables(shards.sparkSession) as store:
+        return store(aggregate(by_shard, ["feature"], *merged)).toArrow()
+
+
+def _count_shard(examples: pa.Table) -> pa.Table:
+    features = examples["features"].combine_chunks()
+    occurrences = features.flatten().to_numpy()
+    is_positive = np.repeat(examples["label"].to_numpy() == 1, features.value_lengths())
+    support = np.bincount(occurrences)
+    positives, seen = np.bincount(occurrences[is_positive], minlength=len(support)), np.flatnonzero(support)
+    return pa.table({"feature": seen, "support": support[seen], "positives": positives[seen]})
+
+
+def _feature_values(shards: DataFrame, n_features: int, learner: Ftrl) -> np.ndarray:
+    """The log-count ratio of each feature; 0 for those without enough support, and 1 for the intercept."""
+    sums = ("sum(support) AS support", "sum(positives) AS positives")
+    counts = _over_shards(shards, _count_shard, "support bigint, positives bigint", *sums)
+    features, support, positives = (column.to_numpy() for column in counts.columns)
+    prior = (positives[features == INTERCEPT].sum() + 1) / (support[features == INTERCEPT].sum() + 2)
+    ratios = (positives / prior + learner.smoothing) / ((support - positives) / (1 - prior) + learner.smoothing)
+    values = np.zeros(n_features, np.float32)
+    values[features] = np.log(ratios) * (support >= learner.min_support)
+    values[INTERCEPT] = 1
+    return values
+
+
+def _learn_shard(
+    learner: Ftrl, values: np.ndarray, start_z: np.ndarray, start_root: np.ndarray, examples: pa.Table
+) -> pa.Table:
     z, root = start_z.copy(), start_root.copy()
     order, labels = np.argsort(examples["draw"].to_numpy()), examples["label"].to_numpy()
-    features = [example.values.to_numpy() for example in examples["features"]]
+    present = (example.values.to_numpy() for example in examples["features"])
+    features = [found[values[found] != 0] for found in present]
     for index in np.tile(order, learner.passes):
-        learner.learn(z, root, features[index].astype(np.intp), labels[index])
+        active = features[index].astype(np.intp)
+        learner.learn(z, root, active, labels[index], values[active])
     touched = np.flatnonzero((z != start_z) | (root != start_root))
     changes = {"z": z[touched] - start_z[touched], "root": root[touched] - start_root[touched]}
     return pa.table({"feature": touched} | {k: np.rint(v / _RESOLUTION).astype(np.int64) for k, v in changes.items()})
 
 
-def _mean_changes(shards: DataFrame, learner: Ftrl, z: np.ndarray, root: np.ndarray) -> pa.Table:
-    """One round. Its result passes through a table, so that its shuffle files are freed before the next."""
-    state = shards.sparkSession.sparkContext.broadcast((z, root))
+def _mean_changes(shards: DataFrame, learner: Ftrl, values: np.ndarray, z: np.ndarray, root: np.ndarray) -> pa.Table:
+    """One round."""
+    state = shards.sparkSession.sparkContext.broadcast((values, z, root))
 
     def learn(examples: pa.Table) -> pa.Table:
         return _learn_shard(learner, *state.value, examples)
 
-    changes = shards.groupBy("shard").applyInArrow(learn, "feature bigint, z bigint, root bigint")
-    means = aggregate(changes, ["feature"], "sum(z) / count(*) AS z", "sum(root) / count(*) AS root")
-    with scratch_tables(shards.sparkSession) as store:
-        result = store(means).toArrow()
+    means = ("sum(z) / count(*) AS z", "sum(root) / count(*) AS root")
+    result = _over_shards(shards, learn, "z bigint, root bigint", *means)
     state.destroy()
     return result
 
 
 def fit_ftrl(examples: DataFrame, n_features: int, learner: Ftrl = Ftrl()) -> SparseWeights:
-    """Fit on a stored table of ``features``, distinct integers below ``n_features``, a 0/1 ``label`` and ``draw``.
+    """Fit on a stored table of ``features``, a 0/1 ``label`` and ``draw``. The weights include the values.
 
-    ``draw`` is a hash that decides an example's shard and turn. Only the state, two numbers per feature, is
-    collected and broadcast. Without examples all weights are zero.
+    The features of an example are distinct integers below ``n_features``, and ``INTERCEPT`` is one of them. ``draw``
+    is a hash that decides its shard and turn. Only three numbers per feature are collected and broadcast. Without
+    examples all weights are zero.
     """
     spark = examples.sparkSession
     ship_library(spark)
@@ -101,10 +144,11 @@ def fit_ftrl(examples: DataFrame, n_features: int, learner: Ftrl = Ftrl()) -> Sp
     sharded = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
     z, root = np.zeros(n_features, np.float32), np.zeros(n_features, np.float32)
     with cached(sharded.repartitionById(n_shards, "shard")) as shards:
+        values = _feature_values(shards, n_features, learner)
         for _ in range(learner.rounds):
-            changes = _mean_changes(shards, learner, z, root)
+            changes = _mean_changes(shards, learner, values, z, root)
             touched = changes["feature"].to_numpy()
             z[touched] += changes["z"].to_numpy() * _RESOLUTION
             root[touched] += changes["root"].to_numpy() * _RESOLUTION
-    weights = learner.weights(z, root)
+    weights = learner.weights(z, root) * values
     return SparseWeights(np.flatnonzero(weights), weights[weights != 0])

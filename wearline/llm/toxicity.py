@@ -11,30 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.execution import bounded_sample, map_texts, scratch_tables
-from wearline.llm.ftrl import Ftrl, SparseWeights, fit_ftrl, sigmoid
-from wearline.llm.texts import Spans, TextBatch, byte_class, chain, distinct, lists, window_hashes
+from wearline.llm.ftrl import INTERCEPT, Ftrl, SparseWeights, fit_ftrl, sigmoid
+from wearline.llm.texts import Spans, TextBatch, byte_class, chain, lists, run_starts, window_hashes
 from wearline.operators.relational import aggregate
 
 _WORD_BYTES = byte_class(r"[0-9a-z\x80-\xFF]")
 _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
-_INTERCEPT = 0
 
 
 @dataclass(frozen=True)
 class WordFeatures:
-    """What a text is made of for the model; each feature is present or absent, in one of ``2 ** bits`` slots.
+    """What a text is made of for the model: terms, which are hashed into ``2 ** bits`` slots.
 
     Words are runs of letters and digits in lower case. An entry of ``grams`` lists the distances from a word to its
     companions: ``()`` is the word alone, ``(1,)`` a bigram and ``(2,)`` a pair that skips a word. A word also counts
     as its first ``stems`` bytes, so that inflected forms share their evidence.
+
+    The first ``max_count`` occurrences of a term are separate features, since a word that is used once may be harmless
+    where using it again and again is not. Further ones add nothing.
     """
 
     bits: int = 20
     grams: tuple[tuple[int, ...], ...] = ((), (1,), (2,))
     stems: tuple[int, ...] = (4, 5, 6)
+    max_count: int = 3
+
+    @property
+    def size(self) -> int:
+        """The number of features, which bounds that of the weights."""
+        return self.max_count * 2**self.bits
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the slot of every occurrence of a feature, with one intercept per text."""
+        """The text and the slot of every occurrence of a term, with one intercept per text."""
         batch = TextBatch.of(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")))
         words = batch.runs(_WORD_BYTES)
         hashes, owners = batch.hashes(words), words.owners
@@ -46,36 +54,39 @@ class WordFeatures:
         slots = [chain(hashed, np.uint64(kind)) >> np.uint64(64 - self.bits) for kind, (_, hashed) in enumerate(found)]
         return (
             np.concatenate([np.arange(len(batch)), *(owners[firsts] for firsts, _ in found)]),
-            np.concatenate([np.full(len(batch), _INTERCEPT, np.uint64), *slots]).view(np.int64),
+            np.concatenate([np.full(len(batch), INTERCEPT, np.uint64), *slots]).view(np.int64),
         )
 
-    def once(self, owners: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of text and slot, in ascending order."""
-        pairs = distinct(owners << self.bits | slots)
-        return pairs >> self.bits, pairs & (2**self.bits - 1)
+    def counted(self, owners: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of text and feature that these occurrences make, in ascending order."""
+        pairs, index = np.sort(owners << self.bits | slots), np.arange(len(slots))
+        n_before = index - np.maximum.accumulate(index * run_starts(pairs))
+        pairs, n_before = pairs[n_before < self.max_count], n_before[n_before < self.max_count]
+        return pairs >> self.bits, (pairs & (2**self.bits - 1)) * self.max_count + n_before
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features and the weights that the L1 penalty has left; at most one per slot."""
+    """The features and the weights that the L1 penalty has left of them."""
 
     features: WordFeatures
     sparse: SparseWeights
 
 
 def _feature_lists(features: WordFeatures, texts: pa.Array) -> pa.Array:
-    owners, slots = features.once(*features.of(texts))
-    return lists(np.searchsorted(owners, np.arange(len(texts) + 1)), slots.astype(np.int32))
+    owners, found = features.counted(*features.of(texts))
+    return lists(np.searchsorted(owners, np.arange(len(texts) + 1)), found.astype(np.int32))
 
 
 def _scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
     model: ToxicityModel = shared.value
-    weights = np.zeros(2**model.features.bits, np.float32)
+    weights, has_weight = np.zeros(model.features.size, np.float32), np.zeros(2**model.features.bits, bool)
     weights[model.sparse.features] = model.sparse.weights
+    has_weight[model.sparse.features // model.features.max_count] = True
     owners, slots = model.features.of(texts)
-    weighted = np.flatnonzero(weights[slots])
-    owners, slots = model.features.once(owners[weighted], slots[weighted])
-    return pa.array(sigmoid(np.bincount(owners, weights[slots], minlength=len(texts))))
+    weighted = np.flatnonzero(has_weight[slots])
+    owners, found = model.features.counted(owners[weighted], slots[weighted])
+    return pa.array(sigmoid(np.bincount(owners, weights[found], minlength=len(texts))))
 
 
 def fit_toxicity(
@@ -96,9 +107,9 @@ def fit_toxicity(
         chosen = bounded_sample(store(aggregate(usable, ["doc_id"], "int(max(toxic)) AS label")), max_examples, seed)
         rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         texts = aggregate(rows, ["doc_id", "label", "draw"], "max(text) AS text")
-        slots = map_texts(docs.sparkSession, partial(_feature_lists, features), "array<int>")
-        examples = store(texts.select("label", "draw", slots.alias("features")))
-        return ToxicityModel(features, fit_ftrl(examples, 2**features.bits, learner))
+        found = map_texts(docs.sparkSession, partial(_feature_lists, features), "array<int>")
+        examples = store(texts.select("label", "draw", found.alias("features")))
+        return ToxicityModel(features, fit_ftrl(examples, features.size, learner))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
