@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, prose, table, with_clashes
-from wearline.llm.byte_pairs import load_encoder
+from wearline.llm.byte_pairs import encode_documents, load_encoder
 from wearline.llm.feistel import permute
 from wearline.llm.queries import RANK_FILE
 from wearline.llm.shard_files import read_layout, read_sequences, shard_name
@@ -88,6 +88,18 @@ def test_shards_round_trip_resume_anywhere_and_ignore_partitioning(spark, ranks,
         write_token_shards(docs, str(folder), ranks)
 
 
+def test_a_flood_of_equal_rows_is_combined_before_the_shuffle_and_written_in_full(spark, ranks, tmp_path, as_if_large):
+    ids = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 3 = 1 THEN id END AS doc_id"
+    docs = spark.range(3000, numPartitions=4).selectExpr(ids, "'one two' AS text")
+    encoded = encode_documents(docs, ranks).where("doc_id IS NULL OR doc_id = -1").collect()
+    assert [row.n_copies for row in encoded] == [250] * 8
+
+    index = write_token_shards(docs, str(tmp_path), ranks, sequence_length=30, n_waves=1).collect()
+    stream = [doc_id for row in sorted(index, key=lambda row: row.sequence) for doc_id in row.doc_ids]
+    assert Counter(stream) == Counter(row.doc_id for row in docs.collect())
+    assert len(set(stream[:1002])) == 1002
+
+
 def test_an_empty_table_gives_no_shards(spark, ranks, tmp_path):
     assert write_token_shards(documents(spark, []), str(tmp_path), ranks).isEmpty()
     assert not list(read_sequences(str(tmp_path)))

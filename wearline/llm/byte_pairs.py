@@ -1,16 +1,19 @@
 """Token ids from a byte-level BPE vocabulary in the tiktoken rank format."""
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wearline.llm.execution import map_texts
+from wearline.llm.execution import chunks, ship_library, text_column
 from wearline.llm.texts import TextBatch, byte_class
 
 # The pattern by which GPT-2 vocabularies split a text before merging.
@@ -48,11 +51,24 @@ class BytePairEncoder:
 load_encoder = lru_cache(maxsize=1)(BytePairEncoder)
 
 
-def _encode_texts(rank_file: Broadcast, texts: pa.Array) -> pa.Array:
-    return load_encoder(rank_file.value).encode_all(texts)
+def _encode_batches(rank_file: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = load_encoder(rank_file.value)
+    for batch in batches:
+        digests = pa.array(map(xxhash.xxh3_128_digest, batch["text"].cast(pa.large_binary()).to_pylist()), pa.binary())
+        keys = pa.table({"doc_id": batch["doc_id"], "digest": digests, "row": np.arange(len(batch))})
+        groups = keys.group_by(["doc_id", "digest"], use_threads=False).aggregate([("row", "min"), ("row", "count")])
+        firsts, n_copies = batch.take(groups["row_min"].to_numpy()), groups["row_count"].to_numpy()
+        for rows in chunks(firsts["text"], _CHUNK_BYTES):
+            tokens = encoder.encode_all(firsts["text"][rows])
+            yield pa.record_batch({"doc_id": firsts["doc_id"][rows], "tokens": tokens, "n_copies": n_copies[rows]})
 
 
-def packed_tokens(spark: SparkSession, rank_file: bytes) -> Column:
-    """``BytePairEncoder.encode_all`` of the column ``text``. The names of special tokens are ordinary text in it."""
-    encode = partial(_encode_texts, spark.sparkContext.broadcast(rank_file))
-    return map_texts(spark, encode, "binary", chunk_bytes=_CHUNK_BYTES)
+def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """``doc_id``, the ``tokens`` of ``BytePairEncoder.encode_all``, and ``n_copies``, the rows that each stands for.
+
+    Equal rows of one Arrow batch are encoded once and come as one. The names of special tokens are ordinary text.
+    """
+    ship_library(docs.sparkSession)
+    encode = partial(_encode_batches, docs.sparkSession.sparkContext.broadcast(rank_file))
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_column().alias("text"))
+    return rows.mapInArrow(encode, "doc_id bigint, tokens binary, n_copies bigint")

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearline.llm.byte_pairs import load_encoder, packed_tokens
-from wearline.llm.execution import scratch_tables, write_table
+from wearline.llm.byte_pairs import encode_documents, load_encoder
+from wearline.llm.execution import Store, scratch_tables, write_table
 from wearline.llm.feistel import permute
 from wearline.llm.shard_files import ShardLayout, publish, shard_name, write_layout
 from wearline.operators.joins import join_lookup
@@ -29,30 +29,47 @@ INDEX = (
     "slot bigint, sequence bigint, shard bigint, byte_offset bigint, "
     "n_tokens bigint, crc32 bigint, doc_ids array<bigint>"
 )
+_STREAM_ORDER = ("draw", "doc_id", "tokens")
 
 
-def _lay_out(docs: DataFrame, rank_file: bytes, key: int) -> DataFrame:
+def _in_stretches(rows: DataFrame, n_ranges: int, *stretch_keys: str) -> DataFrame:
+    """Add the ``stretch`` of rows that have a ``copy`` number, and their ``offset`` in it."""
+    in_stretch = Window.partitionBy(*stretch_keys).orderBy(*_STREAM_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.sum(F.length("tokens")).over(in_stretch) - F.length("tokens")
+    return rows.withColumns({"stretch": F.expr(f"bigint(copy) * {n_ranges} + part"), "offset": offset})
+
+
+def _first_copies(encoded: DataFrame, n_ranges: int, key: int) -> DataFrame:
+    """Each distinct row once, in its place, with the total of its ``n_copies``."""
+    drawn = encoded.selectExpr("*", f"shiftrightunsigned(xxhash64({key}L, doc_id, tokens), 1) AS draw")
+    ranged = drawn.selectExpr("*", f"int(draw DIV {(2**63 - 2) // n_ranges + 1}) AS part")
+    equal = Window.partitionBy("part", *_STREAM_ORDER).orderBy("part")
+    numbered = ranged.repartitionById(n_ranges, "part").withColumns(
+        {"copy": F.row_number().over(equal), "n_copies": F.sum("n_copies").over(equal)}
+    )
+    return _in_stretches(numbered.where("copy = 1"), n_ranges, "part")
+
+
+def _further_copies(firsts: DataFrame, n_ranges: int) -> DataFrame:
+    """The other copies, in their places.
+
+    Block ``b`` makes copies ``b² + 1`` to ``(b + 1)²``, so no task handles much more than the root of their number.
+    """
+    blocks = firsts.where("n_copies > 1").selectExpr("*", "explode(sequence(1, ceil(sqrt(n_copies)) - 1)) AS block")
+    numbers = F.expr("explode(sequence(block * block + 1, least((block + 1) * (block + 1), n_copies)))")
+    copies = blocks.repartition(n_ranges, "part", "block").withColumn("copy", numbers)
+    return _in_stretches(copies, n_ranges, "part", "block", "copy")
+
+
+def _lay_out(docs: DataFrame, rank_file: bytes, key: int, store: Store) -> DataFrame:
     """The ``tokens`` of each row, the ``stretch`` of the stream that it is in, and its ``offset`` there in bytes.
 
     The stream holds the first copies of all documents in the order of a keyed hash, then all second copies, and so
     on. A stretch is one copy of one range of that hash, so the order does not depend on how many ranges there are.
     """
-    n_ranges = task_count(docs)
-    encoded = docs.select(F.col("doc_id").cast("bigint"), packed_tokens(docs.sparkSession, rank_file).alias("tokens"))
-    drawn = encoded.selectExpr("*", f"shiftrightunsigned(xxhash64({key}L, doc_id, tokens), 1) AS draw")
-    ranged = drawn.selectExpr("*", f"int(draw DIV {(2**63 - 2) // n_ranges + 1}) AS part")
-    copies = Window.partitionBy("part", "draw").orderBy("doc_id")
-    in_stretch = Window.partitionBy("part", "copy").orderBy("draw")
-    return (
-        ranged.repartitionById(n_ranges, "part")
-        .withColumn("copy", F.row_number().over(copies))
-        .select(
-            "doc_id",
-            "tokens",
-            (F.col("copy").cast("bigint") * n_ranges + F.col("part")).alias("stretch"),
-            (F.sum(F.length("tokens")).over(in_stretch) - F.length("tokens")).alias("offset"),
-        )
-    )
+    n_ranges, columns = task_count(docs), ("doc_id", "tokens", "stretch", "offset")
+    firsts = store(_first_copies(encode_documents(docs, rank_file), n_ranges, key))
+    return firsts.select(*columns).union(store(_further_copies(firsts, n_ranges).select(*columns)))
 
 
 def _pieces(placed: DataFrame, layout: ShardLayout) -> DataFrame:
@@ -128,7 +145,7 @@ def write_token_shards(
     filesystem.make_folder(spark, f"{folder}/index")
 
     with scratch_tables(spark) as store:
-        laid_out = store(_lay_out(docs, rank_file, key))
+        laid_out = _lay_out(docs, rank_file, key, store)
         sizes = aggregate(laid_out, ["stretch"], "sum(length(tokens)) AS size")
         stretches = store(running_totals(sizes, ["size"], "stretch"))
         token_type = encoder.token_type
