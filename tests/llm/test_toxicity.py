@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import by_id, documents, table, with_clashes, words
-from wearline.llm.ftrl import Ftrl
+from wearline.llm.ftrl import Ftrl, pack_features, unpack_features
 from wearline.llm.toxicity import WordFeatures, fit_toxicity, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
@@ -31,6 +31,11 @@ def test_updates_follow_the_per_coordinate_rule():
     assert learner.weights(*state) == pytest.approx(list(map(weight, range(6))))
 
 
+@pytest.mark.parametrize("features", [[], [0], [0, 1, 255, 256, 70_000, 2**31 - 1], list(range(0, 90_000, 3))])
+def test_packed_features_come_back_unchanged(features):
+    assert unpack_features(pack_features(np.array(features, np.int64))).tolist() == features
+
+
 def made_up_text(n: int) -> str:
     """Every text has both halves of an invented slur; only in each fourth do they stand one word apart."""
     text = words(30, n)

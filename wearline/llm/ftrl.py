@@ -10,11 +10,13 @@ features thus get past the L1 penalty from few examples, while those common to b
 """
 
 import math
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,6 +76,18 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
+def pack_features(features: np.ndarray) -> bytes:
+    """Ascending features in under two bytes each: their gaps, with the bytes grouped by significance and deflated."""
+    gaps = np.diff(features, prepend=0).astype("<u4")
+    return zlib.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_features(packed: bytes) -> np.ndarray:
+    """The inverse of ``pack_features``."""
+    gaps = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4")
+    return np.cumsum(gaps, dtype=np.int32)
+
+
 def _over_shards(shards: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, *merged: str) -> pa.Table:
     """What all shards say of each ``feature``. It passes through a table, so that its shuffle files are freed."""
     by_shard = shards.groupBy("shard").applyInArrow(function, f"feature bigint, {schema}")
@@ -82,16 +96,16 @@ def _over_shards(shards: DataFrame, function: Callable[[pa.Table], pa.Table], sc
 
 
 def _count_shard(examples: pa.Table) -> pa.Table:
-    features = examples["features"].combine_chunks()
-    occurrences = features.flatten().to_numpy()
-    is_positive = np.repeat(examples["label"].to_numpy() == 1, features.value_lengths())
+    features = list(map(unpack_features, examples["features"].to_pylist()))
+    occurrences = np.concatenate(features)
+    is_positive = np.repeat(examples["label"].to_numpy() == 1, list(map(len, features)))
     support = np.bincount(occurrences)
     positives, seen = np.bincount(occurrences[is_positive], minlength=len(support)), np.flatnonzero(support)
     return pa.table({"feature": seen, "support": support[seen], "positives": positives[seen]})
 
 
-def _feature_values(shards: DataFrame, n_features: int, learner: Ftrl) -> np.ndarray:
-    """The log-count ratio of each feature; 0 for those without enough support, and 1 for the intercept."""
+def _log_count_ratios(shards: DataFrame, n_features: int, learner: Ftrl) -> np.ndarray:
+    """The value of each feature; 0 for those without enough support, and 1 for the intercept."""
     sums = ("sum(support) AS support", "sum(positives) AS positives")
     counts = _over_shards(shards, _count_shard, "support bigint, positives bigint", *sums)
     features, support, positives = (column.to_numpy() for column in counts.columns)
@@ -104,35 +118,36 @@ def _feature_values(shards: DataFrame, n_features: int, learner: Ftrl) -> np.nda
 
 
 def _learn_shard(
-    learner: Ftrl, values: np.ndarray, start_z: np.ndarray, start_root: np.ndarray, examples: pa.Table
+    learner: Ftrl, has_value: np.ndarray, values: np.ndarray, start: np.ndarray, examples: pa.Table
 ) -> pa.Table:
-    z, root = start_z.copy(), start_root.copy()
-    order, labels = np.argsort(examples["draw"].to_numpy()), examples["label"].to_numpy()
-    present = (example.values.to_numpy() for example in examples["features"])
-    features = [found[values[found] != 0] for found in present]
-    for index in np.tile(order, learner.passes):
+    """Features are numbered by their place among the set bits of ``has_value``, here and in the result."""
+    is_active = np.unpackbits(has_value).view(bool)
+    places = np.cumsum(is_active, dtype=np.int32) - 1
+    features = [places[found[is_active[found]]] for found in map(unpack_features, examples["features"].to_pylist())]
+    state, labels = start.copy(), examples["label"].to_numpy()
+    for index in np.tile(np.argsort(examples["draw"].to_numpy()), learner.passes):
         active = features[index].astype(np.intp)
-        learner.learn(z, root, active, labels[index], values[active])
-    touched = np.flatnonzero((z != start_z) | (root != start_root))
-    changes = {"z": z[touched] - start_z[touched], "root": root[touched] - start_root[touched]}
-    return pa.table({"feature": touched} | {k: np.rint(v / _RESOLUTION).astype(np.int64) for k, v in changes.items()})
+        learner.learn(*state, active, labels[index], values[active])
+    touched = np.flatnonzero((state != start).any(axis=0))
+    z, root = np.rint((state - start).take(touched, axis=1) / _RESOLUTION).astype(np.int64)
+    return pa.table({"feature": touched, "z": z, "root": root})
 
 
-def _mean_changes(shards: DataFrame, learner: Ftrl, values: np.ndarray, z: np.ndarray, root: np.ndarray) -> pa.Table:
-    """One round."""
-    state = shards.sparkSession.sparkContext.broadcast((values, z, root))
+def _learn_round(shards: DataFrame, learner: Ftrl, values: Broadcast, state: np.ndarray) -> None:
+    """Add the shards' mean changes to ``state``, whose rows are ``z`` and ``root``."""
+    start = shards.sparkSession.sparkContext.broadcast(state)
 
     def learn(examples: pa.Table) -> pa.Table:
-        return _learn_shard(learner, *state.value, examples)
+        return _learn_shard(learner, *values.value, start.value, examples)
 
-    means = ("sum(z) / count(*) AS z", "sum(root) / count(*) AS root")
-    result = _over_shards(shards, learn, "z bigint, root bigint", *means)
-    state.destroy()
-    return result
+    means = _over_shards(shards, learn, "z bigint, root bigint", "sum(z) / count(*) z", "sum(root) / count(*) root")
+    start.destroy()
+    touched, *changes = (column.to_numpy() for column in means.columns)
+    state[:, touched] += np.stack(changes) * _RESOLUTION
 
 
 def fit_ftrl(examples: DataFrame, n_features: int, learner: Ftrl = Ftrl()) -> SparseWeights:
-    """Fit on a stored table of ``features``, a 0/1 ``label`` and ``draw``. The weights include the values.
+    """Fit on a stored table of packed ``features``, a 0/1 ``label`` and ``draw``. The weights include the values.
 
     The features of an example are distinct integers below ``n_features``, and ``INTERCEPT`` is one of them. ``draw``
     is a hash that decides its shard and turn. Only three numbers per feature are collected and broadcast. Without
@@ -142,13 +157,13 @@ def fit_ftrl(examples: DataFrame, n_features: int, learner: Ftrl = Ftrl()) -> Sp
     ship_library(spark)
     n_shards = max(1, math.ceil(examples.count() / learner.shard_size))
     sharded = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards)).cast("int"))
-    z, root = np.zeros(n_features, np.float32), np.zeros(n_features, np.float32)
     with cached(sharded.repartitionById(n_shards, "shard")) as shards:
-        values = _feature_values(shards, n_features, learner)
+        ratios = _log_count_ratios(shards, n_features, learner)
+        active = np.flatnonzero(ratios)
+        values = spark.sparkContext.broadcast((np.packbits(ratios != 0), ratios[active]))
+        state = np.zeros((2, len(active)), np.float32)
         for _ in range(learner.rounds):
-            changes = _mean_changes(shards, learner, values, z, root)
-            touched = changes["feature"].to_numpy()
-            z[touched] += changes["z"].to_numpy() * _RESOLUTION
-            root[touched] += changes["root"].to_numpy() * _RESOLUTION
-    weights = learner.weights(z, root) * values
-    return SparseWeights(np.flatnonzero(weights), weights[weights != 0])
+            _learn_round(shards, learner, values, state)
+        values.destroy()
+    weights = learner.weights(*state) * ratios[active]
+    return SparseWeights(active[weights != 0], weights[weights != 0])

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.llm.execution import bounded_sample, map_texts, scratch_tables
-from wearline.llm.ftrl import INTERCEPT, Ftrl, SparseWeights, fit_ftrl, sigmoid
-from wearline.llm.texts import Spans, TextBatch, byte_class, chain, lists, run_starts, window_hashes
+from wearline.llm.ftrl import INTERCEPT, Ftrl, SparseWeights, fit_ftrl, pack_features, sigmoid
+from wearline.llm.texts import Spans, TextBatch, byte_class, chain, run_starts, window_hashes
 from wearline.operators.relational import aggregate
 
 _WORD_BYTES = byte_class(r"[0-9a-z\x80-\xFF]")
@@ -73,9 +74,10 @@ class ToxicityModel:
     sparse: SparseWeights
 
 
-def _feature_lists(features: WordFeatures, texts: pa.Array) -> pa.Array:
+def _packed_features(features: WordFeatures, texts: pa.Array) -> pa.Array:
     owners, found = features.counted(*features.of(texts))
-    return lists(np.searchsorted(owners, np.arange(len(texts) + 1)), found.astype(np.int32))
+    bounds = pairwise(np.searchsorted(owners, np.arange(len(texts) + 1)))
+    return pa.array([pack_features(found[start:end]) for start, end in bounds], pa.binary())
 
 
 def _scores(shared: Broadcast, texts: pa.Array) -> pa.Array:
@@ -107,7 +109,7 @@ def fit_toxicity(
         chosen = bounded_sample(store(aggregate(usable, ["doc_id"], "int(max(toxic)) AS label")), max_examples, seed)
         rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         texts = aggregate(rows, ["doc_id", "label", "draw"], "max(text) AS text")
-        found = map_texts(docs.sparkSession, partial(_feature_lists, features), "array<int>")
+        found = map_texts(docs.sparkSession, partial(_packed_features, features), "binary")
         examples = store(texts.select("label", "draw", found.alias("features")))
         return ToxicityModel(features, fit_ftrl(examples, features.size, learner))
 
