@@ -12,7 +12,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearline.llm.byte_pairs import encode_documents, load_encoder
@@ -161,4 +161,9 @@ def write_token_shards(
             index = in_order.mapInArrow(partial(_write_shards, folder, layout), INDEX)
             write_table(index, f"{folder}/index/{first:08d}")
     write_layout(folder, layout)
+    return read_index(spark, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index that ``write_token_shards`` has stored with the shards in ``folder``."""
     return spark.read.schema(INDEX).parquet(f"{folder}/index", recursiveFileLookup=True)
