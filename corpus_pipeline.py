@@ -6,19 +6,24 @@ the first stage; repeated rows, and rows without a ``doc_id``, in the second. A
 training, and a null ``source`` is a source of its own.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import quoted
 from wearline.llm.decontamination import find_benchmark_passages
-from wearline.llm.execution import stored
+from wearline.llm.execution import write_table
 from wearline.llm.language import fit_language_identifier, identify_languages
 from wearline.llm.mixing import cyclic_weights, mix_sources
 from wearline.llm.near_duplicates import drop_near_duplicates
 from wearline.llm.queries import RANK_FILE, SOURCE_WEIGHTS, read_corpus_table
-from wearline.llm.token_shards import write_token_shards
+from wearline.llm.stage_outputs import complete_output, write_once
+from wearline.llm.token_shards import read_index, write_token_shards
 from wearline.llm.tokenizer_files import read_vocabulary
-from wearline.session import work_folder
+from wearline.session import build_session, work_folder
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
@@ -69,9 +74,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, shard_folder: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet, and the next one reads that."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir))
-    return write_training_shards(spark, docs, sf_dir, shard_folder)
+def _write_stage(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str) -> None:
+    write_table(stage(docs.sparkSession, docs, sf_dir), path)
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is written as Parquet, and the next one reads that.
+
+    The results lie in ``folder``, by default a new one in the shared folder, under the names of their stages. A run
+    with the same folder skips the stages that are complete, so other tables need another folder.
+    """
+    folder, docs = folder or work_folder(spark, "corpus"), read_corpus_table(spark, sf_dir)
+    *filters, (last_name, last_stage) = STAGES
+    for name, stage in filters:
+        docs = spark.read.parquet(write_once(spark, f"{folder}/{name}", partial(_write_stage, stage, docs, sf_dir)))
+    return read_index(spark, write_once(spark, f"{folder}/{last_name}", partial(last_stage, spark, docs, sf_dir)))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage has left and where they are."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="a folder that all executors share")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    index = run(spark, arguments.data, arguments.output)
+    for name, _ in STAGES:
+        path = complete_output(spark, f"{arguments.output}/{name}")
+        rows = index if name == STAGES[-1][0] else spark.read.parquet(path)
+        print(name, rows.count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
