@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import prose, table, with_clashes
 from wearline.llm.execution import stored
+from wearline.llm.shard_files import read_sequences
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = prose(16, 999)
@@ -44,6 +47,31 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {doc_id for row in index for doc_id in row.doc_ids} == set(mixed)
 
 
+def test_a_run_that_was_cut_off_repeats_only_the_unfinished_stage(spark, tmp_path, monkeypatch, capsys):
+    write_tables(spark, tmp_path, [(n, prose(20, n), "north", "a", 0) for n in range(4)])
+    calls = []
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(*arguments):
+        calls.append("shards")
+        corpus_pipeline.write_training_shards(*arguments)
+        if calls.count("shards") == 1:
+            raise ConnectionError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("shards", fail_once)])
+    command = ["--data", str(tmp_path), "--output", f"{tmp_path}/out"]
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.main(command)
+    corpus_pipeline.main(command)
+    even, shards = (line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert (even[:2], shards[:2], len(list(read_sequences(shards[2])))) == (["even", "2"], ["shards", "1"], 1)
+    assert sorted(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").first().doc_ids) == [0, 2]
+    assert calls == ["even", "shards", "shards"]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -69,6 +69,7 @@ def test_held_out_toxic_documents_score_higher(run):
     clean, toxic = ([row.score for row in rows if row.held_out and row.toxic == label] for label in (0, 1))
     assert share(high > low for high in toxic for low in clean) > 0.85
     assert share(score >= 0.5 for score in clean) < 0.03
+    assert share(score >= 0.5 for score in toxic) > 0.6
 
 
 def test_held_out_languages_are_right_and_kept(run):
