@@ -2,7 +2,7 @@
 
 import random
 
-from tests.llm.corpora import by_id, documents, prose, table, with_clashes
+from tests.llm.corpora import by_id, documents, prose, table, with_clashes, words
 from wearline.llm.repeated_spans import SpanRule, remove_repeated_spans
 
 
@@ -56,5 +56,38 @@ def test_odd_rows_and_a_passage_that_starts_within_a_sentence(spark, as_if_large
     assert (first.run, first["_key_hash"]) == ("run", "_key_hash")
 
 
+def test_a_passage_goes_from_51_words_on_even_without_a_run_of_sentences(spark):
+    passage = " ".join(" ".join(words(n, seed=n)) + "." for n in (29, 6, 16))
+    shorter = passage.partition(" ")[2]
+    texts = [f"One. {passage} Two.", f"Né 😀 {passage} Three.", f"Four {shorter} Five."]
+    first, quoting, too_short = by_id(remove_repeated_spans(documents(spark, texts)))
+
+    assert (first.text, too_short.text) == (texts[0], texts[2])
+    assert (quoting.text, quoting.n_removed, quoting.removed_spans) == ("Né 😀 Three.", 3, [(5, 5 + len(passage))])
+
+
+def test_removes_exactly_the_words_of_every_non_first_window(spark, as_if_large):
+    draw, source = random.Random(2), words(4000, 3) + ["la"] * 70 + words(4000, 4)
+    corpus = [["solo", *words(60, 5), "again", *words(60, 5), "over"]]
+    for n in range(150):
+        starts = draw.sample(range(len(source)), 2)
+        one, other = (source[start : start + draw.randint(45, 90)] for start in starts)
+        earlier = draw.choice(corpus)[draw.randint(1, 40) :][: draw.randint(49, 54)]
+        corpus.append([f"start{n}", *one, *other, f"middle{n}", *earlier, f"end{n}"])
+
+    seen, expected = set(), []
+    for text in corpus:
+        removed = set()
+        for first in range(len(text) - 50):
+            window = tuple(text[first : first + 51])
+            removed.update(range(first, first + 51) if window in seen else ())
+            seen.add(window)
+        expected.append(([word for at, word in enumerate(text) if at not in removed], bool(removed)))
+
+    rows = by_id(remove_repeated_spans(documents(spark, map(" ".join, corpus))))
+    assert [(row.text.split(), row.n_removed > 0) for row in rows] == expected
+    assert 50 < sum(row.n_removed for row in rows) < len(corpus)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()

@@ -34,7 +34,7 @@ def _in_fold(n_folds: int, fold: int) -> Column:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the runs of sentences that the corpus holds earlier, and what was removed."""
+    """Every document's text without the sentences and passages that the corpus holds earlier, and what was removed."""
     cleaned = remove_repeated_spans(read_corpus_table(spark, data_dir).select("doc_id", "text"))
     return cleaned.selectExpr("doc_id", "n_sentences", "n_removed", "n_removed > 0 AS changed", "removed_spans", "text")
 

@@ -1,15 +1,14 @@
-"""Substring deduplication: remove runs of sentences that the corpus already holds at an earlier place."""
+"""Substring deduplication: remove runs of sentences and long passages that the corpus holds at an earlier place."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearline.llm.execution import map_texts, scratch_tables, stored, with_fields
+from wearline.llm.execution import Store, bloom_filtered, map_texts, scratch_tables, stored, with_fields
 from wearline.llm.spans import SPAN_LIST, character_spans, covered, cut_out, merge_marked
 from wearline.llm.texts import (
     Spans,
@@ -18,41 +17,32 @@ from wearline.llm.texts import (
     chain,
     distinct,
     group_sums,
-    lists,
     offsets_of,
     ranges,
     struct,
 )
+from wearline.llm.word_windows import HashedRanges, find_windows
 from wearline.operators.joins import join_lookup, join_skewed
 from wearline.operators.relational import aggregate
 from wearline.session import unique_name
 
 _STOPS, _CLOSERS, _LINE_FEED = byte_class(r"[.!?]"), byte_class(r"""["')\]]"""), byte_class(r"\n")
+_HASHES = "runs array<bigint>, blocks array<bigint>, anchors array<bigint>"
 _RESULT = f"text string, n_sentences bigint, n_removed bigint, removed_spans {SPAN_LIST}"
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of consecutive sentences are long enough that a repeat is no coincidence.
+    """Which runs of consecutive sentences, and which passages, are long enough that a repeat is no coincidence.
 
     A run needs ``min_sentences`` sentences with ``min_words`` words in all, or else ``ample_words`` words.
+    A passage may start and end anywhere in a sentence, and needs ``passage_words`` words.
     """
 
     min_sentences: int = 3
     min_words: int = 20
     ample_words: int = 32
-
-
-@dataclass(frozen=True)
-class _Runs:
-    """The hashed runs ``firsts[i]:ends[i]`` of a batch's sentences, and whether each is new within its text."""
-
-    sentences: Spans
-    firsts: np.ndarray
-    ends: np.ndarray
-    owners: np.ndarray
-    hashes: np.ndarray
-    is_new: np.ndarray
+    passage_words: int = 51
 
 
 def _sequence_hashes(hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -72,14 +62,11 @@ def _sentence_bounds(batch: TextBatch, words: Spans) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
-def _find_runs(batch: TextBatch, rule: SpanRule) -> _Runs:
+def _find_runs(words: Spans, hashes: np.ndarray, bounds: np.ndarray, rule: SpanRule) -> HashedRanges:
     """The shortest run that starts with each sentence and the shortest that ends with it.
 
     Every longer run is a union of these, so no other needs to be hashed.
     """
-    words = batch.runs()
-    bounds = _sentence_bounds(batch, words)
-    sentences = Spans(words.starts[bounds[:-1]], words.ends[bounds[1:] - 1], np.searchsorted(bounds, words.offsets))
     index, counts = np.arange(len(bounds)), (rule.min_words, rule.ample_words)
     least_on, ample_on = (np.searchsorted(bounds, bounds + n) for n in counts)
     least_back, ample_back = (np.searchsorted(bounds, bounds - n, "right") - 1 for n in counts)
@@ -88,63 +75,116 @@ def _find_runs(batch: TextBatch, rule: SpanRule) -> _Runs:
     in_batch = (firsts >= 0) & (ends < len(bounds))
     firsts, ends = np.divmod(distinct((firsts * len(bounds) + ends)[in_batch]), len(bounds))
 
-    owners = sentences.owners
+    owners = words.owners[bounds[:-1]]
     in_one_text = owners[firsts] == owners[ends - 1]
     firsts, ends = firsts[in_one_text], ends[in_one_text]
-    hashes = _sequence_hashes(_sequence_hashes(batch.hashes(words), bounds[:-1], bounds[1:]), firsts, ends)
-    is_new = np.zeros(len(hashes), bool)
-    is_new[np.unique(chain(hashes, owners[firsts].astype(np.uint64)), return_index=True)[1]] = True
-    return _Runs(sentences, firsts, ends, owners[firsts], hashes, is_new)
+    run_hashes = _sequence_hashes(_sequence_hashes(hashes, bounds[:-1], bounds[1:]), firsts, ends)
+    return HashedRanges(bounds[firsts], bounds[ends], owners[firsts], run_hashes)
 
 
-def _run_hashes(rule: SpanRule, texts: pa.Array) -> pa.Array:
-    runs = _find_runs(TextBatch.of(texts).lower_ascii(), rule)
-    offsets = np.searchsorted(runs.owners[runs.is_new], np.arange(len(texts) + 1))
-    return lists(offsets, runs.hashes[runs.is_new].view(np.int64))
+def _read_words(texts: pa.Array) -> tuple[TextBatch, Spans, np.ndarray]:
+    batch = TextBatch.of(texts).lower_ascii()
+    words = batch.runs()
+    return batch, words, batch.hashes(words)
 
 
-def _remove_runs(rule: SpanRule, texts: pa.Array, seen_before: pa.ListArray) -> pa.Array:
-    batch = TextBatch.of(texts).lower_ascii()
-    runs = _find_runs(batch, rule)
-    holders = np.repeat(np.arange(len(texts), dtype=np.uint64), pc.list_value_length(seen_before).fill_null(0))
-    seen = chain(seen_before.flatten().to_numpy().view(np.uint64), holders)
-    is_seen = pc.is_in(chain(runs.hashes, runs.owners.astype(np.uint64)), pa.array(seen))
-    is_repeat = ~runs.is_new | is_seen.to_numpy(zero_copy_only=False)
-
-    sentences = runs.sentences
-    is_removed = covered(runs.firsts[is_repeat], runs.ends[is_repeat], len(sentences.starts))
-    spans = character_spans(batch, sentences, merge_marked(is_removed, sentences.offsets))
+def _hash_runs_and_blocks(rule: SpanRule, texts: pa.Array) -> pa.Array:
+    batch, words, hashes = _read_words(texts)
+    runs = _find_runs(words, hashes, _sentence_bounds(batch, words), rule)
+    _, blocks = find_windows(hashes, words.owners, rule.passage_words)
+    is_new = blocks.is_new()
+    return struct(
+        runs=runs.by_text(runs.hashes, runs.is_new(), len(texts)),
+        blocks=blocks.by_text(blocks.hashes, is_new, len(texts)),
+        anchors=blocks.by_text(blocks.anchors, is_new, len(texts)),
+    )
+
+
+def _hash_windows(rule: SpanRule, texts: pa.Array, wanted_blocks: pa.ListArray) -> pa.Array:
+    _, words, hashes = _read_words(texts)
+    windows, blocks = find_windows(hashes, words.owners, rule.passage_words)
+    is_wanted = np.repeat(blocks.is_among(wanted_blocks), blocks.n_windows)
+    return windows.by_text(windows.hashes, is_wanted & windows.is_new(), len(texts))
+
+
+def _remove_repeats(rule: SpanRule, texts: pa.Array, seen_before: pa.ListArray) -> pa.Array:
+    batch, words, hashes = _read_words(texts)
+    bounds = _sentence_bounds(batch, words)
+
+    def repeated_words(pieces: HashedRanges) -> np.ndarray:
+        is_repeat = ~pieces.is_new() | pieces.is_among(seen_before)
+        return covered(pieces.firsts[is_repeat], pieces.ends[is_repeat], len(hashes))
+
+    windows, blocks = find_windows(hashes, words.owners, rule.passage_words)
+    in_passage = repeated_words(windows) | repeated_words(blocks)
+    in_run = repeated_words(_find_runs(words, hashes, bounds, rule))
+    # A few words beside a repeated run may agree by chance, which is no reason to break up their sentence.
+    rests = merge_marked(in_passage & ~in_run, words.offsets)
+    is_long = rests.ends - rests.starts >= min(rule.min_words, rule.passage_words)
+    lengths = np.diff(bounds)
+    in_whole_sentence = np.repeat(group_sums(in_run | in_passage, bounds) == lengths, lengths)
+    is_removed = in_whole_sentence | covered(rests.starts[is_long], rests.ends[is_long], len(hashes))
+
+    spans = character_spans(batch, words, merge_marked(is_removed, words.offsets))
+    sentence_offsets = np.searchsorted(bounds, words.offsets)
     return struct(
         text=cut_out(texts, spans),
-        n_sentences=sentences.counts,
-        n_removed=group_sums(is_removed, sentences.offsets),
+        n_sentences=np.diff(sentence_offsets),
+        n_removed=group_sums(group_sums(is_removed, bounds) > 0, sentence_offsets),
         removed_spans=spans,
     )
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` comes with more than one ``doc_id``, and the smallest of these as ``first_id``."""
+    holders = aggregate(rows, [key], "min(doc_id) AS first_id", "max(doc_id) AS last_id")
+    return join_skewed(rows, holders.where("first_id < last_id").drop("last_id"), [key])
+
+
+def _later_holders(hashed: DataFrame, column: str) -> DataFrame:
+    """Each ``doc_id`` with every ``hash`` of its array ``column`` that a smaller one holds too."""
+    shared = _shared(hashed.selectExpr("doc_id", f"explode({column}) AS hash"), "hash")
+    return shared.where("doc_id > first_id").select("doc_id", "hash")
+
+
+def _unsettled_windows(texts: DataFrame, hashed: DataFrame, rule: SpanRule, store: Store) -> DataFrame:
+    """The hashes of the ``windows`` that may be shared although their blocks differ.
+
+    Such blocks have the same anchor. Only the first holder of each is needed, since in all others it is a repeat.
+    """
+    blocks = hashed.selectExpr("doc_id", "inline(arrays_zip(blocks, anchors)) AS (block, anchor)")
+    originals = store(aggregate(blocks, ["block", "anchor"], "min(doc_id) AS doc_id"))
+    wanted = store(aggregate(_shared(originals, "anchor"), ["doc_id"], "collect_set(block) AS wanted"))
+    holders = join_lookup(bloom_filtered(texts, wanted, "doc_id"), wanted, ["doc_id"])
+    windows = map_texts(texts.sparkSession, partial(_hash_windows, rule), "array<bigint>", "wanted")
+    return holders.select("doc_id", windows.alias("windows"))
+
+
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove from ``text`` every sentence that lies in a run which also occurs at an earlier place.
+    """Remove from ``text`` every run of sentences and every passage that also occurs at an earlier place.
 
     A sentence ends at a line feed, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps one closing quote
-    or bracket. Runs are compared by a 64-bit hash of their words, whatever the white space and the case of A to Z.
-    Earlier means in a document with a smaller ``doc_id``, or starting further up in the same text.
-
-    Adds ``n_sentences``, ``n_removed`` and ``removed_spans``, the merged ranges of the original text in code points.
-    A null text stays null. Rows that share a ``doc_id`` take nothing from each other, and a row without one is
-    compared only with itself.
+    or bracket. A passage is cut out to the word, also from within a sentence; only where it reaches fewer than
+    ``min_words`` words beyond a removed run does the sentence at its edge stay whole. Both are compared by a 64-bit
+    hash of their words, whatever the white space and the case of A to Z. Earlier means in a document with a smaller
+    ``doc_id``, or starting further up in the same text.
+
+    Adds ``n_sentences``, ``n_removed`` for those removed whole or in part, and ``removed_spans``, the merged ranges
+    of the original text in code points. A null text stays null. Rows that share a ``doc_id`` take nothing from each
+    other, and a row without one is compared only with itself.
     """
     spark, seen_before = docs.sparkSession, unique_name("seen_before")
     with scratch_tables(spark) as store:
-        hashes = map_texts(spark, partial(_run_hashes, rule), "array<bigint>")
-        runs = store(docs.where("doc_id IS NOT NULL").select("doc_id", hashes.alias("runs")))
-        runs = runs.selectExpr("doc_id", "explode(runs) AS run")
-        holders = aggregate(runs, ["run"], "min(doc_id) AS first_id", "max(doc_id) AS last_id")
-        shared = holders.where("first_id < last_id").drop("last_id")
-        repeats = join_skewed(runs, shared, ["run"]).where("doc_id > first_id")
-        by_document = stored(aggregate(repeats, ["doc_id"], f"collect_set(run) AS {seen_before}"))
+        texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+        hashed = store(with_fields(texts, map_texts(spark, partial(_hash_runs_and_blocks, rule), _HASHES)).drop("text"))
+        unsettled = store(_unsettled_windows(texts, hashed, rule, store))
+        # One kind at a time, so that the shuffle files of each are freed before the next.
+        kinds = ((hashed, "runs"), (hashed, "blocks"), (unsettled, "windows"))
+        repeats = reduce(DataFrame.unionByName, (store(_later_holders(*kind)) for kind in kinds))
+        by_document = stored(aggregate(repeats, ["doc_id"], f"collect_set(hash) AS {seen_before}"))
 
     result = unique_name("result")
     marked = join_lookup(docs, by_document, ["doc_id"], "left")
-    cleaned = marked.withColumn(result, map_texts(spark, partial(_remove_runs, rule), _RESULT, seen_before))
+    cleaned = marked.withColumn(result, map_texts(spark, partial(_remove_repeats, rule), _RESULT, seen_before))
     keeping_nulls = F.col(result).withField("text", F.when(F.col("text").isNotNull(), F.col(f"{result}.text")))
     return with_fields(cleaned, keeping_nulls).drop(result, seen_before)
