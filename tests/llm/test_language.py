@@ -60,6 +60,30 @@ def test_a_pruned_model_keeps_its_bound_and_still_sums_to_one(counts):
     assert after_context[1:].sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_a_large_language_does_not_prune_a_small_one_away(spark):
+    rows = [(prose(2000, seed), "north") for seed in range(100)] + [(prose(16, 1, "south"), "south")]
+    identifier = fit_language_identifier(table(spark, rows, LABELLED), max_grams=600)
+    found = by_id(identify_languages(documents(spark, [prose(40, 900), prose(40, 901, "south")]), identifier))
+
+    assert [row.lang_pred for row in found] == ["north", "south"]
+    assert sum(len(model.shares.hashes) for model in identifier.models.values()) <= 600
+
+
+def test_languages_share_the_bound_and_none_is_dropped_silently(spark):
+    rows = [(prose(20_000, 1), "north"), ("Belmé dorvin.", "south")]
+    uneven = count_grams(table(spark, rows, LABELLED), F.lit(False))
+
+    def sizes(max_grams: int) -> list[int]:
+        return [len(model.shares.hashes) for model in estimate_models(uneven, max_grams).values()]
+
+    large, small = sizes(10**6)
+    assert sizes(large + small) == [large, small]
+    pruned, whole = sizes(large // 2)
+    assert whole == small and large // 4 < pruned <= large // 2 - small
+    with pytest.raises(ValueError, match="leaves no model"):
+        sizes(1)
+
+
 def test_known_languages_are_named_and_anything_else_is_rejected(spark):
     rows = [(prose(20 + seed % 90, seed, lang), lang) for seed in range(150) for lang in ("north", "south")]
     identifier = fit_language_identifier(table(spark, [*rows, rows[0], (None, "north"), ("xyz", None)], LABELLED))

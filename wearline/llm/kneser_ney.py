@@ -6,6 +6,7 @@ A text is read as its letters in lower case, with one space for any run of other
 
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
@@ -140,22 +141,35 @@ def _all_orders(counts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def _least_frequency(grams: DataFrame, max_grams: int) -> int:
-    """The smallest power of two that at most ``max_grams`` n-grams reach."""
-    n_kept = 0
-    magnitudes = grams.groupBy(F.length(F.bin("frequency"))).count().collect()
-    for n_bits, n_grams in sorted(magnitudes, reverse=True):
-        n_kept += n_grams
-        if n_kept > max_grams:
-            return 2**n_bits
-    return 1
+def _is_kept(grams: DataFrame, max_grams: int) -> Column:
+    """Whether an n-gram reaches the floor of its language, which is as low as its part of ``max_grams`` allows.
+
+    Languages have equal parts, and what a smaller one does not use passes to the larger ones.
+    """
+    # By the frequency's power of two, then shorter first, so that no n-gram outranks its suffix.
+    rank = ORDER * F.length(F.bin("frequency")) - F.col("order")
+    sizes = defaultdict(dict)
+    for lang, level, n_grams in grams.groupBy("lang", rank).count().collect():
+        sizes[lang][level] = n_grams
+
+    floors, n_free = {}, max_grams
+    for lang in sorted(sizes, key=lambda lang: (sum(sizes[lang].values()), lang)):
+        levels = sorted(sizes[lang], reverse=True)
+        n_kept = np.cumsum([sizes[lang][level] for level in levels])
+        last = np.searchsorted(n_kept, n_free // (len(sizes) - len(floors)), "right") - 1
+        if last < 0:
+            raise ValueError(f"max_grams = {max_grams} leaves no model for {lang!r}, one of {len(sizes)} languages.")
+        floors[lang], n_free = levels[last], n_free - int(n_kept[last])
+    by_language = F.create_map(*(F.lit(item) for entry in floors.items() for item in entry)).cast("map<string,int>")
+    return rank >= F.try_element_at(by_language, F.col("lang"))
 
 
 def estimate_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
     """A model for each language of ``count_grams``, with one discount per order from the counts of counts.
 
-    All counts enter the estimates. The models then keep at most ``max_grams`` n-grams between them, the most frequent
-    ones; the share of any other passes to the next lower order, so that probabilities still sum to one.
+    All counts enter the estimates. The models then keep at most ``max_grams`` n-grams between them, each language its
+    own most frequent ones; the share of any other passes to the next lower order, so that probabilities still sum to
+    one. Raises ``ValueError`` if ``max_grams`` is too small to give every language a model.
     """
     with scratch_tables(counts.sparkSession) as store:
         grams = store(_all_orders(counts))
@@ -164,7 +178,7 @@ def estimate_models(counts: DataFrame, max_grams: int) -> dict[str, CharacterMod
         kept = (
             grams.withColumn("context", F.expr(f"gram & (shiftleft(1L, {_BITS} * (order - 1)) - 1)"))
             .withColumn("total", F.sum("n").over(Window.partitionBy("lang", "context")))
-            .where(F.col("frequency") >= _least_frequency(grams, max_grams))
+            .where(_is_kept(grams, max_grams))
             .join(aggregate(grams, ["lang", "order"], discount), ["lang", "order"])
             .selectExpr("lang", "gram", "context", "(n - discount) / total AS share")
             .toArrow()
