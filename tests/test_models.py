@@ -13,7 +13,7 @@ from tests.odd_tables import add_part
 from wearline.cli import named_queries
 from wearline.jobs import fleet
 from wearline.jobs.training import serve_truncated
-from wearline.models import tuning
+from wearline.models import boosting, tuning
 from wearline.models.boosting import (
     BoostingParams,
     count_trees,
@@ -182,6 +182,16 @@ def test_early_stopping_keeps_the_best_round(two_effects):
     assert count_trees(fit_until_no_gain(with_validation(two_effects, validation), STUMPS)) == 3
 
 
+def test_deep_trees_are_checkpointed_one_by_one_and_predict_the_same(two_effects, monkeypatch):
+    deep = replace(FEW_TREES, max_depth=18)
+    model = fit_boosted(two_effects, deep)
+    assert model.stages[1].getCheckpointInterval() == 1
+    monkeypatch.setattr(boosting, "_MAX_SHALLOW_DEPTH", deep.max_depth)
+    plain = fit_boosted(two_effects, deep)
+    assert plain.stages[1].getCheckpointInterval() > deep.n_trees
+    assert score(model, two_effects).collect() == score(plain, two_effects).collect()
+
+
 def test_a_fit_depends_only_on_the_training_rows(spark, fleet_dir):
     examples = labelled_examples(read_table(spark, fleet_dir, "readings"))
     train, validation = fitting_sides(examples)
