@@ -3,6 +3,7 @@
 import inspect
 import math
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tests.odd_tables import add_part
 from wearline.cli import named_queries
 from wearline.jobs import fleet
 from wearline.jobs.training import serve_truncated
-from wearline.models import boosting, tuning
+from wearline.models import boosting, experiments, fitting, tuning
 from wearline.models.boosting import (
     BoostingParams,
     count_trees,
@@ -23,7 +24,7 @@ from wearline.models.boosting import (
     with_validation,
 )
 from wearline.models.fitting import arrange, fitting_sides
-from wearline.models.forest import ForestParams, fit_forest
+from wearline.models.forest import ForestParams, fit_forest, forest_row_bytes
 from wearline.models.scoring import assess, score, serve
 from wearline.models.search_space import BOOSTING_SPACE, Range, propose_at_random, propose_from_results
 from wearline.models.store import ModelStore
@@ -119,6 +120,18 @@ def test_every_feature_set_beats_the_mean_on_the_same_rows(spark, fleet_dir):
     assert (variants.validation_rmse <= REQUIRED_SHARE_OF_BASELINE * variants.baseline_rmse).all()
 
 
+@pytest.mark.parametrize(("room", "at_once"), [(0, 1), (2, 2), (9, 4)])
+def test_only_as_many_forests_grow_at_once_as_memory_holds(two_effects, monkeypatch, room, at_once):
+    monkeypatch.setattr(fitting, "cache_bytes", lambda _spark: room * 40 * forest_row_bytes(46, SMALL_FOREST))
+    monkeypatch.setattr(experiments, "side_by_side", run := Mock(return_value=[]))
+    experiments.compare_feature_sets(two_effects, two_effects, SMALL_FOREST)
+    assert run.call_args.args[2:] == (experiments.FEATURE_SETS, at_once)
+
+
+def test_the_room_for_fits_follows_the_memory_of_the_session(two_effects):
+    assert [fitting.fits_at_once(two_effects, row_bytes, 10) for row_bytes in (2**10, 2**40)] == [10, 1]
+
+
 def test_the_learning_curve_marks_its_lowest_point(spark, fleet_dir):
     curve = training.boosting_learning_curve(spark, fleet_dir, FEW_TREES).toPandas()
     assert curve.n_trees.tolist() == [1, 2, 3]
