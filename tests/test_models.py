@@ -299,6 +299,14 @@ def test_the_learner_gets_each_proposal_unchanged_and_failures_do_not_end_a_sear
     assert rows_of(trials.select("status", "validation_rmse", "is_best")) == [("Failed", None, False)] * 6
 
 
+@pytest.mark.parametrize(("stop_early", "at_once"), [(True, 2), (False, 4)])
+def test_only_as_many_trials_run_at_once_as_memory_holds(two_effects, tmp_path, monkeypatch, stop_early, at_once):
+    monkeypatch.setattr(fitting, "cache_bytes", lambda _spark: 4 * 40 * tuning.TRIAL_ROW_BYTES)
+    monkeypatch.setattr(tuning, "side_by_side", run := Mock())
+    tuning.tune(two_effects, two_effects, str(tmp_path), tuning.Search(n_trials=6, stop_early=stop_early))
+    assert run.call_args.args[2:] == ([1, 2, 3, 4, 5, 6], at_once)
+
+
 def test_an_adaptive_search_steers_its_second_wave(spark, fleet_dir):
     shallow = BOOSTING_SPACE | {"max_depth": Range(1, 4, True, True)}
     search = replace(training.ADAPTIVE_SEARCH, n_trials=6, max_trees=1, space=shallow)
