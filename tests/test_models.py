@@ -213,6 +213,15 @@ def test_a_fit_depends_only_on_the_training_rows(spark, fleet_dir):
     assert_same_rows(*(rows_of(scored.select("record_id", "prediction")) for scored in (first, second)))
 
 
+def test_large_training_sets_give_every_core_equally_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_ROWS_PER_TASK", 100)
+    n_cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(100 * n_cores + 1).selectExpr(*(f"id AS {name}" for name in ("failure_cycle", *FEATURES)))
+    train = arrange(rows)
+    assert train.rdd.getNumPartitions() == 2 * n_cores
+    assert_same_rows(rows_of(train), rows_of(rows))
+
+
 def test_fitting_needs_rows(spark):
     with pytest.raises(ValueError, match="no complete training rows"):
         arrange(spark.range(0))

@@ -38,6 +38,9 @@ def arrange(examples: DataFrame, min_rows_per_task: int = BOOSTING_ROWS_PER_TASK
             raise ValueError("There are no complete training rows to fit a model on")
         n_cores = examples.sparkSession.sparkContext.defaultParallelism
         n_tasks = max(min(n_cores, n_rows // min_rows_per_task), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        if n_tasks > n_cores:
+            # Every pass waits for its last task, so 14 tasks on 12 cores would take as long as 24 of that size.
+            n_tasks = n_cores * math.ceil(n_tasks / n_cores)
         dealt = examples.repartition(n_tasks, LABEL, *FEATURES)
         return checkpoint(dealt.sortWithinPartitions(*dict.fromkeys([LABEL, *FEATURES, *examples.columns])))
 
