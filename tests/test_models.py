@@ -222,6 +222,16 @@ def test_large_training_sets_give_every_core_equally_many_tasks(spark, monkeypat
     assert_same_rows(rows_of(train), rows_of(rows))
 
 
+@pytest.mark.parametrize("rows_per_core", [900, 5400])
+def test_the_share_of_a_task_does_not_grow_with_the_training_set(spark, monkeypatch, rows_per_core):
+    monkeypatch.setattr(fitting, "MAX_ROWS_PER_TASK", 1050)
+    ids = spark.range(rows_per_core * spark.sparkContext.defaultParallelism)
+    train = arrange(ids.selectExpr(*(f"id AS {name}" for name in ("failure_cycle", *FEATURES))), min_rows_per_task=1)
+    shares = train.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    # Dealing by a hash is even only up to chance.
+    assert max(n_rows for _, n_rows in shares) < 1.15 * fitting.MAX_ROWS_PER_TASK
+
+
 def test_fitting_needs_rows(spark):
     with pytest.raises(ValueError, match="no complete training rows"):
         arrange(spark.range(0))
