@@ -12,6 +12,7 @@ from wearline.operators.ordering import head
 from wearline.operators.quantiles import estimate_quantiles
 from wearline.plans import browsing, evaluation, exploration, features, labels, monitoring
 from wearline.session import SOURCE_BYTES_PER_TASK, checkpoint, shared_folder, task_count, work_folder
+from wearline.sources.partitioned import rewrite_partitions
 from wearline.sources.tables import read_table
 
 
@@ -54,6 +55,28 @@ def test_copies_collapse_before_the_shuffle(spark, fleet_dir, dedupe):
     assert "partial_" in before_shuffle
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1k", "BroadcastHashJoin"), ("1", "SortMergeJoin")])
+def test_only_repeated_records_of_a_large_table_are_aggregated(spark, configure, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    ids = spark.range(1000, numPartitions=4).selectExpr("nullif(IF(id < 500, id, id % 5), 3) AS record_id")
+    readings = ids.selectExpr("'f' AS filename", "record_id", "record_id / 2 AS op_1")
+    records = distinct_records(readings)
+    assert records.columns == readings.columns
+    assert_same_rows(records.collect(), readings.distinct().collect())
+    _, aggregated = plan_of(records).split("partial_first")
+    assert any(join in step and "LeftSemi" in step for step in aggregated.splitlines())
+
+
+def test_a_large_staged_change_is_written_in_small_runs(spark, tmp_path, monkeypatch):
+    n_tasks = 2 * spark.sparkContext.defaultParallelism + 2
+    monkeypatch.setattr("wearline.session.SOURCE_BYTES_PER_TASK", 8000)
+    rows = spark.range(1000 * n_tasks, numPartitions=1).selectExpr("xxhash64(id) AS value", "int(id % 9 = 0) AS hour")
+    rewrite_partitions(spark, str(tmp_path), ["hour"], "first", lambda: rows)
+    stored = spark.read.parquet(str(tmp_path))
+    assert_same_rows(stored.collect(), rows.collect())
+    assert max(n_rows for _, n_rows in stored.groupBy("_metadata.file_path").count().collect()) < 2000
+
+
 def test_scans_read_only_the_columns_and_files_they_need(spark, fleet_dir):
     summary = plan_of(labels.split_summary(spark, fleet_dir))
     assert "ReadSchema: struct<filename:string,unit_number:bigint,cycle:bigint>" in summary

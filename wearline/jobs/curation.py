@@ -8,7 +8,7 @@ from wearline.operators.labeling import label_remaining_life, last_cycles
 from wearline.operators.parsing import parse_keys, parse_raw_readings, validate_records
 from wearline.operators.relational import aggregate
 from wearline.schema import BIGINT, HOUR, LABEL, RAW_LINE, READING, UNIT, struct
-from wearline.session import checkpoint
+from wearline.session import checkpoint, task_count
 from wearline.sources.partitioned import partitions_of, read_or_empty, read_partitions
 from wearline.sources.zones import write_curated
 from wearline.streaming.curation import merge_readings
@@ -49,7 +49,8 @@ def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of ``after`` with their ``previous_failure_cycle`` and the ``action`` that a merge took."""
     previous = f"previous_{LABEL}"
     old_labels = before.selectExpr("record_id", f"{LABEL} AS {previous}").hint("merge")  # As many rows as the table.
-    return after.join(old_labels, "record_id", "left").selectExpr(
+    rows, old_labels = (side.repartition(task_count(after), "record_id") for side in (after, old_labels))
+    return rows.join(old_labels, "record_id", "left").selectExpr(
         "*",
         f"""CASE WHEN {previous} IS NULL THEN 'inserted' WHEN {previous} != {LABEL} THEN 'updated'
             ELSE 'unchanged' END AS action""",

@@ -10,17 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearline.functions.sql import names, present
+from wearline.operators.joins import join_skewed, measure
 from wearline.operators.relational import aggregate
 from wearline.schema import MEASURES, READING, UNIT
+from wearline.session import broadcast_limit, source_bytes, task_count
 
 
-def distinct_records(readings: DataFrame) -> DataFrame:
-    """One row per ``record_id``; rows that share an id are copies."""
+def _collapse_copies(readings: DataFrame) -> DataFrame:
     # Text in the grouping key keeps the aggregation hash-based; in the buffer it would force a sort.
     text_columns = [name for name, kind in readings.dtypes if kind == "string"]
     return readings.dropDuplicates(["record_id", *text_columns])
 
 
+def distinct_records(readings: DataFrame) -> DataFrame:
+    """One row per ``record_id``; rows that share an id are copies.
+
+    An aggregation holds every distinct row of its task in memory. Unless the rows are few, their ids are therefore
+    counted first, and only the rows of repeated ids are aggregated.
+    """
+    if source_bytes(readings) <= broadcast_limit(readings.sparkSession):
+        return _collapse_copies(readings)
+    # A hash lets null ids join. Ids that merely share one are told apart again by the aggregation.
+    hashed = readings.selectExpr("*", "xxhash64(record_id) AS _id_hash")
+    repeated, _ = measure(aggregate(hashed, ["_id_hash"], "count(*) AS n").where("n > 1").select("_id_hash"))
+    single, copies = (join_skewed(hashed, repeated, ["_id_hash"], how).drop("_id_hash") for how in ("anti", "semi"))
+    return single.unionByName(_collapse_copies(copies)).repartition(task_count(readings), "record_id")
+
+
 def first_deliveries(readings: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """One row per unit and cycle: ``columns`` of its lowest ``record_id``, nulls too, and ``n_deliveries``."""
     firsts = aggregate(

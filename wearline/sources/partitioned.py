@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from wearline.functions.sql import literal, quoted
 from wearline.operators.relational import small_frame
 from wearline.schema import struct
-from wearline.session import cached
+from wearline.session import cached, task_count
 from wearline.sources import filesystem
 
 
@@ -30,6 +30,18 @@ def replacing(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def in_small_runs(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Cut a scan of many rows into runs of neighbouring folders, of the same size however large the files are.
+
+    A task that writes partitions first sorts all its rows, and a full split of Parquet unpacks to gigabytes.
+    """
+    n_tasks = task_count(stored)
+    if n_tasks <= stored.sparkSession.sparkContext.defaultParallelism:
+        return stored
+    placed = stored.selectExpr("*", "monotonically_increasing_id() AS _place")
+    return placed.repartitionByRange(n_tasks, *partition_by, "_place").drop("_place")
+
+
 def _folder_name(partition_by: Sequence[str]) -> str:
     levels = (f"concat({literal(f'{key}=')}, {quoted(key)})" for key in partition_by)
     return f"concat_ws('/', {', '.join(levels)})"
@@ -113,10 +125,15 @@ def rewrite_partitions(
     spark: SparkSession, path: str, partition_by: Sequence[str], change_id: str, build: Callable[[], DataFrame]
 ) -> None:
     """``change_once``, replacing Parquet partitions by rows that ``build`` derives from the table itself."""
+
+    def apply(staged: str, _change_id: str) -> None:
+        rows = in_small_runs(spark.read.parquet(staged), partition_by)
+        replacing(rows.write.partitionBy(*partition_by)).parquet(path)
+
     change_once(
         spark,
         path,
         change_id,
         stage=lambda staged: build().hint("rebalance", *partition_by).write.parquet(staged),
-        apply=lambda staged, _: replacing(spark.read.parquet(staged).write.partitionBy(*partition_by)).parquet(path),
+        apply=apply,
     )

@@ -16,7 +16,14 @@ from wearline.operators.relational import aggregate, union_tagged
 from wearline.schema import BIGINT, HOUR, HOUR_FIELDS, LABEL, UNIT, UNIT_FIELDS, struct
 from wearline.session import cached, checkpoint
 from wearline.sources import filesystem
-from wearline.sources.partitioned import change_once, partitions_of, read_or_empty, read_partitions, replacing
+from wearline.sources.partitioned import (
+    change_once,
+    in_small_runs,
+    partitions_of,
+    read_or_empty,
+    read_partitions,
+    replacing,
+)
 from wearline.sources.zones import UNIT_INDEX
 from wearline.streaming.running import for_each_batch
 from wearline.streaming.upsert import read_groups, upsert
@@ -68,13 +75,17 @@ def _changed_hours(new: DataFrame, path: str) -> DataFrame:
     )
 
 
-def _replace_hours(rows: DataFrame, path: str, change_id: int | str, follower: Follower | None) -> None:
-    replacing(rows.drop(CHANGE).write.partitionBy(*HOUR)).parquet(path)
+def _announce_hours(rows: DataFrame, path: str, change_id: int | str, follower: Follower | None) -> None:
     _add_to_index(rows.where(f"{CHANGE} = '{INSERTED}'"), path, change_id)
     if follower:
         follower(rows, str(change_id))
 
 
+def _replace_hours(staged: DataFrame, path: str, change_id: str, follower: Follower | None) -> None:
+    replacing(in_small_runs(staged.drop(CHANGE), HOUR).write.partitionBy(*HOUR)).parquet(path)
+    _announce_hours(staged, path, change_id, follower)
+
+
 def merge_readings(
     spark: SparkSession, path: str, change_id: str, new: Callable[[], DataFrame], follower: Follower | None = None
 ) -> None:
@@ -103,7 +114,9 @@ def curate_stream(
         with cached(batch):
             if batch_id == 0:
                 labelled = label_remaining_life(batch).selectExpr("*", f"'{INSERTED}' AS {CHANGE}")
-                _replace_hours(labelled.hint("rebalance", *HOUR), path, batch_id, follower)
+                rows = labelled.hint("rebalance", *HOUR)
+                replacing(rows.drop(CHANGE).write.partitionBy(*HOUR)).parquet(path)
+                _announce_hours(rows, path, batch_id, follower)
             else:
                 merge_readings(batch.sparkSession, path, str(batch_id), lambda: batch, follower)
 
