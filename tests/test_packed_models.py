@@ -9,7 +9,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from wearline.models import blocks, trees
 from wearline.models.boosting import BoostingParams, fit_boosted
 from wearline.models.fitting import arrange
-from wearline.models.scoring import feature_importances, score
+from wearline.models.forest import ForestParams, fit_forest
+from wearline.models.scoring import assess, feature_importances, score
 from wearline.plans import training
 from wearline.schema import FEATURES, MEASURES
 
@@ -83,3 +84,25 @@ def test_a_large_adaptive_search_completes_its_deep_trials_on_blocks(spark, flee
     trials = training.tune_boosted_adaptive(spark, fleet_dir, search).collect()
     assert [row.status for row in trials] == ["Completed"] * 5
     assert max(row.max_depth for row in trials) > trees.MAX_SUMMED_DEPTH
+
+
+def test_a_forest_on_blocks_is_repeatable_and_as_accurate(sides, pack_from_now_on):
+    params = ForestParams(n_trees=6, max_depth=5)
+    expected = fit_forest(sides[0], params=params, on_log_scale=True)
+    pack_from_now_on()
+    model, again = (fit_forest(sides[0], params=params, on_log_scale=True) for _ in range(2))
+    assert len({tree.toDebugString.partition("\n")[2] for tree in model.stages[1].trees}) == 6
+    assert predictions(model, sides[1]) == pytest.approx(predictions(again, sides[1]), abs=1e-9)
+    assert assess(model, *sides).validation_rmse == pytest.approx(assess(expected, *sides).validation_rmse, rel=0.02)
+    assert feature_importances(model) == pytest.approx(feature_importances(expected), abs=0.02)
+
+
+def test_a_row_drawn_twice_counts_as_two_rows(spark):
+    random, limits = np.random.default_rng(1), trees.Limits(max_depth=4, min_leaf_rows=20)
+    drawn = trees.Sample(random.integers(32, size=(3, 500), dtype=np.uint8), random.random(500), random.poisson(1, 500))
+    copies = drawn._replace(weights=np.ones(500)).take(np.repeat(np.arange(500), drawn.weights))
+    blocks.ship_library(spark)
+    spread = (spark.sparkContext.parallelize([rows], 2) for rows in (drawn, copies))
+    weighted, plain = (trees.grow_tree(samples, trees.Grid(3, 32), limits) for samples in spread)
+    assert weighted[["input", "cut", "left"]].tolist() == plain[["input", "cut", "left"]].tolist()
+    assert trees.means(weighted) == pytest.approx(trees.means(plain))
