@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from wearline.models import blocks, trees
+from wearline.models import blocks, trees, tuning
 from wearline.models.boosting import BoostingParams, fit_boosted
 from wearline.models.fitting import arrange
 from wearline.models.forest import ForestParams, fit_forest
@@ -106,3 +106,12 @@ def test_a_row_drawn_twice_counts_as_two_rows(spark):
     weighted, plain = (trees.grow_tree(samples, trees.Grid(3, 32), limits) for samples in spread)
     assert weighted[["input", "cut", "left"]].tolist() == plain[["input", "cut", "left"]].tolist()
     assert trees.means(weighted) == pytest.approx(trees.means(plain))
+
+
+def test_trials_on_blocks_fail_and_stop_one_by_one(sides, pack_from_now_on, tmp_path):
+    pack_from_now_on()
+    for seconds, trials in ((None, {1: FEW_TREES, 2: replace(FEW_TREES, eta=-1.0)}), (3, {3: BoostingParams(120)})):
+        runner = tuning.TrialRunner(*sides, str(tmp_path), tuning.Search(stop_early=False, max_seconds=seconds))
+        runner.run(trials)
+    assert dict(runner.trial_log.trials()["trial", "status"].collect()) == {1: "Completed", 2: "Failed", 3: "Stopped"}
+    assert sorted(map(tuple, runner.trial_log.curves()["trial", "n_trees"].collect())) == [(1, 1), (1, 2), (1, 3)]
