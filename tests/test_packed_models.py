@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pandas.testing import assert_frame_equal
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from wearline.models import blocks, trees, tuning
@@ -115,3 +116,18 @@ def test_trials_on_blocks_fail_and_stop_one_by_one(sides, pack_from_now_on, tmp_
         runner.run(trials)
     assert dict(runner.trial_log.trials()["trial", "status"].collect()) == {1: "Completed", 2: "Failed", 3: "Stopped"}
     assert sorted(map(tuple, runner.trial_log.curves()["trial", "n_trees"].collect())) == [(1, 1), (1, 2), (1, 3)]
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (training.train_boosted, ["record_id"]),
+    ],
+    ids=lambda value: getattr(value, "__name__", "rows"),
+)
+def test_queries_return_the_same_rows_from_blocks(spark, fleet_dir, pack_from_now_on, query, key):
+    params = replace(FEW_TREES, n_trees=2)
+    expected = query(spark, fleet_dir, params).toPandas().set_index(key).sort_index()
+    pack_from_now_on()
+    result = query(spark, fleet_dir, params).toPandas().set_index(key).sort_index()
+    assert_frame_equal(result, expected, rtol=1e-10)
