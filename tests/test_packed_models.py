@@ -122,6 +122,7 @@ def test_trials_on_blocks_fail_and_stop_one_by_one(sides, pack_from_now_on, tmp_
     ("query", "key"),
     [
         (training.train_boosted, ["record_id"]),
+        (training.boosting_learning_curve, ["n_trees"]),
     ],
     ids=lambda value: getattr(value, "__name__", "rows"),
 )
