@@ -124,6 +124,7 @@ def test_trials_on_blocks_fail_and_stop_one_by_one(sides, pack_from_now_on, tmp_
         (training.train_boosted, ["record_id"]),
         (training.boosting_learning_curve, ["n_trees"]),
         (training.serve_test_predictions, ["record_id"]),
+        (training.train_and_flag_fleet, ["record_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "rows"),
 )
