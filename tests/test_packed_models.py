@@ -126,6 +126,7 @@ def test_trials_on_blocks_fail_and_stop_one_by_one(sides, pack_from_now_on, tmp_
         (training.serve_test_predictions, ["record_id"]),
         (training.train_and_flag_fleet, ["record_id"]),
         (training.retrain_on_new_files, ["filename"]),
+        (training.score_stream, ["record_id"]),
     ],
     ids=lambda value: getattr(value, "__name__", "rows"),
 )
