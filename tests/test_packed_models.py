@@ -127,6 +127,7 @@ def test_trials_on_blocks_fail_and_stop_one_by_one(sides, pack_from_now_on, tmp_
         (training.train_and_flag_fleet, ["record_id"]),
         (training.retrain_on_new_files, ["filename"]),
         (training.score_stream, ["record_id"]),
+        (training.shadow_score_captures, ["capture_id", "line_no"]),
     ],
     ids=lambda value: getattr(value, "__name__", "rows"),
 )
