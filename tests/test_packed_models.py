@@ -8,7 +8,7 @@ from pandas.testing import assert_frame_equal
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from wearline.models import blocks, trees, tuning
-from wearline.models.boosting import BoostingParams, fit_boosted
+from wearline.models.boosting import BoostingParams, count_trees, fit_boosted, fit_until_no_gain, with_validation
 from wearline.models.fitting import arrange
 from wearline.models.forest import ForestParams, fit_forest
 from wearline.models.scoring import assess, feature_importances, score
@@ -118,6 +118,16 @@ def test_trials_on_blocks_fail_and_stop_one_by_one(sides, pack_from_now_on, tmp_
     assert sorted(map(tuple, runner.trial_log.curves()["trial", "n_trees"].collect())) == [(1, 1), (1, 2), (1, 3)]
 
 
+def test_early_stopping_on_blocks_keeps_the_same_trees(sides, pack_from_now_on):
+    both_sides, params = with_validation(*sides), BoostingParams(max_depth=3, eta=1.0, min_child_weight=30)
+    expected = fit_until_no_gain(both_sides, params)
+    pack_from_now_on()
+    model = fit_until_no_gain(both_sides, params)
+    assert 1 < count_trees(model) == count_trees(expected) < params.n_trees
+    assert predictions(model, sides[1]) == pytest.approx(predictions(expected, sides[1]), abs=1e-9)
+    assert count_trees(fit_until_no_gain(both_sides.where("NOT validates"), params)) == 1
+
+
 @pytest.mark.parametrize(
     ("query", "key"),
     [
