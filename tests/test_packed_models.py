@@ -147,3 +147,25 @@ def test_queries_return_the_same_rows_from_blocks(spark, fleet_dir, pack_from_no
     pack_from_now_on()
     result = query(spark, fleet_dir, params).toPandas().set_index(key).sort_index()
     assert_frame_equal(result, expected, rtol=1e-10)
+
+
+def test_only_the_smaller_half_of_a_split_is_summed(spark, monkeypatch):
+    random, grid, limits = np.random.default_rng(2), trees.Grid(5, 33), trees.Limits(max_depth=5, min_leaf_rows=40)
+    bins = random.integers(33, size=(5, 4000), dtype=np.uint8)
+    rows = trees.Sample(bins, random.normal(bins[0] / 9 + (bins[4] > 29)), (random.random(4000) < 0.7).view(np.uint8))
+    blocks.ship_library(spark)
+    n_summed, parts = [], trees._Levels._parts
+
+    def counting_parts(levels, tree, nodes):
+        n_summed.append(tree["sums"].real[nodes].sum())
+        return parts(levels, tree, nodes)
+
+    monkeypatch.setattr(trees._Levels, "_parts", counting_parts)
+    tree = trees.grow_tree(spark.sparkContext.parallelize([rows], 2), grid, limits)
+    assert len(n_summed) == 5 and max(n_summed[1:]) <= rows.weights.sum() / 2
+    monkeypatch.setattr(trees, "_MAX_COLLECTED_HISTOGRAMS", 0)
+    drawn = spark.sparkContext.parallelize([rows.take(np.flatnonzero(rows.weights))], 2)
+    expected = trees.grow_tree(drawn, grid, limits)
+    assert tree[["input", "cut", "left"]].tolist() == expected[["input", "cut", "left"]].tolist()
+    assert trees.means(tree) == pytest.approx(trees.means(expected), abs=1e-12)
+    assert trees.Router(tree)(bins).tolist() == trees.Router(tree)._walk(bins).tolist()

@@ -24,7 +24,7 @@ MIN_ROWS_TO_PACK = 200_000
 # A task sums the smaller number of rows about as fast as it starts. More tasks would only hold up concurrent fits.
 PACKED_ROWS_PER_TASK = 700_000
 MAX_PACKED_ROWS_PER_TASK = 8_000_000
-_BATCHES_PER_BLOCK = 3
+_BATCHES_PER_BLOCK = 6
 
 
 class Block(NamedTuple):
@@ -35,8 +35,8 @@ class Block(NamedTuple):
     flags: np.ndarray
 
     def flagged(self, flag: int) -> np.ndarray:
-        """The positions of the rows on which ``flag`` is set."""
-        return np.flatnonzero(np.unpackbits(self.flags[flag], count=len(self.targets)).view(bool))
+        """Per row, 1 if ``flag`` is set and otherwise 0."""
+        return np.unpackbits(self.flags[flag], count=len(self.targets))
 
 
 def worth_packing(n_rows: int) -> bool:

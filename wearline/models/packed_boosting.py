@@ -14,29 +14,36 @@ from wearline.functions.sql import literal
 from wearline.models.blocks import Block, kept, packed
 from wearline.models.ensembles import as_model, grid_of, limits_of, split_thresholds
 from wearline.models.fitting import assembler
-from wearline.models.trees import Grid, Router, Sample, grow_tree, means
+from wearline.models.trees import Grid, Router, Sample, grow_tree, means, pick
 from wearline.schema import FEATURES, LABEL
 
 
 class _Residuals:
-    """Each row's label minus what the trees so far predict. Only these are cached anew in a round, not the blocks."""
+    """Each row's label minus what the trees so far predict, and whether the next tree draws the row.
+
+    Only these two are cached anew in a round, as blocks without bins.
+    """
 
     def __init__(self, blocks: RDD, trees_per_checkpoint: int):
-        self._blocks, self._trees_per_checkpoint, self._n_trees = blocks, trees_per_checkpoint, 0
-        self._cached: list[RDD] = []
+        self.blocks, self._trees_per_checkpoint, self._n_trees = blocks, trees_per_checkpoint, 0
+        self._cached = [kept(blocks.map(lambda block: Block(block.bins[:0], block.targets, block.flags[:1])))]
 
-    def with_blocks(self) -> RDD:
-        """Pairs of a block and its residuals."""
-        if self._cached:
-            return self._blocks.zip(self._cached[-1])
-        return self._blocks.map(lambda block: (block, block.targets))
+    @property
+    def latest(self) -> RDD:
+        """The residuals as ``targets``, and the draw as the only flag."""
+        return self._cached[-1]
 
     def subtract(self, tree: np.ndarray, weight: float) -> None:
         """Take one more tree into account. The next job does the work, and until then needs the last residuals."""
-        leaves_of, steps = Router(tree), weight * means(tree)
-        residuals = kept(self.with_blocks().map(lambda pair: pair[1] - steps.take(leaves_of(pair[0].bins))))
         self._n_trees += 1
-        if self._n_trees % self._trees_per_checkpoint == 0 and residuals.context.getCheckpointDir():
+        leaves_of, steps, n_trees = Router(tree), weight * means(tree), self._n_trees
+
+        def advance(pair: tuple[Block, Block]) -> Block:
+            (bins, _, draws), last = pair
+            return Block(bins[:0], last.targets - pick(steps, leaves_of(bins)), draws[n_trees : n_trees + 1])
+
+        residuals = kept(self.blocks.zip(self.latest).map(advance))
+        if n_trees % self._trees_per_checkpoint == 0 and residuals.context.getCheckpointDir():
             residuals.checkpoint()
         self._cached.append(residuals)
         if len(self._cached) > 2:
@@ -44,7 +51,7 @@ class _Residuals:
 
     def mean_square(self) -> float:
         """The mean squared error; NaN without rows."""
-        parts = self._cached[-1].map(lambda residuals: np.array([np.square(residuals).sum(), len(residuals)]))
+        parts = self.latest.map(lambda block: np.array([np.square(block.targets).sum(), len(block.targets)]))
         total, n_rows = parts.fold(np.zeros(2), np.add)
         return total / n_rows if n_rows else math.nan
 
@@ -54,28 +61,28 @@ class _Residuals:
             self._cached.pop().unpersist()
 
 
-def _drawn(residuals: _Residuals, number: int) -> RDD:
-    """The rows that tree ``number`` learns from. The first learns the label, each later one twice the residual."""
+def _drawn(bins: RDD, residuals: _Residuals, number: int) -> RDD:
+    """The rows as tree ``number`` sees them. The first learns the label, each later one twice the residual."""
 
-    def draw(pair: tuple[Block, np.ndarray]) -> Sample:
-        block, values = pair
-        rows = Sample(block.bins, 2 * values if number else values, np.ones(len(values), np.uint8))
-        return rows.take(block.flagged(number))
+    def draw(pair: tuple[np.ndarray, Block]) -> Sample:
+        own_bins, latest = pair
+        return Sample(own_bins, 2 * latest.targets if number else latest.targets, latest.flagged(0))
 
-    return residuals.with_blocks().map(draw)
+    return bins.zip(residuals.latest).map(draw)
 
 
 def _rounds(regressor: GBTRegressor, grid: Grid, residuals: _Residuals) -> Iterator[tuple[np.ndarray, float]]:
     """Each round's tree and its weight."""
-    for number in range(regressor.getMaxIter()):
-        samples = kept(_drawn(residuals, number))
-        try:
-            tree = grow_tree(samples, grid, limits_of(regressor))
-        finally:
-            samples.unpersist()
-        weight = regressor.getStepSize() if number else 1.0
-        yield tree, weight
-        residuals.subtract(tree, weight)
+    # Levels read only the bins, which are half of a block.
+    bins = kept(residuals.blocks.map(lambda block: block.bins))
+    try:
+        for number in range(regressor.getMaxIter()):
+            tree = grow_tree(_drawn(bins, residuals, number), grid, limits_of(regressor))
+            weight = regressor.getStepSize() if number else 1.0
+            yield tree, weight
+            residuals.subtract(tree, weight)
+    finally:
+        bins.unpersist()
 
 
 def _while_gaining(rounds: Iterator[tuple], validation: _Residuals, least_gain: float) -> Iterator[tuple]:
@@ -101,7 +108,7 @@ def boost_on_blocks(regressor: GBTRegressor, train: DataFrame, validation: DataF
             blocks = stack.enter_context(packed(rows, FEATURES, thresholds, LABEL, flags))
             return stack.enter_context(closing(_Residuals(blocks, regressor.getCheckpointInterval())))
 
-        rounds = _rounds(regressor, grid_of(thresholds), residuals_of(train, draws))
+        rounds = stack.enter_context(closing(_rounds(regressor, grid_of(thresholds), residuals_of(train, draws))))
         if validation is not None:
             rounds = _while_gaining(rounds, residuals_of(validation, []), regressor.getValidationTol())
         trees, weights = zip(*rounds, strict=True)

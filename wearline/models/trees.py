@@ -1,7 +1,8 @@
 """Grow a regression tree on blocks of binned rows.
 
-Each level is one job, which sums weights and targets by node, input and bin. In a very deep tree those sums would
-outgrow the rows, so the rows of its small nodes are shuffled once instead, and tasks finish a branch each.
+Each level is one job, which sums weights and targets by node, input and bin. Near the root only the smaller half of
+each split is summed; the other is its parent's sums less those. In a very deep tree the sums would outgrow the rows,
+so the rows of its small nodes are shuffled once instead, and tasks finish a branch each.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -24,10 +25,19 @@ MAX_BRANCH_ROWS = 40_000
 _NODES_PER_GROUP = 32
 _NODES_PER_SAMPLE = 64
 _MAX_COLLECTED_HISTOGRAMS = 256
+# The sums by two inputs at once fit the processor's cache for this many nodes.
+_MAX_PAIRED_NODES = 16
+# Up to this size, testing every split on whole columns is faster than looking up each row's own.
+_MAX_SCANNED_NODES = 255
 # Gains this close are ties. They go to the first input and cut, in whatever order the sums were added up.
 _TIE = 1e-10
 
 
+def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values`` at valid ``positions`` of their last axis. Checking those would take longer than reading them."""
+    return values.take(positions, axis=-1, mode="wrap")
+
+
 class Grid(NamedTuple):
     """How many inputs there are, and how many bins the finest of them has."""
 
@@ -36,7 +46,7 @@ class Grid(NamedTuple):
 
 
 class Sample(NamedTuple):
-    """The rows of a block that a tree learns from: ``bins`` by input and row, and how often each was drawn."""
+    """The rows of a block as a tree sees them: ``bins`` by input and row, and how often each was drawn, if at all."""
 
     bins: np.ndarray
     targets: np.ndarray
@@ -44,7 +54,7 @@ class Sample(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Sample":
         """The rows at the given positions."""
-        return Sample(*(values.take(rows, axis=-1) for values in self))
+        return Sample(*(pick(values, rows) for values in self))
 
 
 @dataclass(frozen=True)
@@ -64,6 +74,22 @@ class Router:
         self._depth = int(tree["depth"].max())
 
     def __call__(self, bins: np.ndarray) -> np.ndarray:
+        if not self._depth:
+            return np.zeros(bins.shape[1], np.uint8)
+        return self._scan(bins, 0) if len(self._lefts) <= _MAX_SCANNED_NODES else self._walk(bins)
+
+    def _scan(self, bins: np.ndarray, node: int) -> np.ndarray | int:
+        left = int(self._lefts[node])
+        if left == node:
+            return node
+        if_left, if_right = self._scan(bins, left), self._scan(bins, left + 1)
+        # Bytes wrap around, so this picks one of the two without a branch per row.
+        leaves = (bins[self._inputs[node]] > self._cuts[node]).view(np.uint8)
+        leaves *= if_right - if_left
+        leaves += if_left
+        return leaves
+
+    def _walk(self, bins: np.ndarray) -> np.ndarray:
         n_rows = bins.shape[1]
         starts, lefts, rows = self._inputs.astype(np.intp) * n_rows, self._lefts.astype(np.intp), np.arange(n_rows)
         nodes = lefts[0] + (bins[self._inputs[0]] > self._cuts[0])
@@ -88,25 +114,52 @@ def _leaves(first: int, depth: int, sums: np.ndarray) -> np.ndarray:
     return nodes
 
 
-def _histograms(samples: Iterable[Sample], tree: np.ndarray, nodes: np.ndarray, grid: Grid) -> list[np.ndarray]:
-    """The sums by input, node and bin, for one group of ``nodes`` after the other."""
-    # Rows in other leaves are added to a spare place at the end.
-    leaves_of, starts = Router(tree), np.full(len(tree), len(nodes) * grid.n_bins)
-    starts[nodes] = np.arange(len(nodes)) * grid.n_bins
-    sums = np.zeros((grid.n_inputs, len(nodes) + 1, grid.n_bins), complex)
+def _placed(samples: Iterable[Sample], tree: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per sample, the drawn rows that fall into ``nodes``: their node's place in it, their bins and what they add."""
+    leaves_of, places = Router(tree), np.full(len(tree), -1)
+    places[nodes] = np.arange(len(nodes))
+    is_wanted = places >= 0
+    for sample in samples:
+        leaves = leaves_of(sample.bins)
+        rows = np.flatnonzero(pick(is_wanted, leaves) & (sample.weights > 0))
+        bins, targets, weights = sample if len(rows) == len(leaves) else sample.take(rows)
+        terms = weights.astype(complex)
+        terms.imag = weights * targets
+        yield pick(places, pick(leaves, rows)), bins, terms
 
-    def place(sample: Sample) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        terms = sample.weights.astype(complex)
-        terms.imag = sample.weights * sample.targets
-        return starts.take(leaves_of(sample.bins)), sample.bins, terms
 
+def _sums_one_by_one(placed: Iterator[tuple], n_nodes: int, grid: Grid) -> np.ndarray:
+    sums = np.zeros((grid.n_inputs, n_nodes, grid.n_bins), complex)
+    started = ((places * grid.n_bins, bins, terms) for places, bins, terms in placed)
     # With many nodes, one input's sums fill the processor's cache, so they take several samples before the next's.
-    placed = map(place, samples)
-    while some := list(islice(placed, 1 + len(nodes) // _NODES_PER_SAMPLE)):
+    while some := list(islice(started, 1 + n_nodes // _NODES_PER_SAMPLE)):
         for column, cells in enumerate(sums.reshape(grid.n_inputs, -1)):
             for start, bins, terms in some:
                 np.add.at(cells, start + bins[column], terms)
-    return np.split(sums[:, :-1], range(_NODES_PER_GROUP, len(nodes), _NODES_PER_GROUP), axis=1)
+    return sums
+
+
+def _sums_in_pairs(placed: Iterator[tuple], n_nodes: int, grid: Grid) -> np.ndarray:
+    """Add each row to a table by the bins of two inputs, which halves the additions. The margins are the sums."""
+    n_pairs = (grid.n_inputs + 1) // 2
+    tables = np.zeros((n_pairs, n_nodes, grid.n_bins, grid.n_bins), complex)
+    narrow = np.min_scalar_type(tables[0].size)
+    for places, bins, terms in placed:
+        cells = bins[:n_pairs] + (places * grid.n_bins).astype(narrow)
+        cells *= grid.n_bins
+        cells += bins[-n_pairs:]
+        for table, own in zip(tables.reshape(n_pairs, -1), cells, strict=True):
+            np.add.at(table, own.astype(np.intp), terms)
+    sums = np.empty((grid.n_inputs, n_nodes, grid.n_bins), complex)
+    sums[:n_pairs], sums[-n_pairs:] = tables.sum(axis=3), tables.sum(axis=2)
+    return sums
+
+
+def _histograms(samples: Iterable[Sample], tree: np.ndarray, nodes: np.ndarray, grid: Grid) -> list[np.ndarray]:
+    """The sums by input, node and bin, for one group of ``nodes`` after the other."""
+    add_up = _sums_in_pairs if len(nodes) <= _MAX_PAIRED_NODES else _sums_one_by_one
+    sums = add_up(_placed(samples, tree, nodes), len(nodes), grid)
+    return np.split(sums, range(_NODES_PER_GROUP, len(nodes), _NODES_PER_GROUP), axis=1)
 
 
 def _best_splits(histograms: np.ndarray, limits: Limits) -> np.ndarray:
@@ -146,13 +199,47 @@ def _grow(find_splits: Callable[[np.ndarray, np.ndarray], np.ndarray], limits: L
     return tree
 
 
-def _splits_of_level(samples: RDD, grid: Grid, limits: Limits, tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    parts = samples.mapPartitions(lambda own: enumerate(_histograms(own, tree, nodes, grid)))
-    if len(nodes) <= min(_NODES_PER_GROUP, _MAX_COLLECTED_HISTOGRAMS // samples.getNumPartitions()):
-        return _best_splits(parts.values().reduce(add), limits)
-    n_tasks = min(samples.getNumPartitions(), len(range(0, len(nodes), _NODES_PER_GROUP)))
-    found = parts.reduceByKey(add, n_tasks).mapValues(lambda sums: _best_splits(sums, limits)).collectAsMap()
-    return np.concatenate([found[group] for group in sorted(found)])
+class _Levels:
+    """Finds the splits of one tree, a level at a time from the root down."""
+
+    def __init__(self, samples: RDD, grid: Grid, limits: Limits):
+        self._samples, self._grid, self._limits = samples, grid, limits
+        self._n_tasks = samples.getNumPartitions()
+        self._above: dict[int, np.ndarray] = {}
+
+    def __call__(self, tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        halves = self._halves(tree, nodes)
+        summed = np.array([smaller for smaller, _ in halves.values()]) if halves else nodes
+        if len(summed) > min(_NODES_PER_GROUP, _MAX_COLLECTED_HISTOGRAMS // self._n_tasks):
+            self._above = {}
+            return self._split_in_tasks(tree, nodes)
+        sums = self._parts(tree, summed).values().reduce(add)
+        known = dict(zip(summed.tolist(), sums.swapaxes(0, 1), strict=True))
+        for parent, (smaller, larger) in halves.items():
+            rest = self._above[parent] - known[smaller]
+            # Rounding must leave nothing in a bin without rows.
+            known[larger] = np.where(rest.real > 0, rest, 0)
+        self._above = {node: known[node] for node in nodes.tolist()}
+        return _best_splits(np.stack(list(self._above.values()), axis=1), self._limits)
+
+    def _halves(self, tree: np.ndarray, nodes: np.ndarray) -> dict[int, list[int]]:
+        """The smaller and the larger child of each parent of ``nodes`` whose sums are at hand."""
+        lefts, n_rows = {parent: int(tree["left"][parent]) for parent in self._above}, tree["sums"].real
+        return {
+            parent: sorted((left, left + 1), key=n_rows.item)
+            for parent, left in lefts.items()
+            if left in nodes or left + 1 in nodes
+        }
+
+    def _parts(self, tree: np.ndarray, nodes: np.ndarray) -> RDD:
+        grid = self._grid
+        return self._samples.mapPartitions(lambda own: enumerate(_histograms(own, tree, nodes, grid)))
+
+    def _split_in_tasks(self, tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        limits, n_tasks = self._limits, min(self._n_tasks, len(range(0, len(nodes), _NODES_PER_GROUP)))
+        groups = self._parts(tree, nodes).reduceByKey(add, n_tasks)
+        found = groups.mapValues(lambda sums: _best_splits(sums, limits)).collectAsMap()
+        return np.concatenate([found[group] for group in sorted(found)])
 
 
 def _with_branches(samples: RDD, grid: Grid, limits: Limits, trunk: np.ndarray) -> np.ndarray:
@@ -161,6 +248,7 @@ def _with_branches(samples: RDD, grid: Grid, limits: Limits, trunk: np.ndarray)
     leaves_of = Router(trunk)
 
     def deal(sample: Sample) -> Iterator[tuple[int, Sample]]:
+        sample = sample.take(np.flatnonzero(sample.weights))
         leaves = leaves_of(sample.bins)
         order = np.argsort(leaves, kind="stable")
         found, starts = np.unique(leaves[order], return_index=True)
@@ -189,11 +277,8 @@ def _with_branches(samples: RDD, grid: Grid, limits: Limits, trunk: np.ndarray)
 
 
 def grow_tree(samples: RDD, grid: Grid, limits: Limits) -> np.ndarray:
-    """The least-squares tree of all rows in ``samples``, which are read once per level and should be persisted."""
-
-    def find_splits(tree: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return _splits_of_level(samples, grid, limits, tree, nodes)
-
+    """The least-squares tree of the drawn rows in ``samples``, which are read once per level."""
+    find_splits = _Levels(samples, grid, limits)
     if limits.max_depth <= MAX_SUMMED_DEPTH:
         return _grow(find_splits, limits)
     return _with_branches(samples, grid, limits, _grow(find_splits, limits, MAX_BRANCH_ROWS))
