@@ -1,5 +1,6 @@
 """Large training sets are fitted on packed blocks, and must give the trees that MLlib grows."""
 
+import gzip
 from dataclasses import replace
 
 import numpy as np
@@ -7,13 +8,16 @@ import pytest
 from pandas.testing import assert_frame_equal
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from wearline.jobs import training as training_job
 from wearline.models import blocks, trees, tuning
 from wearline.models.boosting import BoostingParams, count_trees, fit_boosted, fit_until_no_gain, with_validation
 from wearline.models.fitting import arrange
 from wearline.models.forest import ForestParams, fit_forest
 from wearline.models.scoring import assess, feature_importances, score
+from wearline.models.store import ModelStore
 from wearline.plans import training
-from wearline.schema import FEATURES, MEASURES
+from wearline.schema import FEATURES, HOUR, MEASURES
+from wearline.sources.published import publish_splits
 
 FEW_TREES = BoostingParams(n_trees=3, max_depth=3)
 
@@ -169,3 +173,24 @@ def test_only_the_smaller_half_of_a_split_is_summed(spark, monkeypatch):
     assert tree[["input", "cut", "left"]].tolist() == expected[["input", "cut", "left"]].tolist()
     assert trees.means(tree) == pytest.approx(trees.means(expected), abs=1e-12)
     assert trees.Router(tree)(bins).tolist() == trees.Router(tree)._walk(bins).tolist()
+
+
+def test_published_splits_are_zipped_fast_and_parsed_once(spark, sides, monkeypatch, tmp_path):
+    examples = sides[1].withColumns({name: sides[1][name].cast("bigint") for name in sides[1].columns})
+    hours = (f"'01' AS {part}" for part in HOUR)
+    publish_splits(examples.selectExpr("*", "cycle AS unit_number", *hours), str(tmp_path / "splits"))
+    files = list(tmp_path.rglob("*.csv.gz"))
+    assert sum(len(gzip.decompress(file.read_bytes()).splitlines()) for file in files) == 2000
+    for file in files:
+        fastest = gzip.compress(gzip.decompress(file.read_bytes()), compresslevel=1)
+        assert file.stat().st_size == pytest.approx(len(fastest), rel=0.02)
+
+    def assess_without_files(*arguments):
+        for file in files:
+            file.unlink()
+        return assess(*arguments)
+
+    monkeypatch.setattr(training_job, "assess", assess_without_files)
+    store = ModelStore(spark, str(tmp_path / "models"))
+    training_job.train_from_published(str(tmp_path / "splits"), store, "job", replace(FEW_TREES, n_trees=1))
+    assert store.metrics("job")["n_validation"] == examples.where("cycle % 3 = 0").count()

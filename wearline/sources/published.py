@@ -10,11 +10,13 @@ from wearline.sources.catalog import table_location
 from wearline.sources.partitioned import partition_writer, replacing
 
 PARTITIONS = ("split", *HOUR)
+# On columns of digits, the default level takes several times as long for somewhat smaller files.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def _training_writer(labelled: DataFrame) -> DataFrameWriter:
     rows = assign_split(labelled).select(*TRAINING_TABLE.names)
-    return partition_writer(rows, PARTITIONS).format("csv").options(header="false", compression="gzip")
+    return partition_writer(rows, PARTITIONS).format("csv").options(header="false", **_FAST_GZIP)
 
 
 def publish_splits(labelled: DataFrame, path: str) -> None:
