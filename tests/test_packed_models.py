@@ -6,10 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pandas.testing import assert_frame_equal
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 
 from wearline.jobs import training as training_job
-from wearline.models import blocks, trees, tuning
+from wearline.models import blocks, boosting, trees, tuning
 from wearline.models.boosting import BoostingParams, count_trees, fit_boosted, fit_until_no_gain, with_validation
 from wearline.models.fitting import arrange
 from wearline.models.forest import ForestParams, fit_forest
@@ -194,3 +194,11 @@ def test_published_splits_are_zipped_fast_and_parsed_once(spark, sides, monkeypa
     store = ModelStore(spark, str(tmp_path / "models"))
     training_job.train_from_published(str(tmp_path / "splits"), store, "job", replace(FEW_TREES, n_trees=1))
     assert store.metrics("job")["n_validation"] == examples.where("cycle % 3 = 0").count()
+
+
+def test_errors_by_round_come_from_blocks_and_equal_those_of_mllib(sides, pack_from_now_on, monkeypatch):
+    pack_from_now_on()
+    model = fit_boosted(sides[0], FEW_TREES)
+    expected = boosting.errors_by_round(model.copy(), *sides)
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", lambda *_: pytest.fail("Scored row by row"))
+    assert np.array(boosting.errors_by_round(model, *sides)) == pytest.approx(np.array(expected), rel=1e-12)
