@@ -6,10 +6,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pandas.testing import assert_frame_equal
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 
 from wearline.jobs import training as training_job
-from wearline.models import blocks, boosting, trees, tuning
+from wearline.models import blocks, boosting, ensembles, trees, tuning
 from wearline.models.boosting import BoostingParams, count_trees, fit_boosted, fit_until_no_gain, with_validation
 from wearline.models.fitting import arrange
 from wearline.models.forest import ForestParams, fit_forest
@@ -202,3 +203,21 @@ def test_errors_by_round_come_from_blocks_and_equal_those_of_mllib(sides, pack_f
     expected = boosting.errors_by_round(model.copy(), *sides)
     monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", lambda *_: pytest.fail("Scored row by row"))
     assert np.array(boosting.errors_by_round(model, *sides)) == pytest.approx(np.array(expected), rel=1e-12)
+
+
+def test_thresholds_equal_those_of_mllib_though_only_a_sample_becomes_vectors(spark, monkeypatch):
+    rows = spark.range(50_001, numPartitions=3).selectExpr("IF(id % 5 = 0, 0, randn(1)) AS x", "x AS label")
+    learner, to_vectors = GBTRegressor(maxIter=1, maxDepth=10, seed=7), VectorAssembler.transform
+    vectors = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    lines = learner.fit(vectors).toDebugString.splitlines()
+    expected = sorted(float(line.partition("<=")[2].rstrip(")")) for line in lines if "<=" in line)
+
+    def only_few(assembler, some):
+        assert some.count() < 11_000
+        return to_vectors(assembler, some)
+
+    monkeypatch.setattr(VectorAssembler, "transform", only_few)
+    assert ensembles.split_thresholds(learner, rows, ["x"])[0].tolist() == expected
+    for value in ("NULL", "'NaN'", "'-Infinity'"):
+        with pytest.raises(ValueError, match="1 rows have a null, NaN or infinite"):
+            ensembles.split_thresholds(learner, rows.union(spark.sql(f"SELECT double({value}), 1D")), ["x"])

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from wearline.functions.sql import literal
 from wearline.models.fitting import assembler
 from wearline.models.trees import Grid, Limits, is_leaf, means
 from wearline.operators.relational import aggregate
@@ -17,6 +18,9 @@ from wearline.sources import filesystem
 
 Learner = GBTRegressor | RandomForestRegressor
 
+# MLlib takes its thresholds from a sample of about this many rows, or of the number of bins squared.
+_THRESHOLD_ROWS = 10_000
+
 
 def limits_of(learner: Learner) -> Limits:
     """Where the trees of ``learner`` stop growing."""
@@ -33,20 +37,35 @@ def count_finite(rows: DataFrame, columns: Sequence[str]) -> int:
 
 
 def split_thresholds(learner: Learner, rows: DataFrame, inputs: Sequence[str]) -> list[np.ndarray]:
-    """Per input, the values at which ``learner`` would try to split. MLlib checks the parameters and rows meanwhile."""
-    spark = rows.sparkSession._jvm.org.apache.spark
+    """Per input, the values at which ``learner`` would try to split. The parameters and rows are checked meanwhile.
+
+    MLlib turns every row into a vector before it samples them. Here the same sample is drawn first.
+    """
+    session, spark = rows.sparkSession, rows.sparkSession._jvm.org.apache.spark
 
     def scala_object(package, name: str):
         return getattr(getattr(package, f"{name}$"), "MODULE$")
 
     learner._transfer_params_to_java()
-    vectors = assembler(inputs).transform(rows)._jdf
-    no_classes = rows.sparkSession._jvm.scala.Option.empty()
-    instances = scala_object(spark.ml.util, "DatasetUtils").extractInstances(learner._java_obj, vectors, no_classes)
+    n_rows = count_finite(rows, [learner.getLabelCol(), *inputs])
+    n_sampled = min(max(learner.getMaxBins() ** 2, _THRESHOLD_ROWS), n_rows)
+    share, seed = n_sampled / n_rows, spark.util.random.XORShiftRandom(learner.getSeed()).nextInt()
+    drawn = rows._jdf.queryExecution().toRdd().sample(False, share, seed)
+    sample = DataFrame(session._jsparkSession.internalCreateDataFrame(drawn, rows._jdf.schema(), False), session)
+
+    def instances(some: DataFrame, reader: Learner):
+        vectors, no_classes = assembler(inputs).transform(some)._jdf, session._jvm.scala.Option.empty()
+        return scala_object(spark.ml.util, "DatasetUtils").extractInstances(reader._java_obj, vectors, no_classes)
+
+    # Thresholds are spaced by the size that the sample was expected to have. Blank rows of that weight tell MLlib so.
+    blanks = [f"0D AS {name}" for name in (learner.getLabelCol(), *inputs)]
+    expected = session.range(n_sampled).selectExpr(*blanks, f"IF(id = 0, {literal(share * n_rows)}, 0) AS _weight")
+    weighted = instances(expected, learner.copy({learner.weightCol: "_weight"}))
     strategy = spark.mllib.tree.configuration.Strategy.defaultStrategy("Regression")
     strategy.setMaxBins(learner.getMaxBins())
-    metadata = scala_object(spark.ml.tree.impl, "DecisionTreeMetadata").buildMetadata(instances, strategy)
-    splits = scala_object(spark.ml.tree.impl, "RandomForest").findSplits(instances, metadata, learner.getSeed())
+    metadata = scala_object(spark.ml.tree.impl, "DecisionTreeMetadata").buildMetadata(weighted, strategy)
+    forest = scala_object(spark.ml.tree.impl, "RandomForest")
+    splits = forest.findSplits(instances(sample, learner), metadata, learner.getSeed())
     return [np.array([split.threshold() for split in of_input], float) for of_input in splits]
 
 
