@@ -16,6 +16,7 @@ from wearline.models.fitting import arrange
 from wearline.models.forest import ForestParams, fit_forest
 from wearline.models.scoring import assess, feature_importances, score
 from wearline.models.store import ModelStore
+from wearline.operators.features import complete_records
 from wearline.plans import training
 from wearline.schema import FEATURES, HOUR, MEASURES
 from wearline.sources.published import publish_splits
@@ -221,3 +222,12 @@ def test_thresholds_equal_those_of_mllib_though_only_a_sample_becomes_vectors(sp
     for value in ("NULL", "'NaN'", "'-Infinity'"):
         with pytest.raises(ValueError, match="1 rows have a null, NaN or infinite"):
             ensembles.split_thresholds(learner, rows.union(spark.sql(f"SELECT double({value}), 1D")), ["x"])
+
+
+def test_complete_records_are_not_dealt_out_before_the_next_step_does(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    ids = spark.range(1000, numPartitions=4).selectExpr("nullif(IF(id < 500, id, id % 5), 3) AS record_id")
+    readings = ids.selectExpr("*", "'f' AS filename", *(f"1 AS {name}" for name in ("unit_number", *FEATURES)))
+    records = complete_records(readings)
+    assert "REPARTITION" not in records._jdf.queryExecution().executedPlan().toString()
+    assert sorted(records.collect(), key=str) == sorted(readings.distinct().collect(), key=str)

@@ -22,11 +22,12 @@ def _collapse_copies(readings: DataFrame) -> DataFrame:
     return readings.dropDuplicates(["record_id", *text_columns])
 
 
-def distinct_records(readings: DataFrame) -> DataFrame:
+def distinct_records(readings: DataFrame, spread: bool = True) -> DataFrame:
     """One row per ``record_id``; rows that share an id are copies.
 
     An aggregation holds every distinct row of its task in memory. Unless the rows are few, their ids are therefore
-    counted first, and only the rows of repeated ids are aggregated.
+    counted first, and only the rows of repeated ids are aggregated. With ``spread``, those many rows are then dealt
+    into small partitions, which is a wasted shuffle if the next step deals them out again.
     """
     if source_bytes(readings) <= broadcast_limit(readings.sparkSession):
         return _collapse_copies(readings)
@@ -34,7 +35,8 @@ def distinct_records(readings: DataFrame) -> DataFrame:
     hashed = readings.selectExpr("*", "xxhash64(record_id) AS _id_hash")
     repeated, _ = measure(aggregate(hashed, ["_id_hash"], "count(*) AS n").where("n > 1").select("_id_hash"))
     single, copies = (join_skewed(hashed, repeated, ["_id_hash"], how).drop("_id_hash") for how in ("anti", "semi"))
-    return single.unionByName(_collapse_copies(copies)).repartition(task_count(readings), "record_id")
+    records = single.unionByName(_collapse_copies(copies))
+    return records.repartition(task_count(readings), "record_id") if spread else records
 
 
 def first_deliveries(readings: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:

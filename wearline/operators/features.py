@@ -16,7 +16,7 @@ SMOOTHED_SENSORS = tuple(map(smoothed_name, SENSORS))
 
 def complete_records(readings: DataFrame) -> DataFrame:
     """Each record that has a unit and all features, once."""
-    return distinct_records(readings.where(present(*UNIT, *FEATURES)))
+    return distinct_records(readings.where(present(*UNIT, *FEATURES)), spread=False)
 
 
 def labelled_examples(readings: DataFrame) -> DataFrame:
