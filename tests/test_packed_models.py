@@ -231,3 +231,11 @@ def test_complete_records_are_not_dealt_out_before_the_next_step_does(spark, con
     records = complete_records(readings)
     assert "REPARTITION" not in records._jdf.queryExecution().executedPlan().toString()
     assert sorted(records.collect(), key=str) == sorted(readings.distinct().collect(), key=str)
+
+
+def test_large_sides_are_joined_without_moving_a_row(sides, pack_from_now_on, monkeypatch):
+    pack_from_now_on()
+    monkeypatch.setattr(boosting, "checkpoint", lambda _: pytest.fail("Both sides were written again"))
+    both_sides, placed = with_validation(*sides), ("op_1", "monotonically_increasing_id()")
+    for side, condition in zip(sides, ("NOT validates", "validates"), strict=True):
+        assert both_sides.where(condition).selectExpr(*placed).collect() == side.selectExpr(*placed).collect()
