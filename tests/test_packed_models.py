@@ -239,3 +239,10 @@ def test_large_sides_are_joined_without_moving_a_row(sides, pack_from_now_on, mo
     both_sides, placed = with_validation(*sides), ("op_1", "monotonically_increasing_id()")
     for side, condition in zip(sides, ("NOT validates", "validates"), strict=True):
         assert both_sides.where(condition).selectExpr(*placed).collect() == side.selectExpr(*placed).collect()
+
+
+def test_rows_are_arranged_alike_without_a_cached_copy(sides, monkeypatch):
+    rows, placed = sides[0].repartition(5), ("op_1", "monotonically_increasing_id()")
+    expected = arrange(rows, 1000).selectExpr(*placed).collect()
+    monkeypatch.setattr(type(rows), "persist", lambda *_: pytest.fail("The rows were cached"))
+    assert arrange(rows, 1000, cache=False).selectExpr(*placed).collect() == expected
