@@ -1,7 +1,7 @@
 """Large training sets are fitted on packed blocks, and must give the trees that MLlib grows."""
 
 import gzip
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
@@ -246,3 +246,13 @@ def test_rows_are_arranged_alike_without_a_cached_copy(sides, monkeypatch):
     expected = arrange(rows, 1000).selectExpr(*placed).collect()
     monkeypatch.setattr(type(rows), "persist", lambda *_: pytest.fail("The rows were cached"))
     assert arrange(rows, 1000, cache=False).selectExpr(*placed).collect() == expected
+
+
+def test_a_large_fit_is_assessed_on_blocks_with_the_same_figures(sides, pack_from_now_on, monkeypatch):
+    pack_from_now_on()
+    model = fit_boosted(sides[0], FEW_TREES)
+    gappy = sides[1].drop("op_1").selectExpr("*", "IF(cycle % 7 = 0, NULL, op_2) AS op_1")
+    expected = asdict(assess(model.copy(), sides[0], gappy))
+    assert assess(model, sides[0], gappy.where("op_1 IS NULL")).validation_rmse is None
+    monkeypatch.setattr(GBTRegressionModel, "transform", lambda *_: pytest.fail("Scored row by row"))
+    assert asdict(assess(model, sides[0], gappy)) == pytest.approx(expected, rel=1e-10)
