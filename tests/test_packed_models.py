@@ -256,3 +256,22 @@ def test_a_large_fit_is_assessed_on_blocks_with_the_same_figures(sides, pack_fro
     assert assess(model, sides[0], gappy.where("op_1 IS NULL")).validation_rmse is None
     monkeypatch.setattr(GBTRegressionModel, "transform", lambda *_: pytest.fail("Scored row by row"))
     assert asdict(assess(model, sides[0], gappy)) == pytest.approx(expected, rel=1e-10)
+
+
+def test_blocks_get_all_bins_and_flags_from_a_single_column(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "13"})
+    rows = spark.range(200, numPartitions=2).selectExpr("id", "IF(id = 7, double('NaN'), id % 10) AS x", "1 AS flat")
+    thresholds, flags = [np.array([2, 4.5, 9]), np.array([])], [f"rand({seed}) < 0.7" for seed in range(120)]
+    expected, map_in_arrow = np.array(rows.selectExpr("x", *flags).collect()).T, type(rows).mapInArrow
+
+    def single_column(frame, *arguments):
+        assert len(frame.columns) == 1
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", single_column)
+    with blocks.packed(rows, ["x", "flat"], thresholds, "id", flags) as kept:
+        found = kept.collect()
+    bins, targets = (np.hstack([block[field] for block in found]).tolist() for field in range(2))
+    assert bins == [np.searchsorted(thresholds[0], expected[0]).tolist(), [0] * 200]
+    assert targets == list(range(200))
+    assert (np.hstack([[block.flagged(flag) for flag in range(120)] for block in found]) == expected[1:]).all()

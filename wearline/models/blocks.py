@@ -25,6 +25,7 @@ MIN_ROWS_TO_PACK = 200_000
 PACKED_ROWS_PER_TASK = 700_000
 MAX_PACKED_ROWS_PER_TASK = 8_000_000
 _BATCHES_PER_BLOCK = 6
+_FLAGS_PER_WORD = 25
 
 
 class Block(NamedTuple):
@@ -59,6 +60,22 @@ def kept(arrays: RDD) -> RDD:
     return _one_by_one(arrays).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
+def _bins_of(thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Comparing whole columns with so few thresholds is faster than a search per value. NaN lies above them all."""
+    return len(thresholds) - (values <= thresholds[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+
+
+def _as_one_column(rows: DataFrame, values: Sequence[str], flags: Sequence[str]) -> DataFrame:
+    """An array of ``values``, and then of numbers whose bits are ``flags``. Each column costs time to hand over."""
+    numbers = {f"_value_{place}": f"double({value})" for place, value in enumerate(values)}
+    truths = {f"_flag_{place}": flag for place, flag in enumerate(flags)}
+    bits = [f"shiftleft(int({name}), {place % _FLAGS_PER_WORD})" for place, name in enumerate(truths)]
+    words = [" | ".join(bits[first : first + _FLAGS_PER_WORD]) for first in range(0, len(bits), _FLAGS_PER_WORD)]
+    # In a single expression, a hundred random flags would make a method too long for the JVM to compile.
+    named = rows.selectExpr(*(f"{sql} AS {name}" for name, sql in (numbers | truths).items()))
+    return named.selectExpr(f"array({', '.join([*numbers, *words])}) AS numbers")
+
+
 def to_blocks(
     rows: DataFrame, inputs: Sequence[str], thresholds: Sequence[np.ndarray], target: str, flags: Sequence[str] = ()
 ) -> RDD:
@@ -68,17 +85,22 @@ def to_blocks(
     """
     n_inputs, n_flags = len(inputs), len(flags)
 
+    def unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        columns = batch[0].flatten().to_numpy().reshape(len(batch), -1).T.copy()
+        words, bits = columns[n_inputs + 1 :].astype(np.int32), np.empty((n_flags, len(batch)), bool)
+        for flag in range(n_flags):
+            word, place = divmod(flag, _FLAGS_PER_WORD)
+            bits[flag] = words[word] & (1 << place)
+        return np.array(list(map(_bins_of, thresholds, columns[:n_inputs]))), columns[n_inputs].copy(), bits
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _BATCHES_PER_BLOCK)):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(some).columns]
-            bins = np.array(list(map(np.searchsorted, thresholds, columns[:n_inputs])), np.uint8)
-            bits = np.array(columns[n_inputs + 1 :], bool).reshape(n_flags, bins.shape[1])
-            block = Block(bins, columns[n_inputs], np.packbits(bits, axis=1))
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+        parts = map(unpack, batches)
+        while some := list(islice(parts, _BATCHES_PER_BLOCK)):
+            bins, targets, bits = (np.concatenate(values, axis=-1) for values in zip(*some, strict=True))
+            yield pa.record_batch({"block": [pickle.dumps(Block(bins, targets, np.packbits(bits, axis=1)))]})
 
     ship_library(rows.sparkSession)
-    values = [*(f"double({value})" for value in (*inputs, target)), *flags]
-    columns = rows.selectExpr(*(f"{value} AS _{place}" for place, value in enumerate(values)))
+    columns = _as_one_column(rows, [*inputs, target], flags)
     return columns.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row[0]))
 
 
